@@ -1,0 +1,219 @@
+"""Time intervals: merging them, and measuring how they overlap without pairing them up.
+
+An interval is a row with a non-null key and whole seconds ``start_at`` and ``end_at``. Every operator first reduces
+its intervals to the seconds at which something changes, and then works day by day. The size of a sorted group is
+thus bounded by the seconds of a day, however many rows a shared login or a main site has.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.functions.times import DAY, MINUTE, period_start
+from kerbside.operators.joins import salted_join
+from kerbside.operators.ordered import running_totals
+
+# Distinct rows that share a key and a second are dealt over this many lanes before they are joined on that second.
+_LANES = 128
+
+# Shifts mostly begin and end on a quarter of an hour, so they mostly consist of whole cells.
+_CELL = 15 * MINUTE
+
+_STEPS_PER_SLICE = 4
+
+
+def with_periods(intervals: DataFrame, length: int | str, period: str) -> DataFrame:
+    """One row per interval and period that it runs in, with the period's first second in the column ``period``.
+
+    ``length`` is a number of seconds or the name of a column of them. Intervals must end after they start.
+    """
+    first = f"start_at - pmod(start_at, {length})"
+    return intervals.selectExpr("*", f"explode(sequence({first}, end_at - 1, bigint({length}))) AS {period}")
+
+
+def label_runs(intervals: DataFrame, key: str) -> DataFrame:
+    """Add ``run_start``, the earliest start among the intervals that overlap or touch a row's, directly or not.
+
+    The rows must be distinct.
+    """
+    laned = intervals.withColumn("_lane", _lane(intervals))
+    moments = laned.groupBy(key, "start_at", "_lane").agg(F.max("end_at").alias("end_at"))
+    moments = moments.withColumn("_day", period_start("start_at", DAY))
+    within_day = _with_run_start(moments, Window.partitionBy(key, "_day").orderBy("start_at"), gap=0)
+
+    # Only the last run of a day can reach into later days, where it absorbs the runs that start before its end.
+    last_runs = within_day.groupBy(key, "_day").agg(F.max("run_start").alias("start_at"), F.max("end_at").alias("end_at"))
+    days = Window.partitionBy(key).orderBy("_day")
+    inherited = _with_run_start(last_runs, days, gap=0).select(
+        key, "_day", "_reach", F.lag("run_start").over(days).alias("_earlier_start")
+    )
+    runs = within_day.drop("_reach").join(inherited, [key, "_day"])
+    runs = runs.selectExpr(key, "start_at", "_lane", "if(run_start <= _reach, _earlier_start, run_start) AS run_start")
+    return laned.join(runs, [key, "start_at", "_lane"]).drop("_lane")
+
+
+def merge_sessions(intervals: DataFrame, key: str, gap: int, counts: Sequence[str]) -> DataFrame:
+    """Merge intervals that are at most ``gap`` seconds apart, adding up their ``counts``.
+
+    Intervals that start in the same period of ``gap`` seconds always merge, so a plain aggregation leaves one row
+    per key and period for the window. Sessions can be merged again with further intervals.
+    """
+    merged = [F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at")]
+    merged += [F.sum(count).alias(count) for count in counts]
+    periods = intervals.groupBy(key, period_start("start_at", gap).alias("_period")).agg(*merged)
+    runs = _with_run_start(periods, Window.partitionBy(key).orderBy("start_at"), gap)
+    return runs.groupBy(key, "run_start").agg(*merged).drop("run_start")
+
+
+def concurrency(intervals: DataFrame, key: str) -> DataFrame:
+    """Per key: ``interval_count``, ``busy_sec``, ``parallel_sec`` with two or more running, and ``peak_parallel``."""
+    moments = _edges(intervals, [key]).groupBy(key, "at").agg(*_edge_sums())
+    return (
+        _with_levels(moments, key, ["at"])
+        .groupBy(key)
+        .agg(
+            F.sum("opened").alias("interval_count"),
+            F.sum(_time_at_least(1)).alias("busy_sec"),
+            F.sum(_time_at_least(2)).alias("parallel_sec"),
+            F.max("level").alias("peak_parallel"),
+        )
+    )
+
+
+def coverage(windows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+    """Add to each window ``overlap_count``, the intervals that share time with it, and the ``covered_sec`` of it.
+
+    Both sides exclude their end and must have a positive length; windows must be distinct. A window looks up
+    running totals at its first and last second of each day, so the work is linear in the size of both sides.
+    """
+    probes = with_periods(windows.withColumn("_lane", _lane(windows)), DAY, "_day").selectExpr(
+        "* EXCEPT (_day)",
+        f"stack(2, greatest(start_at, _day), true, least(end_at, _day + {DAY}) - 1, false) AS (at, _first)",
+    )
+    edges = _edges(intervals, [key]).withColumn("_lane", F.lit(-1))
+    moments = edges.unionByName(probes.selectExpr(key, "at", "_lane", "0 AS opened", "0 AS closed"))
+    moments = moments.groupBy(key, "at", "_lane").agg(*_edge_sums())
+
+    # Covered seconds before a moment, up to a constant per day, which cancels between the two probes of that day.
+    so_far = Window.partitionBy(key, "_day").orderBy("at", "_lane").rowsBetween(Window.unboundedPreceding, 0)
+    busy = F.sum(_time_at_least(1)).over(so_far) + F.expr("if(level > 0, at, 0)")
+    totals = _with_levels(moments, key, ["at", "_lane"]).select(
+        key, "at", "_lane", "opened_so_far", "closed_so_far", "level", busy.alias("_busy")
+    )
+    return (
+        probes.join(totals.where("_lane >= 0"), [key, "at", "_lane"])
+        .groupBy(*windows.columns)
+        .agg(
+            F.expr("max(opened_so_far) - min(closed_so_far) AS overlap_count"),
+            F.expr("sum(if(_first, -_busy, _busy + int(level > 0))) AS covered_sec"),
+        )
+    )
+
+
+def range_aggregates(windows: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """Add ``point_count``, ``value_sum`` and ``value_max`` of the points (key, ``at``, ``value``) in each window.
+
+    Windows must be distinct and exclude their end; those without a point are left out. A window takes ready totals
+    for the cells of time that it covers wholly, and totals per second for at most two others.
+    """
+    celled = points.withColumn("_cell", period_start("at", _CELL))
+    totals = (
+        celled.groupingSets([[key, "_cell", "at"], [key, "_cell"]], key, "_cell", "at")
+        .agg(F.count("*").alias("_count"), F.sum("value").alias("_sum"), F.max("value").alias("_max"))
+        .withColumn("_whole", F.isnull("at"))
+    )
+    cells = with_periods(windows, _CELL, "_cell")
+    cells = cells.withColumn("_whole", F.expr(f"start_at <= _cell AND _cell + {_CELL} <= end_at"))
+    return (
+        salted_join(cells, totals, [key, "_cell", "_whole"])
+        .where("_whole OR (start_at <= at AND at < end_at)")
+        .groupBy(*windows.columns)
+        .agg(F.sum("_count").alias("point_count"), F.sum("_sum").alias("value_sum"), F.max("_max").alias("value_max"))
+    )
+
+
+def overlap_totals(intervals: DataFrame, key: str, side: str, label: str) -> DataFrame:
+    """Total the overlaps between a key's intervals with ``side`` true (left) and false (right), by their labels.
+
+    Returns ``left_label``, ``right_label``, ``match_count`` and ``overlap_sec``. Each label's intervals are first
+    flattened into disjoint steps that know how many are running, so a product of two counts stands for all pairs.
+    Steps meet within slices of a day, which get narrower the more steps the day has.
+    """
+    steps = _steps(intervals, key, side, label)
+    steps_that_day = F.count("*").over(Window.partitionBy(key, "_day"))
+    steps = steps.withColumn("_width", F.ceil(DAY * _STEPS_PER_SLICE / steps_that_day))
+    sliced = with_periods(steps, "_width", "_slice")
+    place = [key, "_day", "_slice"]
+    step = F.struct(label, "start_at", "end_at", "running", "opened")
+    left = sliced.where(side).select(*place, step.alias("a"))
+    right = sliced.where(f"NOT {side}").select(*place, step.alias("b"))
+    shared = left.join(right, place).withColumns(
+        {"_from": F.greatest("a.start_at", "b.start_at"), "_until": F.least("a.end_at", "b.end_at")}
+    )
+    # Two steps count in the slice where they begin to overlap; two intervals, where the later one starts.
+    already_running = [f"({step}.running - if({step}.start_at = _from, {step}.opened, 0))" for step in "ab"]
+    return (
+        shared.where("_slice <= _from AND _from < _until")
+        .groupBy(F.col(f"a.{label}").alias("left_label"), F.col(f"b.{label}").alias("right_label"))
+        .agg(
+            F.expr(f"sum(a.running * b.running - {' * '.join(already_running)}) AS match_count"),
+            F.expr("sum(a.running * b.running * (_until - _from)) AS overlap_sec"),
+        )
+    )
+
+
+def _steps(intervals: DataFrame, key: str, side: str, label: str) -> DataFrame:
+    """Stretches of a day in which the same intervals of a label are ``running``, ``opened`` of them newly."""
+    changes = with_periods(intervals, DAY, "_day").selectExpr(
+        key,
+        "_day",
+        side,
+        label,
+        f"""stack(2, greatest(start_at, _day), 1, int(start_at >= _day),
+                     least(end_at, _day + {DAY}), -1, 0) AS (at, change, opened)""",
+    )
+    moments = changes.groupBy(key, "_day", side, label, F.col("at").alias("start_at")).agg(
+        F.sum("change").alias("change"), F.sum("opened").alias("opened")
+    )
+    in_order = Window.partitionBy(key, "_day", side, label).orderBy("start_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        moments.repartition(key, "_day")
+        .withColumns({"end_at": F.lead("start_at").over(in_order), "running": F.sum("change").over(so_far)})
+        .where("running > 0")
+    )
+
+
+def _lane(rows: DataFrame) -> Column:
+    return F.pmod(F.hash(*rows.columns), F.lit(_LANES))
+
+
+def _with_run_start(intervals: DataFrame, in_order, gap: int) -> DataFrame:
+    """Add ``_reach``, the latest end of the rows before, and ``run_start``."""
+    reach = F.max("end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = F.expr(f"if(start_at <= _reach + {gap}, null, start_at)")
+    run_start = F.max(opens_run).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return intervals.withColumn("_reach", reach).withColumn("run_start", run_start)
+
+
+def _edges(intervals: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return intervals.selectExpr(*keep, "stack(2, start_at, 1, 0, end_at, 0, 1) AS (at, opened, closed)")
+
+
+def _edge_sums() -> list[Column]:
+    return [F.sum("opened").alias("opened"), F.sum("closed").alias("closed")]
+
+
+def _with_levels(moments: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``level``, the number of intervals that run from each moment on."""
+    dated = moments.withColumn("_day", period_start("at", DAY))
+    totals = running_totals(dated, [key], "_day", order, ["opened", "closed"])
+    return totals.withColumn("level", F.expr("opened_so_far - closed_so_far"))
+
+
+def _time_at_least(level: int) -> Column:
+    """Minus the moment where ``level`` is reached, plus the moment where it is left: these sum to the time spent."""
+    return F.expr(f"at * (int(level - opened + closed >= {level}) - int(level >= {level}))")
