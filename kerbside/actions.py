@@ -1,4 +1,4 @@
-"""Helpers around Spark actions: running several at once, sharing their input and counting rows as they pass."""
+"""Helpers around Spark actions: running several at once, and sharing their input."""
 
 from __future__ import annotations
 
@@ -7,10 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -33,20 +31,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-class RowCounter:
-    """Counts a DataFrame during the first action on ``rows``, which saves a pass over the data."""
-
-    def __init__(self, source: DataFrame):
-        self._source = source
-        self._observation = Observation()
-        self.rows = source.observe(self._observation, F.count("*").alias("rows"))
-
-    def total(self) -> int:
-        """The number of rows. Waits for the action to finish."""
-        try:
-            return self._observation.get["rows"]
-        except (KeyError, Py4JJavaError):
-            # Spark drops the observation along with a branch of the plan that turns out to yield nothing.
-            return self._source.count()

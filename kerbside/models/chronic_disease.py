@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.models.classifier import fit_classifier, probability, report_area_under_roc, with_log_odds
+from kerbside.models.classifier import probability, report_area_under_roc, train_classifier, with_log_odds
 from kerbside.operators.correlation import area_under_roc
 from kerbside.operators.joins import join_null_safe
 from kerbside.sources.layouts import CHRONIC_DISEASE, COMPARED_DIAGNOSES, PATIENT_CATEGORIES, PATIENT_COUNTS
@@ -78,7 +78,11 @@ def _fitted_counts(spark: SparkSession, data_dir: str) -> tuple[PipelineModel |
     model = fit_flag_model(counts)
     if model is None:
         return None, counts.where("false").withColumn("log_odds", F.lit(0.0))
-    return model, with_log_odds(model, counts)
+    regression = model.stages[-1]
+    terms = [f"{flag} * {weight!r}D" for flag, weight in zip(FLAGS, regression.coefficients.tolist(), strict=True)]
+    log_odds = " + ".join([f"{regression.intercept!r}D", *terms])
+    log.info("log odds of chronic disease: %s", log_odds)
+    return model, counts.withColumn("log_odds", F.expr(log_odds))
 
 
 def chronic_disease_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -86,8 +90,6 @@ def chronic_disease_fit(spark: SparkSession, data_dir: str, model_path: str | No
     model, counts = _fitted_counts(spark, data_dir)
     if model:
         model.save(model_path or new_folder(spark, "chronic-disease-fit"))
-        regression = model.stages[-1]
-        log.info("intercept %s, weights %s", regression.intercept, dict(zip(FLAGS, regression.coefficients.tolist())))
     return (
         counts.groupBy(*FLAGS, "log_odds")
         .agg(F.sum("row_count").alias("row_count"), F.sum("positive_rows").alias("positive_rows"))
@@ -122,8 +124,7 @@ def chronic_disease_scores(spark: SparkSession, data_dir: str, model_path: str |
         *_CLASSIFIER_INPUTS,
     )
     training = records.where("label IS NOT NULL AND NOT held_out")
-    fit_classifier(training, _CLASSIFIER_FEATURES, _CLASSIFIER_PENALTY).save(model_path)
-    scored = with_log_odds(PipelineModel.load(model_path), records)
+    scored = with_log_odds(train_classifier(training, _CLASSIFIER_FEATURES, _CLASSIFIER_PENALTY, model_path), records)
     scores = scored.select("patientid", "patientlinkid", "label", "held_out", probability("log_odds"))
     report_area_under_roc(scores.where("held_out"), "held-out people")
     return scores

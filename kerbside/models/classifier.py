@@ -22,11 +22,14 @@ _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
 
 
-def fit_classifier(examples: DataFrame, features: Mapping[str, str], penalty: float) -> PipelineModel:
+def train_classifier(examples: DataFrame, features: Mapping[str, str], penalty: float, path: str) -> PipelineModel:
     """Fit a ridge-penalised logistic regression of ``label`` on features that are given as SQL expressions.
 
     Text features are categories. They are hashed, so that nulls and unseen values need no special case. One
     featureless example of each class acts as a prior, which keeps the fit defined when a class has no rows.
+
+    The model is stored in the new folder ``path``, and that copy is returned: unlike a model fresh from fitting, it
+    does not take its training summary along to the executors.
     """
     prior = small_table(examples.sparkSession, [(0,), (1,)], "label int")
     prepared = ", ".join(f"{expression} AS feature_{name}" for name, expression in features.items())
@@ -35,11 +38,12 @@ def fit_classifier(examples: DataFrame, features: Mapping[str, str], penalty: fl
         FeatureHasher(numFeatures=_SLOTS, inputCols=[f"feature_{name}" for name in features], outputCol="features"),
         LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, probabilityCol="", predictionCol=""),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True)).save(path)
+    return PipelineModel.load(path)
 
 
-def with_log_odds(model, rows: DataFrame) -> DataFrame:
-    """Add the ``log_odds`` of label 1 under a fitted logistic model or a pipeline that ends in one."""
+def with_log_odds(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the ``log_odds`` of label 1 under a stored classifier."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("rawPrediction"))[1].alias("log_odds"))
 
 

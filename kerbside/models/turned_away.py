@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, HOUR, as_date
-from kerbside.models.classifier import fit_classifier, probability, report_area_under_roc, with_log_odds
+from kerbside.models.classifier import probability, report_area_under_roc, train_classifier, with_log_odds
 from kerbside.operators.joins import fits_broadcast, lookup_join
 from kerbside.operators.shifts import with_shift_seconds
 from kerbside.sources.layouts import STAFFING
@@ -45,22 +45,20 @@ class RiskModel:
     site_offsets: DataFrame
 
     @classmethod
-    def fit(cls, shifts: DataFrame) -> RiskModel:
-        """Learn from :func:`model_inputs` that have a ``label``."""
-        general = fit_classifier(shifts, _FEATURES, _PENALTY)
-        expected = with_log_odds(general, shifts).select("site_key", "label", probability("log_odds"))
+    def train(cls, shifts: DataFrame, path: str) -> RiskModel:
+        """Learn from :func:`model_inputs` that have a ``label``, and store the model in the new folder ``path``."""
+        general = train_classifier(shifts, _FEATURES, _PENALTY, f"{path}/general")
+        expected = with_log_odds(general, shifts.where("site_key IS NOT NULL"))
         offset = f"sum(label - probability) / (sum(probability * (1 - probability)) + {_SITE_SHRINKAGE}D)"
-        return cls(general, expected.dropna().groupBy("site_key").agg(F.expr(offset).alias("site_offset")))
+        sites = expected.select("site_key", "label", probability("log_odds")).groupBy("site_key")
+        sites.agg(F.expr(offset).alias("site_offset")).write.parquet(f"{path}/site_offsets")
+        return cls(general, shifts.sparkSession.read.parquet(f"{path}/site_offsets"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
+        """The model that :meth:`train` stored."""
         return cls(PipelineModel.load(f"{path}/general"), spark.read.parquet(f"{path}/site_offsets"))
 
-    def save(self, path: str) -> None:
-        """Store the model in a new folder."""
-        self.general.save(f"{path}/general")
-        self.site_offsets.write.parquet(f"{path}/site_offsets")
-
     def score(self, shifts: DataFrame) -> DataFrame:
         """Add ``probability`` to :func:`model_inputs`. A new site has no offset."""
         general = with_log_odds(self.general, shifts)
@@ -89,7 +87,6 @@ def turned_away_risk(
     model_path = model_path or new_folder(spark, "turned-away-risk")
     shifts = model_inputs(read_table(spark, data_dir, "shift_reports")).where("label IS NOT NULL")
     later = F.expr(f"report_day >= date'{since.isoformat()}'")
-    RiskModel.fit(shifts.where(~later)).save(model_path)
-    scores = RiskModel.load(spark, model_path).score(shifts.where(later))
+    scores = RiskModel.train(shifts.where(~later), model_path).score(shifts.where(later))
     report_area_under_roc(scores, "later shifts")
     return scores.select("shift_report_id", "site", "label", "probability")

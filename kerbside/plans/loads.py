@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.actions import RowCounter, cached, run_together
+from kerbside.actions import cached, run_together
 from kerbside.operators.columns import select_headers, union_all
 from kerbside.operators.families import FAMILY_TABLES, select_family
 from kerbside.operators.indicators import rollup, with_plain_names
@@ -44,6 +44,9 @@ TABLES: Mapping[str, Mapping[str, Transform]] = {
     "observations": OBSERVATION_TABLES,
 }
 
+# All other tables have one row per record, so counting one of them counts its extract.
+_REGROUPED_TABLES = {SHIFT_TABLE, *(kind.rollup_table for kind in INDICATORS)}
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -73,7 +76,7 @@ def load_feed(feed: str, extract: Extract, target: Target, tables: Collection[st
     """
     steps = _chosen(TABLES[feed], tables)
     records = extract.read(target.spark, FEEDS[feed])
-    if len(steps) == 1 and SHIFT_TABLE not in steps:
+    if len(steps) == 1 and _REGROUPED_TABLES.isdisjoint(steps):
         return _load_in_one_pass(feed, records, *next(iter(steps.items())), target)
     with cached(records):
         read = Tally(feed, records.count(), records.schema)
@@ -106,16 +109,14 @@ def load_file(
 
 
 def write_table(target: Target, table: str, rows: DataFrame) -> Tally:
-    """Overwrite a table, counting its rows on the way."""
-    counter = RowCounter(rows)
-    target.overwrite(table, counter.rows)
-    return Tally(table, counter.total(), rows.schema)
+    """Overwrite a table and count what it then holds."""
+    target.overwrite(table, rows)
+    return Tally(table, target.count(table), rows.schema)
 
 
 def _load_in_one_pass(name: str, records: DataFrame, table: str, step: Transform, target: Target) -> LoadReport:
-    counter = RowCounter(records)
-    written = write_table(target, table, step(counter.rows))
-    return _logged(LoadReport(Tally(name, counter.total(), records.schema), [written]))
+    written = write_table(target, table, step(records))
+    return _logged(LoadReport(Tally(name, written.row_count, records.schema), [written]))
 
 
 def _chosen(available: Mapping, tables: Collection[str] | None) -> dict:

@@ -33,6 +33,10 @@ class Target(ABC):
     def exists(self, table: str) -> bool:
         """Whether the table has been written."""
 
+    def count(self, table: str) -> int:
+        """The number of rows that the table holds."""
+        return self.read(table).count()
+
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite several tables side by side. They share no transaction."""
         run_together(self.spark, [partial(self.overwrite, table, rows) for table, rows in tables.items()])
