@@ -12,8 +12,6 @@ from kerbside.operators.families import family_of, sparse_metrics
 from kerbside.operators.observations import with_start
 from kerbside.operators.profiling import fill_report
 from kerbside.operators.versions import newest
-from kerbside.sources.extracts import Extract
-from kerbside.sources.layouts import FEEDS
 from kerbside.sources.tables import read_table, small_table, table_path
 from kerbside.targets import FolderTarget, Target, scratch_target
 
@@ -28,19 +26,6 @@ UNKNOWN_MONTH = "unknown"
 _STATUSES = ("activestatus", "smokingstatus")
 
 
-def stage_extract(spark: SparkSession, feed: str, extract: Extract, data_dir: str) -> None:
-    """Add a delivery to the feed's raw table in the data folder, from which the checks and reports read.
-
-    Records that do not say when they arrived get the modification time of their file, in the session's time zone.
-    """
-    records = extract.read(spark, FEEDS[feed])
-    if "received_at" not in records.columns:
-        arrived = F.date_trunc("second", records.metadataColumn("_metadata")["file_modification_time"])
-        records = records.withColumn("received_at", arrived.cast("timestamp_ntz"))
-    unnamed = [f"_c{position}" for position in range(len(records.columns))]
-    records.drop(*unnamed).write.mode("append").parquet(table_path(data_dir, feed))
-
-
 def export_observation_folders(spark: SparkSession, data_dir: str, target: FolderTarget | None = None) -> DataFrame:
     """Store all observations in one Parquet folder per month of their start, and describe each month as stored.
 

@@ -77,7 +77,8 @@ def load_feed(feed: str, extract: Extract, target: Target, tables: Collection[st
     steps = _chosen(TABLES[feed], tables)
     records = extract.read(target.spark, FEEDS[feed])
     if len(steps) == 1 and _REGROUPED_TABLES.isdisjoint(steps):
-        return _load_in_one_pass(feed, records, *next(iter(steps.items())), target)
+        [(table, step)] = steps.items()
+        return _load_in_one_pass(feed, records, table, step(records), target)
     with cached(records):
         read = Tally(feed, records.count(), records.schema)
         writes = [partial(write_table, target, table, step(records)) for table, step in steps.items()]
@@ -101,11 +102,22 @@ def load_extracts(
 
 
 def load_file(
-    extract: Extract, target: Target, table: str, headers: Sequence[str] = (), layout: Layout | None = None
+    extract: Extract,
+    target: Target,
+    table: str,
+    headers: Sequence[str] = (),
+    layout: Layout | None = None,
+    append: bool = False,
 ) -> LoadReport:
-    """Load any extract into ``table``, keeping the columns with the given raw ``headers``, or all of them."""
+    """Overwrite ``table`` with any extract, or add to it, keeping the columns with the given raw ``headers`` or all."""
     records = extract.read_raw(target.spark, layout or {})
-    return _load_in_one_pass(extract.path, records, table, partial(select_headers, headers=headers), target)
+    chosen = select_headers(records, headers)
+    if not append:
+        return _load_in_one_pass(extract.path, records, table, chosen, target)
+    before = target.count(table) if target.exists(table) else 0
+    target.append(table, chosen)
+    written = Tally(table, target.count(table), chosen.schema)
+    return _logged(LoadReport(Tally(extract.path, written.row_count - before, records.schema), [written]))
 
 
 def write_table(target: Target, table: str, rows: DataFrame) -> Tally:
@@ -114,8 +126,8 @@ def write_table(target: Target, table: str, rows: DataFrame) -> Tally:
     return Tally(table, target.count(table), rows.schema)
 
 
-def _load_in_one_pass(name: str, records: DataFrame, table: str, step: Transform, target: Target) -> LoadReport:
-    written = write_table(target, table, step(records))
+def _load_in_one_pass(name: str, records: DataFrame, table: str, rows: DataFrame, target: Target) -> LoadReport:
+    written = write_table(target, table, rows)
     return _logged(LoadReport(Tally(name, written.row_count, records.schema), [written]))
 
 

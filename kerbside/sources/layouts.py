@@ -139,3 +139,5 @@ FEEDS: Mapping[str, Layout] = {
     "shift_reports": SHIFT_REPORTS,
     "observations": OBSERVATIONS,
 }
+
+RAW_TABLES: Mapping[str, Layout] = {**FEEDS, "extract_files": UPLOADS}

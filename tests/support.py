@@ -13,9 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from kerbside.sources.layouts import FEEDS, UPLOADS
+from kerbside.sources.layouts import RAW_TABLES
 
-LAYOUTS = {**FEEDS, "extract_files": UPLOADS}
 RECEIVED = datetime(2024, 3, 1)
 
 _ARROW_TYPES = {
@@ -32,7 +31,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write raw tables into a data folder. Cells that a row does not name are null, but for ``received_at``."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in LAYOUTS[name].items()})
+        schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in RAW_TABLES[name].items()})
         records = [{"received_at": RECEIVED, **row} for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -52,7 +51,7 @@ def observation_time(seconds: int, since: datetime = datetime(2024, 3, 9)) -> st
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each raw table in the folder."""
     connection = duckdb.connect()
-    for name in LAYOUTS:
+    for name in RAW_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
