@@ -63,22 +63,35 @@ def time_cells(rows: DataFrame, record_id: str, layouts: Mapping[str, TimePatter
 
 
 def time_parse_audit(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Count and set aside the time text that the loads would silently turn into null."""
+    """Count and set aside the time text that the loads would silently turn into null.
+
+    A rejected cell that came several times is stored once, with that number in ``rejected_cells``.
+    """
     target = target or scratch_target(spark, "time-audit")
     audited = {"observations": ("id", _OBSERVATION_TIMES), "shift_reports": ("shift_report_id", _SHIFT_TIMES)}
+    place = ["table_name", "column_name"]
     cells = union_all(
         time_cells(read_table(spark, data_dir, table), *columns).withColumn("table_name", F.lit(table))
         for table, columns in audited.items()
     )
-    rejected = cells.where("text IS NOT NULL AND seconds IS NULL")
-    target.overwrite(REJECTED_TIMES, rejected.select("table_name", "column_name", "record_id", "text"))
-    return cells.groupBy("table_name", "column_name").agg(
+    # The times are parsed once: the tallies keep rejected text apart, and reduce all else to a few rows.
+    rejected = F.expr("if(text IS NOT NULL AND seconds IS NULL, struct(record_id, text), null) AS rejected")
+    tallies = cells.groupBy(*place, rejected).agg(
         F.expr("count(*) - count(text) AS null_cells"),
         F.count("seconds").alias("parsed_cells"),
         F.expr("count(text) - count(seconds) AS rejected_cells"),
-        as_timestamp(F.min("seconds")).alias("earliest"),
-        as_timestamp(F.max("seconds")).alias("latest"),
+        F.min("seconds").alias("earliest"),
+        F.max("seconds").alias("latest"),
+    )
+    tallies = materialize(tallies, "time-tallies")
+    target.overwrite(REJECTED_TIMES, tallies.where("rejected_cells > 0").select(*place, "rejected.*", "rejected_cells"))
+    totals = tallies.groupBy(*place).agg(
+        *(F.sum(count).alias(count) for count in ("null_cells", "parsed_cells", "rejected_cells")),
+        as_timestamp(F.min("earliest")).alias("earliest"),
+        as_timestamp(F.max("latest")).alias("latest"),
     )
+    columns = [(table, column) for table, (_, layouts) in audited.items() for column in layouts]
+    return small_table(spark, columns, "table_name string, column_name string").join(totals, place, "left").fillna(0)
 
 
 def with_problems(observations: DataFrame) -> DataFrame:

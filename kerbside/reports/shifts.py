@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import HOUR, as_timestamp
-from kerbside.operators.columns import to_long
+from kerbside.operators.columns import to_long, union_all
 from kerbside.operators.correlation import spearman
 from kerbside.operators.ordered import first_rows
 from kerbside.operators.profiling import cumulative_counts
@@ -73,19 +73,21 @@ def shift_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turned_away_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People turned away in all, by city and by site."""
-    return (
-        _reports(spark, data_dir)
-        .rollup("city", "site")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'site' WHEN 1 THEN 'city' ELSE 'all' END AS scope"),
-            F.count("*").alias("report_count"),
-            F.expr("count_if(turned_away > 0) AS affected_reports"),
-            F.sum("turned_away").alias("total_turned_away"),
-            F.avg("turned_away").alias("mean_turned_away"),
-        )
-        .selectExpr("scope", "* EXCEPT (scope)")
+    """People turned away in all, by city and by site. The wider totals are added up from those of the sites."""
+    sites = _reports(spark, data_dir).groupBy("city", "site").agg(
+        F.count("*").alias("report_count"),
+        F.expr("count_if(turned_away > 0) AS affected_reports"),
+        F.sum("turned_away").alias("total_turned_away"),
+        F.count("turned_away").alias("answered"),
     )
+    sums = [F.sum(name).alias(name) for name in sites.columns[2:]]
+    scopes = [
+        sites.selectExpr("'site' AS scope", "*"),
+        sites.groupBy("city").agg(*sums).selectExpr("'city' AS scope", "null AS site", "*"),
+        sites.agg(*sums).selectExpr("'all' AS scope", "null AS city", "null AS site", "*"),
+    ]
+    totals = union_all(scopes).fillna(0, ["report_count", "affected_reports"])
+    return totals.selectExpr("* EXCEPT (answered)", "try_divide(total_turned_away, answered) AS mean_turned_away")
 
 
 def turned_away_hotspots(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:

@@ -148,10 +148,10 @@ def _upload(random: Random) -> dict:
         flawed = ["", sound + ",", sound[:-2], random.choice(MISQUOTED_CELLS) + sound, "," * (len(header) - 1), " "]
         lines.append(sound if random.random() < 0.7 else random.choice(flawed))
     line_end = random.choice(["\n", "\r\n"])
-    content = random.choice(["", "﻿"]) + line_end.join(lines) + random.choice(["", line_end])
+    content = random.choice(["", "\ufeff"]) + line_end.join(lines) + random.choice(["", line_end])
     return {
         "feed": feed,
         "file_name": "upload.csv",
-        "content": _mostly(random, content, ["", "﻿", "\n\r\n", "\r", "﻿﻿ID\n1"]),
+        "content": _mostly(random, content, ["", "\ufeff", "\n\r\n", "\r", "\ufeff\ufeffID\n1"]),
         "received_at": random.choice(VALUES["timestamp_ntz"]),
     }
