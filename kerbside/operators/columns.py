@@ -22,19 +22,24 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 
 def select_headers(rows: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
-    """The columns with the given raw headers, or all if none is given, under normalised names.
+    """The columns with the given raw headers, or all if none is given, under normalised names."""
+    chosen = chosen_columns(rows.columns, headers)
+    numbered = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
+    return numbered.selectExpr(*(f"_{at} AS {quoted(name)}" for name, at in chosen.items()))
+
+
+def chosen_columns(raw: Sequence[str], headers: Sequence[str] = ()) -> dict[str, int]:
+    """The normalised name and the position in ``raw`` of each of the ``headers``, or of all if none is given.
 
     Only the chosen columns can collide, so an extract with clashing headers can still be loaded in part.
     """
-    raw = rows.columns
     positions = [_position_of(header, raw) for header in headers] or range(len(raw))
     names = [normalize_name(raw[at], at) for at in positions]
     uses = Counter(names)
     clashes = [f"{raw[at]!r} gives {name}" for at, name in zip(positions, names) if uses[name] > 1]
     if clashes:
         raise NameCollision(f"column names collide: {', '.join(clashes)}")
-    numbered = rows.toDF(*(f"_{at}" for at in range(len(raw))))
-    return numbered.selectExpr(*(f"_{at} AS {quoted(name)}" for at, name in zip(positions, names)))
+    return dict(zip(names, positions))
 
 
 def _position_of(header: str, raw: Sequence[str]) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from kerbside.functions.names import normalize_name
-from kerbside.operators.columns import select_headers
+from kerbside.operators.columns import chosen_columns, select_headers
 from kerbside.sources.layouts import Layout
 
 # Inference is trusted with numbers only: it would read a duration like 00:03:33.757 as a time of today.
@@ -33,21 +33,24 @@ class Extract:
 
     def read(self, spark: SparkSession, layout: Layout, headers: Sequence[str] = ()) -> DataFrame:
         """The records under normalised names, narrowed to the raw ``headers`` if any are given."""
-        return select_headers(self.read_raw(spark, layout), headers)
+        header = self.header(spark)
+        # Names are checked first, since inferring types can take a pass over the data.
+        chosen_columns(header, headers)
+        return select_headers(self._scan(spark, spark.read, header, layout), headers)
 
     def read_raw(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The records under their raw headers.
 
         Columns that ``layout`` declares cost no pass over the data; the types of any others are inferred.
         """
-        return self._scan(spark, spark.read, layout)
+        return self._scan(spark, spark.read, self.header(spark), layout)
 
     def read_stream(self, spark: SparkSession, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
         """The records of present and future files as a stream. One file must be there to supply the header."""
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return select_headers(self._scan(spark, reader, layout))
+        return select_headers(self._scan(spark, reader, self.header(spark), layout))
 
     def header(self, spark: SparkSession) -> list[str]:
         """The raw header cells. Spark's own header handling would hide repeated names behind suffixes."""
@@ -56,8 +59,7 @@ class Extract:
             raise ValueError(f"no header line in {self.path}")
         return next(csv.reader([first.value]))
 
-    def _scan(self, spark: SparkSession, reader, layout: Layout) -> DataFrame:
-        header = self.header(spark)
+    def _scan(self, spark: SparkSession, reader, header: Sequence[str], layout: Layout) -> DataFrame:
         schema = self._schema(spark, header, layout)
         # Spark can check every file against the header only if the names can serve as a schema.
         checkable = len({name.lower() for name in header}) == len(header)

@@ -69,7 +69,7 @@ def test_rows_that_a_repeated_task_sends_twice_are_stored_once(spark, database,
 
 def test_a_database_table_is_read_in_parallel(spark, database):
     database.overwrite("T", spark.range(100).selectExpr("1 AS delivery", "id"))
-    assert database.read("T").selectExpr("count(DISTINCT spark_partition_id())").first()[0] == 4
+    assert database.read("T").selectExpr("spark_partition_id()").distinct().count() == 4
 
 
 def test_credentials_stay_out_of_the_text_form(spark):
