@@ -1,4 +1,4 @@
-"""Column names and spellings. Nothing here depends on the locale of the machine."""
+"""Column names and spellings. Names and keys come out the same whatever the locale of the machine."""
 
 from __future__ import annotations
 
@@ -49,9 +49,8 @@ def spelling_key(text: Column | str) -> Column:
 
 
 def plain_label(text: Column | str) -> Column:
-    """Text in lower case with single blanks between its words, or null if it has no words."""
-    spaced = F.regexp_replace(F.lower(_lower_only(text, _LOCALE_SENSITIVE)), r"\s+", " ")
-    return F.nullif(F.trim(spaced), F.lit(""))
+    """Text for display, in lower case and without padding, or null if nothing is left."""
+    return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
 def _lower_to_ascii(text: Column | str) -> Column:

@@ -22,6 +22,8 @@ def valid_duration(name: str) -> Column:
 
 def clock_duration(name: str) -> Column:
     """Text like ``0:4:7.310`` or ``27:04:07`` as seconds, or null. No part has an upper limit."""
-    hours, minutes, seconds = (f"double(split_part({quoted(name)}, ':', {part}))" for part in (1, 2, 3))
-    well_formed = F.col(quoted(name)).rlike(r"\A[0-9]+:[0-9]+:[0-9]+(\.[0-9]+)?\z")
-    return F.when(well_formed, F.expr(f"{hours} * 3600 + {minutes} * 60 + {seconds}"))
+    text = F.col(quoted(name))
+    hours = F.substring_index(text, ":", 1).cast("double")
+    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).cast("double")
+    seconds = F.substring_index(text, ":", -1).cast("double")
+    return F.when(text.rlike(r"\A[0-9]+:[0-9]+:[0-9]+(\.[0-9]+)?\z"), hours * 3600 + minutes * 60 + seconds)

@@ -101,10 +101,11 @@ def chronic_disease_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame
     """Log loss and area under the ROC curve of the small model on its own training rows, quarter by quarter."""
     _, counts = _fitted_counts(spark, data_dir)
     scores = counts.selectExpr("*", "positive_rows AS positives", "row_count - positive_rows AS negatives")
+    loss = "positives * log1p(exp(-log_odds)) + negatives * log1p(exp(log_odds))"
     losses = scores.groupBy("quartername").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("positives").alias("positive_rows"),
-        F.expr("sum(positives * log1p(exp(-log_odds)) + negatives * log1p(exp(log_odds))) / sum(row_count) AS log_loss"),
+        F.expr(f"sum({loss}) / sum(row_count) AS log_loss"),
     )
     areas = area_under_roc(scores.select("*", probability(f"bround(log_odds, {_TIE_PLACES})")), ["quartername"])
     return join_null_safe(losses, areas, ["quartername"])

@@ -36,7 +36,9 @@ def train_classifier(examples: DataFrame, features: Mapping[str, str], penalty:
     stages = [
         SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
         FeatureHasher(numFeatures=_SLOTS, inputCols=[f"feature_{name}" for name in features], outputCol="features"),
-        LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, probabilityCol="", predictionCol=""),
+        LogisticRegression(
+            regParam=penalty, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, probabilityCol="", predictionCol=""
+        ),
     ]
     Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True)).save(path)
     return PipelineModel.load(path)
@@ -53,7 +55,7 @@ def probability(log_odds: str) -> Column:
 
 
 def report_area_under_roc(scores: DataFrame, subject: str) -> float | None:
-    """Log and return the area under the ROC curve of rows with ``label`` and ``probability``; None if a class is missing."""
+    """Log and return the area under the ROC curve of ``probability`` for ``label``; None if a class is missing."""
     counts = scores.where("label IS NOT NULL").select(
         F.lit(subject).alias("subject"), "probability", F.expr("label AS positives"), F.expr("1 - label AS negatives")
     )

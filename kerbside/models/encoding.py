@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.names import text_literal
 from kerbside.operators.joins import fits_broadcast, lookup_join
-from kerbside.operators.ordered import running_totals, with_range_blocks
+from kerbside.operators.ordered import running_totals
 from kerbside.operators.profiling import value_counts
 from kerbside.sources.layouts import PATIENT_CATEGORIES, PATIENT_KEYS
 from kerbside.sources.tables import read_table
@@ -29,14 +29,13 @@ def learn_index(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     The mapping stays a table. Spark's ``StringIndexer`` would gather all categories in one process.
     """
     order = [F.isnull("category"), F.desc("row_count"), F.col("category")]
-    counts = value_counts(rows, attributes, "attribute", "category")
-    blocked = with_range_blocks(counts, ["attribute", *order], "_block").withColumn("categories", F.lit(1))
-    numbered = running_totals(blocked, ["attribute"], "_block", order, ["categories"])
+    counts = value_counts(rows, attributes, "attribute", "category").withColumn("categories", F.lit(1))
+    numbered = running_totals(counts, ["attribute"], order, ["categories"])
     return numbered.selectExpr("attribute", "category", "row_count", "int(categories_so_far - 1) AS category_index")
 
 
 def apply_index(rows: DataFrame, mapping: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Add ``<attribute>_index`` from a learnt mapping. Null and unseen categories get the number after the known ones."""
+    """Add ``<attribute>_index`` from a learnt mapping. Null and unseen categories get the next free number."""
     known = mapping.where("category IS NOT NULL")
     sizes = dict(known.groupBy("attribute").count().collect())
     small = fits_broadcast(known)
@@ -50,7 +49,7 @@ def apply_index(rows: DataFrame, mapping: DataFrame, attributes: Sequence[str])
 
 
 def index_patient_categories(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Learn and store a number for each patient category, store every record in those numbers, and return the mapping."""
+    """Learn a number for each patient category, and store that mapping and every record in those numbers."""
     target = target or scratch_target(spark, "category-index")
     patients = read_table(spark, data_dir, "patients").select(*PATIENT_KEYS, *PATIENT_CATEGORIES)
     target.overwrite(CATEGORY_INDEX, learn_index(patients, PATIENT_CATEGORIES))
@@ -68,10 +67,12 @@ def hash_patient_features(spark: SparkSession, data_dir: str, target: FolderTarg
     """Store every patient record as a vector of fixed width, and list the slot that each category falls into."""
     target = target or scratch_target(spark, "hashed-features")
     patients = read_table(spark, data_dir, "patients")
-    target.overwrite(HASHED_PATIENTS, with_hashed_features(patients, PATIENT_CATEGORIES).select(*PATIENT_KEYS, "features"))
+    vectors = with_hashed_features(patients, PATIENT_CATEGORIES)
+    target.overwrite(HASHED_PATIENTS, vectors.select(*PATIENT_KEYS, "features"))
 
     # A category's slot is the one that is set for a record that has nothing else.
     tokens = value_counts(patients, PATIENT_CATEGORIES, "attribute", "category").where("category IS NOT NULL")
-    alone = tokens.selectExpr("*", *(f"if(attribute = '{name}', category, null) AS {name}" for name in PATIENT_CATEGORIES))
+    cells = [f"if(attribute = '{name}', category, null) AS {name}" for name in PATIENT_CATEGORIES]
+    alone = tokens.selectExpr("*", *cells)
     slot = F.unwrap_udt("features")["indices"][0].alias("slot")
     return with_hashed_features(alone, PATIENT_CATEGORIES).select("attribute", "category", slot, "row_count")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, HOUR, as_date
 from kerbside.models.classifier import probability, report_area_under_roc, train_classifier, with_log_odds
-from kerbside.operators.joins import fits_broadcast, lookup_join
+from kerbside.operators.joins import lookup_join
 from kerbside.operators.shifts import with_shift_seconds
 from kerbside.sources.layouts import STAFFING
 from kerbside.sources.tables import read_table
@@ -62,7 +62,7 @@ class RiskModel:
     def score(self, shifts: DataFrame) -> DataFrame:
         """Add ``probability`` to :func:`model_inputs`. A new site has no offset."""
         general = with_log_odds(self.general, shifts)
-        placed = lookup_join(general, self.site_offsets, ["site_key"], "left", fits_broadcast(self.site_offsets))
+        placed = lookup_join(general, self.site_offsets, ["site_key"], "left")
         return placed.select(*shifts.columns, probability("log_odds + coalesce(site_offset, 0)"))
 
 

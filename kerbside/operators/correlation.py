@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import finite
 from kerbside.operators.columns import compute_once, to_long
-from kerbside.operators.ordered import numeric_block, running_totals
+from kerbside.operators.ordered import running_totals
 from kerbside.sources.tables import small_table
-
-_PROBABILITY_BLOCKS = 2**16
+from kerbside.workspace import materialize
 
 
 def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,45 +48,44 @@ def spearman(rows: DataFrame, measures: Sequence[str], outcome: str) -> DataFram
     running count of the values up to it.
     """
     cells = to_long(rows.withColumn("y", F.col(outcome)), ["y"], measures, "measure", "x")
-    joint = cells.where("x IS NOT NULL AND y IS NOT NULL").groupBy("measure", "x", "y").count()
+    joint = materialize(cells.dropna().groupBy("measure", "x", "y").count(), "joint-counts")
+    ranks = _centred_ranks(joint)
+    ranked = joint
+    for axis in ("x", "y"):
+        own = ranks.where(F.col("axis") == axis).selectExpr("measure", f"value AS {axis}", f"rank AS {axis}_rank")
+        ranked = ranked.join(own, ["measure", axis])
+    spread = "sqrt(sum(count * x_rank * x_rank) * sum(count * y_rank * y_rank))"
+    coefficients = ranked.groupBy("measure").agg(
+        F.sum("count").alias("pair_count"),
+        F.expr(f"try_divide(sum(count * x_rank * y_rank), {spread}) AS correlation"),
+    )
+    listing = small_table(rows.sparkSession, [(measure,) for measure in measures], "measure string")
+    return listing.join(coefficients, "measure", "left").fillna({"pair_count": 0})
+
+
+def _centred_ranks(joint: DataFrame) -> DataFrame:
+    """The ``rank`` of each ``value`` on each ``axis``, less the mean rank: a constant column has exactly zero."""
     margins = (
-        joint.selectExpr("measure", "count", "posexplode(array(x, y)) AS (axis, value)")
+        to_long(joint, ["measure", "count"], ["x", "y"], "axis", "value")
         .groupBy("measure", "axis", "value")
         .agg(F.sum("count").alias("n"))
-        .withColumn("_block", numeric_block("value"))
     )
-    # Ranks are measured from their mean, so those of a constant column are exactly zero.
-    ranks = running_totals(margins, ["measure", "axis"], "_block", ["value"], ["n"]).selectExpr(
+    return running_totals(margins, ["measure", "axis"], ["value"], ["n"]).selectExpr(
         "measure", "axis", "value", "(2 * n_so_far - n - n_overall) / 2 AS rank"
     )
-    ranks = ranks.groupBy("measure", "value").agg(
-        F.expr("struct(max(if(axis = 0, rank, null)) AS as_x, max(if(axis = 1, rank, null)) AS as_y)")
-    )
-    ranked = joint.join(ranks.toDF("measure", "x", "of_x"), ["measure", "x"])
-    ranked = ranked.join(ranks.toDF("measure", "y", "of_y"), ["measure", "y"])
-    coefficients = (
-        ranked.selectExpr("measure", "count", "of_x.as_x AS x", "of_y.as_y AS y")
-        .groupBy("measure")
-        .agg(
-            F.sum("count").alias("pair_count"),
-            F.expr("try_divide(sum(count * x * y), sqrt(sum(count * x * x) * sum(count * y * y))) AS correlation"),
-        )
-    )
-    listing = small_table(rows.sparkSession, [(measure,) for measure in measures], "measure string")
-    return listing.join(coefficients, "measure", "left").fillna({"pair_count": 0})
 
 
 def area_under_roc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the exact ``area_under_roc`` of rows with a ``probability`` and counts of ``positives`` and ``negatives``.
+    """Per key, the exact ``area_under_roc`` of rows with a ``probability``, ``positives`` and ``negatives``.
 
     Ties count half. The area is null for a key that lacks one of the two classes.
     """
     counts = scores.groupBy(*keys, "probability").agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
-    blocked = counts.withColumn("_block", F.expr(f"floor(probability * {_PROBABILITY_BLOCKS})"))
-    ranked = running_totals(blocked, keys, "_block", ["probability"], ["negatives"])
-    won = "sum(positives * (negatives_so_far - negatives / 2))"
-    return ranked.groupBy(*keys).agg(
-        F.expr(f"try_divide({won}, double(sum(positives)) * sum(negatives)) AS area_under_roc")
+    pairs_won = "sum(positives * (negatives_so_far - negatives / 2))"
+    return (
+        running_totals(counts, keys, ["probability"], ["negatives"])
+        .groupBy(*keys)
+        .agg(F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS area_under_roc"))
     )

@@ -21,6 +21,13 @@ def rollup(rows: DataFrame, indicator: Indicator, *more: Column) -> DataFrame:
     return present(rows, indicator).groupBy(*indicator.rollup_keys).agg(F.max("patientid").alias("patientid"), *more)
 
 
+def condensed(rows: DataFrame, indicator: Indicator) -> DataFrame:
+    """The groups of the :func:`rollup` and one all-null group for the absent rows, each with its ``row_count``."""
+    is_present = F.col(indicator.value_column) != 0
+    keys = [F.when(is_present, F.col(key)).alias(key) for key in indicator.rollup_keys]
+    return rows.groupBy(*keys).agg(F.max("patientid").alias("patientid"), F.count("*").alias("row_count"))
+
+
 def with_plain_names(rows: DataFrame, indicator: Indicator) -> DataFrame:
     """The rows with their own two columns called ``indicator_name`` and ``indicator_value``."""
     return rows.withColumnsRenamed({indicator.name_column: "indicator_name", indicator.value_column: "indicator_value"})
@@ -28,7 +35,8 @@ def with_plain_names(rows: DataFrame, indicator: Indicator) -> DataFrame:
 
 def present_names(rows: DataFrame, indicator: Indicator, owner: str) -> DataFrame:
     """The distinct non-null pairs of ``owner`` and present indicator, whose column is named after its kind."""
-    return present(rows, indicator).selectExpr(owner, f"{indicator.name_column} AS {indicator.kind}").dropna().distinct()
+    name = F.col(indicator.name_column).alias(indicator.kind)
+    return present(rows, indicator).select(owner, name).dropna().distinct()
 
 
 def name_sets(names: DataFrame, owner: str, name: str) -> DataFrame:

@@ -71,8 +71,15 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, small: bool) -> DataFrame:
-    """A broadcast join if :func:`fits_broadcast` found the lookup table ``small``, else a salted join."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, small: bool | None = None
+) -> DataFrame:
+    """A broadcast join if the lookup table is small, else a salted join.
+
+    The table is measured here, unless the caller passes what :func:`fits_broadcast` found earlier as ``small``.
+    """
+    if small is None:
+        small = fits_broadcast(lookup)
     return rows.join(F.broadcast(lookup), list(keys), how) if small else salted_join(rows, lookup, keys, how)
 
 

@@ -8,58 +8,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import period_start
 from kerbside.operators.joins import SALT, spread_hot_keys
 from kerbside.workspace import materialize
 
+Order = Sequence[Column | str]
 
-def numeric_block(value: str) -> Column:
-    """A block number that never falls as ``value`` grows. Each block spans about a thousandth of its values' size."""
-    return F.expr(f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * 1024))")
 
-
-def with_range_blocks(rows: DataFrame, order: Sequence[Column | str], block: str) -> DataFrame:
-    """Add a ``block`` number for any order, from ranges of about equal size.
-
-    Spark draws the range bounds anew each time, so the result is written down to keep it fixed.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(block, F.spark_partition_id()), "blocks")
-
-
-def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, number: str) -> DataFrame:
+def first_rows(rows: DataFrame, order: Order, count: int, number: str) -> DataFrame:
     """The first ``count`` rows in an order, numbered from 1. Each task hands on only its own first rows."""
     leaders = rows.orderBy(*order).limit(count)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(number), "*")
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str], block: str | None = None
 ) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including each row, and ``<amount>_overall``, that of its key.
 
-    ``block`` names a non-null column that never falls along ``order``. The result is partitioned by key and block.
+    ``block`` names a non-null column that never falls along ``order``; the result is partitioned by key and block.
+    Without one, the order is cut into ranges of about equal size, whatever the distribution of its values.
     """
+    if block is None:
+        # Spark draws the range bounds anew each time, so the blocks are written down to keep them fixed.
+        ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+        return running_totals(materialize(ranges, "ranges"), keys, order, amounts, "_range").drop("_range")
+
+    so_far = _so_far([*keys, block], [F.desc("_opening"), *order])
+    totals = {f"{amount}_so_far": F.sum(amount).over(so_far) for amount in amounts}
+    overall = {f"{amount}_overall": F.first(f"{amount}_overall").over(so_far) for amount in amounts}
+    return (
+        rows.unionByName(_openings(rows, keys, block, amounts), allowMissingColumns=True)
+        .withColumns(totals | overall)
+        .where("_opening IS NULL")
+        .drop("_opening")
+    )
+
+
+def _openings(rows: DataFrame, keys: Sequence[str], block: str, amounts: Sequence[str]) -> DataFrame:
+    """An opening balance for each block: a row with the sums of all blocks before it, and those of the whole key."""
     blocks = Window.partitionBy(*keys).orderBy(block)
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = rows.groupBy(*keys, block).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    # Each block is opened by an extra row that holds the sum of all blocks before it.
-    openings = sums.select(
+    return sums.select(
         *keys,
         block,
         F.lit(True).alias("_opening"),
         *(F.sum(amount).over(whole).alias(f"{amount}_overall") for amount in amounts),
         *(F.sum(amount).over(earlier).alias(amount) for amount in amounts),
     )
-    so_far = Window.partitionBy(*keys, block).orderBy(F.desc("_opening"), *order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {f"{amount}_so_far": F.sum(amount).over(so_far) for amount in amounts}
-    overall = {f"{amount}_overall": F.first(f"{amount}_overall").over(so_far) for amount in amounts}
-    opened = rows.unionByName(openings, allowMissingColumns=True)
-    return opened.withColumns(totals | overall).where("_opening IS NULL").drop("_opening")
 
 
 def with_successor(rows: DataFrame, key: str, block: str, item: str) -> DataFrame:
@@ -68,30 +69,42 @@ def with_successor(rows: DataFrame, key: str, block: str, item: str) -> DataFram
     # The first item of each block also appears as a guest at the end of the block before it.
     previous = F.lag(block).over(Window.partitionBy(key).orderBy(block))
     guests = firsts.withColumns({block: previous, "_guest": F.lit(True)})
-    following = F.lead(item).over(Window.partitionBy(key, block).orderBy(item))
-    hosted = rows.unionByName(guests, allowMissingColumns=True)
-    return hosted.withColumn(f"next_{item}", following).where("_guest IS NULL").drop("_guest")
+    return (
+        rows.unionByName(guests, allowMissingColumns=True)
+        .withColumn(f"next_{item}", F.lead(item).over(Window.partitionBy(key, block).orderBy(item)))
+        .where("_guest IS NULL")
+        .drop("_guest")
+    )
 
 
 def carry_forward(rows: DataFrame, key: str, at: str, value: str, max_age: int) -> DataFrame:
-    """Add ``carried``: for a row without ``value``, the latest value of its key within ``max_age`` seconds up to ``at``.
+    """Add ``carried``: for a row without ``value``, its key's latest value in the ``max_age`` seconds up to ``at``.
 
     Of several values in the same second the least counts. Values are reduced to one per second and shown to the two
     blocks that they can reach; the rows of a crowded block are split, each part getting all of the block's values.
     """
     block = period_start(at, max_age)
+    having = rows.where(f"{value} IS NOT NULL")
     lacking = rows.where(f"{value} IS NULL").withColumn("_block", block)
     noted = (
-        rows.where(f"{value} IS NOT NULL AND {key} IS NOT NULL AND {at} IS NOT NULL")
+        having.where(f"{key} IS NOT NULL AND {at} IS NOT NULL")
         .groupBy(key, at)
         .agg(F.min(value).alias(value))
         .withColumn("_block", F.explode(F.array(block, block + max_age)))
     )
     lacking, noted = spread_hot_keys(lacking, noted, [key, "_block"])
-    so_far = Window.partitionBy(key, "_block", SALT).orderBy(at, F.isnull(value))
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    noted_at = F.max(F.expr(f"if({value} IS NULL, null, {at})")).over(so_far)
+
+    so_far = _so_far([key, "_block", SALT], [at, F.isnull(value)])
+    noted_at = F.max(F.when(F.isnotnull(value), F.col(at))).over(so_far)
     carried = F.when(F.col(at) - noted_at <= max_age, F.last(value, ignorenulls=True).over(so_far))
-    filled = lacking.unionByName(noted, allowMissingColumns=True).withColumn("carried", carried)
-    filled = filled.where(f"{value} IS NULL").select(*rows.columns, "carried")
-    return filled.unionByName(rows.where(f"{value} IS NOT NULL"), allowMissingColumns=True)
+    return (
+        lacking.unionByName(noted, allowMissingColumns=True)
+        .withColumn("carried", carried)
+        .where(f"{value} IS NULL")
+        .select(*rows.columns, "carried")
+        .unionByName(having, allowMissingColumns=True)
+    )
+
+
+def _so_far(group: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

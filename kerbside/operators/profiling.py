@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 from kerbside.functions.names import quoted, text_literal
 from kerbside.operators.columns import to_long, union_all
 from kerbside.operators.joins import with_share, with_totals
-from kerbside.operators.ordered import numeric_block, running_totals
+from kerbside.operators.ordered import running_totals
 from kerbside.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -78,7 +78,8 @@ def _slots(field: StructField) -> str:
         own = "double"
     else:
         own = "string"
-    return ", ".join(f"{slot}({quoted(field.name) if slot == own else 'null'})" for slot in ("bigint", "double", "string"))
+    values = {"bigint": "null", "double": "null", "string": "null", own: quoted(field.name)}
+    return ", ".join(f"{slot}({value})" for slot, value in values.items())
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], name: str, value: str) -> DataFrame:
@@ -89,8 +90,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], name: str, value: str)
 def cumulative_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key and distinct non-null number: ``row_count``, ``row_count_so_far`` and ``row_count_overall``."""
     counts = values.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("row_count"))
-    blocked = counts.withColumn("_block", numeric_block(value))
-    return running_totals(blocked, keys, "_block", [value], ["row_count"]).drop("_block")
+    return running_totals(counts, keys, [value], ["row_count"])
 
 
 def numeric_summary(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -99,8 +99,7 @@ def numeric_summary(values: DataFrame, keys: Sequence[str], value: str) -> DataF
     The quartiles are read off running counts. Spark's ``percentile`` would hold a key's values in one task's memory.
     """
     counts = values.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("n"))
-    weighted = counts.withColumns({"mass": F.expr(f"n * double({value})"), "_block": numeric_block(value)})
-    ranked = running_totals(weighted, keys, "_block", [value], ["n", "mass"])
+    ranked = running_totals(counts.withColumn("mass", F.expr(f"n * double({value})")), keys, [value], ["n", "mass"])
     squares = f"sum(n * pow({value} - mass_overall / n_overall, 2))"
     return ranked.groupBy(*keys).agg(
         F.sum("n").alias("value_count"),
@@ -136,7 +135,8 @@ def crosstabs(rows: DataFrame, anchor: str, others: Sequence[str]) -> DataFrame:
     Gives ``indicator``, ``anchor_value``, ``indicator_value``, ``row_count``, its ``share`` of the rows with that
     anchor value, and the ``expected_count`` if the two columns were independent.
     """
-    pairs = to_long(rows.withColumn("anchor_value", F.col(anchor)), ["anchor_value"], others, "indicator", "indicator_value")
+    anchored = rows.withColumn("anchor_value", F.col(anchor))
+    pairs = to_long(anchored, ["anchor_value"], others, "indicator", "indicator_value")
     counts = pairs.groupBy("indicator", "anchor_value", "indicator_value").agg(F.count("*").alias("row_count"))
     margins = {
         "_same_anchor": ["indicator", "anchor_value"],

@@ -6,12 +6,13 @@ single task would have to read a summary from every input partition.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import quoted, text_literal
+from kerbside.functions.names import quoted
 from kerbside.functions.numbers import finite
 from kerbside.operators.columns import to_long
 from kerbside.operators.profiling import QUARTILES
@@ -19,73 +20,54 @@ from kerbside.sources.tables import small_table
 
 _LANES = 256
 
-# 2^14 registers or retained hashes give distinct counts a standard error of 0.8%.
-_DISTINCT_LOG_SIZE = 14
 
-# Ranks are off by less than 0.07% in 99 cases of 100.
-_QUANTILE_SIZE = 4096
-
-# Counts are off by less than 0.1% of all values, always.
-_TRACKED_VALUES = 4096
+@dataclass(frozen=True)
+class _Summary:
+    """Two aggregate functions: one that summarises values, and one that merges such summaries."""
 
-# An aggregate as SQL: how to compute it from rows, and how to merge such results, for which {} stands.
-Mergeable = tuple[str, str]
+    build: Callable[[Column | str], Column]
+    merge: Callable[[Column | str], Column]
 
 
-def _counted(value: str) -> Mergeable:
-    return f"count({value})", "sum({})"
-
+def _sketch(build: str, merge: str, size: int) -> _Summary:
+    return _Summary(
+        build=lambda values: F.call_function(build, values, F.lit(size)),
+        merge=lambda sketches: F.call_function(merge, sketches, F.lit(size)),
+    )
 
-def _quantile_sketch(value: str) -> Mergeable:
-    return f"kll_sketch_agg_double({value}, {_QUANTILE_SIZE})", f"kll_merge_agg_double({{}}, {_QUANTILE_SIZE})"
 
+_COUNT = _Summary(F.count, F.sum)
+_MAXIMUM = _Summary(F.max, F.max)
 
-def _summarize(rows: DataFrame, keys: Sequence[str], **aggregates: Mergeable) -> DataFrame:
-    laned = rows.withColumn("_lane", F.expr(f"pmod(spark_partition_id(), {_LANES})"))
-    lanes = laned.groupBy(*keys, "_lane").agg(*(F.expr(first).alias(name) for name, (first, _) in aggregates.items()))
-    return lanes.groupBy(*keys).agg(*(F.expr(merge.format(name)).alias(name) for name, (_, merge) in aggregates.items()))
+# The 2^14 smallest hashes give distinct counts a standard error of 0.8%.
+_DISTINCT = _sketch("theta_sketch_agg", "theta_union_agg", 14)
 
+# Ranks are off by less than 0.07% in 99 cases of 100.
+_RANKS = _sketch("kll_sketch_agg_double", "kll_merge_agg_double", 4096)
 
-def _quantiles(sketch: str, shares: Mapping[str, float]) -> list[Column]:
-    filled = f"kll_sketch_get_n_double({sketch}) > 0"
-    return [
-        F.expr(f"if({filled}, kll_sketch_get_quantile_double({sketch}, {share}D), null)").alias(name)
-        for name, share in shares.items()
-    ]
+# Counts are off by less than 0.1% of all values, always.
+_TRACKED_VALUES = 4096
+_FREQUENT = _sketch("approx_top_k_accumulate", "approx_top_k_combine", _TRACKED_VALUES)
 
 
 def approximate_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Per key: the exact ``value_count`` and ``max_value`` of a double column, and one of its values for each share."""
-    summaries = _summarize(
-        rows,
-        keys,
-        value_count=_counted(value),
-        max_value=(f"max({value})", "max({})"),
-        sketch=_quantile_sketch(value),
-    )
-    return summaries.select(*keys, "value_count", *_quantiles("sketch", shares), "max_value")
+    summaries = _summarize(rows, keys, value, value_count=_COUNT, max_value=_MAXIMUM, ranks=_RANKS)
+    return summaries.select(*keys, "value_count", *_quantiles("ranks", shares), "max_value")
 
 
 def approximate_profile(rows: DataFrame, measured: Sequence[str]) -> DataFrame:
-    """Per ``column_name``: exact ``non_null``, a ``distinct_estimate`` and, for ``measured`` columns, quartiles."""
-    cells = ", ".join(
-        f"{text_literal(name)}, if({quoted(name)} IS NULL, null, xxhash64({quoted(name)})),"
-        f" double({quoted(name) if name in measured else 'null'})"
-        for name in rows.columns
-    )
-    values = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (column_name, digest, number)")
-    summaries = _summarize(
-        values.where("digest IS NOT NULL").withColumn("number", finite("number")),
-        ["column_name"],
-        non_null=_counted("digest"),
-        digests=(f"hll_sketch_agg(digest, {_DISTINCT_LOG_SIZE})", "hll_union_agg({})"),
-        numbers=_quantile_sketch("number"),
-    )
-    estimates = summaries.select(
+    """Per ``column_name``: exact ``non_null``, a ``distinct_estimate`` and, for ``measured`` columns, quartiles.
+
+    The columns are summarised side by side, and only their summaries are turned into rows.
+    """
+    columns = [_column_summary(name, data_type, name in measured) for name, data_type in rows.dtypes]
+    lanes = _by_lane(rows, []).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    estimates = _merge(lanes, ["column_name"], non_null=_COUNT, hashes=_DISTINCT, ranks=_RANKS).select(
         "column_name",
         "non_null",
-        F.hll_sketch_estimate("digests").alias("distinct_estimate"),
-        *_quantiles("numbers", QUARTILES),
+        F.theta_sketch_estimate("hashes").alias("distinct_estimate"),
+        *_quantiles("ranks", QUARTILES),
     )
     listing = small_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
     return listing.join(estimates, "column_name", "left").fillna({"non_null": 0, "distinct_estimate": 0})
@@ -94,25 +76,60 @@ def approximate_profile(rows: DataFrame, measured: Sequence[str]) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Per ``column_name``, each ``frequent_value`` whose ``count_estimate`` is ``min_share`` of its non-null values."""
     values = to_long(rows, [], columns, "column_name", "value").where("value IS NOT NULL")
-    tracked = f"approx_top_k_accumulate(value, {_TRACKED_VALUES})", f"approx_top_k_combine({{}}, {_TRACKED_VALUES})"
-    summaries = _summarize(values, ["column_name"], total=_counted("value"), tracked=tracked)
-    leaders = summaries.selectExpr("column_name", "total", f"inline(approx_top_k_estimate(tracked, {_TRACKED_VALUES}))")
-    frequent = leaders.where(f"count >= total * {min_share}D")
-    return frequent.selectExpr("column_name", "item AS frequent_value", "count AS count_estimate")
+    return (
+        _summarize(values, ["column_name"], "value", total=_COUNT, tracked=_FREQUENT)
+        .selectExpr("column_name", "total", f"inline(approx_top_k_estimate(tracked, {_TRACKED_VALUES}))")
+        .where(F.col("count") >= F.col("total") * min_share)
+        .selectExpr("column_name", "item AS frequent_value", "count AS count_estimate")
+    )
 
 
 def distinct_summaries(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: ``row_count`` and a ``summary`` of the distinct values, of at most 128 KB.
+    """Per key: the ``row_count`` of non-null values and a ``summary`` of the distinct ones, of at most 128 KB.
 
     The summary keeps the smallest hashes, so it depends on the set of values alone, not on their order or repeats.
     """
-    summary = f"theta_sketch_agg({value}, {_DISTINCT_LOG_SIZE})", f"theta_union_agg({{}}, {_DISTINCT_LOG_SIZE})"
-    return _summarize(rows, keys, row_count=_counted("*"), summary=summary)
+    return _summarize(rows, keys, value, row_count=_COUNT, summary=_DISTINCT)
 
 
 def with_distinct_estimates(summaries: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Replace ``summary`` with the ``estimate`` for its period and the ``estimate_to_date`` over all periods so far."""
     to_date = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = F.expr(f"theta_union_agg(summary, {_DISTINCT_LOG_SIZE})").over(to_date)
-    estimates = {"estimate": F.theta_sketch_estimate("summary"), "estimate_to_date": F.theta_sketch_estimate(merged)}
+    estimates = {
+        "estimate": F.theta_sketch_estimate("summary"),
+        "estimate_to_date": F.theta_sketch_estimate(_DISTINCT.merge("summary").over(to_date)),
+    }
     return summaries.withColumns(estimates).drop("summary")
+
+
+def _by_lane(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")
+
+
+def _summarize(rows: DataFrame, keys: Sequence[str], value: str, **summaries: _Summary) -> DataFrame:
+    lanes = _by_lane(rows, keys).agg(*(summary.build(value).alias(name) for name, summary in summaries.items()))
+    return _merge(lanes, keys, **summaries)
+
+
+def _merge(lanes: DataFrame, keys: Sequence[str], **summaries: _Summary) -> DataFrame:
+    return lanes.groupBy(*keys).agg(*(summary.merge(name).alias(name) for name, summary in summaries.items()))
+
+
+def _column_summary(name: str, data_type: str, measured: bool) -> Column:
+    value = F.col(quoted(name))
+    # The sketch takes only some types, and would pass over empty text.
+    hashable = value if data_type in ("int", "bigint", "double") else F.when(value.isNotNull(), F.xxhash64(value))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        _COUNT.build(value).alias("non_null"),
+        _DISTINCT.build(hashable).alias("hashes"),
+        (_RANKS.build(finite(name)) if measured else F.expr("binary(null)")).alias("ranks"),
+    )
+
+
+def _quantiles(ranks: str, shares: Mapping[str, float]) -> list[Column]:
+    filled = F.kll_sketch_get_n_double(ranks) > 0
+    return [
+        F.when(filled, F.kll_sketch_get_quantile_double(ranks, F.lit(share))).alias(name)
+        for name, share in shares.items()
+    ]

@@ -112,7 +112,8 @@ def _indicator_points(rows: DataFrame, indicator: Indicator) -> DataFrame:
 
 def _shift_points(reports: DataFrame) -> DataFrame:
     shifts = worked_shifts(current_forms(reports.drop("comments"))).withColumn("started", as_timestamp("start_at"))
-    counts = {name: F.expr(f"if({name} {_PLAUSIBLE_COUNT}, {name}, null)") for name in (*SERVICE_COUNTS, "shift_rating")}
+    measures = (*SERVICE_COUNTS, "shift_rating")
+    counts = {name: F.expr(f"if({name} {_PLAUSIBLE_COUNT}, {name}, null)") for name in measures}
     plausible = shifts.withColumns({**counts, "month": month_label(F.col("started"))})
     return chart_points(_with_plain_labels(plausible, ["city", "site"]), SHIFT_CHARTS)
 

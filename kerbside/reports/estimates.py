@@ -38,9 +38,12 @@ def approx_patients_per_indicator(spark: SparkSession, data_dir: str, target: Ta
         f"{DIAGNOSIS.name_column} AS diagnosis", "trunc(date(received_at), 'month') AS month_start", "patientlinkid"
     )
     known = rows.where("diagnosis IS NOT NULL AND patientlinkid IS NOT NULL")
-    target.overwrite(PERSON_SUMMARIES, sketches.distinct_summaries(known, ["diagnosis", "month_start"], "patientlinkid"))
+    summaries = sketches.distinct_summaries(known, ["diagnosis", "month_start"], "patientlinkid")
+    target.overwrite(PERSON_SUMMARIES, summaries)
     estimates = sketches.with_distinct_estimates(target.read(PERSON_SUMMARIES), ["diagnosis"], "month_start")
-    return estimates.withColumnsRenamed({"estimate": "persons_estimate", "estimate_to_date": "persons_to_date_estimate"})
+    return estimates.withColumnsRenamed(
+        {"estimate": "persons_estimate", "estimate_to_date": "persons_to_date_estimate"}
+    )
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from kerbside.functions.names import plain_label
 from kerbside.functions.tasks import primary_task
 from kerbside.functions.times import HOUR, MINUTE, as_timestamp, period_start
 from kerbside.operators.intervals import with_periods
-from kerbside.operators.joins import fits_broadcast, lookup_join, salted_join
+from kerbside.operators.joins import lookup_join, salted_join
 from kerbside.operators.observations import current, timed, with_known_location
 from kerbside.operators.shifts import current_forms, worked_shifts
 from kerbside.sources.tables import read_table
@@ -32,8 +32,8 @@ from kerbside.workspace import materialize
 WEIGHTS = {"depth": 0.35, "breadth": 0.15, "specificity": 0.25, "tone": 0.1, "setting": 0.15}
 
 # Words with which observers note that a conversation went well, and that it went badly.
-HOPEFUL_WORDS = ("better", "calm", "done", "glad", "good", "grateful", "happy", "helped", "ok", "relieved", "thanks")
-TROUBLED_WORDS = ("angry", "distressed", "interrupted", "late", "refused", "rushed", "tense", "upset", "urgent", "worse")
+HOPEFUL_WORDS = "better calm done glad good grateful happy helped ok relieved thanks".split()
+TROUBLED_WORDS = "angry distressed interrupted late refused rushed tense upset urgent worse".split()
 
 _HALF_DEPTH = 3 * MINUTE
 _HALF_BREADTH = 2
@@ -64,7 +64,7 @@ def conversations(tags: DataFrame) -> DataFrame:
     rarity = themes.select("theme", (1 - F.col("count") / themes.agg(F.max("count")).scalar()).alias("rarity"))
     rarity = materialize(rarity, "theme-rarity")
     return (
-        lookup_join(tags, rarity, ["theme"], "left", fits_broadcast(rarity))
+        lookup_join(tags, rarity, ["theme"], "left")
         .groupBy("observer", "site", "start_at", "end_at")
         .agg(
             F.count_distinct("topic").alias("topic_count"),

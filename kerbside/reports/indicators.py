@@ -145,10 +145,14 @@ def reconcile_diagnosis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_diagnosis_sets(spark: SparkSession, data_dir: str, min_records: int = 5, min_percent: int = 1) -> DataFrame:
+def frequent_diagnosis_sets(
+    spark: SparkSession, data_dir: str, min_records: int = 5, min_percent: int = 1
+) -> DataFrame:
     """The combinations of diagnoses, of any size, that enough patient records contain; found by FP-growth."""
     diagnoses = read_table(spark, data_dir, DIAGNOSIS.feed).where("patientid IS NOT NULL")
-    named = diagnoses.selectExpr("patientid", f"if({DIAGNOSIS.value_column} <> 0, {DIAGNOSIS.name_column}, null) AS items")
+    # A record without any diagnosis keeps an empty basket, since it counts towards the support.
+    name = f"if({DIAGNOSIS.value_column} <> 0, {DIAGNOSIS.name_column}, null)"
+    named = diagnoses.selectExpr("patientid", f"{name} AS items")
     baskets = materialize(name_sets(named.distinct(), "patientid", "items").select("items"), "baskets")
     records = baskets.count()
     needed = max(min_records, -(-records * min_percent // 100))

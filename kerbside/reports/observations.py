@@ -90,8 +90,7 @@ def conversation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (
         live(_observations(spark, data_dir))
         .where("end_at > start_at")
-        .groupBy("observer", "start_at", "id", F.expr("if(task_type = 'TOPIC', task, null) AS topic"))
-        .agg(F.max("end_at").alias("end_at"))
+        .selectExpr("observer", "start_at", "end_at", "id", "if(task_type = 'TOPIC', task, null) AS topic")
     )
     episodes = (
         label_runs(records, "observer")

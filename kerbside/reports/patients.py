@@ -107,11 +107,17 @@ def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The arrays and the window hold one entry per quarter, so the calendar bounds them.
     """
-    records = read_table(spark, data_dir, "patients").where("patientlinkid IS NOT NULL").where(is_quarter("quartername"))
-    people = records.groupBy("patientlinkid").agg(F.collect_set("quartername").alias("quarters"))
-    visits = people.selectExpr("array_min(quarters) AS cohort", "quarters").selectExpr("cohort", "explode(quarters) AS seen")
+    counts = (
+        read_table(spark, data_dir, "patients")
+        .where(F.isnotnull("patientlinkid") & is_quarter("quartername"))
+        .groupBy("patientlinkid")
+        .agg(F.min("quartername").alias("cohort"), F.collect_set("quartername").alias("quarters"))
+        .select("cohort", F.explode("quarters").alias("seen"))
+        .groupBy("cohort", "seen")
+        .agg(F.count("*").alias("person_count"))
+    )
     quarters_since = (quarter_number("seen") - quarter_number("cohort")).alias("quarters_since")
-    counts = visits.groupBy("cohort", "seen").agg(F.count("*").alias("person_count"))
+    # Everyone is seen in their cohort's own quarter, so the greatest count is the size of the cohort.
     retention = F.col("person_count") / F.max("person_count").over(Window.partitionBy("cohort"))
     return counts.select("cohort", quarters_since, "person_count", retention.alias("retention"))
 

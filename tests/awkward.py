@@ -30,13 +30,22 @@ VALUES = {
     ],
 }
 
-QUARTERS = ["2023-Q1", "2023-Q2", "2023-Q4", "2024-Q1", "2024-Q3", "2023-q4", "Q4 2023", "2023-Q5", "2023-Q1\n", "", None]
+BAD_QUARTERS = ["2023-q4", "Q4 2023", "2023-Q5", "2023-Q1\n", "", None]
+QUARTERS = ["2023-Q1", "2023-Q2", "2023-Q4", "2024-Q1", "2024-Q3", *BAD_QUARTERS]
 NAMES = ["Anxiety", "ANXIETY ", "Drug-Abuse", "Chronic Disease", "Pain, Lower", "a|b", "🙂", "～", "", None]
 SITES = ["Hub", "Hub", "Hub", "hub", "Yard, East", "", None]
 TASKS = ["A|x", "A|y", "B|x", "B", "A|", "|x", "", "A|x|deep", " A|x", "|", None]
 BAD_REPORT_TIMES = [None, "", "junk", "31/2/2024 1:00:00 AM", "9/3/2024 0:30:00 AM", "9/3/2024 13:00:00 PM"]
 BAD_CLOCK_TIMES = [None, "", "31/12/1899 6:00:00 PM", "30/12/1899 6:00:00 PM ", "30/12/1899 6:60:00 PM", "6:00:00 PM"]
-BAD_OBSERVATION_TIMES = [None, "", "2024-Feb-30 10:00:00", "2024-Mar-09 24:00:00", "2024-March-09 10:00:00", "2024-03-09"]
+BAD_OBSERVATION_TIMES = [
+    None,
+    "",
+    "2024-Feb-30 10:00:00",
+    "2024-Mar-09 24:00:00",
+    "2024-March-09 10:00:00",
+    "2024-03-09",
+]
+ODD_DURATIONS = ["1:2", "0:0:1.", "9" * 30 + ":0:0", None]
 
 HEADERS = {
     "observations": ["Action", "ID", "id", "Start Time", "Hour of Day", "Duration_sec", '"Task"', "Notes", "", "_c1"],
@@ -101,9 +110,10 @@ def _shift_report(random: Random) -> dict:
     start = datetime(2024, 3, 9) + timedelta(seconds=_second(random), days=random.choice([0, 0, 0, -40, 25, 90]))
     end = start + timedelta(seconds=random.choice([0, 1, 299, 1000, HOUR, 4 * HOUR, DAY - 1]))
     filed = end + timedelta(seconds=random.choice([0, 0, 0, 600, -600, DAY]))
+    filed_text = f"{filed.day}/{filed.month}/{filed.year} {_clock(filed)}"
     return {
         **_anything(random, SHIFT_REPORTS),
-        "shift_report_date": _mostly(random, f"{filed.day}/{filed.month}/{filed.year} {_clock(filed)}", BAD_REPORT_TIMES),
+        "shift_report_date": _mostly(random, filed_text, BAD_REPORT_TIMES),
         "start_time": _mostly(random, f"30/12/1899 {_clock(start)}", BAD_CLOCK_TIMES),
         "end_time": _mostly(random, f"30/12/1899 {_clock(end)}", BAD_CLOCK_TIMES),
         "city": random.choice(["North", "North", "NORTH", "", None]),
@@ -126,7 +136,7 @@ def _observation(random: Random) -> dict:
         "end_time": _mostly(random, observation_time(start + length), BAD_OBSERVATION_TIMES),
         "hour_of_day": _mostly(random, start // HOUR % 24, VALUES["int"]),
         "duration_sec": _mostly(random, length + random.choice([0, 2, 2.5]), VALUES["double"]),
-        "duration_hhmmss": _mostly(random, f"0:{length // 60}:{length % 60}.000", ["1:2", "0:0:1.", "9" * 30 + ":0:0", None]),
+        "duration_hhmmss": _mostly(random, f"0:{length // 60}:{length % 60}.000", ODD_DURATIONS),
         "observer": random.choice(["shared", "shared", "shared", "Shared", "solo", "", None]),
         "observed": random.choice(["Van Doctor", "van doctor", " VAN\tDOCTOR\n", "Émile", "ÉMILE", " ", "", None]),
         "location": random.choice([*SITES, *[None] * 8]),

@@ -76,7 +76,8 @@ def test_the_gauge_combines_the_parts_that_are_known(spark, tmp_path):
         talk(5, 900, 20, "Mood|Anger", action="Delete", received_at=LATER),
     ]
     reports = [{**SHIFT, "shift_rating": 1}, {**SHIFT, "shift_rating": 4, "received_at": LATER}]
-    scored = gauge.conversation_value_gauge(spark, write_tables(tmp_path, observations=observations, shift_reports=reports))
+    data_dir = write_tables(tmp_path, observations=observations, shift_reports=reports)
+    scored = gauge.conversation_value_gauge(spark, data_dir)
     full = 100 * (0.35 * 0.5 + 0.15 * 0.5 + 0.25 * 0.5 + 0.1 * 0.6 + 0.15 * 0.75)
     bare = 100 * (0.35 * 0.1 + 0.15 / 3) / 0.75
     assert_same_rows(

@@ -84,7 +84,7 @@ def test_patients_per_indicator(spark, data_dir, target):
     assert len(found) == len(people) == target.count(estimates.PERSON_SUMMARIES)
     for row in found:
         own = people[row.diagnosis, row.month_start]
-        so_far = [group for (name, month), group in people.items() if name == row.diagnosis and month <= row.month_start]
+        so_far = [people[name, month] for name, month in people if name == row.diagnosis and month <= row.month_start]
         assert row.row_count == len(own)
         assert_close_count(row.persons_estimate, len(set(own)))
         assert_close_count(row.persons_to_date_estimate, len(set().union(*so_far)))

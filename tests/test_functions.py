@@ -75,7 +75,10 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
 @pytest.mark.parametrize(
     "layout, texts",
     [
-        (times.REPORT_TIME, ["31/2/2020 1:00:00 AM", "1/2/2020 0:10:00 AM", "1/2/2020 1:00:00 AM\n", "1/2/20 1:00:00 AM"]),
+        (
+            times.REPORT_TIME,
+            ["31/2/2020 1:00:00 AM", "1/2/2020 0:10:00 AM", "1/2/2020 1:00:00 AM\n", "1/2/20 1:00:00 AM"],
+        ),
         (times.CLOCK_TIME, ["31/12/1899 6:00:00 PM", "30/12/1899 13:00:00 PM", "30/12/1899 6:00:00 PM approx"]),
         (times.OBSERVATION_TIME, ["2023-Feb-29 10:00:00", " 2024-Feb-07 18:03:09", "+999999999-Feb-07 18:03:09"]),
     ],
@@ -90,7 +93,14 @@ def test_a_clock_time_lies_on_the_first_day_of_1970(spark):
 
 
 def test_task_paths(spark):
-    cases = {"A|B": ["A", "B"], "A": ["A", None], "A|": ["A", ""], "|B": ["", "B"], "A|B|C": ["A", "B"], None: [None, None]}
+    cases = {
+        "A|B": ["A", "B"],
+        "A": ["A", None],
+        "A|": ["A", ""],
+        "|B": ["", "B"],
+        "A|B|C": ["A", "B"],
+        None: [None, None],
+    }
     assert_gives(spark, F.array(tasks.primary_task("text"), tasks.secondary_task("text")), cases)
 
 
@@ -128,5 +138,14 @@ def test_the_header_is_the_first_line_with_text(spark):
 
 
 def test_cell_types(spark):
-    cases = {"-2147483648": 0, "+007": 0, "2147483648": 1, "9223372036854775808": 2, "1e-5": 2, "1.": 3, "0:4:7": 3, "": None}
+    cases = {
+        "-2147483648": 0,
+        "+007": 0,
+        "2147483648": 1,
+        "9223372036854775808": 2,
+        "1e-5": 2,
+        "1.": 3,
+        "0:4:7": 3,
+        "": None,
+    }
     assert_gives(spark, csv_text.cell_type_rank(F.col("text")), cases)

@@ -50,13 +50,18 @@ def test_values_are_carried_into_a_crowded_block(spark):
     assert rows_of(spans) == [(None, 0, 949, 349 * 150), (100, 100, 700, 601 * 150 - 1), (950, 950, 999, 50 * 150 - 1)]
 
 
-def test_running_totals_cross_blocks_and_keep_null_keys(spark):
+@pytest.mark.parametrize("block", ["magnitude", None], ids=["given blocks", "ranges"])
+def test_running_totals_cross_blocks_and_keep_null_keys(spark, block):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(1)
     values = sorted({random.choice([-1, 1]) * random.random() * 10 ** random.randint(-5, 12) for _ in range(300)})
     amounts = [random.randint(-5, 5) for _ in values]
     rows = [(key, value, amount) for key in ("a", None) for value, amount in zip(values, amounts)]
-    blocked = small_table(spark, rows, "key string, value double, n int").withColumn("block", ordered.numeric_block("value"))
-    totals = ordered.running_totals(blocked, ["key"], "block", ["value"], ["n"])
+    numbers = small_table(session, rows, "key string, value double, n int").withColumn(
+        "magnitude", F.expr("floor(asinh(value))")
+    )
+    totals = ordered.running_totals(numbers, ["key"], ["value"], ["n"], block)
     expected = [(key, *pair, sum(amounts)) for key in ("a", None) for pair in zip(values, accumulate(amounts))]
     assert_same_rows(totals.select("key", "value", "n_so_far", "n_overall").collect(), expected)
 
@@ -79,7 +84,8 @@ def linked(spark, edges, loners=()):
 def test_a_long_chain_and_a_cycle_each_become_one_person(spark):
     chain = Random(2).sample(range(10, 310), 300)
     edges = [*zip(chain, chain[1:]), (1, 2), (2, 3), (3, 1), (4, 4)]
-    expected = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1), *((n, 10, 300) for n in sorted(chain))]
+    expected = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
+    expected += [(link, 10, 300) for link in sorted(chain)]
     assert linked(spark, edges, loners=[5, 6, 1]) == expected
 
 

@@ -73,7 +73,8 @@ def test_coverage(spark, spans):
     for window in windows:
         overlaps = [seconds for span in spans if (seconds := shared_seconds(window, span))]
         expected.append((*window, len(overlaps), len(set().union(*overlaps))))
-    found = intervals.coverage(small_table(spark, windows, SPAN_COLUMNS), small_table(spark, spans, SPAN_COLUMNS), "key")
+    window_rows = small_table(spark, windows, SPAN_COLUMNS)
+    found = intervals.coverage(window_rows, small_table(spark, spans, SPAN_COLUMNS), "key")
     assert_same_rows(found.collect(), expected)
 
 
@@ -85,7 +86,8 @@ def test_range_aggregates(spark, spans):
         if values:
             expected.append((*window, len(values), sum(values), max(values)))
     point_rows = small_table(spark, points, "key string, at bigint, value int")
-    assert_same_rows(intervals.range_aggregates(small_table(spark, spans, SPAN_COLUMNS), point_rows, "key").collect(), expected)
+    found = intervals.range_aggregates(small_table(spark, spans, SPAN_COLUMNS), point_rows, "key")
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("count", [60, 1500])

@@ -27,7 +27,8 @@ def area_by_pairs(labels, scores):
 
 def newton_fit(patients):
     """The complete records, their flags and labels, and their probabilities under the exact optimum."""
-    complete = [row for row in patients if all(row[name] is not None for name in (CHRONIC_DISEASE, *COMPARED_DIAGNOSES))]
+    needed = (CHRONIC_DISEASE, *COMPARED_DIAGNOSES)
+    complete = [row for row in patients if all(row[name] is not None for name in needed)]
     flags = np.array([[row[name] != 0 for name in COMPARED_DIAGNOSES] for row in complete], dtype=float)
     labels = np.array([row[CHRONIC_DISEASE] != 0 for row in complete])
     design = np.column_stack([np.ones(len(flags)), flags])

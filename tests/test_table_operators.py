@@ -40,16 +40,25 @@ def test_a_missing_header_is_refused(spark):
 def test_families_divide_the_columns_that_are_not_keys(spark):
     wide = with_columns(spark, *PATIENT_KEYS, "gender", "diag_a", "med_a", "meas_a", "medx", "diag")
     split = {family: families.select_family(wide, family).columns for family in families.FAMILY_TABLES.values()}
-    own = {None: ["gender", "medx", "diag"], "diag": ["diag_a"], "med": ["med_a"], "meas": ["meas_a"], "imm": [], "mbs": []}
+    own = {
+        None: ["gender", "medx", "diag"],
+        "diag": ["diag_a"],
+        "med": ["med_a"],
+        "meas": ["meas_a"],
+        "imm": [],
+        "mbs": [],
+    }
     assert split == {family: [*PATIENT_KEYS, *columns] for family, columns in own.items()}
 
 
 def test_only_metric_columns_are_sparse():
-    assert families.sparse_metrics({"patientid": 0, "gender": 0, "diag_a": 1, "diag_b": 2, "imm_a": 0}) == ["diag_a", "imm_a"]
+    filled = {"patientid": 0, "gender": 0, "diag_a": 1, "diag_b": 2, "imm_a": 0}
+    assert families.sparse_metrics(filled) == ["diag_a", "imm_a"]
 
 
 def test_rollup_keeps_null_groups_and_drops_absent_indicators(spark):
-    rows = [(1, "x", 1, 10), (1, "x", 1, 12), (1, "x", 0, 13), (1, "x", None, 14), (None, "x", 1, 5), (None, "x", 1, None)]
+    rows = [(1, "x", 1, 10), (1, "x", 1, 12), (1, "x", 0, 13), (1, "x", None, 14)]
+    rows += [(None, "x", 1, 5), (None, "x", 1, None)]
     columns = "patientlinkid bigint, diagnosis_indicator_name string, diagnosis_indicator_value int, patientid bigint"
     assert rows_of(rollup(small_table(spark, rows, columns), DIAGNOSIS)) == [(None, "x", 1, 5), (1, "x", 1, 12)]
 
@@ -63,7 +72,12 @@ def test_the_newest_row_is_taken_whole(spark):
     "filed, start, end, expected",
     [
         ("5/3/2020 8:15:00 PM", "6:00:00 PM", "8:30:00 PM", (datetime(2020, 3, 5, 18), datetime(2020, 3, 4, 20, 30))),
-        ("6/10/2019 1:15:00 AM", "6:00:00 PM", "12:30:00 AM", (datetime(2019, 10, 5, 18), datetime(2019, 10, 6, 0, 30))),
+        (
+            "6/10/2019 1:15:00 AM",
+            "6:00:00 PM",
+            "12:30:00 AM",
+            (datetime(2019, 10, 5, 18), datetime(2019, 10, 6, 0, 30)),
+        ),
         ("6/10/2019 6:00:00 PM", "6:00:00 PM", "", (datetime(2019, 10, 6, 18), None)),
         ("6/10/2019 12:00:00 AM", "6:00:00 pm", "8:00:00 PM", (datetime(2019, 10, 5, 18), datetime(2019, 10, 5, 20))),
     ],
