@@ -1,7 +1,7 @@
 """Incremental loads: a delivery is merged into a stored table instead of the table being loaded anew.
 
-Only the files that hold a key of the delivery are written again. Every merge here can be repeated, and deliveries
-can come in any order, with the same result.
+Only the stored rows that share a key with the delivery are regrouped, and only their files are written again. Every
+merge here can be repeated, and deliveries can come in any order, with the same result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from kerbside.operators.joins import join_null_safe
 from kerbside.operators.observations import DELETED, latest_versions
 from kerbside.operators.shifts import current_forms, with_converted_times
 from kerbside.sources.layouts import MEDICINE, Indicator
-from kerbside.sources.tables import read_table
+from kerbside.sources.tables import read_table, small_table
 from kerbside.targets import FolderTarget, scratch_target
 
 OBSERVATION_VERSIONS = "OBSERVATION_CURRENT"
@@ -47,10 +47,11 @@ def merge_into(
     if not target.exists(table):
         target.append(table, combine(rows), batch)
         return
-    target.rewrite(
+    target.revise(
         table,
-        affected=lambda stored: join_null_safe(stored, rows.select(*keys).distinct(), keys, "left_semi"),
-        revise=lambda stored: combine(stored.unionByName(rows)),
+        incoming=rows.select(*keys).distinct(),
+        on=" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys),
+        replacement=lambda matched: combine(matched.unionByName(rows)),
         batch=batch,
     )
 
@@ -61,8 +62,8 @@ def _set_aside(target: FolderTarget, table: str, rows: DataFrame, delivery: int)
     if not target.exists(table):
         target.append(table, numbered)
         return
-    same = F.col("delivery") == delivery
-    target.rewrite(table, lambda stored: stored.where(same), lambda stored: stored.where(~same).unionByName(numbered))
+    number = small_table(target.spark, [(delivery,)], "delivery int")
+    target.revise(table, number, "stored.delivery = incoming.delivery", replacement=lambda _: numbered)
 
 
 def merge_action(delivery: int) -> Column:

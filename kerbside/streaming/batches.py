@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.actions import cached
 from kerbside.targets import FolderTarget
 
+log = logging.getLogger(__name__)
+
 ApplyBatch = Callable[[FolderTarget, DataFrame, int], None]
 
 
@@ -25,6 +28,12 @@ def start_batches(
     def run(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             apply_batch(target, rows, batch)
+        log.info("%s has applied batch %d", name, batch)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{target.root}/_progress/{name}")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def stored_so_far(target: FolderTarget, table: str, like: DataFrame) -> DataFrame:
+    """The rows that earlier batches left in a table. Before the first, no rows with the columns of ``like``."""
+    return target.read(table) if target.exists(table) else like.limit(0)

@@ -14,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.actions import run_together
 from kerbside.functions.times import HOUR, period_start
+from kerbside.operators.columns import union_all
 from kerbside.operators.intervals import with_periods
 from kerbside.operators.joins import salted_join
 from kerbside.operators.observations import with_start
 from kerbside.operators.shifts import worked_shifts
-from kerbside.streaming.batches import start_batches
+from kerbside.streaming.batches import start_batches, stored_so_far
 from kerbside.targets import FolderTarget
 
 MATCHES = "SHIFT_OBSERVATION_MATCHES"
@@ -50,14 +51,20 @@ def start_matching(
 def _match_batch(target: FolderTarget, rows: DataFrame, batch: int) -> None:
     shift_hours = rows.where(F.isnotnull("shift_report_id")).select(*_SHIFT_COLUMNS).distinct()
     starts = rows.where(F.isnotnull("observation_id")).select(*_OBSERVATION_COLUMNS).distinct()
-    sides = {SHIFT_HOURS: shift_hours, OBSERVATION_STARTS: starts}
-    run_together(target.spark, [partial(target.append, table, side, batch) for table, side in sides.items()])
+    earlier_hours = stored_so_far(target, SHIFT_HOURS, like=shift_hours)
+    earlier_starts = stored_so_far(target, OBSERVATION_STARTS, like=starts)
 
-    found = _pairs(starts, target.read(SHIFT_HOURS)).union(_pairs(target.read(OBSERVATION_STARTS), shift_hours))
-    found = found.distinct()
-    if target.exists(MATCHES):
-        found = found.join(target.read(MATCHES), list(_PAIR), "left_anti")
-    target.append(MATCHES, found, batch)
+    found = _pairs(starts, earlier_hours.union(shift_hours)).union(_pairs(earlier_starts, shift_hours)).distinct()
+    # Only matches with an id of this batch can be found again, so the others never reach the shuffle.
+    matches = stored_so_far(target, MATCHES, like=found)
+    known = union_all(matches.join(rows.select(side).distinct(), side, "left_semi") for side in _PAIR)
+
+    additions = {
+        MATCHES: found.join(known, list(_PAIR), "left_anti"),
+        SHIFT_HOURS: shift_hours,
+        OBSERVATION_STARTS: starts,
+    }
+    run_together(target.spark, [partial(target.append, table, new, batch) for table, new in additions.items()])
 
 
 def _pairs(starts: DataFrame, shift_hours: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ SESSION_GAP = 30 * MINUTE
 _SESSION_COUNTS = ("row_count", "topic_rows")
 
 
-def start_observation_load(observations: DataFrame, target: FolderTarget, interval: str | None = None) -> StreamingQuery:
+def start_observation_load(
+    observations: DataFrame, target: FolderTarget, interval: str | None = None
+) -> StreamingQuery:
     """Append every row of a stream of observations exactly once to the master table and to the task table."""
     return start_batches(observations.select(*MASTER_COLUMNS, "task"), target, "observation-load", _append, interval)
 
@@ -53,13 +55,13 @@ def _extend_sessions(target: FolderTarget, new: DataFrame, batch: int) -> None:
     if not target.exists(SESSIONS):
         target.append(SESSIONS, merged(new), batch)
         return
-    spans = new.groupBy(F.col("observer").alias("_observer")).agg(
-        F.expr(f"min(start_at) - {SESSION_GAP} AS _from"), F.expr(f"max(end_at) + {SESSION_GAP} AS _until")
+    spans = new.groupBy("observer").agg(
+        F.expr(f"min(start_at) - {SESSION_GAP} AS earliest"), F.expr(f"max(end_at) + {SESSION_GAP} AS latest")
     )
-    within_reach = F.expr("observer = _observer AND end_at >= _from AND start_at <= _until")
-    target.rewrite(
+    target.revise(
         SESSIONS,
-        affected=lambda stored: stored.join(spans, within_reach, "left_semi"),
-        revise=lambda stored: merged(stored.unionByName(new)),
+        incoming=spans,
+        on="stored.observer = incoming.observer AND end_at >= earliest AND start_at <= latest",
+        replacement=lambda within_reach: merged(within_reach.unionByName(new)),
         batch=batch,
     )

@@ -10,7 +10,7 @@ from kerbside.actions import cached
 from kerbside.operators.shifts import with_report_day
 from kerbside.operators.versions import newest
 from kerbside.plans.merges import merge_into
-from kerbside.streaming.batches import start_batches
+from kerbside.streaming.batches import start_batches, stored_so_far
 from kerbside.targets import FolderTarget
 
 DAILY_TOTALS = "SHIFT_DAILY_TOTALS"
@@ -27,12 +27,12 @@ def start_daily_totals(reports: DataFrame, target: FolderTarget, interval: str |
 
     A corrected form takes back what its predecessor added, even on another day or in another city.
     """
-    forms = with_report_day(reports.where("shift_report_id IS NOT NULL")).select(*_FORM, *_FORM_PRECEDENCE, "report_day")
+    forms = with_report_day(reports.where("shift_report_id IS NOT NULL").select(*_FORM, *_FORM_PRECEDENCE))
     return start_batches(forms, target, "daily-totals", _revise, interval)
 
 
 def _revise(target: FolderTarget, forms: DataFrame, batch: int) -> None:
-    counted = target.read(COUNTED_FORMS) if target.exists(COUNTED_FORMS) else forms.limit(0)
+    counted = stored_so_far(target, COUNTED_FORMS, like=forms)
     before = counted.join(forms.select(*_FORM).distinct(), list(_FORM), "left_semi")
     after = _current(before.unionByName(forms))
     # The totals go first: should the batch run again, the forms must still show what has to be taken back.

@@ -13,6 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,26 +70,40 @@ class FolderTarget(Target):
         if not manifest.includes(batch):
             self._amend(table, rows, manifest, manifest.paths, batch)
 
-    def rewrite(
+    def revise(
         self,
         table: str,
-        affected: Callable[[DataFrame], DataFrame],
-        revise: Callable[[DataFrame], DataFrame],
+        incoming: DataFrame,
+        on: str,
+        replacement: Callable[[DataFrame], DataFrame],
         batch: int | None = None,
     ) -> None:
-        """Change part of a table and leave its other files alone.
+        """Take out the rows that match any ``incoming`` row, and store ``replacement`` of them, possibly of none.
 
-        ``affected`` filters the stored rows down to those that may change. ``revise`` gets all rows of the files
-        that hold any of them, possibly none, and returns the rows to store in their place.
+        ``on`` is an SQL condition on ``stored`` and ``incoming``, as in a MERGE statement. Only the files that hold a
+        match are written again, and their other rows are copied without being regrouped.
         """
         manifest = self._written_manifest(table)
         if manifest.includes(batch):
             return
-        stored = self._scan(table, manifest, manifest.paths)
-        located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        touched = {_relative(path) for (path,) in affected(located).select("_file").distinct().collect()}
-        untouched = {_relative(path) for path in stored.inputFiles()} - touched
-        self._amend(table, revise(self._scan(table, manifest, sorted(touched))), manifest, sorted(untouched), batch)
+
+        def joined(stored: DataFrame, how: str) -> DataFrame:
+            return stored.alias("stored").join(incoming.alias("incoming"), F.expr(on), how)
+
+        located = self._scan(table, manifest, manifest.paths).withColumn("_file", F.col("_metadata.file_path"))
+        touched = {_relative(path) for (path,) in joined(located, "left_semi").select("_file").distinct().collect()}
+        stored = self._scan(table, manifest, sorted(touched))
+        rows = replacement(joined(stored, "left_semi")).unionByName(joined(stored, "left_anti"))
+        self._amend(table, rows, manifest, self._paths_without(table, manifest, touched), batch)
+
+    def compact(self, table: str, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite a table into files of even size, between two batches or deliveries.
+
+        Sorted by its key, a table keeps old records apart from recent ones, so later revisions touch fewer files.
+        """
+        manifest = self._written_manifest(table)
+        rows = self._scan(table, manifest, manifest.paths)
+        self._amend(table, rows.sort(*sort_by) if sort_by else rows.hint("rebalance"), manifest, keep=[], batch=None)
 
     def paths(self, table: str) -> list[str]:
         """The folders and files that make up the table now, for tools that read Parquet themselves."""
@@ -97,10 +112,18 @@ class FolderTarget(Target):
     def superseded_files(self, table: str) -> list[str]:
         """Files and partition folders outside the current version, including those of a write still under way."""
         current = set(self._written_manifest(table).paths)
-        written = map(_relative, self._files.glob(f"{self._folder(table)}/data-*/[^_.]*"))
-        unused = [path for path in written if current.isdisjoint({path, path.split("/")[0]})]
+        unused = [path for path in self._contents(table, "data-*") if current.isdisjoint({path, dirname(path)})]
         return [f"{self._folder(table)}/{path}" for path in sorted(unused)]
 
+    def _contents(self, table: str, folder: str) -> list[str]:
+        return [_relative(path) for path in self._files.glob(f"{self._folder(table)}/{folder}/[^_.]*")]
+
+    def _paths_without(self, table: str, manifest: _Manifest, files: set[str]) -> list[str]:
+        """A version's paths less some files. A folder that loses a file is replaced by its other files."""
+        broken = {dirname(file) for file in files}.intersection(manifest.paths)
+        siblings = {file for folder in broken for file in self._contents(table, folder)}
+        return sorted(siblings.union(manifest.paths) - broken - files)
+
     def _amend(self, table: str, rows: DataFrame, manifest: _Manifest, keep: list[str], batch: int | None) -> None:
         if manifest.partition_by:
             raise ValueError(f"{table} is partitioned and can only be overwritten")
@@ -127,7 +150,9 @@ class FolderTarget(Target):
 
     def _scan(self, table: str, manifest: _Manifest, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.parquet(*(f"{self._folder(table)}/{path}" for path in paths))
+        rows = reader.parquet(*(f"{self._folder(table)}/{path}" for path in paths))
+        # Knowing that there are no rows, Spark drops the joins with them from the plan.
+        return rows if paths else rows.limit(0)
 
     def _manifest(self, table: str) -> _Manifest:
         def missing(version: int) -> bool:

@@ -74,7 +74,8 @@ def test_both_observation_tables_get_each_row_once(deliver, target, fail_once_at
     assert target.exists(MASTER_TABLE) and not target.exists(TASK_TABLE)
     deliver(observations.start_observation_load, observations=[{}])
     started = datetime(2024, 3, 10, 2, 30)
-    assert rows_of(target.read(MASTER_TABLE), "id", "start_time_converted") == [(None, None), (1, started), (1, started)]
+    expected = [(None, None), (1, started), (1, started)]
+    assert rows_of(target.read(MASTER_TABLE), "id", "start_time_converted") == expected
     assert rows_of(target.read(TASK_TABLE), "id", "secondary_task") == [(None, None), (1, "b"), (1, "b")]
 
 
@@ -103,7 +104,8 @@ def test_a_corrected_form_moves_its_totals(deliver, target, fail_once_at, failin
         counts = {"turned_away": turned_away, "shift_report_date": "5/3/2024 9:00:00 PM"}
         return {"shift_report_id": report_id, "received_at": DAYS[day], "city": city, **counts}
 
-    deliver(shifts.start_daily_totals, shift_reports=[form(1, 1, "North", 4), form(2, 1, None, 1), form(None, 1, "North", 9)])
+    first_forms = [form(1, 1, "North", 4), form(2, 1, None, 1), form(None, 1, "North", 9)]
+    deliver(shifts.start_daily_totals, shift_reports=first_forms)
     with fail_once_at(failing_table):
         deliver(shifts.start_daily_totals, shift_reports=[form(1, 2, "South", 3), form(2, 2, None, 2)])
     deliver(shifts.start_daily_totals, shift_reports=[form(1, 0, "West", 50)])
@@ -136,5 +138,6 @@ def test_matches_are_found_whichever_side_comes_first(deliver, target, fail_once
     deliver(matching.start_matching, shift_reports=[shift(1)], observations=[seen(10, -1800), seen(11, 1800)])
     with fail_once_at(matching.MATCHES):
         deliver(matching.start_matching, shift_reports=[shift(2), shift(None)], observations=[seen(12, 1799)])
-    deliver(matching.start_matching, shift_reports=[shift(1)], observations=[seen(10, 5), seen(13, 0, "hub"), seen(None, 0)])
+    nothing_new = [seen(10, 5), seen(13, 0, "hub"), seen(None, 0)]
+    deliver(matching.start_matching, shift_reports=[shift(1)], observations=nothing_new)
     assert rows_of(target.read(matching.MATCHES)) == [(1, 10), (1, 12), (2, 10), (2, 12)]

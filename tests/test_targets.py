@@ -10,6 +10,8 @@ from kerbside.sources.tables import small_table
 from kerbside.targets import DatabaseTarget
 from tests.support import rows_of
 
+SAME_ID = "stored.id = incoming.id"
+
 
 @pytest.fixture
 def database(spark):
@@ -106,17 +108,34 @@ def test_a_batch_is_applied_once_and_lost_progress_is_noticed(spark, target):
         target.append("T", spark.range(1), 0)
 
 
-def test_a_rewrite_supersedes_only_the_affected_files(spark, target):
+def test_a_revision_supersedes_only_the_affected_files(spark, target):
     target.overwrite("T", spark.range(8, numPartitions=4))
     before = set(target.read("T").inputFiles())
     assert target.superseded_files("T") == []
-    target.rewrite("T", affected=lambda rows: rows.where("id = 3"), revise=lambda rows: rows.where("id <> 3"))
-    target.rewrite("T", affected=lambda rows: rows.where("id = 9"), revise=lambda rows: rows.union(spark.range(9, 10)))
+    target.revise("T", spark.range(3, 4), SAME_ID, replacement=lambda matched: matched.limit(0))
+    target.revise("T", spark.range(9, 10), SAME_ID, replacement=lambda matched: matched.union(spark.range(9, 10)))
     assert rows_of(target.read("T")) == [(n,) for n in (0, 1, 2, 4, 5, 6, 7, 9)]
     [gone] = before - set(target.read("T").inputFiles())
     assert [path.rsplit("/")[-1] for path in target.superseded_files("T")] == [gone.rsplit("/")[-1]]
 
 
+def test_a_later_revision_does_not_revive_a_superseded_file(spark, target):
+    target.overwrite("T", spark.range(8, numPartitions=4))
+    for number in (1, 5, 4):
+        target.revise("T", spark.range(number, number + 1), SAME_ID, lambda matched: matched.selectExpr("-id AS id"))
+    assert rows_of(target.read("T")) == [(n,) for n in (-5, -4, -1, 0, 2, 3, 6, 7)]
+
+
+@pytest.mark.parametrize("sort_by", [[], ["id"]])
+def test_compaction_keeps_the_rows_and_the_progress_of_a_stream(spark, target, sort_by):
+    for batch in range(3):
+        target.append("T", spark.range(2, numPartitions=2), batch)
+    target.compact("T", sort_by)
+    target.append("T", spark.range(2), batch=2)
+    assert rows_of(target.read("T")) == [(0,)] * 3 + [(1,)] * 3
+    assert len(target.read("T").inputFiles()) == 1
+
+
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
     files = workspace.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
