@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.actions import cached
 from kerbside.functions.csv_text import typed_cell
 from kerbside.operators import uploads
 from kerbside.operators.columns import union_all
@@ -14,6 +13,7 @@ from kerbside.operators.profiling import fill_report
 from kerbside.sources.layouts import OBSERVATIONS, Layout
 from kerbside.sources.tables import read_table, small_table
 from kerbside.targets import Target, scratch_target
+from kerbside.workspace import materialize
 
 UNSOUND_OBSERVATION_LINES = "UNSOUND_OBSERVATION_LINES"
 UNSOUND_PATIENT_LINES = "UNSOUND_PATIENT_LINES"
@@ -58,18 +58,25 @@ def load_patient_uploads(files: DataFrame, target: Target) -> list[str]:
     Each distinct content is read once. Files with an unusable header and unsound lines are set aside. A table for
     which the accepted files have no column at all cannot be written, and is left as it was.
     """
-    distinct = files.groupBy("content").agg(F.min("file_id").alias("file_id"))
-    with cached(uploads.with_header_flaw(uploads.with_header(distinct))) as judged:
-        accepted = judged.where("header_flaw IS NULL")
-        refused = judged.where("header_flaw IS NOT NULL").selectExpr("file_id", "header_line", "header_flaw AS reason")
-        wide = uploads.records(accepted, [], _column_names(accepted))
-        families = {table: select_family(wide, family) for table, family in FAMILY_TABLES.items()}
-        tables = {table: rows for table, rows in families.items() if rows.columns}
-        set_aside = {REFUSED_PATIENT_FILES: refused, UNSOUND_PATIENT_LINES: uploads.unsound_lines(accepted)}
-        target.overwrite_all(tables | set_aside)
+    distinct = materialize(files.groupBy("content").agg(F.min("file_id").alias("file_id")), "distinct-uploads")
+    judged = uploads.with_header_flaw(uploads.with_header(distinct))
+    accepted = judged.where("header_flaw IS NULL")
+    refused = judged.where("header_flaw IS NOT NULL").selectExpr("file_id", "header_line", "header_flaw AS reason")
+    tables = _family_tables(accepted)
+    set_aside = {REFUSED_PATIENT_FILES: refused, UNSOUND_PATIENT_LINES: uploads.unsound_lines(accepted)}
+    target.overwrite_all(tables | set_aside)
     return list(tables)
 
 
+def _family_tables(files: DataFrame) -> dict[str, DataFrame]:
+    names = _column_names(files)
+    if not names:
+        return {}
+    wide = materialize(uploads.records(files, [], names), "patient-records")
+    families = {table: select_family(wide, family) for table, family in FAMILY_TABLES.items()}
+    return {table: rows for table, rows in families.items() if rows.columns}
+
+
 def _column_names(files: DataFrame) -> list[str]:
     """The names in any of the files, in the order in which they usually come."""
     named = files.selectExpr("posexplode(names) AS (at, name)").where("name <> ''")

@@ -20,16 +20,15 @@ from kerbside.functions.times import (
 )
 from kerbside.operators.columns import compute_once, union_all
 from kerbside.operators.indicators import with_plain_names
-from kerbside.operators.joins import fits_broadcast, lookup_join, salted_join
+from kerbside.operators.joins import lookup_join, salted_join
 from kerbside.operators.observations import with_start_and_end
 from kerbside.sources.layouts import INDICATORS
 from kerbside.sources.tables import read_table, small_table
-from kerbside.targets import Target, scratch_target
+from kerbside.targets import FolderTarget, Target, scratch_target
 from kerbside.workspace import materialize
 
 REJECTED_TIMES = "REJECTED_TIME_CELLS"
-OBSERVATION_QUARANTINE = "OBSERVATION_QUARANTINE"
-CLEAN_OBSERVATIONS = "OBSERVATION_CLEAN"
+AUDITED_OBSERVATIONS = "OBSERVATION_AUDITED"
 INDICATOR_QUARANTINE = "INDICATOR_QUARANTINE"
 
 # Devices measure durations apart from the start and end that they note, and may be off by this much.
@@ -56,7 +55,9 @@ _RECORD = ("patientid", "patientlinkid")
 def time_cells(rows: DataFrame, record_id: str, layouts: Mapping[str, TimePattern]) -> DataFrame:
     """One row per record and time column: ``record_id``, ``column_name``, its ``text`` and the parsed ``seconds``."""
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("text"), parse_seconds(name, layout).alias("seconds"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.col(name).alias("text"), parse_seconds(name, layout).alias("seconds")
+        )
         for name, layout in layouts.items()
     ]
     return rows.select(F.col(record_id).alias("record_id"), F.inline(F.array(*cells)))
@@ -99,20 +100,29 @@ def with_problems(observations: DataFrame) -> DataFrame:
     durations = {"_measured": valid_duration("duration_sec"), "_clocked": clock_duration("duration_hhmmss")}
     findings = ", ".join(f"if({condition}, '{name}', null)" for name, condition in _OBSERVATION_PROBLEMS.items())
     parsed = compute_once(with_start_and_end(observations), durations)
-    return parsed.selectExpr("* EXCEPT (start_at, end_at, _measured, _clocked)", f"concat_ws(',', {findings}) AS problems")
+    return parsed.select(*observations.columns, F.expr(f"concat_ws(',', {findings}) AS problems"))
 
 
-def observation_quality_audit(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Divide the observations into a quarantine and a clean table, and list each problem of the quarantined rows."""
+def observation_quality_audit(spark: SparkSession, data_dir: str, target: FolderTarget | None = None) -> DataFrame:
+    """Divide the observations into a quarantine and a clean table, and list each problem of the quarantined rows.
+
+    The two are partitions of one write, so the times are parsed once and both always stem from the same run.
+    """
     target = target or scratch_target(spark, "observation-audit")
-    judged = with_problems(read_table(spark, data_dir, "observations"))
-    target.overwrite_all(
-        {
-            OBSERVATION_QUARANTINE: judged.where("problems <> ''"),
-            CLEAN_OBSERVATIONS: judged.where("problems = ''").drop("problems"),
-        }
-    )
-    return target.read(OBSERVATION_QUARANTINE).selectExpr("id", "received_at", "explode(split(problems, ',')) AS problem")
+    standing = F.expr("if(problems = '', 'clean', 'quarantine')")
+    judged = with_problems(read_table(spark, data_dir, "observations")).withColumn("standing", standing)
+    target.overwrite(AUDITED_OBSERVATIONS, judged, partition_by=["standing"])
+    return quarantined_observations(target).selectExpr("id", "received_at", "explode(split(problems, ',')) AS problem")
+
+
+def quarantined_observations(target: FolderTarget) -> DataFrame:
+    """The observations that the last audit set aside, with their ``problems``."""
+    return target.read(AUDITED_OBSERVATIONS).where("standing = 'quarantine'").drop("standing")
+
+
+def clean_observations(target: FolderTarget) -> DataFrame:
+    """The observations in which the last audit found no problem."""
+    return target.read(AUDITED_OBSERVATIONS).where("standing = 'clean'").drop("standing", "problems")
 
 
 def broken_links(rows: DataFrame, patients: DataFrame) -> DataFrame:
@@ -132,7 +142,7 @@ def indicator_integrity_check(spark: SparkSession, data_dir: str, target: Target
         for kind in INDICATORS
     )
     broken = materialize(broken_links(rows, read_table(spark, data_dir, "patients")), "broken-links")
-    judged = lookup_join(rows, broken, _RECORD, "left", fits_broadcast(broken)).selectExpr(
+    judged = lookup_join(rows, broken, _RECORD, "left").selectExpr(
         *rows.columns,
         "if(patientid IS NULL OR patientlinkid IS NULL, 'missing_id', coalesce(finding, 'ok')) AS finding",
     )

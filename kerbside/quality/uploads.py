@@ -10,6 +10,7 @@ from kerbside.operators import uploads
 from kerbside.operators.columns import compute_once
 from kerbside.sources.tables import read_table
 from kerbside.targets import Target, scratch_target
+from kerbside.workspace import materialize
 
 LINE_QUARANTINE = "UPLOAD_QUARANTINE"
 VERDICTS = "UPLOAD_VERDICTS"
@@ -38,8 +39,8 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, in how many files and under how many spellings each column came, and from when to when."""
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     files = uploads.with_header_line(_files(spark, data_dir))
+    # Many files share a header line, which then needs splitting only once.
     layouts = files.groupBy("feed", "header_line").agg(
         F.count("*").alias("files"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
     )
@@ -50,13 +51,21 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("column_name <> ''")
         .groupBy("feed", "column_name")
         .agg(
+            # A file that repeats a name counts only at the name's first position.
             F.expr("sum(if(array_position(names, column_name) = at + 1, files, 0)) AS file_count"),
             F.expr("count(DISTINCT header[at]) AS spellings"),
-            *seen,
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     return columns.join(feed_sizes, "feed").selectExpr(
-        "feed", "column_name", "file_count", "file_count / feed_files AS file_share", "spellings", "first_seen", "last_seen"
+        "feed",
+        "column_name",
+        "file_count",
+        "file_count / feed_files AS file_share",
+        "spellings",
+        "first_seen",
+        "last_seen",
     )
 
 
@@ -75,18 +84,29 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.withColumn("inferred_type", inferred_type).drop("rank")
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
-    """Per file with a header: its data lines, how many are misquoted, ragged, empty or good, and its ``verdict``."""
+def line_tallies(files: DataFrame) -> DataFrame:
+    """Per file with a header, the number of its ``lines`` of each ``kind``: misquoted, ragged, empty or good.
+
+    Each flawed line keeps a row of its own, with its number and text in ``flawed``, so that one pass over the text
+    serves both the verdicts and the quarantine.
+    """
     lines = uploads.data_lines(uploads.with_header_flaw(files), ["file_id", "header_flaw"], keep_empty_files=True)
-    counts = lines.groupBy("file_id", "header_flaw").agg(
-        F.count("line").alias("data_lines"),
-        F.expr("count_if(flaw = 'misquoted') AS misquoted_lines"),
-        F.expr("count_if(flaw = 'ragged') AS ragged_lines"),
-        F.expr("count_if(flaw IS NULL AND array_max(cells) = '') AS empty_records"),
+    kind = F.expr("coalesce(flaw, if(array_max(cells) = '', 'empty', 'good')) AS kind")
+    flawed = F.expr("if(flaw IS NULL, null, struct(line_number, line)) AS flawed")
+    return lines.groupBy("file_id", "header_flaw", kind, flawed).agg(F.count("line").alias("lines"))
+
+
+def file_verdicts(tallies: DataFrame) -> DataFrame:
+    """Per file of :func:`line_tallies`: its data lines, how many are of each kind, and its ``verdict``."""
+    counts = tallies.groupBy("file_id", "header_flaw").agg(
+        F.expr("sum(lines) AS data_lines"),
+        F.expr("sum(if(kind = 'misquoted', lines, 0)) AS misquoted_lines"),
+        F.expr("sum(if(kind = 'ragged', lines, 0)) AS ragged_lines"),
+        F.expr("sum(if(kind = 'empty', lines, 0)) AS empty_records"),
+        F.expr("sum(if(kind = 'good', lines, 0)) AS good_lines"),
     )
     return counts.selectExpr(
         "* EXCEPT (header_flaw)",
-        "data_lines - misquoted_lines - ragged_lines - empty_records AS good_lines",
         """CASE WHEN header_flaw = 'missing' THEN 'empty'
                 WHEN header_flaw IS NOT NULL THEN 'bad_header'
                 WHEN data_lines = 0 THEN 'no_data'
@@ -98,6 +118,7 @@ def file_verdicts(files: DataFrame) -> DataFrame:
 def validate_extract_files(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Account for every line of every file, quarantine the malformed lines and store a verdict per file."""
     target = target or scratch_target(spark, "upload-validation")
-    files = uploads.with_header(_files(spark, data_dir))
-    target.overwrite_all({LINE_QUARANTINE: uploads.unsound_lines(files), VERDICTS: file_verdicts(files)})
+    tallies = materialize(line_tallies(uploads.with_header(_files(spark, data_dir))), "line-tallies")
+    quarantine = tallies.where("flawed IS NOT NULL").selectExpr("file_id", "flawed.*", "kind AS reason")
+    target.overwrite_all({LINE_QUARANTINE: quarantine, VERDICTS: file_verdicts(tallies)})
     return target.read(VERDICTS)

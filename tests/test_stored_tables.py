@@ -30,7 +30,9 @@ def test_malformed_lines_are_quarantined(spark, tmp_path, target):
 
 
 def test_drifting_columns_are_matched_by_name(spark, tmp_path, target):
-    contents = ["PatientID,DIAG_A\n1,0\nshort", "DIAG-New,PATIENTID\r\n7,2", "DIAG-New,PATIENTID\r\n7,2", "Age,AGE\n1,2"]
+    # The first and last file are broken on purpose.
+    sent_twice = "DIAG-New,PATIENTID\r\n7,2"
+    contents = ["PatientID,DIAG_A\n1,0\nshort", sent_twice, sent_twice, "Age,AGE\n1,2"]
     data_dir = write_tables(tmp_path, extract_files=[upload(at, "patients", text) for at, text in enumerate(contents)])
     upload_loads.load_drifting_patient_files(spark, data_dir, target)
     diagnoses = rows_of(target.read("PATIENT_DIAG_METRICS"), "patientid", "diag_a", "diag_new")
@@ -49,7 +51,7 @@ def test_rejected_time_text_is_set_aside(spark, tmp_path, target):
 
 def test_every_observation_is_either_clean_or_quarantined(spark, awkward_dir, target):
     audits.observation_quality_audit(spark, awkward_dir, target)
-    clean, quarantined = target.read(audits.CLEAN_OBSERVATIONS), target.read(audits.OBSERVATION_QUARANTINE)
+    clean, quarantined = audits.clean_observations(target), audits.quarantined_observations(target)
     together = clean.unionByName(quarantined.drop("problems"))
     assert_same_rows(together.collect(), read_table(spark, awkward_dir, "observations").collect())
     assert rows_of(audits.with_problems(clean).select("problems").distinct()) == [("",)]
