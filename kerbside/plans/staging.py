@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.files import FileSystem
 from kerbside.sources.extracts import Extract
-from kerbside.sources.layouts import FEEDS
+from kerbside.sources.layouts import FEEDS, Layout
 from kerbside.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def stage_extract(spark: SparkSession, feed: str, extract: Extract, data_dir: str) -> None:
     """Add the records of an extract to its feed's raw table. Unless they say so, they arrived when their file did."""
@@ -17,19 +22,40 @@ def stage_extract(spark: SparkSession, feed: str, extract: Extract, data_dir: st
         modified = records.metadataColumn("_metadata")["file_modification_time"]
         records = records.withColumn("received_at", _local_time(modified))
     unnamed = [f"_c{position}" for position in range(len(records.columns))]
-    records.drop(*unnamed).write.mode("append").parquet(table_path(data_dir, feed))
+    _conformed(records.drop(*unnamed), FEEDS[feed]).write.mode("append").parquet(table_path(data_dir, feed))
+    log.info("added %s to the raw table %s", extract.path, feed)
 
 
 def stage_uploads(spark: SparkSession, feed: str, path: str, data_dir: str) -> None:
-    """Add files unread to the raw table of uploads. Their id is a hash of their path and modification time."""
+    """Add files unread to the raw table of uploads.
+
+    Their id is a hash of their feed, path and modification time, so a file that is already there is passed over.
+    """
+    table = table_path(data_dir, "extract_files")
     uploads = spark.read.load(path, format="binaryFile").select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64(F.lit(feed), "path", "modificationTime").alias("file_id"),
         F.lit(feed).alias("feed"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         _local_time(F.col("modificationTime")).alias("received_at"),
     )
-    uploads.write.mode("append").parquet(table_path(data_dir, "extract_files"))
+    if FileSystem(spark, table).exists(table):
+        uploads = uploads.join(spark.read.schema("file_id bigint").parquet(table), "file_id", "left_anti")
+    uploads.write.mode("append").parquet(table)
+    log.info("added the new files in %s to the uploads of %s", path, feed)
+
+
+def _conformed(records: DataFrame, layout: Layout) -> DataFrame:
+    """Give the records every declared column in its declared type, so that all files of a raw table agree on them."""
+    undeclared = [name for name in records.columns if name not in layout]
+    if undeclared:
+        log.warning("to see the undeclared columns %s in reports, set spark.sql.parquet.mergeSchema", undeclared)
+    return records.withColumns(
+        {
+            name: (F.col(name) if name in records.columns else F.lit(None)).cast(data_type)
+            for name, data_type in layout.items()
+        }
+    )
 
 
 def _local_time(instant: Column) -> Column:

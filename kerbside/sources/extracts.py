@@ -74,6 +74,8 @@ class Extract:
         types = [declared.get(normalize_name(name, at)) if name else "string" for at, name in enumerate(header)]
         if None in types:
             inferred = spark.read.options(**self._dialect(), inferSchema=True).csv(self.path).schema
+            if len(inferred) != len(header):
+                raise ValueError(f"the files in {self.path} do not share one header; stage them as uploads instead")
             types = [
                 known or _INFERRED_TYPES.get(field.dataType.typeName(), "string")
                 for known, field in zip(types, inferred, strict=True)

@@ -56,6 +56,13 @@ def test_files_with_swapped_columns_are_not_mixed_up(spark, tmp_path):
         Extract(str(tmp_path)).read(spark, OBSERVATIONS).collect()
 
 
+def test_types_are_not_inferred_across_different_headers(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", ["Van"], [("A",)])
+    write_csv(tmp_path / "b.csv", ["Van", "Seats"], [("B", 2)] * 50)
+    with pytest.raises(Exception, match="do not share one header|CSV header"):
+        Extract(str(tmp_path)).read(spark, {}).collect()
+
+
 def test_an_empty_file_is_refused(spark, tmp_path):
     (tmp_path / "o.csv").write_text("")
     with pytest.raises(ValueError, match="no header line"):
@@ -73,3 +80,16 @@ def test_staged_deliveries_add_up_and_are_dated_by_their_files(spark, tmp_path):
     assert rows_of(read_table(spark, data_dir, "observations"), "id", "received_at") == [(1, noon[0]), (2, noon[1])]
     uploads = rows_of(read_table(spark, data_dir, "extract_files"), "file_name", "content", "received_at")
     assert uploads == [("1.csv", "ID,\n1,\n", noon[0]), ("2.csv", "ID,\n2,\n", noon[1])]
+
+
+def test_a_delivery_that_lacks_columns_is_staged_with_all_of_them(spark, tmp_path):
+    path = write_csv(tmp_path / "o.csv", ["Van Colour", "ID"], [("red", 1)])
+    stage_extract(spark, "observations", Extract(path, infer_types=True), str(tmp_path))
+    assert dict(read_table(spark, str(tmp_path), "observations").dtypes) == {**OBSERVATIONS, "van_colour": "string"}
+
+
+def test_an_upload_is_staged_once(spark, tmp_path):
+    for number in (1, 2):
+        write_csv(tmp_path / "inbox" / f"{number}.csv", ["ID"], [(number,)])
+        stage_uploads(spark, "observations", str(tmp_path / "inbox"), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path), "extract_files"), "file_name") == [("1.csv",), ("2.csv",)]
