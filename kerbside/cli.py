@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from kerbside import catalog
 from kerbside.actions import run_together
 from kerbside.plans import loads, resume, staging
+from kerbside.quality.profiles import describe_columns
 from kerbside.session import build_session
 from kerbside.sources.arrivals import read_arrivals
 from kerbside.sources.extracts import Extract
@@ -56,10 +57,12 @@ def _load(args: Namespace) -> None:
     """Load the given extracts into their tables."""
     extracts = _extracts(args)
     target = _target(_session(args), args)
+    options = loads.LoadOptions(drop_deleted=args.drop_deleted, one_row_per_report=args.one_row_per_report)
     if args.resume:
-        run_together(target.spark, [partial(resume.resume_load, *given, target) for given in extracts.items()])
+        jobs = [partial(resume.resume_load, feed, extract, target, options) for feed, extract in extracts.items()]
+        run_together(target.spark, jobs)
     else:
-        loads.load_extracts(extracts, target, args.tables)
+        loads.load_extracts(extracts, target, args.tables, options)
 
 
 def _load_file(args: Namespace) -> None:
@@ -68,6 +71,12 @@ def _load_file(args: Namespace) -> None:
     loads.load_file(_extract(args.path, args), target, args.table, args.headers, FEEDS.get(args.feed), args.append)
 
 
+def _profile(args: Namespace) -> None:
+    """Print a profile of the columns of any CSV extract."""
+    records = _extract(args.path, args).read(_session(args), FEEDS.get(args.feed, {}))
+    describe_columns(records).orderBy("column_position").show(len(records.columns), truncate=40)
+
+
 def _stage(args: Namespace) -> None:
     """Add the given extracts to the raw tables of a data folder."""
     extracts = _extracts(args)
@@ -99,6 +108,14 @@ def _stream(args: Namespace) -> None:
     start(*arrivals, FolderTarget(spark, args.folder), interval=args.every).awaitTermination()
 
 
+def _compact(args: Namespace) -> None:
+    """Rewrite a Parquet table into files of even size, and print the files that it no longer uses."""
+    target = FolderTarget(_session(args), args.folder)
+    target.compact(args.table, args.sort_by)
+    for path in target.superseded_files(args.table):
+        print(path)
+
+
 def _list(args: Namespace) -> None:
     """List the jobs that the run command knows."""
     for name, job in catalog.jobs().items():
@@ -117,17 +134,20 @@ def _parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    scope = command("load", _load, _feed_options, _csv_options, _target_options).add_mutually_exclusive_group()
+    load = command("load", _load, _feed_options, _csv_options, _target_options)
+    load.add_argument("--drop-deleted", action="store_true", help="leave out observation rows whose action is Delete")
+    load.add_argument("--one-row-per-report", action="store_true", help="do not join shift times by report id")
+    scope = load.add_mutually_exclusive_group()
     scope.add_argument("--tables", nargs="+", metavar="TABLE", help="write only these tables")
     scope.add_argument("--resume", action="store_true", help="keep a journal and skip tables that are complete")
 
-    load_file = command("load-file", _load_file, _csv_options, _target_options)
-    load_file.add_argument("path")
+    load_file = command("load-file", _load_file, _file_options, _csv_options, _target_options)
     load_file.add_argument("table")
     load_file.add_argument("--headers", nargs="+", default=(), help="keep only the columns with these raw headers")
-    load_file.add_argument("--feed", choices=FEEDS, help="take the column types of this feed instead of inferring them")
     load_file.add_argument("--append", action="store_true", help="keep the rows that the table already has")
 
+    command("profile", _profile, _file_options, _csv_options)
+
     stage = command("stage", _stage, _data_option, _feed_options, _csv_options)
     stage.add_argument("--as-uploads", action="store_true", help="keep the files unread, for the checks of uploads")
 
@@ -139,6 +159,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
+    compact = command("compact", _compact, _folder_option)
+    compact.add_argument("table")
+    compact.add_argument("--sort-by", nargs="+", default=(), metavar="COLUMN", help="the key of a merged table")
+
     command("list", _list)
     return parser
 
@@ -148,6 +172,11 @@ def _feed_options(parser: ArgumentParser) -> None:
         parser.add_argument(f"--{feed.replace('_', '-')}", metavar="PATH", help="CSV file, folder or glob")
 
 
+def _file_options(parser: ArgumentParser) -> None:
+    parser.add_argument("path", help="CSV file, folder or glob")
+    parser.add_argument("--feed", choices=FEEDS, help="take the column types of this feed instead of inferring them")
+
+
 def _csv_options(parser: ArgumentParser) -> None:
     parser.add_argument("--single-line", action="store_true", help="no cell spans lines, so large files can be split")
     parser.add_argument("--lenient", action="store_true", help="turn cells that do not fit their type into null")

@@ -7,17 +7,17 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.actions import cached, run_together
 from kerbside.operators.columns import select_headers, union_all
 from kerbside.operators.families import FAMILY_TABLES, select_family
-from kerbside.operators.indicators import rollup, with_plain_names
-from kerbside.operators.observations import OBSERVATION_TABLES
+from kerbside.operators.indicators import condensed, present, rollup, with_plain_names
+from kerbside.operators.observations import DELETED, OBSERVATION_TABLES
 from kerbside.operators.profiling import profile_tables
-from kerbside.operators.shifts import CONVERTED_TIMES, shift_measures
+from kerbside.operators.shifts import CONVERTED_TIMES, shift_measures, with_converted_times
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, INDICATORS, Indicator, Layout
 from kerbside.targets import Target
@@ -28,24 +28,22 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SHIFT_TABLE = "SHIFT_MEASURES"
 
+_ROLLUP_TABLES = {indicator.rollup_table: indicator for indicator in INDICATORS}
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """Departures from the standard tables.
+
+    ``drop_deleted`` leaves out the observation rows whose action is Delete. ``one_row_per_report`` gives every shift
+    report its own start and end, where the standard table attaches them by id and so multiplies repeated ids.
+    """
+
+    drop_deleted: bool = False
+    one_row_per_report: bool = False
 
-# The fifteen tables by feed, each with the step that makes it from the feed's records.
-TABLES: Mapping[str, Mapping[str, Transform]] = {
-    "patients": {table: partial(select_family, family=family) for table, family in FAMILY_TABLES.items()},
-    **{
-        kind.feed: {kind.detail_table: _unchanged, kind.rollup_table: partial(rollup, indicator=kind)}
-        for kind in INDICATORS
-    },
-    "shift_reports": {SHIFT_TABLE: shift_measures},
-    "observations": OBSERVATION_TABLES,
-}
 
-# All other tables have one row per record, so counting one of them counts its extract.
-_REGROUPED_TABLES = {SHIFT_TABLE, *(kind.rollup_table for kind in INDICATORS)}
+STANDARD = LoadOptions()
 
 
 @dataclass(frozen=True)
@@ -69,32 +67,54 @@ class LoadReport:
     tables: Sequence[Tally]
 
 
-def load_feed(feed: str, extract: Extract, target: Target, tables: Collection[str] | None = None) -> LoadReport:
+def table_steps(feed: str, options: LoadOptions = STANDARD) -> Mapping[str, Transform]:
+    """The tables of a feed, each with the step that makes it from the feed's records. All feeds make fifteen."""
+    steps = {
+        "patients": {table: partial(select_family, family=family) for table, family in FAMILY_TABLES.items()},
+        "shift_reports": {SHIFT_TABLE: with_converted_times if options.one_row_per_report else shift_measures},
+        "observations": OBSERVATION_TABLES,
+    }
+    for indicator in INDICATORS:
+        steps[indicator.feed] = {
+            indicator.detail_table: lambda records: records,
+            indicator.rollup_table: partial(rollup, indicator=indicator),
+        }
+    return steps[feed]
+
+
+def read_feed(spark: SparkSession, feed: str, extract: Extract, options: LoadOptions = STANDARD) -> DataFrame:
+    """The records that a load takes from the extract of a feed."""
+    records = extract.read(spark, FEEDS[feed])
+    return records.where(f"NOT {DELETED}") if feed == "observations" and options.drop_deleted else records
+
+
+def load_feed(
+    feed: str, extract: Extract, target: Target, tables: Collection[str] | None = None, options: LoadOptions = STANDARD
+) -> LoadReport:
     """Load the extract of one feed into all of its tables, or only the named ones.
 
     The files are parsed once: if the records are needed more than once, the executors keep them meanwhile.
     """
-    steps = _chosen(TABLES[feed], tables)
-    records = extract.read(target.spark, FEEDS[feed])
-    if len(steps) == 1 and _REGROUPED_TABLES.isdisjoint(steps):
-        [(table, step)] = steps.items()
-        return _load_in_one_pass(feed, records, table, step(records), target)
-    with cached(records):
-        read = Tally(feed, records.count(), records.schema)
-        writes = [partial(write_table, target, table, step(records)) for table, step in steps.items()]
-        report = _logged(LoadReport(read, run_together(target.spark, writes)))
-    if SHIFT_TABLE in steps:
-        _show_one_shift(target)
-    return report
+    steps = _chosen(table_steps(feed, options), tables)
+    records = read_feed(target.spark, feed, extract, options)
+    if len(steps) != 1 or SHIFT_TABLE in steps:
+        return _load_from_cache(feed, records, steps, target)
+    [(table, step)] = steps.items()
+    if table in _ROLLUP_TABLES:
+        return _load_rollup_alone(records, _ROLLUP_TABLES[table], target)
+    return _load_row_by_row(feed, records, table, step(records), target)
 
 
 def load_extracts(
-    extracts: Mapping[str, Extract], target: Target, tables: Collection[str] | None = None
+    extracts: Mapping[str, Extract],
+    target: Target,
+    tables: Collection[str] | None = None,
+    options: LoadOptions = STANDARD,
 ) -> list[LoadReport]:
     """Load the extracts of several feeds side by side. If one load fails, the others finish before it is raised."""
-    wanted = _chosen({table: feed for feed in extracts for table in TABLES[feed]}, tables)
+    wanted = _chosen({table: feed for feed in extracts for table in table_steps(feed)}, tables)
     loads = [
-        partial(load_feed, feed, extract, target, [table for table in wanted if wanted[table] == feed])
+        partial(load_feed, feed, extract, target, [table for table in wanted if wanted[table] == feed], options)
         for feed, extract in extracts.items()
         if feed in wanted.values()
     ]
@@ -113,7 +133,7 @@ def load_file(
     records = extract.read_raw(target.spark, layout or {})
     chosen = select_headers(records, headers)
     if not append:
-        return _load_in_one_pass(extract.path, records, table, chosen, target)
+        return _load_row_by_row(extract.path, records, table, chosen, target)
     before = target.count(table) if target.exists(table) else 0
     target.append(table, chosen)
     written = Tally(table, target.count(table), chosen.schema)
@@ -126,11 +146,30 @@ def write_table(target: Target, table: str, rows: DataFrame) -> Tally:
     return Tally(table, target.count(table), rows.schema)
 
 
-def _load_in_one_pass(name: str, records: DataFrame, table: str, rows: DataFrame, target: Target) -> LoadReport:
+def _load_from_cache(feed: str, records: DataFrame, steps: Mapping[str, Transform], target: Target) -> LoadReport:
+    with cached(records):
+        read = Tally(feed, records.count(), records.schema)
+        writes = [partial(write_table, target, table, step(records)) for table, step in steps.items()]
+        report = _logged(LoadReport(read, run_together(target.spark, writes)))
+    if SHIFT_TABLE in steps:
+        _show_one_shift(target)
+    return report
+
+
+def _load_row_by_row(name: str, records: DataFrame, table: str, rows: DataFrame, target: Target) -> LoadReport:
+    """Write a table that has one row per record, so that counting the table counts the extract."""
     written = write_table(target, table, rows)
     return _logged(LoadReport(Tally(name, written.row_count, records.schema), [written]))
 
 
+def _load_rollup_alone(records: DataFrame, indicator: Indicator, target: Target) -> LoadReport:
+    """Count the records within the aggregation, so that only the groups are kept and not the whole extract."""
+    with cached(condensed(records, indicator)) as groups:
+        written = write_table(target, indicator.rollup_table, present(groups, indicator).drop("row_count"))
+        read = Tally(indicator.feed, groups.agg(F.sum("row_count")).first()[0] or 0, records.schema)
+    return _logged(LoadReport(read, [written]))
+
+
 def _chosen(available: Mapping, tables: Collection[str] | None) -> dict:
     unknown = sorted(set(tables or ()) - set(available))
     if unknown:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from kerbside.actions import cached
 from kerbside.operators.columns import union_all
 from kerbside.operators.versions import newest
-from kerbside.plans.loads import TABLES, Tally, write_table
+from kerbside.plans.loads import STANDARD, LoadOptions, Tally, read_feed, table_steps, write_table
 from kerbside.sources.extracts import Extract
-from kerbside.sources.layouts import FEEDS
 from kerbside.sources.tables import small_table
 from kerbside.targets import Target
 
 log = logging.getLogger(__name__)
 
 _JOURNAL_COLUMNS = "table_name string, run int, complete boolean, fingerprint string"
+_COMPLETED_COLUMNS = "table_name string, finished_in_run int, column_count int, row_count bigint"
 
 
 def journal_table(feed: str) -> str:
@@ -32,19 +32,19 @@ def journal_table(feed: str) -> str:
     return f"{feed.upper()}_LOAD_JOURNAL"
 
 
-def fingerprint(spark: SparkSession, extract: Extract) -> str:
+def fingerprint(spark: SparkSession, extract: Extract, options: LoadOptions = STANDARD) -> str:
     """A digest of how an extract is read and of the names, sizes and modification times of its files."""
     listing = spark.read.format("binaryFile").load(extract.path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(repr(extract))))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(repr((extract, options)))))
     return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
 
-def resume_load(feed: str, extract: Extract, target: Target) -> list[Tally]:
+def resume_load(feed: str, extract: Extract, target: Target, options: LoadOptions = STANDARD) -> list[Tally]:
     """Write, one after the other, the feed's tables that are not yet complete for this input; report those written."""
-    current = fingerprint(target.spark, extract)
+    current = fingerprint(target.spark, extract, options)
     states = _table_states(target, feed)
     complete = {state.table_name for state in states if state.complete and state.fingerprint == current}
-    pending = {table: step for table, step in TABLES[feed].items() if table not in complete}
+    pending = {table: step for table, step in table_steps(feed, options).items() if table not in complete}
     if not pending:
         log.info("all tables of %s are complete", feed)
         return []
@@ -56,7 +56,7 @@ def resume_load(feed: str, extract: Extract, target: Target) -> list[Tally]:
         target.append(journal_table(feed), small_table(target.spark, entries, _JOURNAL_COLUMNS))
 
     written = []
-    with cached(extract.read(target.spark, FEEDS[feed])) as records:
+    with cached(read_feed(target.spark, feed, extract, options)) as records:
         note(pending, finished=False)
         for table, step in pending.items():
             written.append(write_table(target, table, step(records)))
@@ -67,7 +67,7 @@ def resume_load(feed: str, extract: Extract, target: Target) -> list[Tally]:
 
 def completed_tables(feed: str, target: Target) -> DataFrame:
     """The feed's complete tables as they are stored: ``finished_in_run``, ``column_count`` and ``row_count``."""
-    described = [small_table(target.spark, [], "table_name string, finished_in_run int, column_count int, row_count bigint")]
+    described = [small_table(target.spark, [], _COMPLETED_COLUMNS)]
     for state in _table_states(target, feed):
         if state.complete:
             rows = target.read(state.table_name)

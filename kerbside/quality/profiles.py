@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from kerbside.functions.numbers import finite
 from kerbside.operators.columns import to_long, union_all
 from kerbside.operators.profiling import fill_report, numeric_summary, profile_tables
 from kerbside.sources.layouts import FEEDS, INDICATORS, SHIFT_NUMBERS
@@ -13,6 +15,23 @@ from kerbside.sources.tables import read_table
 _COUNTS = ("non_null", "null_count", "distinct_values")
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """A first look at any table: per column its gaps, distinct values and most frequent value.
+
+    Numeric columns also get the range, mean, spread and exact quartiles of their finite values.
+    """
+    counts = profile_tables({"rows": rows}).select("column_name", "column_position", *_COUNTS, "top_value", "top_count")
+    numeric = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
+    if not numeric:
+        return counts
+    return _with_statistics(counts, rows.select(*(finite(name).alias(name) for name in numeric)))
+
+
+def _with_statistics(counts: DataFrame, numbers: DataFrame) -> DataFrame:
+    values = to_long(numbers, [], numbers.columns, "column_name", "value")
+    return counts.join(numeric_summary(values, ["column_name"], "value").drop("value_count"), "column_name", "left")
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema, row count and filled cells of all six extracts."""
     reports = {feed: fill_report(read_table(spark, data_dir, feed)) for feed in FEEDS}
@@ -30,5 +49,4 @@ def profile_shift_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and distinct values of each column of the shift extract, with exact statistics for its numbers."""
     reports = read_table(spark, data_dir, "shift_reports")
     counts = profile_tables({"shift_reports": reports}).select("column_name", *_COUNTS)
-    numbers = to_long(reports, [], SHIFT_NUMBERS, "column_name", "value")
-    return counts.join(numeric_summary(numbers, ["column_name"], "value").drop("value_count"), "column_name", "left")
+    return _with_statistics(counts, reports.select(*SHIFT_NUMBERS))

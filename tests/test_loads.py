@@ -24,15 +24,20 @@ def loaded_rows(feed, columns):
     return [tuple(None if row.get(name) == "" else row.get(name) for name in columns) for row in TABLES[feed]]
 
 
+def as_cell(value):
+    if isinstance(value, datetime):
+        return value.isoformat()
+    return {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}.get(str(value), value)
+
+
 @pytest.fixture(scope="module")
 def extracts(tmp_path_factory):
     folder = tmp_path_factory.mktemp("extracts")
 
     def written(feed):
         header = [name.replace("_", " ").upper() for name in FEEDS[feed]]
-        rows = [[c.isoformat() if isinstance(c, datetime) else c for c in row] for row in loaded_rows(feed, FEEDS[feed])]
-        spelt = {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}
-        return Extract(write_csv(folder / f"{feed}.csv", header, [[spelt.get(str(c), c) for c in row] for row in rows]))
+        rows = [map(as_cell, row) for row in loaded_rows(feed, FEEDS[feed])]
+        return Extract(write_csv(folder / f"{feed}.csv", header, rows))
 
     return {feed: written(feed) for feed in FEEDS}
 
@@ -82,6 +87,23 @@ def test_the_shift_table_squares_repeated_ids(loaded):
     assert_same_rows(loaded[0].read(loads.SHIFT_TABLE).groupBy("shift_report_id").count().collect(), expected)
 
 
+def test_a_rollup_loaded_alone_is_the_same_and_counts_all_records(extracts, loaded, target):
+    table = INDICATORS[0].rollup_table
+    report = loads.load_feed("diagnoses", extracts["diagnoses"], target, [table])
+    assert target.read(table).columns == loaded[0].read(table).columns
+    assert rows_of(target.read(table)) == rows_of(loaded[0].read(table))
+    assert report.extract.row_count == len(TABLES["diagnoses"])
+
+
+def test_deletions_can_be_dropped_and_reports_kept_once(extracts, target):
+    paths = ["--observations", extracts["observations"].path, "--shift-reports", extracts["shift_reports"].path]
+    assert cli.main(["load", *paths, "--folder", target.root, "--drop-deleted", "--one-row-per-report"]) == 0
+    kept = [row for row in loaded_rows("observations", ["action", "id"]) if row[0] != "Delete"]
+    assert_same_rows(rows_of(target.read("TANDM_TASK"), "action", "id"), kept)
+    stored_ids = rows_of(target.read(loads.SHIFT_TABLE), "shift_report_id")
+    assert_same_rows(stored_ids, loaded_rows("shift_reports", ["shift_report_id"]))
+
+
 def test_a_second_load_replaces_the_first_unless_it_appends(extracts, target):
     for append in (False, False, True):
         report = loads.load_file(extracts["shift_reports"], target, "SITES", ["SITE"], FEEDS["shift_reports"], append)
@@ -147,6 +169,7 @@ def test_a_changed_file_has_another_fingerprint(spark, tmp_path):
     extract = Extract(write_csv(tmp_path / "p.csv", ["PatientID"], [(1,)]))
     before = resume.fingerprint(spark, extract)
     assert resume.fingerprint(spark, extract) == before
+    assert resume.fingerprint(spark, extract, loads.LoadOptions(drop_deleted=True)) != before
     write_csv(tmp_path / "p.csv", ["PatientID"], [(2,)])
     assert resume.fingerprint(spark, extract) != before
 
@@ -161,9 +184,9 @@ def test_the_command_line_loads_chosen_tables(extracts, target, caplog):
 def test_a_failed_load_gives_a_failure_status_and_logs_no_credentials(spark, extracts, caplog, monkeypatch):
     # The credentials are made up for the test.
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up-password")
-    url = "jdbc:derby:memory:missing;password=made-up-inline"
+    database = ["--jdbc-url", "jdbc:derby:memory:missing;password=made-up-inline", "--user", "someone"]
     with caplog.at_level(logging.INFO, "kerbside"):
-        assert cli.main(["load", "--medicines", extracts["medicines"].path, "--jdbc-url", url, "--user", "someone"]) == 1
+        assert cli.main(["load", "--medicines", extracts["medicines"].path, *database]) == 1
     assert "not found" in caplog.text and "made-up" not in caplog.text
 
 
@@ -174,3 +197,18 @@ def test_the_command_line_stages_reports_and_streams(extracts, target, tmp_path)
     assert cli.main(["stream", "diagnosis_rollup", *data, "--folder", target.root]) == 0
     report = target.read("REPORT_DIAGNOSIS_ROLLUP")
     assert rows_of(report) == rows_of(target.read("PATIENT_DIAGNOSIS_AGG_LIVE"), *report.columns) != []
+
+
+def test_the_command_line_profiles_any_extract(spark, tmp_path, capsys):
+    path = write_csv(tmp_path / "vans.csv", ["Van Name", "Seats"], [("b", 1), ("b", 3), ("", 5), ("a", "")])
+    assert cli.main(["profile", path]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|van_name|1|3|1|2|b|2|NULL|" in printed
+    assert "|seats|2|3|1|3|1|1|1.0|5.0|3.0|2.0|2.0|3.0|4.0|" in printed
+
+
+def test_the_command_line_compacts_a_table_and_names_its_unused_files(spark, target, capsys):
+    target.overwrite("T", spark.range(4, numPartitions=4))
+    assert cli.main(["compact", "T", "--folder", target.root, "--sort-by", "id"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert target.count("T") == 4
