@@ -41,6 +41,13 @@ def _shift_coverage(reports: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
+def _shifts_with_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shift with whether it was ``captured``: touched by any observation, even a memo without length."""
+    including_last_second = _sited_observations(spark, data_dir).withColumn("end_at", F.expr("end_at + 1"))
+    shifts = _shift_coverage(_sited_shifts(spark, data_dir), including_last_second)
+    return shifts.withColumn("captured", F.expr("observation_count > 0")).drop("observation_count", "observed_sec")
+
+
 def shift_observed_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shift, the observations that ran during it and the seconds that they captured."""
     return _shift_coverage(_sited_shifts(spark, data_dir), _sited_observations(spark, data_dir))
@@ -48,9 +55,24 @@ def shift_observed_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncovered_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shifts that no observation touches, not even a memo without length, with the people turned away in them."""
-    including_last_second = _sited_observations(spark, data_dir).withColumn("end_at", F.expr("end_at + 1"))
-    shifts = _shift_coverage(_sited_shifts(spark, data_dir), including_last_second)
-    return shifts.where("observation_count = 0").drop("observation_count", "observed_sec")
+    return _shifts_with_capture(spark, data_dir).where("NOT captured").drop("captured")
+
+
+def turned_away_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the people turned away in shifts with observations beside those in shifts without.
+
+    If the busiest shifts go unobserved, the observations cannot explain why people are turned away.
+    """
+    return (
+        _shifts_with_capture(spark, data_dir)
+        .groupBy("site", "captured")
+        .agg(
+            F.count("*").alias("shift_count"),
+            F.expr("count_if(turned_away > 0) AS affected_shifts"),
+            F.sum("turned_away").alias("total_turned_away"),
+            F.avg("turned_away").alias("mean_turned_away"),
+        )
+    )
 
 
 def conversation_depth_by_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
