@@ -25,7 +25,10 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them. Lost parts are computed again from their source."""
+    """Keep rows on the executors while several actions use them. Lost parts are computed again from their source.
+
+    This is for scans. Spark would not merge the small partitions of a cached shuffle, so use ``materialize`` there.
+    """
     rows.persist()
     try:
         yield rows

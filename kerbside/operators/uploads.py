@@ -84,7 +84,8 @@ def records(files: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> Da
 
     The first cell of a name counts. Empty cells and columns that a file lacks are null.
     """
-    places = ", ".join(f"int(array_position(names, {text_literal(column)})) - 1" for column in columns)
-    placed = compute_once(files, {"_places": F.expr(f"array({places})")})
-    values = [f"nullif(get(cells, _places[{at}]), '') AS {quoted(column)}" for at, column in enumerate(columns)]
-    return data_lines(placed, [*keep, "_places"]).where("flaw IS NULL").selectExpr(*keep, *values)
+    wanted = f"array({', '.join(map(text_literal, columns))})"
+    places = F.expr(f"transform({wanted}, name -> int(array_position(names, name)) - 1)")
+    sound = data_lines(compute_once(files, {"_places": places}), [*keep, "_places"]).where("flaw IS NULL")
+    ordered = sound.selectExpr(*keep, "transform(_places, at -> nullif(get(cells, at), '')) AS _values")
+    return ordered.selectExpr(*keep, *(f"_values[{at}] AS {quoted(column)}" for at, column in enumerate(columns)))

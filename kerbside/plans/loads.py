@@ -21,6 +21,7 @@ from kerbside.operators.shifts import CONVERTED_TIMES, shift_measures, with_conv
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, INDICATORS, Indicator, Layout
 from kerbside.targets import Target
+from kerbside.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -164,9 +165,9 @@ def _load_row_by_row(name: str, records: DataFrame, table: str, rows: DataFrame,
 
 def _load_rollup_alone(records: DataFrame, indicator: Indicator, target: Target) -> LoadReport:
     """Count the records within the aggregation, so that only the groups are kept and not the whole extract."""
-    with cached(condensed(records, indicator)) as groups:
-        written = write_table(target, indicator.rollup_table, present(groups, indicator).drop("row_count"))
-        read = Tally(indicator.feed, groups.agg(F.sum("row_count")).first()[0] or 0, records.schema)
+    groups = materialize(condensed(records, indicator), "indicator-groups")
+    written = write_table(target, indicator.rollup_table, present(groups, indicator).drop("row_count"))
+    read = Tally(indicator.feed, groups.agg(F.sum("row_count")).first()[0] or 0, records.schema)
     return _logged(LoadReport(read, [written]))
 
 

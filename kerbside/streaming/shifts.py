@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.actions import cached
 from kerbside.operators.shifts import with_report_day
 from kerbside.operators.versions import newest
 from kerbside.plans.merges import merge_into
@@ -35,9 +34,10 @@ def _revise(target: FolderTarget, forms: DataFrame, batch: int) -> None:
     counted = stored_so_far(target, COUNTED_FORMS, like=forms)
     before = counted.join(forms.select(*_FORM).distinct(), list(_FORM), "left_semi")
     after = _current(before.unionByName(forms))
+    changes = _contributions(after, +1).unionByName(_contributions(before, -1))
+    totals = _per_day(stored_so_far(target, DAILY_TOTALS, like=changes).unionByName(changes))
     # The totals go first: should the batch run again, the forms must still show what has to be taken back.
-    with cached(_per_day(_contributions(after, +1).unionByName(_contributions(before, -1)))) as changes:
-        merge_into(target, DAILY_TOTALS, changes, _DAY, lambda both: _per_day(both).where("form_count > 0"), batch)
+    target.overwrite(DAILY_TOTALS, totals.where("form_count > 0"), batch=batch)
     merge_into(target, COUNTED_FORMS, forms, _FORM, _current, batch)
 
 

@@ -44,7 +44,10 @@ class _Manifest:
 
 
 class FolderTarget(Target):
-    """Parquet tables below ``root``, which on a cluster must be storage that all executors share."""
+    """Parquet tables below ``root``, which on a cluster must be storage that all executors share.
+
+    A stream passes its ``batch`` number with each write, so that a batch that runs again takes effect only once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,11 +64,14 @@ class FolderTarget(Target):
         manifest = self._written_manifest(table)
         return self._scan(table, manifest, manifest.paths)
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._write(table, rows, self._manifest(table), keep=[], partition_by=partition_by)
+    def overwrite(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None
+    ) -> None:
+        manifest = self._manifest(table)
+        if not manifest.includes(batch):
+            self._write(table, rows, manifest, keep=[], partition_by=partition_by, batch=batch)
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A stream passes its ``batch`` number, so that a batch that runs again is added only once."""
         manifest = self._manifest(table)
         if not manifest.includes(batch):
             self._amend(table, rows, manifest, manifest.paths, batch)
