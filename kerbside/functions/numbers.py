@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.names import quoted
 
+# Forms use this, and -1, for a count that is not known.
+_UNKNOWN_COUNT = 999
+
 
 def finite(name: str) -> Column:
     """A column as a double, with NaN and the infinities turned into null."""
@@ -14,6 +17,12 @@ def finite(name: str) -> Column:
     return F.expr(f"if(abs({value}) < double('inf'), {value}, null)")
 
 
+def plausible_count(name: str) -> Column:
+    """A count from a form, or null where the form holds a placeholder."""
+    value = quoted(name)
+    return F.expr(f"if({value} >= 0 AND {value} < {_UNKNOWN_COUNT}, {value}, null)")
+
+
 def valid_duration(name: str) -> Column:
     """A duration if it is finite and not negative, else null."""
     value = quoted(name)

@@ -1,4 +1,4 @@
-"""Measures of association: Pearson and Spearman coefficients, and the area under the ROC curve."""
+"""Measures of association: Pearson and Spearman coefficients, Cramér's V, and the area under the ROC curve."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.names import quoted, text_literal
 from kerbside.functions.numbers import finite
 from kerbside.operators.columns import compute_once, to_long
+from kerbside.operators.joins import with_totals
 from kerbside.operators.ordered import running_totals
 from kerbside.sources.tables import small_table
 from kerbside.workspace import materialize
@@ -75,6 +77,33 @@ def _centred_ranks(joint: DataFrame) -> DataFrame:
     )
 
 
+def association_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_x < column_y`` of text: the ``pair_count`` of rows that have both, and their ``cramers_v``.
+
+    It runs from 0 for independent columns to 1 where one decides the other, and is null where a column is constant.
+    """
+    pair = ["column_x", "column_y"]
+    cells = [
+        f"{text_literal(x)}, {text_literal(y)}, {quoted(x)}, {quoted(y)}" for x, y in combinations(sorted(columns), 2)
+    ]
+    joint = (
+        rows.groupBy(*map(quoted, columns))
+        .agg(F.count("*").alias("_rows"))
+        .selectExpr("_rows", f"stack({len(cells)}, {', '.join(cells)}) AS (column_x, column_y, x, y)")
+        .dropna()
+        .groupBy(*pair, "x", "y")
+        .agg(F.sum("_rows").alias("n"))
+    )
+    # This form of chi-squared per row needs only the combinations that occur.
+    chi_squared = "greatest(sum(n / with_x * n / with_y) - 1, 0)"
+    freedom = "least(count(DISTINCT x), count(DISTINCT y)) - 1"
+    return (
+        with_totals(joint, "n", {"with_x": [*pair, "x"], "with_y": [*pair, "y"]})
+        .groupBy(*pair)
+        .agg(F.sum("n").alias("pair_count"), F.expr(f"sqrt(try_divide({chi_squared}, {freedom})) AS cramers_v"))
+    )
+
+
 def area_under_roc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the exact ``area_under_roc`` of rows with a ``probability``, ``positives`` and ``negatives``.
 

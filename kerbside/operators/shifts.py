@@ -18,12 +18,12 @@ from kerbside.operators.versions import newest
 CONVERTED_TIMES = ("start_time_converted", "end_time_converted")
 
 # The latest arrival wins; the other columns only settle ties.
-_FORM_PRECEDENCE = ("received_at", "medical_consults", "turned_away", "site", "shift_report_date")
+FORM_PRECEDENCE = ("received_at", "medical_consults", "turned_away", "site", "shift_report_date")
 
 
 def current_forms(reports: DataFrame, **aggregates: Column) -> DataFrame:
     """The latest version of each form that has an id, with any ``aggregates`` over all of its versions."""
-    return newest(reports.where("shift_report_id IS NOT NULL"), ["shift_report_id"], _FORM_PRECEDENCE, **aggregates)
+    return newest(reports.where("shift_report_id IS NOT NULL"), ["shift_report_id"], FORM_PRECEDENCE, **aggregates)
 
 
 def with_report_day(reports: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.names import plain_label
+from kerbside.functions.numbers import plausible_count
 from kerbside.functions.tasks import primary_task
 from kerbside.functions.times import HOUR, MINUTE, as_timestamp, month_label
 from kerbside.operators.columns import union_all
@@ -26,9 +27,6 @@ from kerbside.targets import Target, scratch_target
 
 DASHBOARD = "DASHBOARD_EXTRACTS"
 
-# Forms use -1 and 999 for a count that is not known.
-_PLAUSIBLE_COUNT = "BETWEEN 0 AND 998"
-
 # A stopwatch that ran longer than any shift was left running.
 _LONGEST_RECORD = 8 * HOUR
 
@@ -112,8 +110,7 @@ def _indicator_points(rows: DataFrame, indicator: Indicator) -> DataFrame:
 
 def _shift_points(reports: DataFrame) -> DataFrame:
     shifts = worked_shifts(current_forms(reports.drop("comments"))).withColumn("started", as_timestamp("start_at"))
-    measures = (*SERVICE_COUNTS, "shift_rating")
-    counts = {name: F.expr(f"if({name} {_PLAUSIBLE_COUNT}, {name}, null)") for name in measures}
+    counts = {name: plausible_count(name) for name in (*SERVICE_COUNTS, "shift_rating")}
     plausible = shifts.withColumns({**counts, "month": month_label(F.col("started"))})
     return chart_points(_with_plain_labels(plausible, ["city", "site"]), SHIFT_CHARTS)
 

@@ -15,6 +15,7 @@ from kerbside.operators.columns import to_long
 from kerbside.operators.families import family_members
 from kerbside.operators.indicators import name_sets, present, present_names, rollup
 from kerbside.operators.pairs import cooccurrence, cross_counts
+from kerbside.reports.patients import resolve_patient_links
 from kerbside.sources.layouts import CHRONIC_DISEASE, DIAGNOSIS, IMMUNISATION, MEDICINE, Indicator
 from kerbside.sources.tables import read_table, small_table
 from kerbside.workspace import materialize
@@ -33,6 +34,17 @@ def diagnosis_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup(read_table(spark, data_dir, DIAGNOSIS.feed), DIAGNOSIS)
 
 
+def diagnosis_rollup_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis rollup with people who were registered several times counted once, under their least link id."""
+    person = F.coalesce("person_id", "patientlinkid").alias("person_id")
+    return (
+        diagnosis_rollup(spark, data_dir)
+        .join(resolve_patient_links(spark, data_dir), "patientlinkid", "left")
+        .groupBy(person, DIAGNOSIS.name_column, DIAGNOSIS.value_column)
+        .agg(F.max("patientid").alias("patientid"))
+    )
+
+
 def patient_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One overview row per person: records, and how many diagnoses, medicines and immunisations they have."""
     people = (

@@ -10,7 +10,7 @@ from kerbside.functions.times import is_quarter, quarter_number
 from kerbside.operators import profiling
 from kerbside.operators.columns import to_long
 from kerbside.operators.components import linked_groups
-from kerbside.operators.correlation import pearson_matrix
+from kerbside.operators.correlation import association_matrix, pearson_matrix
 from kerbside.operators.families import family_members, long_metrics, select_family
 from kerbside.operators.joins import with_share
 from kerbside.operators.ordered import first_rows
@@ -95,6 +95,11 @@ def patient_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pearson_matrix(read_table(spark, data_dir, "patients"), columns)
 
 
+def patient_category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two categories, such as smoking and pension status, go together: Cramér's V from 0 to 1."""
+    return association_matrix(read_table(spark, data_dir, "patients"), PATIENT_CATEGORIES)
+
+
 def latest_patient_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's newest record and their number of records, so that charts can count people."""
     records = read_table(spark, data_dir, "patients").where("patientlinkid IS NOT NULL")

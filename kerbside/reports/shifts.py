@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import plausible_count
 from kerbside.functions.times import HOUR, as_timestamp
 from kerbside.operators.columns import to_long, union_all
-from kerbside.operators.correlation import spearman
+from kerbside.operators.correlation import pearson_matrix, spearman
 from kerbside.operators.ordered import first_rows
 from kerbside.operators.profiling import cumulative_counts
-from kerbside.operators.shifts import with_report_day, with_shift_seconds, worked_shifts
+from kerbside.operators.shifts import FORM_PRECEDENCE, current_forms, with_report_day, with_shift_seconds, worked_shifts
 from kerbside.sources.layouts import SERVICE_COUNTS, SHIFT_NUMBERS, STAFFING
 from kerbside.sources.tables import read_table
 
@@ -18,6 +19,8 @@ CONVERSATION_COUNTS = tuple(name for name in SERVICE_COUNTS if name.endswith("_c
 
 _PREVIEW_COLUMNS = ("received_at", "shift_report_id", "shift_report_date", "site", "turned_away")
 
+_DAYS_PER_YEAR = 365.25
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shift_reports")
@@ -108,6 +111,27 @@ def turned_away_hotspots(spark: SparkSession, data_dir: str, places: int = 3) ->
     )
 
 
+def turned_away_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where turning people away is on the rise: its mean per shift and its linear trend, by city and by site.
+
+    A single wrong figure would tilt a trend, so only the current version of each form counts, and no placeholder.
+    """
+    forms = current_forms(_reports(spark, data_dir).select("shift_report_id", *FORM_PRECEDENCE, "city"))
+    answers = with_report_day(forms).withColumn("turned_away", plausible_count("turned_away"))
+    slope = F.regr_slope("turned_away", F.unix_date("report_day")) * _DAYS_PER_YEAR
+    return (
+        answers.dropna(subset=["report_day", "turned_away"])
+        .groupingSets([["city"], ["city", "site"]], "city", "site")
+        .agg(
+            F.expr("if(grouping(site) = 1, 'city', 'site') AS scope"),
+            F.count("*").alias("form_count"),
+            F.avg("turned_away").alias("mean_turned_away"),
+            F.when(F.min("report_day") < F.max("report_day"), slope).alias("change_per_year"),
+        )
+        .select("scope", "city", "site", "form_count", "mean_turned_away", "change_per_year")
+    )
+
+
 def monthly_service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service count by city and month, with its change from the calendar month before."""
     sums = [F.expr(f"struct(count({name}) AS report_count, sum({name}) AS total) AS {name}") for name in SERVICE_COUNTS]
@@ -155,6 +179,11 @@ def shift_demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def shift_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson coefficients among the staffing, service counts and rating of shifts, each on the forms with both."""
+    return pearson_matrix(_reports(spark, data_dir), SHIFT_NUMBERS)
+
+
 def turned_away_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's coefficient of each other number on the form with the people turned away; outliers do not sway it."""
     measures = [name for name in SHIFT_NUMBERS if name != "turned_away"]

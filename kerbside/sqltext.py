@@ -8,6 +8,7 @@ from importlib.resources import files
 # Views over the raw tables that many statements share. Each may use those listed before it.
 _SHARED_VIEWS = (
     "indicator_rows",
+    "linked_people",
     "timed_shifts",
     "timed_observations",
     "live_observations",
