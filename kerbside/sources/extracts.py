@@ -24,6 +24,9 @@ class Extract:
     ``multiline`` lets quoted cells hold line breaks, but makes each file the work of one task; switch it off to
     split large files that have one record per line. ``strict`` fails the job on a record that does not fit the
     column types; otherwise the cells that do not fit become null. ``infer_types`` disregards the declared types.
+
+    Text arrives unchanged, with two exceptions: empty text becomes null, and in a file whose lines end in CRLF, a
+    CRLF within a cell becomes LF.
     """
 
     path: str
@@ -83,4 +86,5 @@ class Extract:
         return StructType.fromDDL(", ".join(f"_c{at} {data_type}" for at, data_type in enumerate(types)))
 
     def _dialect(self) -> dict:
-        return {"header": True, "escape": '"', "multiLine": self.multiline}
+        # Left to its default, the last escape setting would drop NUL characters from quoted cells.
+        return {"header": True, "multiLine": self.multiline, "escape": '"', "charToEscapeQuoteEscaping": '"'}

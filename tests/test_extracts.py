@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 
@@ -19,6 +20,17 @@ def test_text_arrives_unchanged(spark, tmp_path):
     assert rows_of(Extract(path).read(spark, OBSERVATIONS), "id", "notes") == list(enumerate([*notes, None]))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_any_mix_of_quotes_and_control_characters_survives_quoting(spark, tmp_path, multiline):
+    # The notes are made up for the test.
+    random = Random(4)
+    notes = ["".join(random.choices('"""\\,\0 a', k=random.randrange(9))) for _ in range(2000)]
+    lines = ['{},"{}"'.format(at, note.replace('"', '""')) for at, note in enumerate(notes)]
+    (tmp_path / "o.csv").write_text("\n".join(["ID,Notes", *lines]))
+    records = Extract(str(tmp_path), multiline=multiline).read(spark, OBSERVATIONS)
+    assert rows_of(records) == [(at, note or None) for at, note in enumerate(notes)]
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_spreadsheet_export_with_an_unnamed_last_column(spark, tmp_path, multiline):
     path = tmp_path / "o.csv"
