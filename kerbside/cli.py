@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from kerbside import catalog
 from kerbside.actions import run_together
-from kerbside.plans import loads, resume, staging
+from kerbside.plans import loads, merges, resume, staging
 from kerbside.quality.profiles import describe_columns
 from kerbside.session import build_session
 from kerbside.sources.arrivals import read_arrivals
@@ -97,7 +97,16 @@ def _run(args: Namespace) -> None:
         places = {"target": target, "model_path": f"{target.root}/_models/{name}-{uuid.uuid4().hex}"}
         wanted = {parameter: place for parameter, place in places.items() if parameter in catalog.parameters(job)}
         log.info("running %s %s", name, wanted or "")
-        log.info("wrote %s", loads.write_table(target, f"REPORT_{name.upper()}", job(spark, args.data, **wanted)))
+        written = loads.write_table(target, f"REPORT_{name.upper()}", job(spark, args.data, **wanted))
+        log.info("wrote %s", written)
+
+
+def _merge(args: Namespace) -> None:
+    """Merge a CSV delivery into the stored observations, shift forms or indicator rollup."""
+    spark = _session(args)
+    rows = staging.read_delivery(spark, args.feed, _extract(args.path, args))
+    merges.merge_delivery(FolderTarget(spark, args.folder), args.feed, rows, args.delivery)
+    log.info("merged delivery %d of %s", args.delivery, args.feed)
 
 
 def _stream(args: Namespace) -> None:
@@ -154,6 +163,11 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, _data_option, _folder_option)
     run.add_argument("jobs", nargs="+", choices=catalog.jobs(), metavar="JOB")
 
+    merge = command("merge", _merge, _csv_options, _folder_option)
+    merge.add_argument("feed", choices=merges.MERGED_FEEDS)
+    merge.add_argument("path", help="CSV file, folder or glob")
+    merge.add_argument("--delivery", type=int, required=True, help="its number; later deliveries have greater ones")
+
     stream = command("stream", _stream, _data_option, _folder_option)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")

@@ -13,12 +13,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.actions import run_together
+from kerbside.actions import cached, run_together
 from kerbside.operators.indicators import present, rollup
 from kerbside.operators.joins import join_null_safe
 from kerbside.operators.observations import DELETED, latest_versions
 from kerbside.operators.shifts import current_forms, with_converted_times
-from kerbside.sources.layouts import MEDICINE, Indicator
+from kerbside.sources.layouts import INDICATORS, MEDICINE, Indicator
 from kerbside.sources.tables import read_table, small_table
 from kerbside.targets import FolderTarget, scratch_target
 
@@ -27,6 +27,8 @@ OBSERVATIONS_WITHOUT_ID = "OBSERVATION_WITHOUT_ID"
 CURRENT_SHIFTS = "SHIFT_CURRENT"
 SHIFTS_WITHOUT_ID = "SHIFT_WITHOUT_ID"
 
+MERGED_FEEDS = ("observations", "shift_reports", *(indicator.feed for indicator in INDICATORS))
+
 # Where the replays below divide a raw table into the first load and the delivery that follows it.
 SECOND_DELIVERY_FROM = date(2024, 1, 1)
 
@@ -125,6 +127,17 @@ def merge_rollup(target: FolderTarget, indicator: Indicator, rows: DataFrame, de
     merge_into(target, table, new, indicator.rollup_keys, lambda both: rollup(both, indicator, *stamps))
 
 
+def merge_delivery(target: FolderTarget, feed: str, rows: DataFrame, delivery: int) -> None:
+    """Merge a numbered delivery of any feed that has a merged table. Its rows are read only once."""
+    merges = {
+        "observations": partial(merge_observations, target),
+        "shift_reports": partial(merge_shift_reports, target),
+        **{indicator.feed: partial(merge_rollup, target, indicator) for indicator in INDICATORS},
+    }
+    with cached(rows):
+        merges[feed](rows, delivery)
+
+
 def _received_from(day: date) -> Column:
     return F.expr(f"received_at >= timestamp_ntz'{day.isoformat()}'")
 

@@ -15,14 +15,23 @@ from kerbside.sources.tables import table_path
 log = logging.getLogger(__name__)
 
 
-def stage_extract(spark: SparkSession, feed: str, extract: Extract, data_dir: str) -> None:
-    """Add the records of an extract to its feed's raw table. Unless they say so, they arrived when their file did."""
+def read_delivery(spark: SparkSession, feed: str, extract: Extract) -> DataFrame:
+    """The records of an extract as rows of a raw table. Unless they say so, they arrived when their file did."""
     records = extract.read(spark, FEEDS[feed])
     if "received_at" not in records.columns:
         modified = records.metadataColumn("_metadata")["file_modification_time"]
         records = records.withColumn("received_at", _local_time(modified))
     unnamed = [f"_c{position}" for position in range(len(records.columns))]
-    _conformed(records.drop(*unnamed), FEEDS[feed]).write.mode("append").parquet(table_path(data_dir, feed))
+    return _conformed(records.drop(*unnamed), FEEDS[feed])
+
+
+def stage_extract(spark: SparkSession, feed: str, extract: Extract, data_dir: str) -> None:
+    """Add the records of an extract to its feed's raw table."""
+    records = read_delivery(spark, feed, extract)
+    undeclared = [name for name in records.columns if name not in FEEDS[feed]]
+    if undeclared:
+        log.warning("to see the undeclared columns %s in reports, set spark.sql.parquet.mergeSchema", undeclared)
+    records.write.mode("append").parquet(table_path(data_dir, feed))
     log.info("added %s to the raw table %s", extract.path, feed)
 
 
@@ -47,9 +56,6 @@ def stage_uploads(spark: SparkSession, feed: str, path: str, data_dir: str) -> N
 
 def _conformed(records: DataFrame, layout: Layout) -> DataFrame:
     """Give the records every declared column in its declared type, so that all files of a raw table agree on them."""
-    undeclared = [name for name in records.columns if name not in layout]
-    if undeclared:
-        log.warning("to see the undeclared columns %s in reports, set spark.sql.parquet.mergeSchema", undeclared)
     return records.withColumns(
         {
             name: (F.col(name) if name in records.columns else F.lit(None)).cast(data_type)

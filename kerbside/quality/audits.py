@@ -135,7 +135,11 @@ def broken_links(rows: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def indicator_integrity_check(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Check that indicator rows point to an existing patient record and to the person whose record it is."""
+    """Check that indicator rows point to an existing patient record and to the person whose record it is.
+
+    The findings are ``missing_id``, ``unknown_record``, ``wrong_person`` and ``ok``. All but the last are
+    quarantined.
+    """
     target = target or scratch_target(spark, "indicator-audit")
     rows = union_all(
         with_plain_names(read_table(spark, data_dir, kind.feed), kind).select(F.lit(kind.feed).alias("table_name"), "*")

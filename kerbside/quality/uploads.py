@@ -21,7 +21,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column name that each header cell of each file turns into, and whether it collides with another."""
+    """The column name that each header cell of each file turns into, and whether it collides with another.
+
+    A load refuses a file with colliding names. Files without a readable header are left out here.
+    """
     named = uploads.with_header(_files(spark, data_dir)).withColumn(
         "names", F.expr("transform(names, (name, at) -> if(name = '', concat('_c', at), name))")
     )
@@ -38,7 +41,10 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, in how many files and under how many spellings each column came, and from when to when."""
+    """Per feed, in how many files and under how many spellings each column came, and from when to when.
+
+    This shows when an exporting system changed, before a load trips over it.
+    """
     files = uploads.with_header_line(_files(spark, data_dir))
     # Many files share a header line, which then needs splitting only once.
     layouts = files.groupBy("feed", "header_line").agg(
@@ -70,7 +76,10 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrowest of int, bigint, double and string that holds all cells of each column of each file."""
+    """The narrowest of int, bigint, double and string that holds all cells of each column of each file.
+
+    Only sound lines are looked at. Dates, clock times and durations stay text, as they do in the loads.
+    """
     files = uploads.with_header(_files(spark, data_dir)).where("header IS NOT NULL")
     lines = uploads.data_lines(files, ["file_id", "header"], keep_empty_files=True)
     cells = lines.selectExpr("file_id", "flaw", "cells", "posexplode(header) AS (column_position, raw_name)")

@@ -49,7 +49,11 @@ def _shifts_with_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_observed_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each shift, the observations that ran during it and the seconds that they captured."""
+    """For each shift, the observations that ran during it and the seconds that they captured.
+
+    A second counts once, however many observations run in it. Withdrawn observations count too, since they show that
+    someone was there. Forms without a site or with inconsistent times are left out.
+    """
     return _shift_coverage(_sited_shifts(spark, data_dir), _sited_observations(spark, data_dir))
 
 
@@ -76,7 +80,11 @@ def turned_away_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_depth_by_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the conversations that start during a shift last, by its numbers of staff and volunteers."""
+    """How long the conversations that start during a shift last, by its numbers of staff and volunteers.
+
+    A conversation is an observer's interval of talk, however many topics it is tagged with. Where shifts overlap at a
+    site, it counts for each of them.
+    """
     shifts = _sited_shifts(spark, data_dir).select("site", "start_at", "end_at", *STAFFING).distinct()
     conversations = (
         _sited_observations(spark, data_dir)

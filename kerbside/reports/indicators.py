@@ -46,7 +46,10 @@ def diagnosis_rollup_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One overview row per person: records, and how many diagnoses, medicines and immunisations they have."""
+    """One overview row per person: records, and how many diagnoses, medicines and immunisations they have.
+
+    The counts are of different indicator names. People who appear only in the indicator extracts are left out.
+    """
     people = (
         read_table(spark, data_dir, "patients")
         .where("patientlinkid IS NOT NULL")
@@ -67,7 +70,10 @@ def patient_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_prevalence_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each quarter's patient records that have each diagnosis."""
+    """The share of each quarter's patient records that have each diagnosis.
+
+    Diagnoses belong to a record through ``patientid``. A record that is listed under two quarters counts in both.
+    """
     records = read_table(spark, data_dir, "patients").select("patientid", "quartername")
     records = records.where("patientid IS NOT NULL AND quartername IS NOT NULL").distinct()
     sizes = records.groupBy("quartername").agg(F.count("*").alias("quarter_records"))
@@ -81,7 +87,11 @@ def diagnosis_prevalence_by_quarter(spark: SparkSession, data_dir: str) -> DataF
 
 
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each two diagnoses, the people who have both, and how much more often that is than by chance."""
+    """For each two diagnoses, the people who have both, and how much more often that is than by chance.
+
+    ``lift`` is 1 for diagnoses that have nothing to do with each other. It is measured against everyone in the
+    diagnosis extract, including people in whom nothing was found.
+    """
     population = read_table(spark, data_dir, DIAGNOSIS.feed).agg(F.count_distinct("patientlinkid")).scalar()
     pairs = cooccurrence(_sets_per_person(spark, data_dir, DIAGNOSIS), "diagnosis")
     return pairs.withColumn("population", population).selectExpr(
@@ -110,7 +120,10 @@ def diagnosis_medicine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def immunisation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of people with and without chronic disease who have had each vaccine."""
+    """The share of people with and without chronic disease who have had each vaccine.
+
+    A person counts as chronically ill if any of their records says so. A vaccine that nobody had is listed with 0.
+    """
     people = (
         read_table(spark, data_dir, "patients")
         .where("patientlinkid IS NOT NULL")
@@ -140,7 +153,11 @@ def immunisation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_diagnosis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records and diagnosis columns on which the wide extract and the diagnosis extract disagree."""
+    """The records and diagnosis columns on which the wide extract and the diagnosis extract disagree.
+
+    The name ``Drug Abuse`` belongs to the column ``diag_drugabuseind``, in any case or spacing. A missing diagnosis
+    row means absent, but a null flag means unknown and is not compared.
+    """
     patients = read_table(spark, data_dir, "patients")
     keys = ["patientid", "indicator"]
     wide = to_long(patients, ["patientid"], family_members(patients.columns, "diag"), "indicator", "flag")
@@ -160,7 +177,10 @@ def reconcile_diagnosis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_diagnosis_sets(
     spark: SparkSession, data_dir: str, min_records: int = 5, min_percent: int = 1
 ) -> DataFrame:
-    """The combinations of diagnoses, of any size, that enough patient records contain; found by FP-growth."""
+    """The combinations of diagnoses, of any size, that enough patient records contain; found by FP-growth.
+
+    Enough means at least ``min_records`` and at least ``min_percent`` of all records. The counts are exact.
+    """
     diagnoses = read_table(spark, data_dir, DIAGNOSIS.feed).where("patientid IS NOT NULL")
     # A record without any diagnosis keeps an empty basket, since it counts towards the support.
     name = f"if({DIAGNOSIS.value_column} <> 0, {DIAGNOSIS.name_column}, null)"

@@ -38,7 +38,10 @@ def explode_task_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_role_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each spelling of an observed role to the most common one that differs only in case and white space."""
+    """Map each spelling of an observed role to the most common one that differs only in case and white space.
+
+    Roles are typed by hand, so without this mapping one role shows up as several in a chart.
+    """
     spellings = (
         _observations(spark, data_dir)
         .where("observed IS NOT NULL")
@@ -79,14 +82,21 @@ def interaction_time_by_place_hour(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def fill_observation_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation with its own location, or the one that its observer noted in the six hours before."""
+    """Every observation with its own location, or the one that its observer noted in the six hours before.
+
+    Many observers name the site only once, in a memo. ``location_source`` tells a row's own location from a carried
+    one, which is never carried further.
+    """
     rows = with_start(_observations(spark, data_dir)).select("id", "observer", "start_at", "location")
     started_at = as_timestamp("start_at").alias("started_at")
     return with_known_location(rows).select("id", "observer", started_at, "location", "location_source")
 
 
 def conversation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole encounters: each observer's records merged where they overlap or touch, with length and breadth."""
+    """Whole encounters: each observer's records merged where they overlap or touch, with length and breadth.
+
+    An episode may run across midnight and across sites. Deletions and records without length take no part.
+    """
     records = (
         live(_observations(spark, data_dir))
         .where("end_at > start_at")
@@ -112,7 +122,10 @@ def conversation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that are tagged on the same stretch of conversation, with their Jaccard similarity."""
+    """The topics that are tagged on the same stretch of conversation, with their Jaccard similarity.
+
+    A stretch is one observer's start and end, and a topic is the whole task path.
+    """
     intervals = _tagged_intervals(_observations(spark, data_dir), F.col("task"))
     return cooccurrence(intervals, "topics").selectExpr(
         "a AS topic_a",
@@ -123,7 +136,11 @@ def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_transitions(spark: SparkSession, data_dir: str, max_pause: int = 5 * MINUTE) -> DataFrame:
-    """Which primary topic follows which, where an observer's next stretch of talk starts within ``max_pause``."""
+    """Which primary topic follows which, where an observer's next stretch of talk starts within ``max_pause``.
+
+    Each topic of a stretch leads to each topic of the next, itself included. ``share`` is of all the transitions that
+    leave a topic.
+    """
     steps = _tagged_intervals(_observations(spark, data_dir), primary_task("task")).select(
         "observer", period_start("start_at", HOUR).alias("hour"), F.struct("start_at", "end_at", "topics").alias("step")
     )
@@ -137,7 +154,10 @@ def topic_transitions(spark: SparkSession, data_dir: str, max_pause: int = 5 * M
 
 
 def topics_within_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is talked about during each timed activity: how often and for how many seconds the two overlap."""
+    """What is talked about during each timed activity: how often and for how many seconds the two overlap.
+
+    Activities nest, so one stretch of talk can count under several. Only an observer's own records are compared.
+    """
     records = live(_observations(spark, data_dir).where("task_type IN ('STOPWATCH', 'TOPIC') AND task IS NOT NULL"))
     is_activity = F.expr("task_type = 'STOPWATCH'")
     subject = F.when(is_activity, F.col("task")).otherwise(primary_task("task"))

@@ -48,7 +48,10 @@ def family_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, mean, spread and exact quartiles of age, consumption, visits and measurements in each quarter."""
+    """Range, mean, spread and exact quartiles of age, consumption, visits and measurements in each quarter.
+
+    Implausible values such as an age of 999 stay in, so that they show. Only NaN and the infinities are left out.
+    """
     numbers = read_table(spark, data_dir, "patients").select(
         "quartername", *(finite(name).alias(name) for name in NUMERIC_ATTRIBUTES)
     )
@@ -84,7 +87,10 @@ def top_diagnosis_indicators(spark: SparkSession, data_dir: str, places: int = 5
 
 
 def chronic_disease_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contingency tables of chronic disease against mental health, depression, anxiety and drug abuse."""
+    """Contingency tables of chronic disease against mental health, depression, anxiety and drug abuse.
+
+    ``expected_count`` is what a cell would hold if the two were unrelated. An unknown value has cells of its own.
+    """
     tables = profiling.crosstabs(read_table(spark, data_dir, "patients"), CHRONIC_DISEASE, COMPARED_DIAGNOSES)
     return tables.withColumnRenamed("anchor_value", "chronic_value")
 
@@ -101,7 +107,10 @@ def patient_category_association(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def latest_patient_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's newest record and their number of records, so that charts can count people."""
+    """Each person's newest record and their number of records, so that charts can count people.
+
+    All values come from that one record: its gaps are not filled from older ones.
+    """
     records = read_table(spark, data_dir, "patients").where("patientlinkid IS NOT NULL")
     records = records.select("patientlinkid", *_SNAPSHOT_COLUMNS)
     return newest(records, ["patientlinkid"], _SNAPSHOT_COLUMNS, record_count=F.count_distinct("patientid"))
@@ -128,6 +137,9 @@ def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each link id to one ``person_id``. Registering someone anew leaves a record under both of their link ids."""
+    """Map each link id to one ``person_id``. Registering someone anew leaves a record under both of their link ids.
+
+    Such records can chain to any length. The least link id of a chain stands for the person.
+    """
     groups = linked_groups(read_table(spark, data_dir, "patients"), "patientlinkid", via="patientid")
     return groups.withColumnsRenamed({"component": "person_id", "component_size": "link_count"})

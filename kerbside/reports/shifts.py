@@ -32,7 +32,10 @@ def _with_month(reports: DataFrame) -> DataFrame:
 
 
 def shift_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report once, with its rebuilt start and end and whether they are in the right order."""
+    """Every report once, with its rebuilt start and end and whether they are in the right order.
+
+    They are not if the form was filed before the shift ended, which puts the end on the day before.
+    """
     return with_shift_seconds(_reports(spark, data_dir)).select(
         "shift_report_id",
         as_timestamp("report_at").alias("report_time"),
@@ -76,7 +79,10 @@ def shift_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turned_away_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People turned away in all, by city and by site. The wider totals are added up from those of the sites."""
+    """People turned away in all, by city and by site. The wider totals are added up from those of the sites.
+
+    ``scope`` tells a wider total from the group of forms that name no city or site.
+    """
     sites = _reports(spark, data_dir).groupBy("city", "site").agg(
         F.count("*").alias("report_count"),
         F.expr("count_if(turned_away > 0) AS affected_reports"),
@@ -133,7 +139,10 @@ def turned_away_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service count by city and month, with its change from the calendar month before."""
+    """Each service count by city and month, with its change from the calendar month before.
+
+    The month is that of filing. After a month without any figure, the change is null.
+    """
     sums = [F.expr(f"struct(count({name}) AS report_count, sum({name}) AS total) AS {name}") for name in SERVICE_COUNTS]
     months = _with_month(_reports(spark, data_dir)).groupBy("city", "month_start").agg(*sums)
     totals = (

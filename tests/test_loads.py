@@ -9,7 +9,7 @@ import pytest
 
 from kerbside import cli
 from kerbside.operators.families import FAMILY_TABLES
-from kerbside.plans import loads, resume
+from kerbside.plans import loads, merges, resume
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, INDICATORS
 from kerbside.targets import DatabaseTarget, FolderTarget
@@ -199,6 +199,17 @@ def test_the_command_line_stages_reports_and_streams(extracts, target, tmp_path)
     assert rows_of(report) == rows_of(target.read("PATIENT_DIAGNOSIS_AGG_LIVE"), *report.columns) != []
 
 
+def test_the_command_line_merges_deliveries(tmp_path, target):
+    deliveries = {
+        2: [("Delete", 1, "", "2024-02-01T00:00:00"), ("", 2, "edited", "2024-02-01T00:00:00")],
+        1: [("", record, "first", "2024-01-01T00:00:00") for record in (1, 2, 3)],
+    }
+    for number, rows in deliveries.items():
+        path = write_csv(tmp_path / f"{number}.csv", ["Action", "ID", "Task", "Received At"], rows)
+        assert cli.main(["merge", "observations", path, "--delivery", str(number), "--folder", target.root]) == 0
+    assert rows_of(merges.current_observations(target), "id", "task") == [(2, "edited"), (3, "first")]
+
+
 def test_the_command_line_profiles_any_extract(spark, tmp_path, capsys):
     path = write_csv(tmp_path / "vans.csv", ["Van Name", "Seats"], [("b", 1), ("b", 3), ("", 5), ("a", "")])
     assert cli.main(["profile", path]) == 0
