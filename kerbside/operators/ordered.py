@@ -17,6 +17,8 @@ from kerbside.workspace import materialize
 
 Order = Sequence[Column | str]
 
+_RANGE = "_range"
+
 
 def first_rows(rows: DataFrame, order: Order, count: int, number: str) -> DataFrame:
     """The first ``count`` rows in an order, numbered from 1. Each task hands on only its own first rows."""
@@ -33,9 +35,7 @@ def running_totals(
     Without one, the order is cut into ranges of about equal size, whatever the distribution of its values.
     """
     if block is None:
-        # Spark draws the range bounds anew each time, so the blocks are written down to keep them fixed.
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        return running_totals(materialize(ranges, "ranges"), keys, order, amounts, "_range").drop("_range")
+        return running_totals(_with_ranges(rows, [*keys, *order]), keys, order, amounts, _RANGE).drop(_RANGE)
 
     so_far = _so_far([*keys, block], [F.desc("_opening"), *order])
     totals = {f"{amount}_so_far": F.sum(amount).over(so_far) for amount in amounts}
@@ -63,17 +63,20 @@ def _openings(rows: DataFrame, keys: Sequence[str], block: str, amounts: Sequenc
     )
 
 
-def with_successor(rows: DataFrame, key: str, block: str, item: str) -> DataFrame:
-    """Add ``next_<item>``, the next greater ``item`` of the same key, or null. Items must be distinct within a key."""
-    firsts = rows.groupBy(key, block).agg(F.min(item).alias(item))
-    # The first item of each block also appears as a guest at the end of the block before it.
-    previous = F.lag(block).over(Window.partitionBy(key).orderBy(block))
-    guests = firsts.withColumns({block: previous, "_guest": F.lit(True)})
+def with_successor(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``successor``: the key's next row in ``order`` as a struct, or null. The order must have no ties."""
+    ranged = _with_ranges(rows, [key, *order])
+    others = [column for column in rows.columns if column != key and column not in order]
+    row = F.struct(*order, *others)
+    # The first row of each range also appears as a guest at the end of the range before it.
+    firsts = ranged.groupBy(key, _RANGE).agg(F.min(row).alias("first"))
+    previous = F.lag(_RANGE).over(Window.partitionBy(key).orderBy(_RANGE))
+    guests = firsts.select(key, previous.alias(_RANGE), "first.*", F.lit(True).alias("_guest"))
     return (
-        rows.unionByName(guests, allowMissingColumns=True)
-        .withColumn(f"next_{item}", F.lead(item).over(Window.partitionBy(key, block).orderBy(item)))
+        ranged.unionByName(guests, allowMissingColumns=True)
+        .withColumn("successor", F.lead(row).over(Window.partitionBy(key, _RANGE).orderBy(*order)))
         .where("_guest IS NULL")
-        .drop("_guest")
+        .drop(_RANGE, "_guest")
     )
 
 
@@ -106,5 +109,10 @@ def carry_forward(rows: DataFrame, key: str, at: str, value: str, max_age: int)
     )
 
 
+def _with_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Number ranges of about equal size along an order. Spark draws them anew each time, so they are written down."""
+    return materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
+
+
 def _so_far(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.names import spelling_key
 from kerbside.functions.numbers import valid_duration
 from kerbside.functions.tasks import primary_task, secondary_task, task_levels
-from kerbside.functions.times import HOUR, MINUTE, as_timestamp, period_start
+from kerbside.functions.times import MINUTE, as_timestamp
 from kerbside.operators.intervals import concurrency, label_runs, overlap_totals
 from kerbside.operators.joins import with_share
 from kerbside.operators.observations import DELETED, live, timed, with_known_location, with_start
@@ -141,13 +141,11 @@ def topic_transitions(spark: SparkSession, data_dir: str, max_pause: int = 5 * M
     Each topic of a stretch leads to each topic of the next, itself included. ``share`` is of all the transitions that
     leave a topic.
     """
-    steps = _tagged_intervals(_observations(spark, data_dir), primary_task("task")).select(
-        "observer", period_start("start_at", HOUR).alias("hour"), F.struct("start_at", "end_at", "topics").alias("step")
-    )
+    steps = _tagged_intervals(_observations(spark, data_dir), primary_task("task"))
     moves = (
-        with_successor(steps, "observer", "hour", "step")
-        .where(f"next_step.start_at <= step.end_at + {max_pause}")
-        .selectExpr("step.topics AS from_topic", "next_step.topics AS to_topic")
+        with_successor(steps, "observer", ["start_at", "end_at"])
+        .where(F.col("successor.start_at") <= F.col("end_at") + max_pause)
+        .selectExpr("topics AS from_topic", "successor.topics AS to_topic")
     )
     counts = cross_counts(moves, "from_topic", "to_topic").withColumnRenamed("pair_count", "transition_count")
     return with_share(counts, "transition_count", ["from_topic"])

@@ -19,6 +19,14 @@ def skewed(spark):
     return spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session in which even a few rows stay spread over all shuffle partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def test_a_hot_key_is_split_and_other_keys_are_hardly_repeated(spark, skewed):
     rows, lookup = joins.spread_hot_keys(skewed, spark.range(ROWS).toDF("key"), ["key"])
     assert rows.groupBy("key", joins.SALT).count().agg(F.max("count")).first()[0] < ROWS / 12
@@ -51,14 +59,12 @@ def test_values_are_carried_into_a_crowded_block(spark):
 
 
 @pytest.mark.parametrize("block", ["magnitude", None], ids=["given blocks", "ranges"])
-def test_running_totals_cross_blocks_and_keep_null_keys(spark, block):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_running_totals_cross_blocks_and_keep_null_keys(uncoalesced, block):
     random = Random(1)
     values = sorted({random.choice([-1, 1]) * random.random() * 10 ** random.randint(-5, 12) for _ in range(300)})
     amounts = [random.randint(-5, 5) for _ in values]
     rows = [(key, value, amount) for key in ("a", None) for value, amount in zip(values, amounts)]
-    numbers = small_table(session, rows, "key string, value double, n int").withColumn(
+    numbers = small_table(uncoalesced, rows, "key string, value double, n int").withColumn(
         "magnitude", F.expr("floor(asinh(value))")
     )
     totals = ordered.running_totals(numbers, ["key"], ["value"], ["n"], block)
@@ -66,6 +72,13 @@ def test_running_totals_cross_blocks_and_keep_null_keys(spark, block):
     assert_same_rows(totals.select("key", "value", "n_so_far", "n_overall").collect(), expected)
 
 
+def test_successors_cross_ranges_but_not_keys(uncoalesced):
+    rows = uncoalesced.range(300).selectExpr("if(id < 200, 'shared', string(id DIV 10)) AS key", "id AS at", "-id AS n")
+    found = ordered.with_successor(rows, "key", ["at"])
+    last_of_key = range(199, 300, 10)
+    assert rows_of(found, "at", "successor.n") == [(at, None if at in last_of_key else -at - 1) for at in range(300)]
+
+
 def test_pairs_of_a_group_that_spans_several_tiles(spark):
     groups = [list(range(300)), [1, 2, 299], [1, 2, 299], [5], []]
     singles = Counter(item for group in groups for item in group)
