@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream can generate more classes than Spark keeps by default, and would compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
