@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.sources.tables import small_table
@@ -35,15 +35,16 @@ def spread_hot_keys(
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION)).alias("_slot")
-    work = rows.select(*keys, F.lit(1).alias("weight")) if work is None else work
-    weights = dict(work.groupBy(slot).agg(F.sum("weight")).collect())
-    slice_weight = max(sum(weights.values()) / (2 * partitions), _MIN_SLICE_ROWS)
-    hot = [(number, math.ceil(weight / slice_weight)) for number, weight in weights.items() if weight > slice_weight]
+    weighted = rows.select(*keys, F.lit(1).alias("weight")) if work is None else work
+    hot = _hot_slots(weighted, slot, partitions)
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
+    if work is not None:
+        # Few rows can mean much work. Spark sees only their size, and may join them where they are, salt or not.
+        rows = rows.repartition(partitions)
 
     # There are fewer than two hot slots per shuffle partition.
-    slices = F.broadcast(small_table(spark, hot, "_slot bigint, _slices int"))
+    slices = F.broadcast(small_table(spark, hot.items(), "_slot bigint, _slices int"))
 
     def sliced(side: DataFrame) -> DataFrame:
         return side.select("*", slot).join(slices, "_slot", "left").fillna({"_slices": 1})
@@ -57,6 +58,13 @@ def spread_hot_keys(
     )
 
 
+def _hot_slots(weighted: DataFrame, slot: Column, partitions: int) -> dict[int, int]:
+    """The slots that outweigh half a partition's fair share, each with the number of slices that it needs."""
+    weights = dict(weighted.groupBy(slot).agg(F.sum("weight")).collect())
+    slice_weight = max(sum(weights.values()) / (2 * partitions), _MIN_SLICE_ROWS)
+    return {number: math.ceil(weight / slice_weight) for number, weight in weights.items() if weight > slice_weight}
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", work: DataFrame | None = None
 ) -> DataFrame:

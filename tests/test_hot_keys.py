@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators import components, joins, ordered, pairs
+from kerbside.operators import components, joins, ordered, pairs, shifts
 from kerbside.sources.tables import small_table
 from tests.support import assert_same_rows, rows_of
 
@@ -46,6 +46,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(joins.salted_join(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect())
 
 
+def test_the_rows_of_a_much_repeated_report_are_made_by_many_tasks(spark):
+    times = [f"'' AS {column}" for column in ("shift_report_date", "start_time", "end_time")]
+    reports = spark.range(1800, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS shift_report_id", *times)
+    per_task = dict(shifts.shift_measures(reports).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 600 * 600 + 1200
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert joins.fits_broadcast(spark.range(0)) and joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(20).selectExpr("repeat('x', 1000000) AS text"))
