@@ -1,3 +1 @@
 """Spark jobs that load, check and analyse the extracts of an outreach health service."""
-
-__version__ = "0.1.0"

@@ -8,7 +8,6 @@ ends puts the end on the day before.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.functions.times import CLOCK_TIME, DAY, REPORT_TIME, as_date, as_timestamp, parse_date, parse_seconds
 from kerbside.operators.columns import compute_once

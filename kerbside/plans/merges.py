@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from kerbside.actions import cached, run_together
 from kerbside.operators.indicators import present, rollup
-from kerbside.operators.joins import join_null_safe
 from kerbside.operators.observations import DELETED, latest_versions
 from kerbside.operators.shifts import current_forms, with_converted_times
 from kerbside.sources.layouts import INDICATORS, MEDICINE, Indicator

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT file_id, column_position, raw_name, CASE WHEN name = '' THEN '_c' || column_position ELSE name END AS column_name
+    SELECT file_id, column_position, raw_name,
+        CASE WHEN name = '' THEN '_c' || column_position ELSE name END AS column_name
     FROM (
         SELECT file_id, (generate_subscripts(header, 1) - 1)::INT AS column_position,
             unnest(header) AS raw_name, unnest(names) AS name

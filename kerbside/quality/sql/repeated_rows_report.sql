@@ -5,9 +5,11 @@ WITH arrivals(table_name, received_at, cells) AS (
     UNION ALL
     SELECT 'medicines', received_at, list_value(UNPACK(COLUMNS(* EXCLUDE (received_at))::VARCHAR)) FROM medicines
     UNION ALL
-    SELECT 'immunisations', received_at, list_value(UNPACK(COLUMNS(* EXCLUDE (received_at))::VARCHAR)) FROM immunisations
+    SELECT 'immunisations', received_at, list_value(UNPACK(COLUMNS(* EXCLUDE (received_at))::VARCHAR))
+        FROM immunisations
     UNION ALL
-    SELECT 'shift_reports', received_at, list_value(UNPACK(COLUMNS(* EXCLUDE (received_at))::VARCHAR)) FROM shift_reports
+    SELECT 'shift_reports', received_at, list_value(UNPACK(COLUMNS(* EXCLUDE (received_at))::VARCHAR))
+        FROM shift_reports
     UNION ALL
     SELECT 'observations', received_at, list_value(UNPACK(COLUMNS(* EXCLUDE (received_at))::VARCHAR)) FROM observations
 ), records AS (

@@ -6,6 +6,7 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY indicator, chronic_value) AS share,
-    sum(row_count) OVER (PARTITION BY indicator, chronic_value) * sum(row_count) OVER (PARTITION BY indicator, indicator_value)
+    sum(row_count) OVER (PARTITION BY indicator, chronic_value)
+        * sum(row_count) OVER (PARTITION BY indicator, indicator_value)
         / sum(row_count) OVER (PARTITION BY indicator) AS expected_count
 FROM counts

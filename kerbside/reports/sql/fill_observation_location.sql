@@ -6,5 +6,6 @@ WITH noted AS (
     FROM timed_observations o ASOF LEFT JOIN noted n ON o.observer = n.observer AND o.started >= n.started
 )
 SELECT id, observer, started AS started_at, coalesce(location, recent) AS location,
-    CASE WHEN paired.location IS NOT NULL THEN 'own' WHEN recent IS NOT NULL THEN 'carried' ELSE 'none' END AS location_source
+    CASE WHEN paired.location IS NOT NULL THEN 'own'
+        WHEN recent IS NOT NULL THEN 'carried' ELSE 'none' END AS location_source
 FROM paired

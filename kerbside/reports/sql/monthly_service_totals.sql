@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT city, date_trunc('month', filed)::DATE AS month_start, measure, count(*) AS report_count, sum(v)::BIGINT AS total
+    SELECT city, date_trunc('month', filed)::DATE AS month_start, measure, count(*) AS report_count,
+        sum(v)::BIGINT AS total
     FROM timed_shifts
     UNPIVOT (v FOR measure IN (COLUMNS('consults$|conversations$|education$|allied_health|referrals|turned_away')))
     WHERE filed IS NOT NULL

@@ -1,7 +1,9 @@
 WITH activities AS (
-    SELECT DISTINCT observer, started, ended, task FROM live_observations WHERE task_type = 'STOPWATCH' AND ended > started
+    SELECT DISTINCT observer, started, ended, task FROM live_observations
+        WHERE task_type = 'STOPWATCH' AND ended > started
 ), stretches AS (
-    SELECT observer, moment, date_diff('second', moment, lead(moment) OVER (PARTITION BY observer ORDER BY moment)) AS seconds
+    SELECT observer, moment,
+        date_diff('second', moment, lead(moment) OVER (PARTITION BY observer ORDER BY moment)) AS seconds
     FROM (SELECT observer, started AS moment FROM activities UNION SELECT observer, ended FROM activities)
 ), levels AS (
     SELECT observer, seconds, count(*) AS running, count(*) FILTER (started = moment) AS new

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT attribute, v,
-        CASE WHEN attribute = 'smoking1yrconsumption' THEN 1000 WHEN attribute LIKE '%consumption' THEN 5 ELSE 1 END AS width
+        CASE WHEN attribute = 'smoking1yrconsumption' THEN 1000
+            WHEN attribute LIKE '%consumption' THEN 5 ELSE 1 END AS width
     FROM patients UNPIVOT (v FOR attribute IN (COLUMNS('consumption$|^allergycount$|mth$')))
 )
 SELECT attribute, floor(v / width)::BIGINT * width AS bin_start, (floor(v / width)::BIGINT + 1) * width AS bin_end,

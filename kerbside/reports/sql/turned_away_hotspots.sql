@@ -6,6 +6,7 @@ WITH sites AS (
 )
 SELECT city, month_start,
     row_number() OVER (PARTITION BY city, month_start ORDER BY total_turned_away DESC, site)::INT AS place,
-    site, total_turned_away, total_turned_away / sum(total_turned_away) OVER (PARTITION BY city, month_start) AS city_share
+    site, total_turned_away,
+        total_turned_away / sum(total_turned_away) OVER (PARTITION BY city, month_start) AS city_share
 FROM sites
 QUALIFY place <= 3

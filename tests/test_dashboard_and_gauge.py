@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from kerbside.reports import dashboard, gauge
 from kerbside.sources.layouts import RAW_TABLES
 from tests.support import assert_same_rows, observation_time, rows_of, write_tables
