@@ -21,18 +21,20 @@ def repeats(rows: DataFrame) -> DataFrame:
 
     Gives ``row_count``, the ``empty_rows`` among them, and of the other records the ``distinct_records``, the
     ``repeated_records`` that came more than once and the ``resent_records`` that came at different times.
+    Records are told apart by a 128-bit digest, so their text is never shuffled.
     """
     cells = [quoted(column) for column in rows.columns if column != "received_at"]
-    empty = F.expr(" AND ".join(f"{cell} IS NULL" for cell in cells))
-    records = rows.groupBy(*cells).agg(
-        F.count("*").alias("_copies"), F.expr("min(received_at) < max(received_at) AS _resent")
+    texts = rows.select("received_at", F.to_json(F.struct(*cells), {"ignoreNullFields": "true"}).alias("text"))
+    digest = [F.xxhash64(F.lit(seed), "text") for seed in (1, 2)]
+    records = texts.groupBy(*digest, F.expr("text = '{}' AS empty")).agg(
+        F.count("*").alias("copies"), F.expr("min(received_at) < max(received_at) AS resent")
     )
-    return records.withColumn("_empty", empty).selectExpr(
-        "coalesce(sum(_copies), 0) AS row_count",
-        "coalesce(sum(_copies) FILTER (WHERE _empty), 0) AS empty_rows",
-        "count_if(NOT _empty) AS distinct_records",
-        "count_if(NOT _empty AND _copies > 1) AS repeated_records",
-        "count_if(NOT _empty AND _resent) AS resent_records",
+    return records.selectExpr(
+        "coalesce(sum(copies), 0) AS row_count",
+        "coalesce(sum(copies) FILTER (WHERE empty), 0) AS empty_rows",
+        "count_if(NOT empty) AS distinct_records",
+        "count_if(NOT empty AND copies > 1) AS repeated_records",
+        "count_if(NOT empty AND resent) AS resent_records",
     )
 
 

@@ -14,7 +14,9 @@ ROW_COUNTS = {
     "patient_correlation_matrix": 190,
     "profile_indicator_extracts": 12,
     "profile_shift_reports": 24,
+    "repeated_rows_report": 6,
     "resolve_patient_links": 0,
+    "shift_correlation_matrix": 120,
     "time_parse_audit": 5,
     "top_diagnosis_indicators": 5,
     "turned_away_drilldown": 1,

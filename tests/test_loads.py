@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from kerbside import cli
+from kerbside import catalog, cli
 from kerbside.operators.families import FAMILY_TABLES
 from kerbside.plans import loads, merges, resume
 from kerbside.sources.extracts import Extract
@@ -199,6 +199,13 @@ def test_the_command_line_stages_reports_and_streams(extracts, target, tmp_path)
     assert rows_of(report) == rows_of(target.read("PATIENT_DIAGNOSIS_AGG_LIVE"), *report.columns) != []
 
 
+def test_the_command_line_lists_every_job_with_its_purpose(capsys):
+    assert cli.main(["list"]) == 0
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == catalog.jobs().keys()
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
+
 def test_the_command_line_merges_deliveries(tmp_path, target):
     deliveries = {
         2: [("Delete", 1, "", "2024-02-01T00:00:00"), ("", 2, "edited", "2024-02-01T00:00:00")],

@@ -88,6 +88,20 @@ def test_csv_extracts_can_be_streamed(spark, tmp_path, target):
     assert rows_of(target.read(TASK_TABLE), "id", "secondary_task") == [(1, "two\nlines"), (2, "two\nlines")]
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = observations.start_observation_load(read_arrivals(spark, str(inbox), OBSERVATIONS), target, "1 second")
+    try:
+        for number in (1, 2):
+            write_tables(tmp_path, observations=[{"id": number}])
+            (tmp_path / "observations.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(target.read(TASK_TABLE), "id") == [(1,), (2,)]
+
+
 def test_an_older_record_that_arrives_later_does_not_lower_the_rollup(deliver, target):
     def row(patientid, value, day):
         return {"patientid": patientid, "medicine_indicator_value": value, "received_at": DAYS[day]}
