@@ -15,6 +15,10 @@ from kerbside.operators.versions import newest
 # SQL condition for a record that its observer withdrew. It is never null.
 DELETED = "action <=> 'Delete'"
 
+# SQL conditions for a record of what was talked about, and for a timed activity. Neither is ever null.
+IS_TOPIC = "task_type <=> 'TOPIC'"
+IS_ACTIVITY = "task_type <=> 'STOPWATCH'"
+
 # The columns of the extract that the master table keeps.
 MASTER_COLUMNS = (
     "action",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import as_timestamp
 from kerbside.operators.intervals import coverage, range_aggregates
-from kerbside.operators.observations import DELETED, timed
+from kerbside.operators.observations import DELETED, IS_TOPIC, timed
 from kerbside.operators.shifts import worked_shifts
 from kerbside.sources.layouts import STAFFING
 from kerbside.sources.tables import read_table
@@ -88,7 +88,7 @@ def conversation_depth_by_staffing(spark: SparkSession, data_dir: str) -> DataFr
     shifts = _sited_shifts(spark, data_dir).select("site", "start_at", "end_at", *STAFFING).distinct()
     conversations = (
         _sited_observations(spark, data_dir)
-        .where(f"task_type = 'TOPIC' AND NOT {DELETED} AND end_at >= start_at")
+        .where(f"{IS_TOPIC} AND NOT {DELETED} AND end_at >= start_at")
         .select("observer", "site", "start_at", "end_at")
         .distinct()
         .selectExpr("site", "start_at AS at", "end_at - start_at AS value")

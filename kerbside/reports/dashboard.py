@@ -18,7 +18,7 @@ from kerbside.functions.tasks import primary_task
 from kerbside.functions.times import HOUR, MINUTE, as_timestamp, month_label
 from kerbside.operators.columns import union_all
 from kerbside.operators.indicators import present
-from kerbside.operators.observations import current, timed
+from kerbside.operators.observations import IS_ACTIVITY, IS_TOPIC, current, timed
 from kerbside.operators.shifts import current_forms, worked_shifts
 from kerbside.operators.versions import newest
 from kerbside.sources.layouts import CHRONIC_DISEASE, INDICATORS, SERVICE_COUNTS, Indicator
@@ -56,9 +56,9 @@ SHIFT_CHARTS = (
     *(Chart("services_by_city", f"'{service}'", "city", service) for service in SERVICE_COUNTS),
 )
 OBSERVATION_CHARTS = (
-    Chart("activity_minutes_by_role", "subject", "observed", "if(task_type = 'STOPWATCH', minutes, null)"),
-    Chart("topic_minutes_by_role", "subject", "observed", "if(task_type = 'TOPIC', minutes, null)"),
-    Chart("topic_minutes_by_hour", "lpad(hour(started), 2, '0')", "subject", "if(task_type = 'TOPIC', minutes, null)"),
+    Chart("activity_minutes_by_role", "subject", "observed", f"if({IS_ACTIVITY}, minutes, null)"),
+    Chart("topic_minutes_by_role", "subject", "observed", f"if({IS_TOPIC}, minutes, null)"),
+    Chart("topic_minutes_by_hour", "lpad(hour(started), 2, '0')", "subject", f"if({IS_TOPIC}, minutes, null)"),
 )
 
 

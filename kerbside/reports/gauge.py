@@ -24,7 +24,7 @@ from kerbside.functions.tasks import primary_task
 from kerbside.functions.times import HOUR, MINUTE, as_timestamp, period_start
 from kerbside.operators.intervals import with_periods
 from kerbside.operators.joins import lookup_join, salted_join
-from kerbside.operators.observations import current, timed, with_known_location
+from kerbside.operators.observations import IS_TOPIC, current, timed, with_known_location
 from kerbside.operators.shifts import current_forms, worked_shifts
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
@@ -46,7 +46,7 @@ def topic_tags(observations: DataFrame) -> DataFrame:
         "start_at",
         "end_at",
         plain_label("location").alias("location"),
-        F.when(F.col("task_type") == "TOPIC", plain_label("task")).alias("topic"),
+        F.when(F.expr(IS_TOPIC), plain_label("task")).alias("topic"),
         _mentions(HOPEFUL_WORDS).alias("hopeful"),
         _mentions(TROUBLED_WORDS).alias("troubled"),
     )

@@ -11,7 +11,7 @@ from kerbside.functions.tasks import primary_task, secondary_task, task_levels
 from kerbside.functions.times import MINUTE, as_timestamp
 from kerbside.operators.intervals import concurrency, label_runs, overlap_totals
 from kerbside.operators.joins import with_share
-from kerbside.operators.observations import DELETED, live, timed, with_known_location, with_start
+from kerbside.operators.observations import DELETED, IS_ACTIVITY, IS_TOPIC, live, timed, with_known_location, with_start
 from kerbside.operators.ordered import with_successor
 from kerbside.operators.pairs import cooccurrence, cross_counts
 from kerbside.sources.tables import read_table
@@ -27,7 +27,7 @@ def _duration_figures(seconds: Column | str) -> list[Column]:
 
 def _tagged_intervals(observations: DataFrame, topic: Column) -> DataFrame:
     """Each observer's distinct intervals of talk with their sorted ``topics``, which the list of topics bounds."""
-    tagged = live(observations.where("task_type = 'TOPIC' AND task IS NOT NULL"))
+    tagged = live(observations.where(f"{IS_TOPIC} AND task IS NOT NULL"))
     return tagged.groupBy("observer", "start_at", "end_at").agg(F.sort_array(F.collect_set(topic)).alias("topics"))
 
 
@@ -100,7 +100,7 @@ def conversation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (
         live(_observations(spark, data_dir))
         .where("end_at > start_at")
-        .selectExpr("observer", "start_at", "end_at", "id", "if(task_type = 'TOPIC', task, null) AS topic")
+        .selectExpr("observer", "start_at", "end_at", "id", f"if({IS_TOPIC}, task, null) AS topic")
     )
     episodes = (
         label_runs(records, "observer")
@@ -156,8 +156,8 @@ def topics_within_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Activities nest, so one stretch of talk can count under several. Only an observer's own records are compared.
     """
-    records = live(_observations(spark, data_dir).where("task_type IN ('STOPWATCH', 'TOPIC') AND task IS NOT NULL"))
-    is_activity = F.expr("task_type = 'STOPWATCH'")
+    records = live(_observations(spark, data_dir).where(f"({IS_ACTIVITY} OR {IS_TOPIC}) AND task IS NOT NULL"))
+    is_activity = F.expr(IS_ACTIVITY)
     subject = F.when(is_activity, F.col("task")).otherwise(primary_task("task"))
     intervals = records.where("end_at > start_at").select(
         "observer", "start_at", "end_at", is_activity.alias("is_activity"), subject.alias("subject")
@@ -168,6 +168,6 @@ def topics_within_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parallel_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observer, the time in which one activity runs, the time in which several do, and the most at once."""
-    stopwatches = live(_observations(spark, data_dir).where("task_type = 'STOPWATCH'")).where("end_at > start_at")
+    stopwatches = live(_observations(spark, data_dir).where(IS_ACTIVITY)).where("end_at > start_at")
     activities = stopwatches.select("observer", "start_at", "end_at", "task").distinct()
     return concurrency(activities, "observer").withColumnRenamed("interval_count", "activity_count")

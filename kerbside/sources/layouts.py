@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 Layout = Mapping[str, str]
 
+# The record, the person and the quarter. Later quarters have greater record ids; all walk-ins share one link id.
 PATIENT_KEYS = ("patientid", "patientlinkid", "quartername")
 
 # Prefixes of the metric families in the wide patient extract.
@@ -30,6 +31,7 @@ PATIENT_MEASUREMENTS = ("meas_height", "meas_weight", "meas_bmi", "meas_systolic
 CHRONIC_DISEASE = "diag_chronicdiseaseind"
 COMPARED_DIAGNOSES = ("diag_mentalhealthind", "diag_depressionind", "diag_anxietyind", "diag_drugabuseind")
 
+# The people on duty in a shift, and what they counted. ``turned_away`` is the people who could not be seen.
 STAFFING = ("staff_count", "volunteer_count")
 SERVICE_COUNTS = (
     "medical_consults",
@@ -48,6 +50,7 @@ SERVICE_COUNTS = (
 )
 SHIFT_NUMBERS = (*STAFFING, *SERVICE_COUNTS, "shift_rating")
 
+# In every layout, ``received_at`` is when the row arrived. It is the only column of a feed that is never null.
 PATIENTS: Layout = {
     "patientid": "bigint",
     "patientlinkid": "bigint",
@@ -65,6 +68,7 @@ PATIENTS: Layout = {
     "received_at": "timestamp_ntz",
 }
 
+# ``shift_report_date`` is when the form was filed; start and end are bare clock times. Corrections repeat the id.
 SHIFT_REPORTS: Layout = {
     "shift_report_id": "bigint",
     **dict.fromkeys(("shift_report_date", "start_time", "end_time", "city", "site"), "string"),
@@ -73,6 +77,8 @@ SHIFT_REPORTS: Layout = {
     "received_at": "timestamp_ntz",
 }
 
+# An ``observer`` watches the role ``observed`` at a ``location``, which names a site. Edits and deletions repeat the
+# id, and an edit keeps the earlier times in the two ``orig`` columns.
 OBSERVATIONS: Layout = {
     "id": "bigint",
     **dict.fromkeys(("action", "start_time", "end_time"), "string"),
@@ -83,6 +89,7 @@ OBSERVATIONS: Layout = {
     "received_at": "timestamp_ntz",
 }
 
+# Unread CSV files, each with its whole text and the feed whose layout it should have.
 UPLOADS: Layout = {
     "file_id": "bigint",
     **dict.fromkeys(("feed", "file_name", "content"), "string"),

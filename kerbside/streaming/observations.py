@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.actions import run_together
 from kerbside.functions.times import MINUTE, as_timestamp
 from kerbside.operators.intervals import merge_sessions
-from kerbside.operators.observations import MASTER_COLUMNS, OBSERVATION_TABLES, with_start
+from kerbside.operators.observations import IS_TOPIC, MASTER_COLUMNS, OBSERVATION_TABLES, with_start
 from kerbside.streaming.batches import start_batches
 from kerbside.targets import FolderTarget
 
@@ -39,7 +39,7 @@ def start_sessions(observations: DataFrame, target: FolderTarget, interval: str
     """Group a stream of observations into each observer's working sessions. A late row can join two sessions."""
     rows = with_start(observations).where("observer IS NOT NULL AND start_at IS NOT NULL")
     single_row_sessions = rows.selectExpr(
-        "observer", "start_at", "start_at AS end_at", "1L AS row_count", "bigint(task_type <=> 'TOPIC') AS topic_rows"
+        "observer", "start_at", "start_at AS end_at", "1L AS row_count", f"bigint({IS_TOPIC}) AS topic_rows"
     )
     return start_batches(single_row_sessions, target, "observer-sessions", _extend_sessions, interval)
 

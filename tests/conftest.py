@@ -8,8 +8,11 @@ from pathlib import Path
 import pytest
 
 from kerbside.session import build_session
+from kerbside.sources.extracts import Extract
+from kerbside.sources.layouts import FEEDS
 from kerbside.targets import FolderTarget
 from tests.awkward import awkward_tables
+from tests.awkward_extracts import write_extract
 from tests.support import write_tables
 
 
@@ -49,6 +52,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extracts(tmp_path_factory) -> dict[str, Extract]:
+    folder = tmp_path_factory.mktemp("extracts")
+    return {feed: write_extract(folder, feed) for feed in FEEDS}
+
+
 @pytest.fixture
 def target(spark, tmp_path) -> FolderTarget:
     return FolderTarget(spark, str(tmp_path / "stored tables"))

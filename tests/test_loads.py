@@ -1,46 +1,18 @@
-"""Full loads, restartable loads and the command line."""
+"""Full loads and restartable loads."""
 
-import logging
 import uuid
 from collections import Counter
-from datetime import datetime
 
 import pytest
 
-from kerbside import catalog, cli
 from kerbside.operators.families import FAMILY_TABLES
-from kerbside.plans import loads, merges, resume
+from kerbside.plans import loads, resume
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, INDICATORS
 from kerbside.targets import DatabaseTarget, FolderTarget
-from tests.awkward import awkward_tables
+from tests.awkward_extracts import TABLES, loaded_rows
 from tests.support import assert_same_rows, rows_of, write_csv
 
-TABLES = awkward_tables(seed=2)
-
-
-def loaded_rows(feed, columns):
-    """The made-up rows as a load must store them: unchanged, but for empty text."""
-    return [tuple(None if row.get(name) == "" else row.get(name) for name in columns) for row in TABLES[feed]]
-
-
-def as_cell(value):
-    if isinstance(value, datetime):
-        return value.isoformat()
-    return {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}.get(str(value), value)
-
-
-@pytest.fixture(scope="module")
-def extracts(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("extracts")
-
-    def written(feed):
-        header = [name.replace("_", " ").upper() for name in FEEDS[feed]]
-        rows = [map(as_cell, row) for row in loaded_rows(feed, FEEDS[feed])]
-        return Extract(write_csv(folder / f"{feed}.csv", header, rows))
-
-    return {feed: written(feed) for feed in FEEDS}
-
 
 @pytest.fixture(scope="module")
 def loaded(spark, extracts, tmp_path_factory):
@@ -95,15 +67,6 @@ def test_a_rollup_loaded_alone_is_the_same_and_counts_all_records(extracts, load
     assert report.extract.row_count == len(TABLES["diagnoses"])
 
 
-def test_deletions_can_be_dropped_and_reports_kept_once(extracts, target):
-    paths = ["--observations", extracts["observations"].path, "--shift-reports", extracts["shift_reports"].path]
-    assert cli.main(["load", *paths, "--folder", target.root, "--drop-deleted", "--one-row-per-report"]) == 0
-    kept = [row for row in loaded_rows("observations", ["action", "id"]) if row[0] != "Delete"]
-    assert_same_rows(rows_of(target.read("TANDM_TASK"), "action", "id"), kept)
-    stored_ids = rows_of(target.read(loads.SHIFT_TABLE), "shift_report_id")
-    assert_same_rows(stored_ids, loaded_rows("shift_reports", ["shift_report_id"]))
-
-
 def test_a_second_load_replaces_the_first_unless_it_appends(extracts, target):
     for append in (False, False, True):
         report = loads.load_file(extracts["shift_reports"], target, "SITES", ["SITE"], FEEDS["shift_reports"], append)
@@ -172,61 +135,3 @@ def test_a_changed_file_has_another_fingerprint(spark, tmp_path):
     assert resume.fingerprint(spark, extract, loads.LoadOptions(drop_deleted=True)) != before
     write_csv(tmp_path / "p.csv", ["PatientID"], [(2,)])
     assert resume.fingerprint(spark, extract) != before
-
-
-def test_the_command_line_loads_chosen_tables(extracts, target, caplog):
-    paths = ["--observations", extracts["observations"].path, "--shift-reports", extracts["shift_reports"].path]
-    assert cli.main(["load", *paths, "--folder", target.root, "--tables", "TANDM_TASK"]) == 0
-    assert target.exists("TANDM_TASK") and not target.exists("TANDM_MASTER") and not target.exists(loads.SHIFT_TABLE)
-    assert f"TANDM_TASK: {len(TABLES['observations'])} rows (action string, id bigint" in caplog.text
-
-
-def test_a_failed_load_gives_a_failure_status_and_logs_no_credentials(spark, extracts, caplog, monkeypatch):
-    # The credentials are made up for the test.
-    monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up-password")
-    database = ["--jdbc-url", "jdbc:derby:memory:missing;password=made-up-inline", "--user", "someone"]
-    with caplog.at_level(logging.INFO, "kerbside"):
-        assert cli.main(["load", "--medicines", extracts["medicines"].path, *database]) == 1
-    assert "not found" in caplog.text and "made-up" not in caplog.text
-
-
-def test_the_command_line_stages_reports_and_streams(extracts, target, tmp_path):
-    data = ["--data", str(tmp_path / "data")]
-    assert cli.main(["stage", *data, "--diagnoses", extracts["diagnoses"].path]) == 0
-    assert cli.main(["run", "diagnosis_rollup", *data, "--folder", target.root]) == 0
-    assert cli.main(["stream", "diagnosis_rollup", *data, "--folder", target.root]) == 0
-    report = target.read("REPORT_DIAGNOSIS_ROLLUP")
-    assert rows_of(report) == rows_of(target.read("PATIENT_DIAGNOSIS_AGG_LIVE"), *report.columns) != []
-
-
-def test_the_command_line_lists_every_job_with_its_purpose(capsys):
-    assert cli.main(["list"]) == 0
-    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == catalog.jobs().keys()
-    assert all(purpose.endswith(".") for purpose in listed.values())
-
-
-def test_the_command_line_merges_deliveries(tmp_path, target):
-    deliveries = {
-        2: [("Delete", 1, "", "2024-02-01T00:00:00"), ("", 2, "edited", "2024-02-01T00:00:00")],
-        1: [("", record, "first", "2024-01-01T00:00:00") for record in (1, 2, 3)],
-    }
-    for number, rows in deliveries.items():
-        path = write_csv(tmp_path / f"{number}.csv", ["Action", "ID", "Task", "Received At"], rows)
-        assert cli.main(["merge", "observations", path, "--delivery", str(number), "--folder", target.root]) == 0
-    assert rows_of(merges.current_observations(target), "id", "task") == [(2, "edited"), (3, "first")]
-
-
-def test_the_command_line_profiles_any_extract(spark, tmp_path, capsys):
-    path = write_csv(tmp_path / "vans.csv", ["Van Name", "Seats"], [("b", 1), ("b", 3), ("", 5), ("a", "")])
-    assert cli.main(["profile", path]) == 0
-    printed = capsys.readouterr().out.replace(" ", "")
-    assert "|van_name|1|3|1|2|b|2|NULL|" in printed
-    assert "|seats|2|3|1|3|1|1|1.0|5.0|3.0|2.0|2.0|3.0|4.0|" in printed
-
-
-def test_the_command_line_compacts_a_table_and_names_its_unused_files(spark, target, capsys):
-    target.overwrite("T", spark.range(4, numPartitions=4))
-    assert cli.main(["compact", "T", "--folder", target.root, "--sort-by", "id"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 4
-    assert target.count("T") == 4
