@@ -1,4 +1,4 @@
-"""Small text files on whichever file system the session reaches: local, HDFS or an object store."""
+"""Small files on whichever file system the session reaches: local, HDFS or an object store."""
 
 from __future__ import annotations
 
@@ -17,6 +17,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]
 
@@ -28,11 +35,14 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)

@@ -25,7 +25,7 @@ def linked_groups(rows: DataFrame, node: str, via: str) -> DataFrame:
     sightings = rows.selectExpr(f"{node} AS node", f"{via} AS via").dropna().distinct()
     shared = sightings.groupBy("via").agg(F.min("node").alias("least"), F.count("*").alias("nodes")).where("nodes > 1")
     edges = salted_join(sightings, shared, ["via"]).where("node > least").select("node", "least").distinct()
-    stars, max_degree = _contract_to_stars(edges.toDF("high", "low"))
+    stars, max_degree = contract_to_stars(edges.toDF("high", "low"))
 
     leaves = _with_node_value(stars, "low", "leaves", F.count("*"), max_degree).select("high", "low", "leaves")
     centres = stars.groupBy("low").count().selectExpr("low AS high", "low", "count AS leaves")
@@ -39,7 +39,7 @@ def linked_groups(rows: DataFrame, node: str, via: str) -> DataFrame:
     )
 
 
-def _contract_to_stars(edges: DataFrame) -> tuple[DataFrame, int]:
+def contract_to_stars(edges: DataFrame) -> tuple[DataFrame, int]:
     """Rewire edges (``high``, ``low``) until each points to its component's least node. Also gives the top degree."""
     while True:
         edges = materialize(edges, "links")
