@@ -27,7 +27,7 @@ def linked_groups(rows: DataFrame, node: str, via: str) -> DataFrame:
     edges = salted_join(sightings, shared, ["via"]).where("node > least").select("node", "least").distinct()
     stars, max_degree = contract_to_stars(edges.toDF("high", "low"))
 
-    leaves = _with_node_value(stars, "low", "leaves", F.count("*"), max_degree).select("high", "low", "leaves")
+    leaves = _with_node_value(stars, "low", "leaves", F.count("*"), max_degree > _MAX_WINDOW_EDGES)
     centres = stars.groupBy("low").count().selectExpr("low AS high", "low", "count AS leaves")
     members = leaves.unionByName(centres).withColumnRenamed("high", node)
     return (
@@ -39,7 +39,7 @@ def linked_groups(rows: DataFrame, node: str, via: str) -> DataFrame:
     )
 
 
-def contract_to_stars(edges: DataFrame) -> tuple[DataFrame, int]:
+def contract_to_stars(edges: DataFrame, max_window_edges: int = _MAX_WINDOW_EDGES) -> tuple[DataFrame, int]:
     """Rewire edges (``high``, ``low``) until each points to its component's least node. Also gives the top degree."""
     while True:
         edges = materialize(edges, "links")
@@ -48,18 +48,19 @@ def contract_to_stars(edges: DataFrame) -> tuple[DataFrame, int]:
         if not unsettled:
             return edges, max_degree or 0
         # The large star gives no node more lower neighbours, so the same degree bounds the groups of both steps.
-        edges = _small_star(_large_star(edges, max_degree), max_degree)
+        has_hubs = max_degree > max_window_edges
+        edges = _small_star(_large_star(edges, has_hubs), has_hubs)
 
 
-def _large_star(edges: DataFrame, max_degree: int) -> DataFrame:
+def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Point each node's higher neighbours to the least node that it knows."""
-    known = _with_node_value(_both_ways(edges), "node", "least", F.min("other"), max_degree)
+    known = _with_node_value(_both_ways(edges), "node", "least", F.min("other"), has_hubs)
     return known.where("other > node").selectExpr("other AS high", "least(node, least) AS low")
 
 
-def _small_star(edges: DataFrame, max_degree: int) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Point each node and its lower neighbours to the least of those."""
-    known = _with_node_value(edges, "high", "least", F.min("low"), max_degree)
+    known = _with_node_value(edges, "high", "least", F.min("low"), has_hubs)
     return known.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -67,7 +68,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
 
 
-def _with_node_value(edges: DataFrame, node: str, name: str, aggregate: Column, max_degree: int) -> DataFrame:
-    if max_degree <= _MAX_WINDOW_EDGES:
+def _with_node_value(edges: DataFrame, node: str, name: str, aggregate: Column, has_hubs: bool) -> DataFrame:
+    if not has_hubs:
         return edges.withColumn(name, aggregate.over(Window.partitionBy(node)))
     return salted_join(edges, edges.groupBy(node).agg(aggregate.alias(name)), [node])

@@ -49,12 +49,10 @@ def observation_time(seconds: int, since: datetime = datetime(2024, 3, 9)) -> st
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each raw table in the folder."""
+    """DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -62,6 +60,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plain filtered scan, and count the rows that the file reader could not skip."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     return _in_order((frame.select(*columns) if columns else frame).collect())
