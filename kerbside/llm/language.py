@@ -81,7 +81,7 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, order: int = 3, bits: int = 18, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole ``text`` of every document that has one and a ``lang``.
 
-    Rows without an id are left out and a repeated id counts once. Without any such document the model knows no language.
+    Rows without an id are left out and a repeated id counts once. If no row remains, the model knows no language.
     """
     labelled = one_per_id(docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))).dropna()
     sizes = dict(labelled.groupBy("lang").count().collect())

@@ -109,8 +109,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Every byte of a file lies in a row, given by ``path``, ``offset`` and ``size``. A row with a ``problem`` is a
     quarantined gap, which is also logged. The others are sound records, with ``record_type``, ``record_id``,
-    ``refers_to``, ``url``, ``date`` and the ``payload`` behind any HTTP header. ``payload_bytes`` and ``payload_digest``
-    describe the full payload: they are measured, except that a revisit can only state them.
+    ``refers_to``, ``url``, ``date`` and the ``payload`` behind any HTTP header. ``payload_bytes`` and
+    ``payload_digest`` describe the full payload: they are measured, except that a revisit can only state them.
 
     A task streams one file at a time, and holds one record of it. Empty files and folders give no rows.
     """
