@@ -28,13 +28,17 @@ def header_line(content: Column | str) -> Column:
     return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every cell of a line has either no quote, or lies wholly within quotes that close on this line."""
+    return ~line.contains('"') | line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+
+
 def cells(line: Column) -> Column:
     """The unquoted cells of a line, or null if it breaks the quoting rules."""
-    well_quoted = line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
     # No cell holds a line feed, so it can stand in for the commas that separate cells.
     marked = F.regexp_replace(F.concat(F.lit(","), line), f",{_CELL}", "\n$1$2")
     unquoted = F.split(F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), unquoted)
 
 
 def typed_cell(cell: Column, data_type: str) -> Column:
@@ -49,7 +53,7 @@ def cell_type_rank(cell: Column) -> Column:
     whole = cell.try_cast("bigint")
     whole_rank = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1).otherwise(2)
     return (
-        F.when(cell == "", None)
+        F.when(cell.isNull() | (cell == ""), None)
         .when(cell.rlike(r"\A[+-]?[0-9]++\z"), whole_rank)
         .when(cell.rlike(r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"), 2)
         .otherwise(3)

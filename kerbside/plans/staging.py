@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.files import FileSystem
+from kerbside.operators.columns import union_all
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, Layout
 from kerbside.sources.tables import table_path
@@ -17,10 +18,7 @@ log = logging.getLogger(__name__)
 
 def read_delivery(spark: SparkSession, feed: str, extract: Extract) -> DataFrame:
     """The records of an extract as rows of a raw table. Unless they say so, they arrived when their file did."""
-    records = extract.read(spark, FEEDS[feed])
-    if "received_at" not in records.columns:
-        modified = records.metadataColumn("_metadata")["file_modification_time"]
-        records = records.withColumn("received_at", _local_time(modified))
+    records = union_all(map(_with_arrival, extract.read_scans(spark, FEEDS[feed])))
     unnamed = [f"_c{position}" for position in range(len(records.columns))]
     return _conformed(records.drop(*unnamed), FEEDS[feed])
 
@@ -54,6 +52,12 @@ def stage_uploads(spark: SparkSession, feed: str, path: str, data_dir: str) -> N
     log.info("added the new files in %s to the uploads of %s", path, feed)
 
 
+def _with_arrival(scan: DataFrame) -> DataFrame:
+    if "received_at" in scan.columns:
+        return scan
+    return scan.withColumn("received_at", _local_time(scan.metadataColumn("_metadata")["file_modification_time"]))
+
+
 def _conformed(records: DataFrame, layout: Layout) -> DataFrame:
     """Give the records every declared column in its declared type, so that all files of a raw table agree on them."""
     return records.withColumns(

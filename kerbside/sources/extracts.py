@@ -5,28 +5,36 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from kerbside.functions.csv_text import CELL_TYPES, cell_type_rank, is_well_quoted
 from kerbside.functions.names import normalize_name
 from kerbside.operators.columns import chosen_columns, select_headers
 from kerbside.sources.layouts import Layout
 
-# Inference is trusted with numbers only: it would read a duration like 00:03:33.757 as a time of today.
-_INFERRED_TYPES = {"integer": "int", "long": "bigint", "decimal": "double", "double": "double"}
+_LINE_ENDS = ("\n", "\r\n", "\r")
+
+
+class _Files(NamedTuple):
+    """Files that are parsed alike: whole and with this ``line_end``, or without one line by line, in splits."""
+
+    line_end: str | None
+    condition: Column | None = None
 
 
 @dataclass(frozen=True)
 class Extract:
-    """A CSV file, or a folder or glob of CSV files that share one header.
+    """A CSV file, or a folder or glob of CSV files that share one header. Text arrives unchanged, or null if empty.
 
-    ``multiline`` lets quoted cells hold line breaks, but makes each file the work of one task; switch it off to
-    split large files that have one record per line. ``strict`` fails the job on a record that does not fit the
-    column types; otherwise the cells that do not fit become null. ``infer_types`` disregards the declared types.
-
-    Text arrives unchanged, with two exceptions: empty text becomes null, and in a file whose lines end in CRLF, a
-    CRLF within a cell becomes LF.
+    A quick pass over the lines first finds the files in which a cell spans lines. Each of those is the work of one
+    task, and all others are split over many. ``multiline=False`` promises that there are none, and saves that pass.
+    ``strict`` fails the job on a record that does not fit the column types; otherwise the cells that do not fit become
+    null. ``infer_types`` disregards the declared types.
     """
 
     path: str
@@ -36,24 +44,27 @@ class Extract:
 
     def read(self, spark: SparkSession, layout: Layout, headers: Sequence[str] = ()) -> DataFrame:
         """The records under normalised names, narrowed to the raw ``headers`` if any are given."""
+        return _stacked(self.read_scans(spark, layout, headers))
+
+    def read_scans(self, spark: SparkSession, layout: Layout, headers: Sequence[str] = ()) -> list[DataFrame]:
+        """The records of :meth:`read` as one scan per kind of file, in which Spark's ``_metadata`` is at hand."""
         header = self.header(spark)
-        # Names are checked first, since inferring types can take a pass over the data.
+        # Names are checked first, since the rest can take passes over the data.
         chosen_columns(header, headers)
-        return select_headers(self._scan(spark, spark.read, header, layout), headers)
+        return [select_headers(scan, headers) for scan in self._scans(spark, header, layout)]
 
     def read_raw(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        """The records under their raw headers.
-
-        Columns that ``layout`` declares cost no pass over the data; the types of any others are inferred.
-        """
-        return self._scan(spark, spark.read, self.header(spark), layout)
+        """The records under their raw headers. The types of columns that ``layout`` lacks are inferred in one pass."""
+        return _stacked(self._scans(spark, self.header(spark), layout))
 
     def read_stream(self, spark: SparkSession, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-        """The records of present and future files as a stream. One file must be there to supply the header."""
+        """The records of present and future files as a stream. One must be there to show the header and line end."""
+        header = self.header(spark)
+        files = _Files(self._file_shapes(spark).first().line_end if self.multiline else None)
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return select_headers(self._scan(spark, reader, self.header(spark), layout))
+        return select_headers(self._scan(reader, files, header, self._types(spark, [files], header, layout)))
 
     def header(self, spark: SparkSession) -> list[str]:
         """The raw header cells. Spark's own header handling would hide repeated names behind suffixes."""
@@ -62,29 +73,67 @@ class Extract:
             raise ValueError(f"no header line in {self.path}")
         return next(csv.reader([first.value]))
 
-    def _scan(self, spark: SparkSession, reader, header: Sequence[str], layout: Layout) -> DataFrame:
-        schema = self._schema(spark, header, layout)
+    def _scans(self, spark: SparkSession, header: Sequence[str], layout: Layout) -> list[DataFrame]:
+        kinds = self._kinds_of_files(spark) if self.multiline else [_Files(None)]
+        types = self._types(spark, kinds, header, layout)
+        return [self._scan(spark.read, files, header, types) for files in kinds]
+
+    def _kinds_of_files(self, spark: SparkSession) -> list[_Files]:
+        """Group the files by how they must be parsed. Their names are collected, as Spark's own listing does too."""
+        paths: dict[str | None, list[str]] = {}
+        for file in self._file_shapes(spark).collect():
+            paths.setdefault(None if file.splittable else file.line_end, []).append(file.path)
+        if len(paths) == 1:
+            return [_Files(*paths)]
+        return [_Files(line_end, F.col("_metadata.file_path").isin(own)) for line_end, own in paths.items()]
+
+    def _file_shapes(self, spark: SparkSession) -> DataFrame:
+        """Per ``path``: the ``line_end`` of its first line, and whether it is ``splittable`` into a record per line."""
+        lines = spark.read.text(self.path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("path"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("number"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+            F.col("value").endswith("\r").cast("int").alias("ends_in_return"),
+        )
+        line = F.col("line")
+        # Reading by lines, Spark would also cut at a lone carriage return, and skip a record of nothing but blanks.
+        is_record = is_well_quoted(line) & ~line.contains("\r") & ((line >= "!") | ~line.rlike(r"\A[\x00-\x20]++\z"))
+        line_end = F.min_by(F.when(line.contains("\r"), 2).otherwise(F.col("ends_in_return")), "number")
+        return lines.groupBy("path").agg(
+            F.lit(list(_LINE_ENDS))[line_end].alias("line_end"), F.bool_and(is_record).alias("splittable")
+        )
+
+    def _types(self, spark: SparkSession, kinds: Sequence[_Files], header: Sequence[str], layout: Layout) -> list[str]:
+        """Each column's declared type, or else the narrowest that holds all of its cells."""
+        declared = {} if self.infer_types else layout
+        types = [declared.get(normalize_name(name, at)) if name else "string" for at, name in enumerate(header)]
+        if unknown := [at for at, known in enumerate(types) if not known]:
+            texts = _stacked([self._scan(spark.read, files, header, ["string"] * len(header)) for files in kinds])
+            cells = texts.toDF(*(f"_{at}" for at in range(len(header))))
+            ranks = cells.agg(*(F.max(cell_type_rank(F.col(f"_{at}"))) for at in unknown)).first()
+            for at, rank in zip(unknown, ranks):
+                types[at] = "string" if rank is None else CELL_TYPES[rank]
+        return types
+
+    def _scan(self, reader, files: _Files, header: Sequence[str], types: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(", ".join(f"_c{at} {data_type}" for at, data_type in enumerate(types)))
         # Spark can check every file against the header only if the names can serve as a schema.
         checkable = len({name.lower() for name in header}) == len(header)
         if checkable:
             schema = StructType([StructField(name, field.dataType) for name, field in zip(header, schema)])
-        mode = "FAILFAST" if self.strict else "PERMISSIVE"
-        reader = reader.options(**self._dialect(), mode=mode, enforceSchema=not checkable)
-        return reader.schema(schema).csv(self.path).toDF(*header)
-
-    def _schema(self, spark: SparkSession, header: Sequence[str], layout: Layout) -> StructType:
-        declared = {} if self.infer_types else layout
-        types = [declared.get(normalize_name(name, at)) if name else "string" for at, name in enumerate(header)]
-        if None in types:
-            inferred = spark.read.options(**self._dialect(), inferSchema=True).csv(self.path).schema
-            if len(inferred) != len(header):
-                raise ValueError(f"the files in {self.path} do not share one header; stage them as uploads instead")
-            types = [
-                known or _INFERRED_TYPES.get(field.dataType.typeName(), "string")
-                for known, field in zip(types, inferred, strict=True)
-            ]
-        return StructType.fromDDL(", ".join(f"_c{at} {data_type}" for at, data_type in enumerate(types)))
-
-    def _dialect(self) -> dict:
-        # Left to its default, the last escape setting would drop NUL characters from quoted cells.
-        return {"header": True, "multiLine": self.multiline, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+        records = reader.schema(schema).csv(
+            self.path,
+            header=True,
+            enforceSchema=not checkable,
+            mode="FAILFAST" if self.strict else "PERMISSIVE",
+            multiLine=files.line_end is not None,
+            lineSep=files.line_end,
+            escape='"',
+            # Left to its default, this setting would drop NUL characters from quoted cells.
+            charToEscapeQuoteEscaping='"',
+        )
+        return (records if files.condition is None else records.where(files.condition)).toDF(*header)
+
+
+def _stacked(scans: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, scans)

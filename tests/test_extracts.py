@@ -5,18 +5,21 @@ from datetime import UTC, datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators.columns import NameCollision
-from kerbside.plans.staging import stage_extract, stage_uploads
+from kerbside.plans.staging import read_delivery, stage_extract, stage_uploads
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import OBSERVATIONS
 from kerbside.sources.tables import read_table
 from tests.support import rows_of, write_csv
 
 
-def test_text_arrives_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_text_arrives_unchanged(spark, tmp_path, line_end):
     notes = [" padded ", 'a "b", c', "ends in \\", '\\"', "one\ntwo\r\nthree\r", "#", "null", "naïve 🙂" * 40_000, " "]
-    path = write_csv(tmp_path / "o.csv", ["Notes", "ID"], [(note, at) for at, note in enumerate([*notes, ""])])
+    rows = [(note, at) for at, note in enumerate([*notes, ""])]
+    path = write_csv(tmp_path / "o.csv", ["Notes", "ID"], rows, line_end)
     assert rows_of(Extract(path).read(spark, OBSERVATIONS), "id", "notes") == list(enumerate([*notes, None]))
 
 
@@ -48,6 +51,32 @@ def test_undeclared_columns_are_inferred_as_numbers_or_text(spark, tmp_path):
     assert Extract(path, infer_types=True).read(spark, OBSERVATIONS).dtypes[0] == ("id", "int")
 
 
+def test_text_that_only_looks_like_a_number_stays_text(spark, tmp_path):
+    rows = [("7d", "3F", "0x1F", " 1", "+1", "1e3", ""), ("14d", "2F", "1", "2", "-2", "2", "")]
+    records = Extract(write_csv(tmp_path / "o.csv", list("abcdefg"), rows)).read(spark, {})
+    assert [data_type for _, data_type in records.dtypes] == [*["string"] * 4, "int", "double", "string"]
+    assert rows_of(records) == [("14d", "2F", "1", "2", -2, 2, None), ("7d", "3F", "0x1F", " 1", 1, 1000, None)]
+
+
+def test_a_large_file_is_split_unless_one_of_its_cells_spans_lines(spark, tmp_path):
+    notes = {"plain 1%": 'a "b", c', "feed": "one\n7,two", "return": "one\r\n8,two"}
+    for (name, note), line_end in zip(notes.items(), ["\r\n", "\n", "\r\n"]):
+        write_csv(tmp_path / "in" / f"{name}.csv", ["ID", "Notes"], [(at, note) for at in range(3000)], line_end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        records = read_delivery(spark, "observations", Extract(str(tmp_path / "in")))
+        found = records.withColumn("task", F.spark_partition_id()).groupBy("notes")
+        counts = rows_of(found.agg(F.count("received_at"), F.count_distinct("task") > 1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert counts == [(note, 3000, "\n" not in note) for note in notes.values()]
+
+
+def test_a_record_of_nothing_but_blanks_is_kept(spark, tmp_path):
+    path = write_csv(tmp_path / "o.csv", ["Notes"], [(" ",), ("a",)])
+    assert rows_of(Extract(path).read(spark, OBSERVATIONS)) == [(" ",), ("a",)]
+
+
 @pytest.mark.parametrize("header", [["Start Time", "start-time"], ["Task", "TASK"], ["Task", "Task"], ["_c1", ""]])
 def test_colliding_headers_are_refused(spark, tmp_path, header):
     with pytest.raises(NameCollision):
