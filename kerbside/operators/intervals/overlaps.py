@@ -43,16 +43,21 @@ def overlap_totals(intervals: DataFrame, key: str, side: str, label: str) -> Dat
 
     Returns ``left_label``, ``right_label``, ``match_count`` and ``overlap_sec``. Each label's intervals are first
     flattened into disjoint steps that know how many are running, so a product of two counts stands for all pairs.
-    Steps meet within slices of a day, which get narrower the more steps the day has.
+    Steps meet within slices of a day, which get narrower the more steps the day has. The work does not depend on how
+    long an interval lasts.
     """
     steps_that_day = F.count("*").over(Window.partitionBy(key, "_day"))
     steps = _steps(intervals, key, side, label).withColumn("_width", F.ceil(DAY * _STEPS_PER_SLICE / steps_that_day))
-    sliced = with_periods(materialize(steps, "steps"), "_width", "_slice")
+    # All steps start within their day, so no overlap can begin in what lies beyond it.
+    within_day = {
+        "step": F.struct(label, "start_at", "end_at", "running", "opened"),
+        "end_at": F.least("end_at", F.col("_day") + DAY),
+    }
+    sliced = with_periods(materialize(steps, "steps").withColumns(within_day), "_width", "_slice")
 
     place = [key, "_day", "_slice"]
-    step = F.struct(label, "start_at", "end_at", "running", "opened")
-    left = sliced.where(side).select(*place, step.alias("a"))
-    right = sliced.where(f"NOT {side}").select(*place, step.alias("b"))
+    left = sliced.where(side).selectExpr(*place, "step AS a")
+    right = sliced.where(f"NOT {side}").selectExpr(*place, "step AS b")
     # Two steps can share several slices. They count in the one where they begin to overlap.
     shared = (
         left.join(right, place)
@@ -73,21 +78,40 @@ def _already_running(step: str) -> str:
 
 
 def _steps(intervals: DataFrame, key: str, side: str, label: str) -> DataFrame:
-    """Stretches of a day in which the same intervals of a label are ``running``, ``opened`` of them newly."""
-    track = [key, "_day", side, label]
-    rise = "greatest(start_at, _day), 1, int(start_at >= _day)"
-    fall = f"least(end_at, _day + {DAY}), -1, 0"
-    moments = (
-        with_periods(intervals, DAY, "_day")
-        .selectExpr(*track, f"stack(2, {rise}, {fall}) AS (at, change, opened)")
-        .groupBy(*track, F.col("at").alias("start_at"))
-        .agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
-    )
-    in_order = Window.partitionBy(*track).orderBy("start_at")
+    """Stretches in which the same intervals of a label are ``running``, ``opened`` of them newly.
+
+    They are cut only at the start of each ``_day`` on which some interval of the key starts or ends.
+    """
+    track = [key, side, label]
+    moment = [*track, "_day", "start_at"]
+    sums = [F.sum("change").alias("change"), F.sum("opened").alias("opened")]
+    edges = intervals.selectExpr(*track, "stack(2, start_at, 1, 1, end_at, -1, 0) AS (start_at, change, opened)")
+    moments = edges.withColumn("_day", period_start("start_at", DAY)).groupBy(*moment).agg(*sums)
+    in_order = Window.partitionBy(*track, "_day").orderBy("start_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        moments.repartition(key, "_day")
+        moments.unionByName(_handovers(moments, key, track))
+        .repartition(key, "_day")
+        .groupBy(*moment)
+        .agg(*sums)
         .withColumns({"end_at": F.lead("start_at").over(in_order), "running": F.sum("change").over(so_far)})
         .where("running > 0")
         .drop("change")
     )
+
+
+def _handovers(moments: DataFrame, key: str, track: list[str]) -> DataFrame:
+    """For whatever still runs when one of the key's days begins: a fall in the one before, and a rise in it."""
+    daily = moments.groupBy(*track, "_day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy(*track).orderBy("_day")
+    numbered = daily.withColumn("_number", F.dense_rank().over(Window.partitionBy(key).orderBy("_day")))
+    carried = (
+        numbered.withColumns({"_left": F.sum("change").over(by_day), "_next": F.lead("_number").over(by_day)})
+        .where("_left > 0")
+        .selectExpr(*track, "_left", "explode(sequence(_number + 1, _next)) AS _number")
+    )
+    day_before = F.lag("_day").over(Window.partitionBy(key).orderBy("_day"))
+    days = numbered.select(key, "_number", "_day").distinct().select("*", day_before.alias("_before"))
+    return carried.join(days.withColumnRenamed("_day", "start_at"), [key, "_number"]).selectExpr(
+        *track, "start_at", "stack(2, _before, -_left, start_at, _left) AS (_day, change)", "0L AS opened"
+    )

@@ -7,6 +7,7 @@ import pytest
 
 from kerbside.functions.times import DAY
 from kerbside.operators import intervals
+from kerbside.operators.intervals import overlaps
 from kerbside.sources.tables import small_table
 from tests.support import assert_same_rows
 
@@ -71,8 +72,8 @@ def test_coverage(spark, spans):
     windows = [*random_spans(7), Span(-1, "unobserved", 0, 10)]
     expected = []
     for window in windows:
-        overlaps = [seconds for span in spans if (seconds := shared_seconds(window, span))]
-        expected.append((*window, len(overlaps), len(set().union(*overlaps))))
+        shared = [seconds for span in spans if (seconds := shared_seconds(window, span))]
+        expected.append((*window, len(shared), len(set().union(*shared))))
     window_rows = small_table(spark, windows, SPAN_COLUMNS)
     found = intervals.coverage(window_rows, small_table(spark, spans, SPAN_COLUMNS), "key")
     assert_same_rows(found.collect(), expected)
@@ -102,3 +103,13 @@ def test_overlap_totals(spark, count):
     rows = small_table(spark, spans, SPAN_COLUMNS).selectExpr("*", "id % 2 = 0 AS side", "id % 5 AS label")
     found = intervals.overlap_totals(rows, "key", "side", "label")
     assert_same_rows(found.collect(), [(*labels, matches[labels], seconds[labels]) for labels in matches])
+
+
+def test_an_overlap_of_millennia_takes_a_handful_of_steps(spark, monkeypatch):
+    far, written, write = 7000 * 365 * DAY, [], overlaps.materialize
+    monkeypatch.setattr(overlaps, "materialize", lambda rows, name: written.append(rows.count()) or write(rows, name))
+    spans = [Span(0, "a", 10, far), Span(1, "a", 70, far + 5), Span(3, "a", 3 * DAY, 3 * DAY + 30)]
+    rows = small_table(spark, spans, SPAN_COLUMNS).selectExpr("*", "id % 2 = 0 AS side")
+    found = intervals.overlap_totals(rows, "key", "side", "id")
+    assert_same_rows(found.collect(), [(0, 1, 1, far - 70), (0, 3, 1, 30)])
+    assert sum(written) < 10
