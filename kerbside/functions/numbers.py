@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.names import quoted
 
-# Forms use this, and -1, for a count that is not known.
-_UNKNOWN_COUNT = 999
+# What forms hold in place of a count that is not known.
+_PLACEHOLDERS = (-1, 999)
 
 
 def finite(name: str) -> Column:
@@ -20,7 +20,7 @@ def finite(name: str) -> Column:
 def plausible_count(name: str) -> Column:
     """A count from a form, or null where the form holds a placeholder."""
     value = quoted(name)
-    return F.expr(f"if({value} >= 0 AND {value} < {_UNKNOWN_COUNT}, {value}, null)")
+    return F.expr(f"if({value} IN {_PLACEHOLDERS}, null, {value})")
 
 
 def valid_duration(name: str) -> Column:

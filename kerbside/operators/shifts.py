@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from kerbside.functions.numbers import plausible_count
 from kerbside.functions.times import CLOCK_TIME, DAY, REPORT_TIME, as_date, as_timestamp, parse_date, parse_seconds
 from kerbside.operators.columns import compute_once
 from kerbside.operators.joins import salted_join
 from kerbside.operators.versions import newest
+from kerbside.sources.layouts import SHIFT_NUMBERS
+
+SHIFT_TABLE = "SHIFT_MEASURES"
 
 CONVERTED_TIMES = ("start_time_converted", "end_time_converted")
 
@@ -25,6 +29,13 @@ def current_forms(reports: DataFrame, **aggregates: Column) -> DataFrame:
     return newest(reports.where("shift_report_id IS NOT NULL"), ["shift_report_id"], FORM_PRECEDENCE, **aggregates)
 
 
+def settled_forms(reports: DataFrame, *columns: str) -> DataFrame:
+    """The current forms with null for placeholder counts, narrowed to ``columns`` and those that choose a version."""
+    chosen = dict.fromkeys(["shift_report_id", *FORM_PRECEDENCE, *columns])
+    counts = {name: plausible_count(name) for name in chosen if name in SHIFT_NUMBERS}
+    return current_forms(reports.select(*chosen)).withColumns(counts)
+
+
 def with_report_day(reports: DataFrame) -> DataFrame:
     """Add ``report_day``, the date of filing, or null."""
     return compute_once(reports, {"report_day": parse_date("shift_report_date", REPORT_TIME)})

@@ -29,6 +29,13 @@ def _sets_per_person(spark: SparkSession, data_dir: str, indicator: Indicator) -
     return name_sets(_names(spark, data_dir, indicator), "patientlinkid", indicator.kind)
 
 
+def _diagnosis_baskets(spark: SparkSession, data_dir: str, owner: str) -> DataFrame:
+    """The ``items`` of each record or person, written down once. Those without any diagnosis keep an empty basket."""
+    diagnoses = read_table(spark, data_dir, DIAGNOSIS.feed).where(f"{owner} IS NOT NULL")
+    named = diagnoses.selectExpr(owner, f"if({DIAGNOSIS.value_column} <> 0, {DIAGNOSIS.name_column}, null) AS items")
+    return materialize(name_sets(named.distinct(), owner, "items").select("items"), "baskets")
+
+
 def diagnosis_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's present diagnoses with their newest record, straight from the raw table."""
     return rollup(read_table(spark, data_dir, DIAGNOSIS.feed), DIAGNOSIS)
@@ -92,15 +99,14 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lift`` is 1 for diagnoses that have nothing to do with each other. It is measured against everyone in the
     diagnosis extract, including people in whom nothing was found.
     """
-    population = read_table(spark, data_dir, DIAGNOSIS.feed).agg(F.count_distinct("patientlinkid")).scalar()
-    pairs = cooccurrence(_sets_per_person(spark, data_dir, DIAGNOSIS), "diagnosis")
-    return pairs.withColumn("population", population).selectExpr(
+    baskets = _diagnosis_baskets(spark, data_dir, "patientlinkid")
+    return cooccurrence(baskets, "items").selectExpr(
         "a AS diagnosis_a",
         "b AS diagnosis_b",
         "pair_count AS both_count",
         "a_count",
         "b_count",
-        "double(pair_count) * population / (double(a_count) * b_count) AS lift",
+        f"double(pair_count) * {baskets.count()} / (double(a_count) * b_count) AS lift",
     )
 
 
@@ -181,11 +187,7 @@ def frequent_diagnosis_sets(
 
     Enough means at least ``min_records`` and at least ``min_percent`` of all records. The counts are exact.
     """
-    diagnoses = read_table(spark, data_dir, DIAGNOSIS.feed).where("patientid IS NOT NULL")
-    # A record without any diagnosis keeps an empty basket, since it counts towards the support.
-    name = f"if({DIAGNOSIS.value_column} <> 0, {DIAGNOSIS.name_column}, null)"
-    named = diagnoses.selectExpr("patientid", f"{name} AS items")
-    baskets = materialize(name_sets(named.distinct(), "patientid", "items").select("items"), "baskets")
+    baskets = _diagnosis_baskets(spark, data_dir, "patientid")
     records = baskets.count()
     needed = max(min_records, -(-records * min_percent // 100))
     if needed > records:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.names import plain_label
 from kerbside.functions.numbers import finite
 from kerbside.functions.times import is_quarter, quarter_number
 from kerbside.operators import profiling
@@ -102,8 +103,12 @@ def patient_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_category_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each two categories, such as smoking and pension status, go together: Cramér's V from 0 to 1."""
-    return association_matrix(read_table(spark, data_dir, "patients"), PATIENT_CATEGORIES)
+    """How strongly each two categories, such as smoking and pension status, go together: Cramér's V from 0 to 1.
+
+    Spellings that differ only in case or padding are one category, and empty text is unknown.
+    """
+    labels = [plain_label(name).alias(name) for name in PATIENT_CATEGORIES]
+    return association_matrix(read_table(spark, data_dir, "patients").select(*labels), PATIENT_CATEGORIES)
 
 
 def latest_patient_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

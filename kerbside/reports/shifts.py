@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import plausible_count
 from kerbside.functions.times import HOUR, as_timestamp
 from kerbside.operators.columns import to_long, union_all
 from kerbside.operators.correlation import pearson_matrix, spearman
 from kerbside.operators.ordered import first_rows
 from kerbside.operators.profiling import cumulative_counts
-from kerbside.operators.shifts import FORM_PRECEDENCE, current_forms, with_report_day, with_shift_seconds, worked_shifts
+from kerbside.operators.shifts import settled_forms, with_report_day, with_shift_seconds, worked_shifts
 from kerbside.sources.layouts import SERVICE_COUNTS, SHIFT_NUMBERS, STAFFING
 from kerbside.sources.tables import read_table
 
@@ -122,8 +121,7 @@ def turned_away_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A single wrong figure would tilt a trend, so only the current version of each form counts, and no placeholder.
     """
-    forms = current_forms(_reports(spark, data_dir).select("shift_report_id", *FORM_PRECEDENCE, "city"))
-    answers = with_report_day(forms).withColumn("turned_away", plausible_count("turned_away"))
+    answers = with_report_day(settled_forms(_reports(spark, data_dir), "city"))
     slope = F.regr_slope("turned_away", F.unix_date("report_day")) * _DAYS_PER_YEAR
     return (
         answers.dropna(subset=["report_day", "turned_away"])
@@ -189,8 +187,11 @@ def shift_demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def shift_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson coefficients among the staffing, service counts and rating of shifts, each on the forms with both."""
-    return pearson_matrix(_reports(spark, data_dir), SHIFT_NUMBERS)
+    """Pearson coefficients among the staffing, service counts and rating of shifts, each on the forms with both.
+
+    A few placeholders would swamp a coefficient, so they count as unknown, and only current forms take part.
+    """
+    return pearson_matrix(settled_forms(_reports(spark, data_dir), *SHIFT_NUMBERS), SHIFT_NUMBERS)
 
 
 def turned_away_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ WITH cells AS MATERIALIZED (
         FROM patients
     ) UNPIVOT (v FOR name IN (COLUMNS(* EXCLUDE (record))))
 ), observed AS (
-    SELECT a.name AS column_x, b.name AS column_y, a.v AS x, b.v AS y, count(*) AS n
+    SELECT a.name AS column_x, b.name AS column_y, lower(trim(a.v, ' ')) AS x, lower(trim(b.v, ' ')) AS y, count(*) AS n
     FROM cells a JOIN cells b ON a.record = b.record AND a.name < b.name
+    WHERE x <> '' AND y <> ''
     GROUP BY ALL
 ), grid AS (
     SELECT column_x, column_y, x, y, coalesce(n, 0) AS n, with_x * with_y / total AS expected

@@ -6,7 +6,7 @@ WITH forms AS (
     ) = 1
 ), answers AS (
     SELECT city, site, turned_away, (filed::DATE - DATE '1970-01-01') / 365.25 AS years
-    FROM forms WHERE filed IS NOT NULL AND turned_away BETWEEN 0 AND 998
+    FROM forms WHERE filed IS NOT NULL AND turned_away NOT IN (-1, 999)
 )
 SELECT if(grouping(site) = 1, 'city', 'site') AS scope, city, site, count(*) AS form_count,
     avg(turned_away) AS mean_turned_away,
