@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.names import quoted
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -48,6 +50,11 @@ def as_timestamp(seconds: Column | str) -> Column:
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
+def as_seconds(name: str) -> Column:
+    """A column of times without zone as seconds, the reverse of :func:`as_timestamp`."""
+    return F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {quoted(name)})")
+
+
 def as_date(seconds: Column | str) -> Column:
     """The date on which a number of seconds since 1970-01-01 falls."""
     return as_timestamp(seconds).cast("date")

@@ -11,9 +11,11 @@ from kerbside.functions.names import quoted
 from kerbside.operators.columns import to_long
 from kerbside.sources.layouts import METRIC_FAMILIES, PATIENT_KEYS
 
+PATIENT_TABLE = "PATIENT_MASTER"
+
 # The six patient tables in the order in which they are written, each with its family; the master has none.
 FAMILY_TABLES: Mapping[str, str | None] = {
-    "PATIENT_MASTER": None,
+    PATIENT_TABLE: None,
     **{f"PATIENT_{family.upper()}_METRICS": family for family in METRIC_FAMILIES},
 }
 

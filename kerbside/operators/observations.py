@@ -3,21 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.functions.tasks import primary_task, secondary_task
 from kerbside.functions.times import HOUR, OBSERVATION_TIME, parse_seconds, parse_timestamp
 from kerbside.operators.columns import compute_once
 from kerbside.operators.ordered import carry_forward
 from kerbside.operators.versions import newest
+from kerbside.sources.tables import read_table
+
+
+@dataclass(frozen=True)
+class TaskTypes:
+    """What an extract calls its records of what was talked about, and its timed activities."""
+
+    topic: str = "TOPIC"
+    activity: str = "STOPWATCH"
+
+
+USUAL_TYPES = TaskTypes()
 
 # SQL condition for a record that its observer withdrew. It is never null.
 DELETED = "action <=> 'Delete'"
 
 # SQL conditions for a record of what was talked about, and for a timed activity. Neither is ever null.
-IS_TOPIC = "task_type <=> 'TOPIC'"
-IS_ACTIVITY = "task_type <=> 'STOPWATCH'"
+IS_TOPIC = f"task_type <=> '{USUAL_TYPES.topic}'"
+IS_ACTIVITY = f"task_type <=> '{USUAL_TYPES.activity}'"
 
 # The columns of the extract that the master table keeps.
 MASTER_COLUMNS = (
@@ -47,6 +61,16 @@ _VERSION_PRECEDENCE = (
 )
 
 
+def read_observations(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
+    """The raw observations, in which the named task types have their usual names and any other may be null."""
+    rows = read_table(spark, data_dir, "observations")
+    if types == USUAL_TYPES:
+        return rows
+    own = F.col("task_type")
+    usual = F.when(own == types.topic, USUAL_TYPES.topic).when(own == types.activity, USUAL_TYPES.activity)
+    return rows.withColumn("task_type", usual)
+
+
 def master_rows(observations: DataFrame) -> DataFrame:
     """The master table: one row per record, with start and end parsed."""
     return observations.select(

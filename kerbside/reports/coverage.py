@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import as_timestamp
 from kerbside.operators.intervals import coverage, range_aggregates
-from kerbside.operators.observations import DELETED, IS_TOPIC, timed
-from kerbside.operators.shifts import worked_shifts
+from kerbside.operators.observations import DELETED, IS_TOPIC, USUAL_TYPES, TaskTypes, read_observations, timed
+from kerbside.operators.shifts import settled_forms, worked_shifts
 from kerbside.sources.layouts import STAFFING
 from kerbside.sources.tables import read_table
 
 
-def _sited_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worked_shifts(read_table(spark, data_dir, "shift_reports").where("site IS NOT NULL"))
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shift_reports")
 
 
-def _sited_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    located = read_table(spark, data_dir, "observations").where("location IS NOT NULL")
+def _sited_shifts(reports: DataFrame) -> DataFrame:
+    return worked_shifts(reports.where("site IS NOT NULL"))
+
+
+def _sited_observations(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
+    located = read_observations(spark, data_dir, types).where("location IS NOT NULL")
     return timed(located).withColumnRenamed("location", "site")
 
 
@@ -41,10 +45,10 @@ def _shift_coverage(reports: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def _shifts_with_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def _shifts_with_capture(reports: DataFrame, observed: DataFrame) -> DataFrame:
     """Each shift with whether it was ``captured``: touched by any observation, even a memo without length."""
-    including_last_second = _sited_observations(spark, data_dir).withColumn("end_at", F.expr("end_at + 1"))
-    shifts = _shift_coverage(_sited_shifts(spark, data_dir), including_last_second)
+    including_last_second = observed.withColumn("end_at", F.expr("end_at + 1"))
+    shifts = _shift_coverage(_sited_shifts(reports), including_last_second)
     return shifts.withColumn("captured", F.expr("observation_count > 0")).drop("observation_count", "observed_sec")
 
 
@@ -54,21 +58,24 @@ def shift_observed_time(spark: SparkSession, data_dir: str) -> DataFrame:
     A second counts once, however many observations run in it. Withdrawn observations count too, since they show that
     someone was there. Forms without a site or with inconsistent times are left out.
     """
-    return _shift_coverage(_sited_shifts(spark, data_dir), _sited_observations(spark, data_dir))
+    return _shift_coverage(_sited_shifts(_reports(spark, data_dir)), _sited_observations(spark, data_dir))
 
 
 def uncovered_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shifts that no observation touches, not even a memo without length, with the people turned away in them."""
-    return _shifts_with_capture(spark, data_dir).where("NOT captured").drop("captured")
+    shifts = _shifts_with_capture(_reports(spark, data_dir), _sited_observations(spark, data_dir))
+    return shifts.where("NOT captured").drop("captured")
 
 
 def turned_away_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the people turned away in shifts with observations beside those in shifts without.
 
-    If the busiest shifts go unobserved, the observations cannot explain why people are turned away.
+    If the busiest shifts go unobserved, the observations cannot explain why people are turned away. Only the current
+    version of each form counts, and no placeholder.
     """
+    forms = settled_forms(_reports(spark, data_dir), "start_time", "end_time")
     return (
-        _shifts_with_capture(spark, data_dir)
+        _shifts_with_capture(forms, _sited_observations(spark, data_dir))
         .groupBy("site", "captured")
         .agg(
             F.count("*").alias("shift_count"),
@@ -79,15 +86,15 @@ def turned_away_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_depth_by_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_depth_by_staffing(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
     """How long the conversations that start during a shift last, by its numbers of staff and volunteers.
 
     A conversation is an observer's interval of talk, however many topics it is tagged with. Where shifts overlap at a
     site, it counts for each of them.
     """
-    shifts = _sited_shifts(spark, data_dir).select("site", "start_at", "end_at", *STAFFING).distinct()
+    shifts = _sited_shifts(_reports(spark, data_dir)).select("site", "start_at", "end_at", *STAFFING).distinct()
     conversations = (
-        _sited_observations(spark, data_dir)
+        _sited_observations(spark, data_dir, types)
         .where(f"{IS_TOPIC} AND NOT {DELETED} AND end_at >= start_at")
         .select("observer", "site", "start_at", "end_at")
         .distinct()

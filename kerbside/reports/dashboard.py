@@ -17,9 +17,18 @@ from kerbside.functions.numbers import plausible_count
 from kerbside.functions.tasks import primary_task
 from kerbside.functions.times import HOUR, MINUTE, as_timestamp, month_label
 from kerbside.operators.columns import union_all
+from kerbside.operators.families import FAMILY_TABLES, PATIENT_TABLE, family_of
 from kerbside.operators.indicators import present
-from kerbside.operators.observations import IS_ACTIVITY, IS_TOPIC, current, timed
-from kerbside.operators.shifts import current_forms, worked_shifts
+from kerbside.operators.observations import (
+    IS_ACTIVITY,
+    IS_TOPIC,
+    USUAL_TYPES,
+    TaskTypes,
+    current,
+    read_observations,
+    timed,
+)
+from kerbside.operators.shifts import SHIFT_TABLE, current_forms, worked_shifts
 from kerbside.operators.versions import newest
 from kerbside.sources.layouts import CHRONIC_DISEASE, INDICATORS, SERVICE_COUNTS, Indicator
 from kerbside.sources.tables import read_table
@@ -27,8 +36,10 @@ from kerbside.targets import Target, scratch_target
 
 DASHBOARD = "DASHBOARD_EXTRACTS"
 
-# A stopwatch that ran longer than any shift was left running.
-_LONGEST_RECORD = 8 * HOUR
+# A stopwatch that ran for more hours than a shift lasts was probably left running. It is charted under its own label.
+_SHIFT_HOURS = 8
+
+_PATIENT_LABELS = ("activestatus", "gender", "smokingstatus", "alcoholstatus", "pensioner")
 
 
 @dataclass(frozen=True)
@@ -74,32 +85,64 @@ def chart_points(rows: DataFrame, charts: Sequence[Chart]) -> DataFrame:
     )
 
 
-def exploratory_dashboard_extracts(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Store and return the points of all exploratory charts on patients, indicators, shifts and observations."""
+def exploratory_dashboard_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    types: TaskTypes = USUAL_TYPES,
+    loaded: Target | None = None,
+) -> DataFrame:
+    """Store and return the points of all exploratory charts on patients, indicators, shifts and observations.
+
+    With ``loaded``, the first three come from its tables. The loads keep no task type, so observations never can.
+    """
     target = target or scratch_target(spark, "dashboard")
+    points = loaded_chart_points(loaded) if loaded else _raw_chart_points(spark, data_dir)
+    target.overwrite(DASHBOARD, points.unionByName(_observation_points(read_observations(spark, data_dir, types))))
+    return target.read(DASHBOARD)
+
+
+def loaded_chart_points(tables: Target) -> DataFrame:
+    """The points of the charts on patients, indicators and shifts, from the tables that the loads wrote.
+
+    The metric tables do not tell the versions of a record apart, so it has a chronic disease if any of them says so.
+    """
+    [flag_table] = [table for table, family in FAMILY_TABLES.items() if family == family_of(CHRONIC_DISEASE)]
+    is_chronic = F.expr(f"max(int({CHRONIC_DISEASE} <> 0)) AS {CHRONIC_DISEASE}")
+    flags = tables.read(flag_table).groupBy("patientid").agg(is_chronic)
     parts = [
-        _patient_points(read_table(spark, data_dir, "patients")),
+        _patient_points(_current_records(tables.read(PATIENT_TABLE)).join(flags, "patientid", "left")),
+        *(_indicator_points(tables.read(kind.rollup_table), kind) for kind in INDICATORS),
+        _shift_points(tables.read(SHIFT_TABLE)),
+    ]
+    return union_all(parts)
+
+
+def _raw_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [
+        _patient_points(_current_records(read_table(spark, data_dir, "patients"), CHRONIC_DISEASE)),
         *(_indicator_points(read_table(spark, data_dir, kind.feed), kind) for kind in INDICATORS),
         _shift_points(read_table(spark, data_dir, "shift_reports")),
-        _observation_points(read_table(spark, data_dir, "observations")),
     ]
-    target.overwrite(DASHBOARD, union_all(parts))
-    return target.read(DASHBOARD)
+    return union_all(parts)
 
 
 def _with_plain_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({column: plain_label(column) for column in columns})
 
 
-def _patient_points(patients: DataFrame) -> DataFrame:
-    labels = ("activestatus", "gender", "smokingstatus", "alcoholstatus", "pensioner")
-    used = patients.select("patientid", "received_at", "quartername", "age", "gpcount3mth", CHRONIC_DISEASE, *labels)
-    records = newest(used.where("patientid IS NOT NULL"), ["patientid"], ["received_at"]).selectExpr(
+def _current_records(patients: DataFrame, *flags: str) -> DataFrame:
+    used = patients.select("patientid", "received_at", "quartername", "age", "gpcount3mth", *flags, *_PATIENT_LABELS)
+    return newest(used.where("patientid IS NOT NULL"), ["patientid"], ["received_at"])
+
+
+def _patient_points(records: DataFrame) -> DataFrame:
+    described = records.selectExpr(
         "*",
         "regexp_substr(quartername, '[0-9]{4}') || '-Q' || regexp_substr(quartername, '(?<=[Qq])[1-4]') AS quarter",
         "if(age BETWEEN 0 AND 120, concat(age DIV 10 * 10, '-', age DIV 10 * 10 + 9), null) AS age_group",
     )
-    return chart_points(_with_plain_labels(records, labels), PATIENT_CHARTS)
+    return chart_points(_with_plain_labels(described, _PATIENT_LABELS), PATIENT_CHARTS)
 
 
 def _indicator_points(rows: DataFrame, indicator: Indicator) -> DataFrame:
@@ -117,10 +160,12 @@ def _shift_points(reports: DataFrame) -> DataFrame:
 
 def _observation_points(observations: DataFrame) -> DataFrame:
     records = timed(current(observations, ["observed", "task_type"]))
-    described = records.where(f"end_at - start_at BETWEEN 0 AND {_LONGEST_RECORD}").select(
+    subject = F.coalesce(plain_label(primary_task("task")), F.lit("unknown"))
+    remark = F.when(F.col("end_at") - F.col("start_at") > _SHIFT_HOURS * HOUR, f"(over {_SHIFT_HOURS} hours)")
+    described = records.where("end_at >= start_at").select(
         "task_type",
         F.replace(plain_label("observed"), F.lit(" ")).alias("observed"),
-        plain_label(primary_task("task")).alias("subject"),
+        F.concat_ws(" ", subject, remark).alias("subject"),
         as_timestamp("start_at").alias("started"),
         F.expr(f"(end_at - start_at) / {MINUTE} AS minutes"),
     )

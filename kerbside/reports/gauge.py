@@ -24,7 +24,15 @@ from kerbside.functions.tasks import primary_task
 from kerbside.functions.times import HOUR, MINUTE, as_timestamp, period_start
 from kerbside.operators.intervals import with_periods
 from kerbside.operators.joins import lookup_join, salted_join
-from kerbside.operators.observations import IS_TOPIC, current, timed, with_known_location
+from kerbside.operators.observations import (
+    IS_TOPIC,
+    USUAL_TYPES,
+    TaskTypes,
+    current,
+    read_observations,
+    timed,
+    with_known_location,
+)
 from kerbside.operators.shifts import current_forms, worked_shifts
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
@@ -81,9 +89,11 @@ def hourly_ratings(reports: DataFrame) -> DataFrame:
     return hours.groupBy("site", "hour").agg(F.avg("shift_rating").alias("shift_rating"))
 
 
-def conversation_value_gauge(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+def conversation_value_gauge(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = WEIGHTS, types: TaskTypes = USUAL_TYPES
+) -> DataFrame:
     """Score each observed conversation from 0 to 100, and show the parts of the score."""
-    tags = materialize(topic_tags(read_table(spark, data_dir, "observations")), "topic-tags")
+    tags = materialize(topic_tags(read_observations(spark, data_dir, types)), "topic-tags")
     hour = period_start("start_at", HOUR).alias("hour")
     rated = salted_join(
         conversations(tags).select("*", hour),

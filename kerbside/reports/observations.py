@@ -11,14 +11,20 @@ from kerbside.functions.tasks import primary_task, secondary_task, task_levels
 from kerbside.functions.times import MINUTE, as_timestamp
 from kerbside.operators.intervals import concurrency, label_runs, overlap_totals
 from kerbside.operators.joins import with_share
-from kerbside.operators.observations import DELETED, IS_ACTIVITY, IS_TOPIC, live, timed, with_known_location, with_start
+from kerbside.operators.observations import (
+    DELETED,
+    IS_ACTIVITY,
+    IS_TOPIC,
+    USUAL_TYPES,
+    TaskTypes,
+    live,
+    read_observations,
+    timed,
+    with_known_location,
+    with_start,
+)
 from kerbside.operators.ordered import with_successor
 from kerbside.operators.pairs import cooccurrence, cross_counts
-from kerbside.sources.tables import read_table
-
-
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "observations")
 
 
 def _duration_figures(seconds: Column | str) -> list[Column]:
@@ -34,7 +40,7 @@ def _tagged_intervals(observations: DataFrame, topic: Column) -> DataFrame:
 def explode_task_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per level of each task path, including the levels that the task table has no column for."""
     levels = F.posexplode_outer(task_levels("task")).alias("task_level", "task_name")
-    return _observations(spark, data_dir).select("id", levels)
+    return read_observations(spark, data_dir).select("id", levels)
 
 
 def observed_role_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +49,7 @@ def observed_role_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     Roles are typed by hand, so without this mapping one role shows up as several in a chart.
     """
     spellings = (
-        _observations(spark, data_dir)
+        read_observations(spark, data_dir)
         .where("observed IS NOT NULL")
         .groupBy("observed")
         .agg(F.count("*").alias("row_count"))
@@ -58,7 +64,7 @@ def observed_role_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed time by primary and secondary task, deletions apart. An interval counts under each of its topics."""
     return (
-        _observations(spark, data_dir)
+        read_observations(spark, data_dir)
         .groupBy(
             primary_task("task").alias("primary_task"),
             secondary_task("task").alias("secondary_task"),
@@ -71,7 +77,7 @@ def task_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_time_by_place_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed time by location and starting hour. An interval counts once, however many tags it has."""
     intervals = (
-        timed(_observations(spark, data_dir))
+        timed(read_observations(spark, data_dir))
         .groupBy("start_at", "end_at", "observer")
         .agg(F.max(valid_duration("duration_sec")).alias("seconds"), F.min("location").alias("location"))
         .where("seconds IS NOT NULL")
@@ -87,18 +93,18 @@ def fill_observation_location(spark: SparkSession, data_dir: str) -> DataFrame:
     Many observers name the site only once, in a memo. ``location_source`` tells a row's own location from a carried
     one, which is never carried further.
     """
-    rows = with_start(_observations(spark, data_dir)).select("id", "observer", "start_at", "location")
+    rows = with_start(read_observations(spark, data_dir)).select("id", "observer", "start_at", "location")
     started_at = as_timestamp("start_at").alias("started_at")
     return with_known_location(rows).select("id", "observer", started_at, "location", "location_source")
 
 
-def conversation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_episodes(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
     """Whole encounters: each observer's records merged where they overlap or touch, with length and breadth.
 
     An episode may run across midnight and across sites. Deletions and records without length take no part.
     """
     records = (
-        live(_observations(spark, data_dir))
+        live(read_observations(spark, data_dir, types))
         .where("end_at > start_at")
         .selectExpr("observer", "start_at", "end_at", "id", f"if({IS_TOPIC}, task, null) AS topic")
     )
@@ -121,12 +127,12 @@ def conversation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_cooccurrence(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
     """The topics that are tagged on the same stretch of conversation, with their Jaccard similarity.
 
     A stretch is one observer's start and end, and a topic is the whole task path.
     """
-    intervals = _tagged_intervals(_observations(spark, data_dir), F.col("task"))
+    intervals = _tagged_intervals(read_observations(spark, data_dir, types), F.col("task"))
     return cooccurrence(intervals, "topics").selectExpr(
         "a AS topic_a",
         "b AS topic_b",
@@ -135,13 +141,15 @@ def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_transitions(spark: SparkSession, data_dir: str, max_pause: int = 5 * MINUTE) -> DataFrame:
+def topic_transitions(
+    spark: SparkSession, data_dir: str, max_pause: int = 5 * MINUTE, types: TaskTypes = USUAL_TYPES
+) -> DataFrame:
     """Which primary topic follows which, where an observer's next stretch of talk starts within ``max_pause``.
 
     Each topic of a stretch leads to each topic of the next, itself included. ``share`` is of all the transitions that
     leave a topic.
     """
-    steps = _tagged_intervals(_observations(spark, data_dir), primary_task("task"))
+    steps = _tagged_intervals(read_observations(spark, data_dir, types), primary_task("task"))
     moves = (
         with_successor(steps, "observer", ["start_at", "end_at"])
         .where(F.col("successor.start_at") <= F.col("end_at") + max_pause)
@@ -151,12 +159,13 @@ def topic_transitions(spark: SparkSession, data_dir: str, max_pause: int = 5 * M
     return with_share(counts, "transition_count", ["from_topic"])
 
 
-def topics_within_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_within_activities(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
     """What is talked about during each timed activity: how often and for how many seconds the two overlap.
 
     Activities nest, so one stretch of talk can count under several. Only an observer's own records are compared.
     """
-    records = live(_observations(spark, data_dir).where(f"({IS_ACTIVITY} OR {IS_TOPIC}) AND task IS NOT NULL"))
+    observations = read_observations(spark, data_dir, types)
+    records = live(observations.where(f"({IS_ACTIVITY} OR {IS_TOPIC}) AND task IS NOT NULL"))
     is_activity = F.expr(IS_ACTIVITY)
     subject = F.when(is_activity, F.col("task")).otherwise(primary_task("task"))
     intervals = records.where("end_at > start_at").select(
@@ -166,8 +175,34 @@ def topics_within_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.withColumnsRenamed({"left_label": "activity", "right_label": "topic"})
 
 
-def parallel_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def parallel_activity_time(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
     """Per observer, the time in which one activity runs, the time in which several do, and the most at once."""
-    stopwatches = live(_observations(spark, data_dir).where(IS_ACTIVITY)).where("end_at > start_at")
+    stopwatches = live(read_observations(spark, data_dir, types).where(IS_ACTIVITY)).where("end_at > start_at")
     activities = stopwatches.select("observer", "start_at", "end_at", "task").distinct()
     return concurrency(activities, "observer").withColumnRenamed("interval_count", "activity_count")
+
+
+def talk_by_role(spark: SparkSession, data_dir: str, types: TaskTypes = USUAL_TYPES) -> DataFrame:
+    """For each observed role, the seconds of talk within a timed activity, of talk outside one, and of silent work.
+
+    A second counts once per observer and role, however many records cover it. Spellings of a role are folded.
+    """
+    records = live(read_observations(spark, data_dir, types).where(f"{IS_TOPIC} OR {IS_ACTIVITY}"))
+    kind = F.explode(F.array(F.expr(f"if({IS_TOPIC}, 'talk', 'activity')"), F.lit("either")))
+    tracks = (
+        records.where("end_at > start_at")
+        .select("observer", spelling_key("observed").alias("role"), kind.alias("kind"), "start_at", "end_at")
+        .select(F.struct("observer", "role", "kind").alias("track"), "start_at", "end_at")
+    )
+    talk, activity, either = (f"sum(if(kind = '{name}', busy_sec, 0))" for name in ("talk", "activity", "either"))
+    return (
+        concurrency(tracks, "track")
+        .select("track.*", "busy_sec")
+        .groupBy("role")
+        .agg(
+            F.expr("count_if(kind = 'either') AS observer_count"),
+            F.expr(f"{talk} + {activity} - {either} AS structured_sec"),
+            F.expr(f"{either} - {activity} AS unstructured_sec"),
+            F.expr(f"{either} - {talk} AS activity_only_sec"),
+        )
+    )

@@ -1,6 +1,13 @@
-WITH shifts AS (
-    SELECT shift_report_id, site, shift_start, shift_end, max(turned_away) AS turned_away
-    FROM timed_shifts WHERE site IS NOT NULL AND shift_end > shift_start GROUP BY ALL
+WITH forms AS (
+    FROM timed_shifts WHERE shift_report_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY shift_report_id
+        ORDER BY received_at DESC, medical_consults DESC, turned_away DESC, site DESC, shift_report_date DESC,
+            start_time DESC, end_time DESC
+    ) = 1
+), shifts AS (
+    SELECT site, shift_start, shift_end, nullif(nullif(turned_away, -1), 999) AS turned_away
+    FROM forms WHERE site IS NOT NULL AND shift_end > shift_start
 ), judged AS (
     SELECT *, EXISTS (
         SELECT 1 FROM timed_observations

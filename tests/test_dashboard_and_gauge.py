@@ -4,23 +4,8 @@ from datetime import datetime
 
 from kerbside.reports import dashboard, gauge
 from kerbside.sources.layouts import RAW_TABLES
-from tests.support import assert_same_rows, observation_time, rows_of, write_tables
-
-LATER = datetime(2024, 6, 1)
-
-SHIFT = {
-    "shift_report_id": 1,
-    "shift_report_date": "9/3/2024 3:00:00 AM",
-    "start_time": "30/12/1899 12:00:00 AM",
-    "end_time": "30/12/1899 2:00:00 AM",
-    "city": "North",
-    "site": "Hub",
-}
-
-
-def talk(record_id, start, length, task, **more):
-    times = {"start_time": observation_time(start), "end_time": observation_time(start + length)}
-    return {"id": record_id, "observer": "a", "task_type": "TOPIC", "task": task, **times, **more}
+from tests.records import LATER, SHIFT, talk
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 def test_charts_count_current_records_under_folded_labels(spark, tmp_path, target):
@@ -42,7 +27,13 @@ def test_charts_count_current_records_under_folded_labels(spark, tmp_path, targe
             {**SHIFT, "shift_report_id": 2, "turned_away": 2, "site": " HUB"},
             {**SHIFT, "shift_report_id": 3, "turned_away": 999},
         ],
-        "observations": [talk(1, 0, 90, "Mood|Worry"), talk(2, 0, 60, "Mood"), talk(2, 0, 60, "Mood", action="Delete")],
+        "observations": [
+            talk(1, 0, 90, "Mood|Worry"),
+            talk(2, 0, 60, "Mood"),
+            talk(2, 0, 60, "Mood", action="Delete"),
+            talk(3, 0, 30 * 3600, "Consult", task_type="STOPWATCH"),
+            talk(4, 0, 600, "Consult", task_type="STOPWATCH"),
+        ],
     }
     points = dashboard.exploratory_dashboard_extracts(spark, write_tables(tmp_path, **tables), target)
 
@@ -53,6 +44,8 @@ def test_charts_count_current_records_under_folded_labels(spark, tmp_path, targe
     assert chart("people_by_medicine") == [("inhaler", "all", 1, 1, 1)]
     assert chart("turned_away_by_site") == [("hub", "north", 2, 6, 3)]
     assert chart("topic_minutes_by_hour") == [("00", "mood", 1, 1.5, 1.5)]
+    long_record = ("consult (over 8 hours)", "unknown", 1, 1800, 1800)
+    assert chart("activity_minutes_by_role") == [("consult", "unknown", 1, 10, 10), long_record]
 
 
 def test_every_chart_has_distinct_points_on_awkward_rows(spark, awkward_dir):
