@@ -14,13 +14,15 @@ from pyspark.sql import SparkSession
 
 from kerbside import catalog
 from kerbside.actions import run_together
-from kerbside.plans import loads, merges, resume, staging
+from kerbside.operators.observations import USUAL_TYPES, TaskTypes
+from kerbside.plans import loads, merges, resume, staging, study
 from kerbside.quality.profiles import describe_columns
+from kerbside.reports import dashboard, loaded
 from kerbside.session import build_session
 from kerbside.sources.arrivals import read_arrivals
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, INDICATORS, RAW_TABLES
-from kerbside.sources.tables import table_path
+from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import indicators, matching, observations, shifts, uploads
 from kerbside.targets import DatabaseTarget, FolderTarget, Target
 
@@ -39,6 +41,31 @@ STREAMS = {
     **{f"{kind.kind}_rollup": (partial(indicators.start_rollup, indicator=kind), [kind.feed]) for kind in INDICATORS},
 }
 
+MERGED_TABLES = {
+    table.name: table
+    for table in (
+        merges.OBSERVATION_VERSIONS,
+        merges.OBSERVATIONS_WITHOUT_ID,
+        merges.CURRENT_SHIFTS,
+        merges.SHIFTS_WITHOUT_ID,
+        *map(merges.merged_rollup, INDICATORS),
+        *map(indicators.live_rollup, INDICATORS),
+        uploads.REGISTER,
+        observations.SESSIONS,
+        shifts.DAILY_TOTALS,
+        shifts.COUNTED_FORMS,
+        matching.MATCHES,
+        matching.SHIFT_HOURS,
+        matching.OBSERVATION_STARTS,
+    )
+}
+
+LOADED_REPORTS = {
+    "indicators_by_patient_group": loaded.indicators_by_patient_group,
+    "shift_activity": loaded.shift_activity,
+    "chart_points": dashboard.loaded_chart_points,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 0 on success and 1 if anything failed."""
@@ -94,11 +121,31 @@ def _run(args: Namespace) -> None:
     target = FolderTarget(spark, args.folder)
     for name in args.jobs:
         job = catalog.jobs()[name]
-        places = {"target": target, "model_path": f"{target.root}/_models/{name}-{uuid.uuid4().hex}"}
-        wanted = {parameter: place for parameter, place in places.items() if parameter in catalog.parameters(job)}
+        offered = {
+            "target": target,
+            "model_path": f"{target.root}/_models/{name}-{uuid.uuid4().hex}",
+            "export_path": f"{target.root}/{name}",
+            "types": _task_types(args),
+        }
+        wanted = {parameter: value for parameter, value in offered.items() if parameter in catalog.parameters(job)}
         log.info("running %s %s", name, wanted or "")
-        written = loads.write_table(target, f"REPORT_{name.upper()}", job(spark, args.data, **wanted))
-        log.info("wrote %s", written)
+        if "types" in wanted:
+            study.warn_of_absent_types(read_table(spark, args.data, "observations"), wanted["types"])
+        log.info("wrote %s", loads.write_table(target, loads.report_table(name), job(spark, args.data, **wanted)))
+
+
+def _report(args: Namespace) -> None:
+    """Run reports on the tables of an earlier load, and store each result beside them."""
+    target = _target(_session(args), args)
+    for name in args.reports:
+        log.info("wrote %s", loads.write_table(target, loads.report_table(name), LOADED_REPORTS[name](target)))
+
+
+def _study(args: Namespace) -> None:
+    """Store the topic and activity reports of an observation extract."""
+    target = _target(_session(args), args)
+    study.run_study(_extract(args.observations, args), _extract(args.shift_reports, args), target, _task_types(args))
+    log.info("wrote %s", ", ".join(loads.report_table(report.__name__) for report in study.REPORTS))
 
 
 def _merge(args: Namespace) -> None:
@@ -118,9 +165,12 @@ def _stream(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite a Parquet table into files of even size, and print the files that it no longer uses."""
+    """Fold the parts of a Parquet table into files of even size, and print the files that it no longer uses."""
     target = FolderTarget(_session(args), args.folder)
-    target.compact(args.table, args.sort_by)
+    if args.table in MERGED_TABLES:
+        MERGED_TABLES[args.table].compact(target, args.sort_by)
+    else:
+        target.compact(args.table, args.sort_by)
     for path in target.superseded_files(args.table):
         print(path)
 
@@ -160,9 +210,15 @@ def _parser() -> ArgumentParser:
     stage = command("stage", _stage, _data_option, _feed_options, _csv_options)
     stage.add_argument("--as-uploads", action="store_true", help="keep the files unread, for the checks of uploads")
 
-    run = command("run", _run, _data_option, _folder_option)
+    run = command("run", _run, _data_option, _folder_option, _type_options)
     run.add_argument("jobs", nargs="+", choices=catalog.jobs(), metavar="JOB")
 
+    command("report", _report, _target_options).add_argument("reports", nargs="+", choices=LOADED_REPORTS)
+
+    time_and_motion = command("study", _study, _csv_options, _target_options, _type_options)
+    for option in ("--observations", "--shift-reports"):
+        time_and_motion.add_argument(option, required=True, metavar="PATH", help="CSV file, folder or glob")
+
     merge = command("merge", _merge, _csv_options, _folder_option)
     merge.add_argument("feed", choices=merges.MERGED_FEEDS)
     merge.add_argument("path", help="CSV file, folder or glob")
@@ -175,7 +231,7 @@ def _parser() -> ArgumentParser:
 
     compact = command("compact", _compact, _folder_option)
     compact.add_argument("table")
-    compact.add_argument("--sort-by", nargs="+", default=(), metavar="COLUMN", help="the key of a merged table")
+    compact.add_argument("--sort-by", nargs="+", default=(), metavar="COLUMN", help="store the rows in this order")
 
     command("list", _list)
     return parser
@@ -192,11 +248,16 @@ def _file_options(parser: ArgumentParser) -> None:
 
 
 def _csv_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--single-line", action="store_true", help="no cell spans lines, so large files can be split")
+    parser.add_argument("--single-line", action="store_true", help="no cell spans lines, so files need no first look")
     parser.add_argument("--lenient", action="store_true", help="turn cells that do not fit their type into null")
     parser.add_argument("--infer-types", action="store_true", help="infer all column types, in an extra pass")
 
 
+def _type_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--topic-type", default=USUAL_TYPES.topic, help="the task type of what was talked about")
+    parser.add_argument("--activity-type", default=USUAL_TYPES.activity, help="the task type of timed activities")
+
+
 def _data_option(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="the folder of raw tables")
 
@@ -217,6 +278,10 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(args.master)
 
 
+def _task_types(args: Namespace) -> TaskTypes:
+    return TaskTypes(args.topic_type, args.activity_type)
+
+
 def _extract(path: str, args: Namespace) -> Extract:
     return Extract(path, multiline=not args.single_line, strict=not args.lenient, infer_types=args.infer_types)
 

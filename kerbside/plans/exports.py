@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.files import FileSystem
 from kerbside.functions.times import OBSERVATION_TIME, as_timestamp, is_quarter, month_label, parse_timestamp
 from kerbside.operators.families import family_of, sparse_metrics
 from kerbside.operators.observations import with_start
 from kerbside.operators.profiling import fill_report
 from kerbside.operators.versions import newest
 from kerbside.sources.tables import read_table, small_table
-from kerbside.targets import FolderTarget, Target, scratch_target
+from kerbside.targets import Target, scratch_target
+from kerbside.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-OBSERVATIONS_BY_MONTH = "OBSERVATIONS_BY_MONTH"
 PRUNED_PATIENTS = "PATIENT_PRUNED"
 STATUS_HISTORY = "PATIENT_STATUS_HISTORY"
 
@@ -26,17 +28,17 @@ UNKNOWN_MONTH = "unknown"
 _STATUSES = ("activestatus", "smokingstatus")
 
 
-def export_observation_folders(spark: SparkSession, data_dir: str, target: FolderTarget | None = None) -> DataFrame:
-    """Store all observations in one Parquet folder per month of their start, and describe each month as stored.
+def export_observation_folders(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+    """Export all observations as plain Parquet, in one folder per month of their start, and describe each month.
 
     Rebalancing gives files of even size: it merges the rows of small months and splits those of large ones.
     """
-    target = target or scratch_target(spark, "observation-export")
+    path = (export_path or new_folder(spark, "observation-export")).rstrip("/")
     month = F.coalesce(month_label(parse_timestamp("start_time", OBSERVATION_TIME)), F.lit(UNKNOWN_MONTH))
     observations = read_table(spark, data_dir, "observations").withColumn("start_month", month)
-    target.overwrite(OBSERVATIONS_BY_MONTH, observations.hint("rebalance", "start_month"), partition_by=["start_month"])
+    _replace_export(observations.hint("rebalance", "start_month"), path, "start_month")
     return (
-        with_start(target.read(OBSERVATIONS_BY_MONTH))
+        with_start(spark.read.schema(observations.schema).parquet(path))
         .groupBy("start_month")
         .agg(
             F.count("*").alias("row_count"),
@@ -47,9 +49,21 @@ def export_observation_folders(spark: SparkSession, data_dir: str, target: Folde
     )
 
 
-def read_month(target: FolderTarget, month: str) -> DataFrame:
-    """The exported observations of one month, such as ``2024-02``. No file of another month is opened."""
-    return target.read(OBSERVATIONS_BY_MONTH).where(F.col("start_month") == month)
+def _replace_export(rows: DataFrame, path: str, partition: str) -> None:
+    """Write beside ``path`` and then swap, so a write that stops leaves the earlier export. That one is kept too."""
+    files, run = FileSystem(rows.sparkSession, path), uuid.uuid4().hex
+    if set(files.glob(f"{path}/[^_.]*")) - set(files.glob(f"{path}/{partition}=*")):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    rows.write.parquet(f"{path}.draft-{run}", partitionBy=partition)
+    if files.exists(path):
+        files.publish(path, f"{path}.replaced-{run}")
+        log.info("the earlier export is kept as %s.replaced-%s", path, run)
+    files.publish(f"{path}.draft-{run}", path)
+
+
+def read_month(spark: SparkSession, export_path: str, month: str) -> DataFrame:
+    """The exported observations of one month, such as ``2024-02``. No rows of another month are read."""
+    return spark.read.parquet(export_path).where(F.col("start_month") == month)
 
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ from kerbside.operators.families import FAMILY_TABLES, select_family
 from kerbside.operators.indicators import condensed, present, rollup, with_plain_names
 from kerbside.operators.observations import DELETED, OBSERVATION_TABLES
 from kerbside.operators.profiling import profile_tables
-from kerbside.operators.shifts import CONVERTED_TIMES, shift_measures, with_converted_times
+from kerbside.operators.shifts import CONVERTED_TIMES, SHIFT_TABLE, shift_measures, with_converted_times
+from kerbside.plans.journal import Journal
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import FEEDS, INDICATORS, Indicator, Layout
 from kerbside.targets import Target
@@ -27,8 +28,6 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SHIFT_TABLE = "SHIFT_MEASURES"
-
 _ROLLUP_TABLES = {indicator.rollup_table: indicator for indicator in INDICATORS}
 
 
@@ -98,6 +97,7 @@ def load_feed(
     """
     steps = _chosen(table_steps(feed, options), tables)
     records = read_feed(target.spark, feed, extract, options)
+    mark_as_changing(target, steps)
     if len(steps) != 1 or SHIFT_TABLE in steps:
         return _load_from_cache(feed, records, steps, target)
     [(table, step)] = steps.items()
@@ -133,6 +133,7 @@ def load_file(
     """Overwrite ``table`` with any extract, or add to it, keeping the columns with the given raw ``headers`` or all."""
     records = extract.read_raw(target.spark, layout or {})
     chosen = select_headers(records, headers)
+    mark_as_changing(target, [table])
     if not append:
         return _load_row_by_row(extract.path, records, table, chosen, target)
     before = target.count(table) if target.exists(table) else 0
@@ -141,10 +142,24 @@ def load_file(
     return _logged(LoadReport(Tally(extract.path, written.row_count - before, records.schema), [written]))
 
 
+def mark_as_changing(target: Target, tables: Collection[str]) -> None:
+    """Keep a later resumed load from taking these tables for complete. Call it before they are written."""
+    changing = {table.upper() for table in tables}
+    for feed in FEEDS:
+        if not changing.isdisjoint(table_steps(feed)):
+            journal = Journal(target, feed)
+            journal.note(changing & {state.table_name for state in journal.states if state.complete}, complete=False)
+
+
 def write_table(target: Target, table: str, rows: DataFrame) -> Tally:
     """Overwrite a table and count what it then holds."""
-    target.overwrite(table, rows)
-    return Tally(table, target.count(table), rows.schema)
+    counted = target.overwrite(table, rows)
+    return Tally(table, target.count(table) if counted is None else counted, rows.schema)
+
+
+def report_table(job: str) -> str:
+    """The name under which a job's result is stored."""
+    return f"REPORT_{job.upper()}"
 
 
 def _load_from_cache(feed: str, records: DataFrame, steps: Mapping[str, Transform], target: Target) -> LoadReport:

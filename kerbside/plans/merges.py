@@ -1,12 +1,11 @@
 """Incremental loads: a delivery is merged into a stored table instead of the table being loaded anew.
 
-Only the stored rows that share a key with the delivery are regrouped, and only their files are written again. Every
+A delivery is reduced and stored as a part of its own, and the parts are combined when the table is read. Every
 merge here can be repeated, and deliveries can come in any order, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,57 +13,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.actions import cached, run_together
-from kerbside.operators.indicators import present, rollup
+from kerbside.operators.indicators import rollup
 from kerbside.operators.observations import DELETED, latest_versions
 from kerbside.operators.shifts import current_forms, with_converted_times
 from kerbside.sources.layouts import INDICATORS, MEDICINE, Indicator
-from kerbside.sources.tables import read_table, small_table
-from kerbside.targets import FolderTarget, scratch_target
+from kerbside.sources.tables import read_table
+from kerbside.targets import FolderTarget, MergedTable, distinct_rows, scratch_target
 
-OBSERVATION_VERSIONS = "OBSERVATION_CURRENT"
-OBSERVATIONS_WITHOUT_ID = "OBSERVATION_WITHOUT_ID"
-CURRENT_SHIFTS = "SHIFT_CURRENT"
-SHIFTS_WITHOUT_ID = "SHIFT_WITHOUT_ID"
 
-MERGED_FEEDS = ("observations", "shift_reports", *(indicator.feed for indicator in INDICATORS))
+def _stamped_forms(forms: DataFrame) -> DataFrame:
+    return current_forms(forms, inserted_in=F.min("inserted_in"), updated_in=F.max("updated_in"))
 
-# Where the replays below divide a raw table into the first load and the delivery that follows it.
-SECOND_DELIVERY_FROM = date(2024, 1, 1)
 
+OBSERVATION_VERSIONS = MergedTable("OBSERVATION_CURRENT", latest_versions)
+OBSERVATIONS_WITHOUT_ID = MergedTable("OBSERVATION_WITHOUT_ID", distinct_rows)
+CURRENT_SHIFTS = MergedTable("SHIFT_CURRENT", _stamped_forms)
+SHIFTS_WITHOUT_ID = MergedTable("SHIFT_WITHOUT_ID", distinct_rows)
 
-def merge_into(
-    target: FolderTarget,
-    table: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    batch: int | None = None,
-) -> None:
-    """Merge rows into a table with the same columns, creating it if it is missing.
+MERGED_FEEDS = ("observations", "shift_reports", *(indicator.feed for indicator in INDICATORS))
 
-    ``combine`` reduces stored and new rows together to at most one per key. A stream passes its ``batch`` number,
-    so that a batch that runs again is merged only once.
-    """
-    if not target.exists(table):
-        target.append(table, combine(rows), batch)
-        return
-    target.revise(
-        table,
-        incoming=rows.select(*keys).distinct(),
-        on=" AND ".join(f"stored.{key} <=> incoming.{key}" for key in keys),
-        replacement=lambda matched: combine(matched.unionByName(rows)),
-        batch=batch,
-    )
+# Where the replays below divide a raw table into the first load and the delivery that follows it.
+SECOND_DELIVERY_FROM = date(2024, 1, 1)
 
 
-def _set_aside(target: FolderTarget, table: str, rows: DataFrame, delivery: int) -> None:
-    """Keep a delivery's unusable rows, in place of those that an earlier attempt at the same delivery left."""
-    numbered = rows.withColumn("delivery", F.lit(delivery))
-    if not target.exists(table):
-        target.append(table, numbered)
-        return
-    number = small_table(target.spark, [(delivery,)], "delivery int")
-    target.revise(table, number, "stored.delivery = incoming.delivery", replacement=lambda _: numbered)
+def _set_aside(rows: DataFrame, key: str, delivery: int) -> DataFrame:
+    """A delivery's rows without a key, each with its number of ``copies``. A second attempt gives the same rows."""
+    unusable = rows.where(F.isnull(key)).withColumn("delivery", F.lit(delivery))
+    return unusable.groupBy(*unusable.columns).agg(F.count("*").alias("copies"))
 
 
 def merge_action(delivery: int) -> Column:
@@ -85,45 +60,43 @@ def merge_observations(target: FolderTarget, rows: DataFrame, delivery: int) ->
     run_together(
         target.spark,
         [
-            lambda: merge_into(target, OBSERVATION_VERSIONS, rows, ["id"], latest_versions),
-            lambda: _set_aside(target, OBSERVATIONS_WITHOUT_ID, rows.where("id IS NULL"), delivery),
+            lambda: OBSERVATION_VERSIONS.merge(target, rows),
+            lambda: OBSERVATIONS_WITHOUT_ID.merge(target, _set_aside(rows, "id", delivery)),
         ],
     )
 
 
 def current_observations(target: FolderTarget) -> DataFrame:
     """The latest version of every merged observation that has not been withdrawn."""
-    return target.read(OBSERVATION_VERSIONS).where(f"NOT {DELETED}")
+    return OBSERVATION_VERSIONS.read(target).where(f"NOT {DELETED}")
 
 
 def merge_shift_reports(target: FolderTarget, rows: DataFrame, delivery: int) -> None:
     """Apply a numbered delivery of new and corrected shift forms. The table keeps each form's rebuilt times."""
-    combine = partial(current_forms, inserted_in=F.min("inserted_in"), updated_in=F.max("updated_in"))
     forms = _stamped(with_converted_times(rows.where("shift_report_id IS NOT NULL")), delivery)
     run_together(
         target.spark,
         [
-            lambda: merge_into(target, CURRENT_SHIFTS, forms, ["shift_report_id"], combine),
-            lambda: _set_aside(target, SHIFTS_WITHOUT_ID, rows.where("shift_report_id IS NULL"), delivery),
+            lambda: CURRENT_SHIFTS.merge(target, forms),
+            lambda: SHIFTS_WITHOUT_ID.merge(target, _set_aside(rows, "shift_report_id", delivery)),
         ],
     )
 
 
-def merged_rollup_table(indicator: Indicator) -> str:
-    """The name of the rollup that :func:`merge_rollup` maintains."""
-    return f"{indicator.rollup_table}_MERGED"
+def merged_rollup(indicator: Indicator) -> MergedTable:
+    """The rollup that :func:`merge_rollup` maintains."""
+
+    def combine(groups: DataFrame) -> DataFrame:
+        # A group was last updated by the first delivery that brought its newest record.
+        updated = F.expr("max_by(updated_in, struct(patientid, -updated_in)) AS updated_in")
+        return rollup(groups, indicator, F.min("inserted_in").alias("inserted_in"), updated)
+
+    return MergedTable(f"{indicator.rollup_table}_MERGED", combine)
 
 
 def merge_rollup(target: FolderTarget, indicator: Indicator, rows: DataFrame, delivery: int) -> None:
     """Fold a numbered delivery of indicator rows into the stored rollup; earlier detail rows are not needed."""
-    # A group was last updated by the first delivery that brought its newest record.
-    stamps = [
-        F.min("inserted_in").alias("inserted_in"),
-        F.expr("max_by(updated_in, struct(patientid, -updated_in)) AS updated_in"),
-    ]
-    new = _stamped(present(rows, indicator).select(*indicator.rollup_keys, "patientid"), delivery)
-    table = merged_rollup_table(indicator)
-    merge_into(target, table, new, indicator.rollup_keys, lambda both: rollup(both, indicator, *stamps))
+    merged_rollup(indicator).merge(target, _stamped(rows, delivery))
 
 
 def merge_delivery(target: FolderTarget, feed: str, rows: DataFrame, delivery: int) -> None:
@@ -161,7 +134,7 @@ def upsert_shift_reports(
     merge_shift_reports(target, reports.where(~_received_from(since)), delivery=1)
     merge_shift_reports(target, reports.where(_received_from(since)), delivery=2)
     shown = ("shift_report_id", "shift_report_date", "site", "medical_consults", "turned_away", "received_at")
-    return target.read(CURRENT_SHIFTS).select(*shown, merge_action(delivery=2))
+    return CURRENT_SHIFTS.read(target).select(*shown, merge_action(delivery=2))
 
 
 def merge_indicator_rollup(
@@ -172,5 +145,5 @@ def merge_indicator_rollup(
     medicines = read_table(spark, data_dir, MEDICINE.feed)
     merge_rollup(target, MEDICINE, medicines.where(~_received_from(since)), delivery=1)
     merge_rollup(target, MEDICINE, medicines.where(_received_from(since)), delivery=2)
-    stored = target.read(merged_rollup_table(MEDICINE))
+    stored = merged_rollup(MEDICINE).read(target)
     return stored.select(*MEDICINE.rollup_keys, "patientid", merge_action(delivery=2))

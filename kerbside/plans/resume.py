@@ -2,20 +2,19 @@
 
 A journal table in the target records which table is complete for which input. A table is marked as pending before
 it is touched and as complete only after its write has finished, so a half-written table never counts as complete.
-The journal knows only of loads made through this module.
+Every other load marks the tables that it overwrites as pending too.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.actions import cached
 from kerbside.operators.columns import union_all
-from kerbside.operators.versions import newest
+from kerbside.plans.journal import Journal
 from kerbside.plans.loads import STANDARD, LoadOptions, Tally, read_feed, table_steps, write_table
 from kerbside.sources.extracts import Extract
 from kerbside.sources.tables import small_table
@@ -23,15 +22,9 @@ from kerbside.targets import Target
 
 log = logging.getLogger(__name__)
 
-_JOURNAL_COLUMNS = "table_name string, run int, complete boolean, fingerprint string"
 _COMPLETED_COLUMNS = "table_name string, finished_in_run int, column_count int, row_count bigint"
 
 
-def journal_table(feed: str) -> str:
-    """The name of a feed's journal. Feeds have one each, so that they can load at the same time."""
-    return f"{feed.upper()}_LOAD_JOURNAL"
-
-
 def fingerprint(spark: SparkSession, extract: Extract, options: LoadOptions = STANDARD) -> str:
     """A digest of how an extract is read and of the names, sizes and modification times of its files."""
     listing = spark.read.format("binaryFile").load(extract.path)
@@ -42,25 +35,19 @@ def fingerprint(spark: SparkSession, extract: Extract, options: LoadOptions = ST
 def resume_load(feed: str, extract: Extract, target: Target, options: LoadOptions = STANDARD) -> list[Tally]:
     """Write, one after the other, the feed's tables that are not yet complete for this input; report those written."""
     current = fingerprint(target.spark, extract, options)
-    states = _table_states(target, feed)
-    complete = {state.table_name for state in states if state.complete and state.fingerprint == current}
+    journal = Journal(target, feed)
+    complete = {state.table_name for state in journal.states if state.complete and state.fingerprint == current}
     pending = {table: step for table, step in table_steps(feed, options).items() if table not in complete}
     if not pending:
         log.info("all tables of %s are complete", feed)
         return []
 
-    run = max((state.run for state in states), default=0) + 1
-
-    def note(tables: Collection[str], finished: bool) -> None:
-        entries = [(table, run, finished, current) for table in tables]
-        target.append(journal_table(feed), small_table(target.spark, entries, _JOURNAL_COLUMNS))
-
     written = []
     with cached(read_feed(target.spark, feed, extract, options)) as records:
-        note(pending, finished=False)
+        journal.note(pending, complete=False)
         for table, step in pending.items():
             written.append(write_table(target, table, step(records)))
-            note([table], finished=True)
+            journal.note([table], complete=True, fingerprint=current)
             log.info("wrote %s", written[-1])
     return written
 
@@ -68,17 +55,10 @@ def resume_load(feed: str, extract: Extract, target: Target, options: LoadOption
 def completed_tables(feed: str, target: Target) -> DataFrame:
     """The feed's complete tables as they are stored: ``finished_in_run``, ``column_count`` and ``row_count``."""
     described = [small_table(target.spark, [], _COMPLETED_COLUMNS)]
-    for state in _table_states(target, feed):
+    for state in Journal(target, feed).states:
         if state.complete:
             rows = target.read(state.table_name)
             facts = {"table_name": state.table_name, "finished_in_run": state.run, "column_count": len(rows.columns)}
             literals = [F.lit(value).alias(name) for name, value in facts.items()]
             described.append(rows.select(*literals, F.count("*").alias("row_count")))
     return union_all(described)
-
-
-def _table_states(target: Target, feed: str) -> list[Row]:
-    """The last journal entry of each table."""
-    if not target.exists(journal_table(feed)):
-        return []
-    return newest(target.read(journal_table(feed)), ["table_name"], ["run", "complete"]).collect()

@@ -10,7 +10,8 @@ from kerbside.operators import uploads
 from kerbside.operators.columns import union_all
 from kerbside.operators.families import FAMILY_TABLES, select_family
 from kerbside.operators.profiling import fill_report
-from kerbside.sources.layouts import OBSERVATIONS, Layout
+from kerbside.plans.loads import mark_as_changing
+from kerbside.sources.layouts import OBSERVATIONS, PATIENT_KEYS, Layout
 from kerbside.sources.tables import read_table, small_table
 from kerbside.targets import Target, scratch_target
 from kerbside.workspace import materialize
@@ -19,9 +20,6 @@ UNSOUND_OBSERVATION_LINES = "UNSOUND_OBSERVATION_LINES"
 UNSOUND_PATIENT_LINES = "UNSOUND_PATIENT_LINES"
 REFUSED_PATIENT_FILES = "REFUSED_PATIENT_FILES"
 
-# More names than this mean that data lines were taken for headers. No database would accept such a table.
-MAX_COLUMNS = 10_000
-
 _SCANNED_COLUMNS = (
     "id",
     "action",
@@ -53,10 +51,10 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, target: Target | None = N
 
 
 def load_patient_uploads(files: DataFrame, target: Target) -> list[str]:
-    """Overwrite the patient tables with the union of the files' columns, as text, and name the tables written.
+    """Overwrite the six patient tables with the union of the files' columns, as text, and name those that get any.
 
     Each distinct content is read once. Files with an unusable header and unsound lines are set aside. A table for
-    which the accepted files have no column at all cannot be written, and is left as it was.
+    which the accepted files have no column at all is left with the key columns and no rows.
     """
     distinct = materialize(files.groupBy("content").agg(F.min("file_id").alias("file_id")), "distinct-uploads")
     judged = uploads.with_header_flaw(uploads.with_header(distinct))
@@ -64,7 +62,9 @@ def load_patient_uploads(files: DataFrame, target: Target) -> list[str]:
     refused = judged.where("header_flaw IS NOT NULL").selectExpr("file_id", "header_line", "header_flaw AS reason")
     tables = _family_tables(accepted)
     set_aside = {REFUSED_PATIENT_FILES: refused, UNSOUND_PATIENT_LINES: uploads.unsound_lines(accepted)}
-    target.overwrite_all(tables | set_aside)
+    emptied = small_table(target.spark, [], ", ".join(f"{key} string" for key in PATIENT_KEYS))
+    mark_as_changing(target, FAMILY_TABLES)
+    target.overwrite_all(dict.fromkeys(FAMILY_TABLES, emptied) | tables | set_aside)
     return list(tables)
 
 
@@ -80,10 +80,7 @@ def _family_tables(files: DataFrame) -> dict[str, DataFrame]:
 def _column_names(files: DataFrame) -> list[str]:
     """The names in any of the files, in the order in which they usually come."""
     named = files.selectExpr("posexplode(names) AS (at, name)").where("name <> ''")
-    found = named.groupBy("name").agg(F.avg("at").alias("at")).orderBy("at", "name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different column names")
-    return [row.name for row in found]
+    return [row.name for row in named.groupBy("name").agg(F.avg("at").alias("at")).orderBy("at", "name").collect()]
 
 
 def load_drifting_patient_files(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

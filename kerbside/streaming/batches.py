@@ -6,15 +6,20 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.actions import cached
-from kerbside.targets import FolderTarget
+from kerbside.targets import FolderTarget, MergedTable
 
 log = logging.getLogger(__name__)
 
 ApplyBatch = Callable[[FolderTarget, DataFrame, int], None]
 
+# The values of a batch are located on a grid of this many cells, and described by at most this many ranges.
+_CELLS = 4096
+_RANGES = 64
+
 
 def start_batches(
     stream: DataFrame, target: FolderTarget, name: str, apply_batch: ApplyBatch, interval: str | None = None
@@ -34,6 +39,24 @@ def start_batches(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def stored_so_far(target: FolderTarget, table: str, like: DataFrame) -> DataFrame:
-    """The rows that earlier batches left in a table. Before the first, no rows with the columns of ``like``."""
-    return target.read(table) if target.exists(table) else like.limit(0)
+def stored_so_far(target: FolderTarget, table: MergedTable, like: DataFrame) -> DataFrame:
+    """The parts that earlier batches left in a table. Before the first, no rows with the columns of ``like``."""
+    return target.read(table.name) if target.exists(table.name) else like.limit(0)
+
+
+def within_reach(rows: DataFrame, column: str, step: int = 1) -> str:
+    """An SQL condition that all values of a batch's integer column meet, and that skips gaps wider than ``step``.
+
+    It consists of ranges, which Spark hands to the Parquet reader. A table that is stored in the order of that column
+    is then read only where the batch reaches.
+    """
+    values = rows.select(column).dropna()
+    low, high = values.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return "false"
+    cells = values.groupBy(F.expr(f"{column} div {(high - low) // _CELLS + 1}")).agg(F.min(column), F.max(column))
+    _, lows, highs = zip(*sorted(cells.collect()))
+    gaps = sorted(((lows[at] - highs[at - 1], at) for at in range(1, len(lows))), reverse=True)
+    cuts = sorted(at for width, at in gaps[: _RANGES - 1] if width > step)
+    ranges = zip([0, *cuts], [*cuts, len(lows)])
+    return " OR ".join(f"{column} BETWEEN {lows[first]} AND {highs[beyond - 1]}" for first, beyond in ranges)

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.indicators import present, rollup
-from kerbside.plans.merges import merge_into
 from kerbside.sources.layouts import Indicator
 from kerbside.streaming.batches import start_batches
-from kerbside.targets import FolderTarget
+from kerbside.targets import FolderTarget, MergedTable
+
+
+def live_rollup(indicator: Indicator) -> MergedTable:
+    """The rollup that :func:`start_rollup` maintains."""
 
+    def combine(sightings: DataFrame) -> DataFrame:
+        arrivals = [F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")]
+        return rollup(sightings, indicator, *arrivals)
 
-def live_rollup_table(indicator: Indicator) -> str:
-    """The name of the rollup that :func:`start_rollup` maintains."""
-    return f"{indicator.rollup_table}_LIVE"
+    return MergedTable(f"{indicator.rollup_table}_LIVE", combine)
 
 
 def start_rollup(
@@ -27,10 +29,4 @@ def start_rollup(
     sightings = present(rows, indicator).selectExpr(
         *indicator.rollup_keys, "patientid", "received_at AS first_received", "received_at AS last_received"
     )
-    return start_batches(sightings, target, f"{indicator.kind}-rollup", partial(_fold_in, indicator), interval)
-
-
-def _fold_in(indicator: Indicator, target: FolderTarget, sightings: DataFrame, batch: int) -> None:
-    arrivals = [F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")]
-    table = live_rollup_table(indicator)
-    merge_into(target, table, sightings, indicator.rollup_keys, lambda both: rollup(both, indicator, *arrivals), batch)
+    return start_batches(sightings, target, f"{indicator.kind}-rollup", live_rollup(indicator).merge, interval)

@@ -1,7 +1,7 @@
 """Matching observations to the shifts during which they started, whichever of the two arrives first.
 
-Both sides are kept as narrow tables by site and hour. A batch joins only its own rows with the other side's table, so
-no match is computed a second time.
+Both sides are kept as narrow tables in the order of their days. A batch joins its own rows with the other side's
+rows of the same days, and never reads the stored matches.
 """
 
 from __future__ import annotations
@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.actions import run_together
-from kerbside.functions.times import HOUR, period_start
-from kerbside.operators.columns import union_all
+from kerbside.functions.times import DAY, HOUR, period_start
 from kerbside.operators.intervals import with_periods
 from kerbside.operators.joins import salted_join
 from kerbside.operators.observations import with_start
 from kerbside.operators.shifts import worked_shifts
-from kerbside.streaming.batches import start_batches, stored_so_far
-from kerbside.targets import FolderTarget
+from kerbside.streaming.batches import start_batches, stored_so_far, within_reach
+from kerbside.targets import FolderTarget, MergedTable, distinct_rows
 
-MATCHES = "SHIFT_OBSERVATION_MATCHES"
-SHIFT_HOURS = "MATCHED_SHIFT_HOURS"
-OBSERVATION_STARTS = "MATCHED_OBSERVATION_STARTS"
+MATCHES = MergedTable("SHIFT_OBSERVATION_MATCHES", distinct_rows)
+SHIFT_HOURS = MergedTable("MATCHED_SHIFT_HOURS", distinct_rows, sort_by=["hour"])
+OBSERVATION_STARTS = MergedTable("MATCHED_OBSERVATION_STARTS", distinct_rows, sort_by=["hour", "observation_id"])
 
 _PLACE = ("site", "hour")
 _PAIR = ("shift_report_id", "observation_id")
@@ -51,20 +50,13 @@ def start_matching(
 def _match_batch(target: FolderTarget, rows: DataFrame, batch: int) -> None:
     shift_hours = rows.where(F.isnotnull("shift_report_id")).select(*_SHIFT_COLUMNS).distinct()
     starts = rows.where(F.isnotnull("observation_id")).select(*_OBSERVATION_COLUMNS).distinct()
-    earlier_hours = stored_so_far(target, SHIFT_HOURS, like=shift_hours)
-    earlier_starts = stored_so_far(target, OBSERVATION_STARTS, like=starts)
+    same_days = within_reach(rows, "hour", step=DAY)
+    earlier_hours = stored_so_far(target, SHIFT_HOURS, like=shift_hours).where(same_days)
+    earlier_starts = stored_so_far(target, OBSERVATION_STARTS, like=starts).where(same_days)
 
-    found = _pairs(starts, earlier_hours.union(shift_hours)).union(_pairs(earlier_starts, shift_hours)).distinct()
-    # Only matches with an id of this batch can be found again, so the others never reach the shuffle.
-    matches = stored_so_far(target, MATCHES, like=found)
-    known = union_all(matches.join(rows.select(side).distinct(), side, "left_semi") for side in _PAIR)
-
-    additions = {
-        MATCHES: found.join(known, list(_PAIR), "left_anti"),
-        SHIFT_HOURS: shift_hours,
-        OBSERVATION_STARTS: starts,
-    }
-    run_together(target.spark, [partial(target.append, table, new, batch) for table, new in additions.items()])
+    found = _pairs(starts, earlier_hours.union(shift_hours)).union(_pairs(earlier_starts, shift_hours))
+    additions = [(MATCHES, found), (SHIFT_HOURS, shift_hours), (OBSERVATION_STARTS, starts)]
+    run_together(target.spark, [partial(table.merge, target, new, batch) for table, new in additions])
 
 
 def _pairs(starts: DataFrame, shift_hours: DataFrame) -> DataFrame:

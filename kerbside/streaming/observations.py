@@ -5,28 +5,31 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.actions import run_together
 from kerbside.functions.times import MINUTE, as_timestamp
 from kerbside.operators.intervals import merge_sessions
 from kerbside.operators.observations import IS_TOPIC, MASTER_COLUMNS, OBSERVATION_TABLES, with_start
+from kerbside.plans.loads import mark_as_changing
 from kerbside.streaming.batches import start_batches
-from kerbside.targets import FolderTarget
-
-SESSIONS = "OBSERVER_SESSIONS"
+from kerbside.targets import FolderTarget, MergedTable
 
 # The longest pause between two starts within one session.
 SESSION_GAP = 30 * MINUTE
 
 _SESSION_COUNTS = ("row_count", "topic_rows")
 
+SESSIONS = MergedTable(
+    "OBSERVER_SESSIONS", partial(merge_sessions, key="observer", gap=SESSION_GAP, counts=_SESSION_COUNTS)
+)
+
 
 def start_observation_load(
     observations: DataFrame, target: FolderTarget, interval: str | None = None
 ) -> StreamingQuery:
     """Append every row of a stream of observations exactly once to the master table and to the task table."""
+    mark_as_changing(target, OBSERVATION_TABLES)
     return start_batches(observations.select(*MASTER_COLUMNS, "task"), target, "observation-load", _append, interval)
 
 
@@ -41,27 +44,10 @@ def start_sessions(observations: DataFrame, target: FolderTarget, interval: str
     single_row_sessions = rows.selectExpr(
         "observer", "start_at", "start_at AS end_at", "1L AS row_count", f"bigint({IS_TOPIC}) AS topic_rows"
     )
-    return start_batches(single_row_sessions, target, "observer-sessions", _extend_sessions, interval)
+    return start_batches(single_row_sessions, target, "observer-sessions", SESSIONS.merge, interval)
 
 
 def observer_sessions(target: FolderTarget) -> DataFrame:
     """All sessions as they stand, open ones too."""
     times = [as_timestamp("start_at").alias("first_start"), as_timestamp("end_at").alias("last_start")]
-    return target.read(SESSIONS).select("observer", *times, *_SESSION_COUNTS)
-
-
-def _extend_sessions(target: FolderTarget, new: DataFrame, batch: int) -> None:
-    merged = partial(merge_sessions, key="observer", gap=SESSION_GAP, counts=_SESSION_COUNTS)
-    if not target.exists(SESSIONS):
-        target.append(SESSIONS, merged(new), batch)
-        return
-    spans = new.groupBy("observer").agg(
-        F.expr(f"min(start_at) - {SESSION_GAP} AS earliest"), F.expr(f"max(end_at) + {SESSION_GAP} AS latest")
-    )
-    target.revise(
-        SESSIONS,
-        incoming=spans,
-        on="stored.observer = incoming.observer AND end_at >= earliest AND start_at <= latest",
-        replacement=lambda within_reach: merged(within_reach.unionByName(new)),
-        batch=batch,
-    )
+    return SESSIONS.read(target).select("observer", *times, *_SESSION_COUNTS)

@@ -8,12 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.shifts import with_report_day
 from kerbside.operators.versions import newest
-from kerbside.plans.merges import merge_into
-from kerbside.streaming.batches import start_batches, stored_so_far
-from kerbside.targets import FolderTarget
-
-DAILY_TOTALS = "SHIFT_DAILY_TOTALS"
-COUNTED_FORMS = "SHIFT_COUNTED_FORMS"
+from kerbside.streaming.batches import start_batches, stored_so_far, within_reach
+from kerbside.targets import FolderTarget, MergedTable
 
 _FORM = ("shift_report_id",)
 _FORM_PRECEDENCE = ("received_at", "turned_away", "patient_conversations", "city", "shift_report_date")
@@ -21,6 +17,19 @@ _DAY = ("city", "report_day")
 _TOTALS = ("form_count", "conversations", "total_turned_away")
 
 
+def _current(forms: DataFrame) -> DataFrame:
+    return newest(forms, _FORM, _FORM_PRECEDENCE)
+
+
+def _per_day(changes: DataFrame) -> DataFrame:
+    totals = changes.groupBy(*_DAY).agg(*(F.sum(total).alias(total) for total in _TOTALS))
+    return totals.where(" OR ".join(f"{total} <> 0" for total in _TOTALS))
+
+
+DAILY_TOTALS = MergedTable("SHIFT_DAILY_TOTALS", _per_day)
+COUNTED_FORMS = MergedTable("SHIFT_COUNTED_FORMS", _current, sort_by=_FORM)
+
+
 def start_daily_totals(reports: DataFrame, target: FolderTarget, interval: str | None = None) -> StreamingQuery:
     """Keep forms, conversations and people turned away per city and day of filing, from a stream of shift reports.
 
@@ -31,18 +40,12 @@ def start_daily_totals(reports: DataFrame, target: FolderTarget, interval: str |
 
 
 def _revise(target: FolderTarget, forms: DataFrame, batch: int) -> None:
-    counted = stored_so_far(target, COUNTED_FORMS, like=forms)
-    before = counted.join(forms.select(*_FORM).distinct(), list(_FORM), "left_semi")
+    counted = stored_so_far(target, COUNTED_FORMS, like=forms).where(within_reach(forms, *_FORM))
+    before = _current(counted.join(forms.select(*_FORM).distinct(), list(_FORM), "left_semi"))
     after = _current(before.unionByName(forms))
-    changes = _contributions(after, +1).unionByName(_contributions(before, -1))
-    totals = _per_day(stored_so_far(target, DAILY_TOTALS, like=changes).unionByName(changes))
     # The totals go first: should the batch run again, the forms must still show what has to be taken back.
-    target.overwrite(DAILY_TOTALS, totals.where("form_count > 0"), batch=batch)
-    merge_into(target, COUNTED_FORMS, forms, _FORM, _current, batch)
-
-
-def _current(forms: DataFrame) -> DataFrame:
-    return newest(forms, _FORM, _FORM_PRECEDENCE)
+    DAILY_TOTALS.merge(target, _contributions(after, +1).unionByName(_contributions(before, -1)), batch)
+    COUNTED_FORMS.merge(target, forms, batch)
 
 
 def _contributions(forms: DataFrame, sign: int) -> DataFrame:
@@ -52,7 +55,3 @@ def _contributions(forms: DataFrame, sign: int) -> DataFrame:
         f"{sign}L * coalesce(patient_conversations, 0) AS conversations",
         f"{sign}L * coalesce(turned_away, 0) AS total_turned_away",
     )
-
-
-def _per_day(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_DAY).agg(*(F.sum(total).alias(total) for total in _TOTALS))

@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.plans.merges import merge_into
 from kerbside.streaming.batches import start_batches
-from kerbside.targets import FolderTarget
-
-REGISTER = "UPLOAD_REGISTER"
+from kerbside.targets import FolderTarget, MergedTable
 
 # Content is identified by its length and SHA-256 digest, so the text itself is never shuffled or stored.
 _CONTENT = ("digest", "content_bytes", "feed")
 
 
+def _per_content(uploads: DataFrame) -> DataFrame:
+    return uploads.groupBy(*_CONTENT).agg(
+        F.expr("min_by(file_id, struct(received_at, file_id)) AS file_id"),
+        F.min("received_at").alias("received_at"),
+        F.sum("upload_count").alias("upload_count"),
+    )
+
+
+REGISTER = MergedTable("UPLOAD_REGISTER", _per_content)
+
+
 def start_upload_register(files: DataFrame, target: FolderTarget, interval: str | None = None) -> StreamingQuery:
     """Register a stream of uploads: per feed and content, the earliest upload and the number of uploads."""
     uploads = files.selectExpr(
@@ -26,21 +34,9 @@ def start_upload_register(files: DataFrame, target: FolderTarget, interval: str
         "received_at",
         "1L AS upload_count",
     )
-    return start_batches(uploads, target, "upload-register", _register, interval)
+    return start_batches(uploads, target, "upload-register", REGISTER.merge, interval)
 
 
 def upload_register(target: FolderTarget) -> DataFrame:
     """The register as it stands."""
-    return target.read(REGISTER).select("file_id", "feed", "received_at", "upload_count", "content_bytes")
-
-
-def _register(target: FolderTarget, uploads: DataFrame, batch: int) -> None:
-    merge_into(target, REGISTER, uploads, _CONTENT, _per_content, batch)
-
-
-def _per_content(uploads: DataFrame) -> DataFrame:
-    return uploads.groupBy(*_CONTENT).agg(
-        F.expr("min_by(file_id, struct(received_at, file_id)) AS file_id"),
-        F.min("received_at").alias("received_at"),
-        F.sum("upload_count").alias("upload_count"),
-    )
+    return REGISTER.read(target).select("file_id", "feed", "received_at", "upload_count", "content_bytes")

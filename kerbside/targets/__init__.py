@@ -3,5 +3,6 @@
 from kerbside.targets.base import Target
 from kerbside.targets.database import DatabaseTarget
 from kerbside.targets.folder import FolderTarget, scratch_target
+from kerbside.targets.merged import MergedTable, distinct_rows
 
-__all__ = ["DatabaseTarget", "FolderTarget", "Target", "scratch_target"]
+__all__ = ["DatabaseTarget", "FolderTarget", "MergedTable", "Target", "distinct_rows", "scratch_target"]

@@ -18,8 +18,8 @@ class Target(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Create the table, or replace its rows and columns."""
+    def overwrite(self, table: str, rows: DataFrame) -> int | None:
+        """Create the table, or replace its rows and columns. Gives the number of rows, if that had to be counted."""
 
     @abstractmethod
     def append(self, table: str, rows: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Tables as Parquet files below one folder.
 
 Every write goes to a new folder ``<root>/<TABLE>/data-<id>`` and then publishes a small numbered manifest that
-lists the paths making up the table. A write that stops therefore leaves the earlier table as it was, and a job may
+lists the folders making up the table. A write that stops therefore leaves the earlier table as it was, and a job may
 read the table that it is replacing. Nothing is ever removed; :meth:`FolderTarget.superseded_files` tells a
 retention job what may go. Each table takes one writer at a time.
 """
@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.files import FileSystem
@@ -62,73 +61,33 @@ class FolderTarget(Target):
 
     def read(self, table: str) -> DataFrame:
         manifest = self._written_manifest(table)
-        return self._scan(table, manifest, manifest.paths)
+        paths = [f"{self._folder(table)}/{path}" for path in manifest.paths]
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def overwrite(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None
-    ) -> None:
-        manifest = self._manifest(table)
-        if not manifest.includes(batch):
-            self._write(table, rows, manifest, keep=[], partition_by=partition_by, batch=batch)
+    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._write(table, rows, self._manifest(table), keep=[], partition_by=partition_by)
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
         manifest = self._manifest(table)
         if not manifest.includes(batch):
             self._amend(table, rows, manifest, manifest.paths, batch)
 
-    def revise(
-        self,
-        table: str,
-        incoming: DataFrame,
-        on: str,
-        replacement: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
+    def compact(
+        self, table: str, sort_by: Sequence[str] = (), fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Take out the rows that match any ``incoming`` row, and store ``replacement`` of them, possibly of none.
-
-        ``on`` is an SQL condition on ``stored`` and ``incoming``, as in a MERGE statement. Only the files that hold a
-        match are written again, and their other rows are copied without being regrouped.
-        """
-        manifest = self._written_manifest(table)
-        if manifest.includes(batch):
-            return
-
-        def joined(stored: DataFrame, how: str) -> DataFrame:
-            return stored.alias("stored").join(incoming.alias("incoming"), F.expr(on), how)
-
-        located = self._scan(table, manifest, manifest.paths).withColumn("_file", F.col("_metadata.file_path"))
-        touched = {_relative(path) for (path,) in joined(located, "left_semi").select("_file").distinct().collect()}
-        stored = self._scan(table, manifest, sorted(touched))
-        rows = replacement(joined(stored, "left_semi")).unionByName(joined(stored, "left_anti"))
-        self._amend(table, rows, manifest, self._paths_without(table, manifest, touched), batch)
-
-    def compact(self, table: str, sort_by: Sequence[str] = ()) -> None:
-        """Rewrite a table into files of even size, between two batches or deliveries.
-
-        Sorted by its key, a table keeps old records apart from recent ones, so later revisions touch fewer files.
-        """
-        manifest = self._written_manifest(table)
-        rows = self._scan(table, manifest, manifest.paths)
+        """Rewrite a table, or what ``fold`` leaves of it, into files of even size. A stream keeps its progress."""
+        manifest, rows = self._written_manifest(table), fold(self.read(table))
         self._amend(table, rows.sort(*sort_by) if sort_by else rows.hint("rebalance"), manifest, keep=[], batch=None)
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that make up the table now, for tools that read Parquet themselves."""
+        """The folders that make up the table now, for tools that read Parquet themselves."""
         return [f"{self._folder(table)}/{path}" for path in self._written_manifest(table).paths]
 
     def superseded_files(self, table: str) -> list[str]:
-        """Files and partition folders outside the current version, including those of a write still under way."""
+        """The files outside the current version, including those of a write still under way."""
         current = set(self._written_manifest(table).paths)
-        unused = [path for path in self._contents(table, "data-*") if current.isdisjoint({path, dirname(path)})]
-        return [f"{self._folder(table)}/{path}" for path in sorted(unused)]
-
-    def _contents(self, table: str, folder: str) -> list[str]:
-        return [_relative(path) for path in self._files.glob(f"{self._folder(table)}/{folder}/[^_.]*")]
-
-    def _paths_without(self, table: str, manifest: _Manifest, files: set[str]) -> list[str]:
-        """A version's paths less some files. A folder that loses a file is replaced by its other files."""
-        broken = {dirname(file) for file in files}.intersection(manifest.paths)
-        siblings = {file for folder in broken for file in self._contents(table, folder)}
-        return sorted(siblings.union(manifest.paths) - broken - files)
+        files = map(_relative, self._files.glob(f"{self._folder(table)}/data-*/[^_.]*"))
+        return sorted(f"{self._folder(table)}/{path}" for path in files if current.isdisjoint({path, dirname(path)}))
 
     def _amend(self, table: str, rows: DataFrame, manifest: _Manifest, keep: list[str], batch: int | None) -> None:
         if manifest.partition_by:
@@ -154,12 +113,6 @@ class FolderTarget(Target):
         manifest = _Manifest(previous.version + 1, [*keep, folder], rows.schema.jsonValue(), list(partition_by), batch)
         self._files.publish_text(self._manifest_path(table, manifest.version), json.dumps(asdict(manifest)))
 
-    def _scan(self, table: str, manifest: _Manifest, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        rows = reader.parquet(*(f"{self._folder(table)}/{path}" for path in paths))
-        # Knowing that there are no rows, Spark drops the joins with them from the plan.
-        return rows if paths else rows.limit(0)
-
     def _manifest(self, table: str) -> _Manifest:
         def missing(version: int) -> bool:
             return not self._files.exists(self._manifest_path(table, version))

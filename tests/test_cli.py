@@ -58,6 +58,8 @@ def test_the_command_line_merges_deliveries(tmp_path, target):
         path = write_csv(tmp_path / f"{number}.csv", ["Action", "ID", "Task", "Received At"], rows)
         assert cli.main(["merge", "observations", path, "--delivery", str(number), "--folder", target.root]) == 0
     assert rows_of(merges.current_observations(target), "id", "task") == [(2, "edited"), (3, "first")]
+    assert cli.main(["compact", "OBSERVATION_CURRENT", "--folder", target.root]) == 0
+    assert rows_of(target.read("OBSERVATION_CURRENT"), "id", "task") == [(1, None), (2, "edited"), (3, "first")]
 
 
 def test_the_command_line_profiles_any_extract(spark, tmp_path, capsys):

@@ -128,6 +128,17 @@ def test_a_half_written_database_table_is_not_taken_for_an_earlier_complete_one(
     assert rows_of(database.read("PATIENT_MEDICINE"), "patientid") == [(1,), (1,)]
 
 
+def test_tables_that_another_load_overwrote_are_no_longer_complete(tmp_path, target):
+    header = ["PatientID", "PatientLinkID", "Medicine Indicator Name", "Medicine Indicator Value"]
+    first, other = (Extract(write_csv(tmp_path / f"{n}.csv", header, [(n, n, "Inhaler", 1)])) for n in (1, 2))
+    both = written_by_resuming("medicines", first, target)
+    loads.load_feed("medicines", other, target)
+    assert written_by_resuming("medicines", first, target) == both
+    loads.load_file(other, target, "PATIENT_MEDICINE")
+    assert written_by_resuming("medicines", first, target) == ["PATIENT_MEDICINE"]
+    assert [rows_of(target.read(table), "patientid") for table in both] == [[(1,)], [(1,)]]
+
+
 def test_a_changed_file_has_another_fingerprint(spark, tmp_path):
     extract = Extract(write_csv(tmp_path / "p.csv", ["PatientID"], [(1,)]))
     before = resume.fingerprint(spark, extract)

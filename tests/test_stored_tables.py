@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.operators.families import FAMILY_TABLES
 from kerbside.plans import exports, merges
 from kerbside.plans import uploads as upload_loads
 from kerbside.quality import audits
@@ -41,6 +42,21 @@ def test_drifting_columns_are_matched_by_name(spark, tmp_path, target):
     assert rows_of(target.read(upload_loads.UNSOUND_PATIENT_LINES)) == [(0, 2, "short", "ragged")]
 
 
+def test_a_load_of_uploads_leaves_nothing_of_the_one_before(spark, tmp_path, target):
+    counts = []
+    for run, content in enumerate(["PatientID,DIAG_A\n1,0", "Age,Gender\n3,x\n4,y", "Age,AGE\n1,2"]):
+        data_dir = write_tables(tmp_path / str(run), extract_files=[upload(1, "patients", content)])
+        upload_loads.load_drifting_patient_files(spark, data_dir, target)
+        counts.append([target.count(table) for table in FAMILY_TABLES])
+    assert counts == [[1] * 6, [2, 0, 0, 0, 0, 0], [0] * 6]
+    assert target.read("PATIENT_DIAG_METRICS").columns == ["patientid", "patientlinkid", "quartername"]
+
+
+def test_uploads_may_bring_any_number_of_column_names(spark):
+    files = spark.range(1).selectExpr("transform(sequence(1, 20000), at -> 'c' || at) AS names")
+    assert upload_loads._column_names(files) == [f"c{at}" for at in range(1, 20_001)]
+
+
 def test_rejected_time_text_is_set_aside(spark, tmp_path, target):
     observations = [{"id": 1, "start_time": "soon", "end_time": observation_time(0)}] * 2
     data_dir = write_tables(tmp_path, observations=observations, shift_reports=[{"shift_report_id": 2, "end_time": ""}])
@@ -64,12 +80,19 @@ def test_the_indicator_quarantine_holds_the_rows_that_are_not_ok(spark, awkward_
     assert quarantined.count() == 9
 
 
-def test_an_export_replaces_the_one_before_and_months_are_read_alone(spark, tmp_path, target):
-    for run, starts in enumerate([["2023-Jan-05 10:00:00"], ["2024-Feb-29 23:59:59", "2024-Mar-01 00:00:00", "junk"]]):
+def test_an_export_replaces_the_one_before_and_months_are_read_alone(spark, tmp_path):
+    export = tmp_path / "export"
+    earlier = ["2023-Jan-05 10:00:00", "2024-Feb-01 00:00:00"]
+    later = ["2024-Feb-29 23:59:59", "2024-Mar-01 00:00:00", "junk"]
+    for run, starts in enumerate([earlier, later]):
         data_dir = write_tables(tmp_path / str(run), observations=[{"start_time": start} for start in starts])
-        months = exports.export_observation_folders(spark, data_dir, target)
+        months = exports.export_observation_folders(spark, data_dir, str(export))
     assert rows_of(months, "start_month") == [("2024-02",), ("2024-03",), ("unknown",)]
-    february = exports.read_month(target, "2024-02")
+    assert rows_of(spark.read.parquet(str(export)), "start_time") == [(start,) for start in later]
+    assert len([path for path in export.rglob("*") if path.is_dir()]) == 3
+    with pytest.raises(FileExistsError, match="other than an earlier export"):
+        exports.export_observation_folders(spark, data_dir, data_dir)
+    february = exports.read_month(spark, str(export), "2024-02")
     assert rows_of(february, "start_time") == [("2024-Feb-29 23:59:59",)]
     assert "PartitionFilters: [isnotnull(start_month" in physical_plan(february)
 
@@ -89,7 +112,7 @@ def test_a_deletion_outlives_older_versions_but_not_newer_ones(spark, tmp_path,
         return [row.received_at.day for row in merges.current_observations(target).collect()]
 
     assert [deliver(2), deliver(3, "Delete"), deliver(1), deliver(4), deliver(4)] == [[2], [], [], [4], [4]]
-    assert rows_of(target.read(merges.OBSERVATIONS_WITHOUT_ID), "delivery") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(merges.OBSERVATIONS_WITHOUT_ID.read(target), "delivery") == [(1,), (2,), (3,), (4,)]
 
 
 def merge_medicines(target, rows, delivery):
@@ -100,7 +123,7 @@ def merge_medicines(target, rows, delivery):
     "feed, merge, table",
     [
         ("shift_reports", merges.merge_shift_reports, merges.CURRENT_SHIFTS),
-        ("medicines", merge_medicines, merges.merged_rollup_table(MEDICINE)),
+        ("medicines", merge_medicines, merges.merged_rollup(MEDICINE)),
     ],
 )
 def test_order_and_repetition_of_deliveries_do_not_matter(spark, awkward_dir, target, feed, merge, table):
@@ -111,5 +134,5 @@ def test_order_and_repetition_of_deliveries_do_not_matter(spark, awkward_dir, ta
         own = type(target)(spark, f"{target.root}/{name}")
         for delivery in order:
             merge(own, rows.where(early if delivery == 1 else ~early), delivery)
-        results.append(rows_of(own.read(table)))
+        results.append(rows_of(table.read(own)))
     assert results[0] == results[1]

@@ -7,13 +7,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbside.functions.times import DAY
 from kerbside.operators.observations import MASTER_COLUMNS, MASTER_TABLE, TASK_TABLE
 from kerbside.sources.arrivals import read_arrivals
 from kerbside.sources.extracts import Extract
 from kerbside.sources.layouts import MEDICINE, OBSERVATIONS, RAW_TABLES
-from kerbside.streaming import indicators, matching, observations, shifts, uploads
+from kerbside.sources.tables import small_table
+from kerbside.streaming import batches, indicators, matching, observations, shifts, uploads
 from kerbside.targets import FolderTarget
-from tests.support import observation_time, rows_of, write_csv, write_tables
+from tests.support import observation_time, rows_of, rows_scanned, write_csv, write_tables
 
 DAYS = [datetime(2024, 1, day) for day in (1, 2, 3)]
 
@@ -56,7 +58,7 @@ def test_the_register_counts_each_upload_once(deliver, target, fail_once_at):
         return {"file_id": file_id, "feed": feed, "content": content, "received_at": DAYS[day]}
 
     deliver(uploads.start_upload_register, extract_files=[upload(1, "é\n", 1), upload(2, "", 1)])
-    with fail_once_at(uploads.REGISTER, after_writing=True):
+    with fail_once_at(uploads.REGISTER.name, after_writing=True):
         deliver(uploads.start_upload_register, extract_files=[upload(5, "é\n", 0), upload(3, "é\r\n", 2)])
     deliver(uploads.start_upload_register, extract_files=[upload(4, "é\n", 0), upload(6, "", 0, "medicines")])
     assert rows_of(uploads.upload_register(target)) == [
@@ -109,10 +111,10 @@ def test_an_older_record_that_arrives_later_does_not_lower_the_rollup(deliver, t
     start = partial(indicators.start_rollup, indicator=MEDICINE)
     deliver(start, medicines=[row(9, 1, 1), row(20, 0, 1)])
     deliver(start, medicines=[row(5, 1, 2), row(None, 1, 0)])
-    assert rows_of(target.read(indicators.live_rollup_table(MEDICINE))) == [(None, None, 1, 9, DAYS[0], DAYS[2])]
+    assert rows_of(indicators.live_rollup(MEDICINE).read(target)) == [(None, None, 1, 9, DAYS[0], DAYS[2])]
 
 
-@pytest.mark.parametrize("failing_table", [shifts.DAILY_TOTALS, shifts.COUNTED_FORMS])
+@pytest.mark.parametrize("failing_table", [shifts.DAILY_TOTALS.name, shifts.COUNTED_FORMS.name])
 def test_a_corrected_form_moves_its_totals(deliver, target, fail_once_at, failing_table):
     def form(report_id, day, city, turned_away):
         counts = {"turned_away": turned_away, "shift_report_date": "5/3/2024 9:00:00 PM"}
@@ -124,7 +126,7 @@ def test_a_corrected_form_moves_its_totals(deliver, target, fail_once_at, failin
         deliver(shifts.start_daily_totals, shift_reports=[form(1, 2, "South", 3), form(2, 2, None, 2)])
     deliver(shifts.start_daily_totals, shift_reports=[form(1, 0, "West", 50)])
     day = date(2024, 3, 5)
-    assert rows_of(target.read(shifts.DAILY_TOTALS)) == [(None, day, 1, 0, 2), ("South", day, 1, 0, 3)]
+    assert rows_of(shifts.DAILY_TOTALS.read(target)) == [(None, day, 1, 0, 2), ("South", day, 1, 0, 3)]
 
 
 def test_a_late_row_joins_two_sessions(deliver, target):
@@ -150,8 +152,29 @@ def test_matches_are_found_whichever_side_comes_first(deliver, target, fail_once
         return {"id": observation_id, "location": location, "start_time": observation_time(second)}
 
     deliver(matching.start_matching, shift_reports=[shift(1)], observations=[seen(10, -1800), seen(11, 1800)])
-    with fail_once_at(matching.MATCHES):
+    with fail_once_at(matching.MATCHES.name):
         deliver(matching.start_matching, shift_reports=[shift(2), shift(None)], observations=[seen(12, 1799)])
     nothing_new = [seen(10, 5), seen(13, 0, "hub"), seen(None, 0)]
     deliver(matching.start_matching, shift_reports=[shift(1)], observations=nothing_new)
-    assert rows_of(target.read(matching.MATCHES)) == [(1, 10), (1, 12), (2, 10), (2, 12)]
+    assert rows_of(matching.MATCHES.read(target)) == [(1, 10), (1, 12), (2, 10), (2, 12)]
+
+
+def test_matching_reads_only_the_days_of_its_batch(deliver, monkeypatch):
+    def seen(*days):
+        return [{"id": day, "location": "Hub", "start_time": observation_time(day * DAY)} for day in days]
+
+    for days in ([0], [1, 2, 3], [4]):
+        deliver(matching.start_matching, shift_reports=[], observations=seen(*days))
+    joined, pairs = [], matching._pairs
+    monkeypatch.setattr(matching, "_pairs", lambda starts, hours: joined.append(starts) or pairs(starts, hours))
+    deliver(matching.start_matching, shift_reports=[], observations=seen(0, 4))
+    assert rows_scanned(joined[-1]) == 2
+
+
+def test_the_reach_of_a_batch_holds_all_its_values_however_scattered(spark):
+    values = [-(2**63), *(at**5 for at in range(-3000, 3000, 7)), 2**63 - 1]
+    rows = small_table(spark, [(value,) for value in [*values, None]], "id bigint")
+    assert rows.where(batches.within_reach(rows, "id")).count() == len(values)
+    few = small_table(spark, [(1,), (2,), (9,)], "id bigint")
+    assert batches.within_reach(few, "id") == "id BETWEEN 1 AND 2 OR id BETWEEN 9 AND 9"
+    assert batches.within_reach(few.limit(0), "id") == "false"

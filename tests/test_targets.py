@@ -4,14 +4,15 @@ import uuid
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from kerbside import workspace
+from kerbside.plans.loads import write_table
 from kerbside.sources.tables import small_table
-from kerbside.targets import DatabaseTarget
+from kerbside.targets import DatabaseTarget, MergedTable
 from tests.support import rows_of
 
-SAME_ID = "stored.id = incoming.id"
-
 
 @pytest.fixture
 def database(spark):
@@ -69,6 +70,15 @@ def test_rows_that_a_repeated_task_sends_twice_are_stored_once(spark, database,
     assert not repeats and database.count("T") == 5
 
 
+def test_rows_for_a_database_are_computed_once_by_all_their_tasks_and_counted_once(spark, database, monkeypatch):
+    computed, counted, count = spark.sparkContext.accumulator(0), [], DatabaseTarget.count
+    monkeypatch.setattr(DatabaseTarget, "count", lambda self, table: counted.append(table) or count(self, table))
+    task = F.udf(lambda _: computed.add(1) or TaskContext.get().partitionId(), "int")
+    written = write_table(database, "T", spark.range(12, numPartitions=6).select(task("id").alias("task")))
+    assert (written.row_count, computed.value, counted) == (12, 12, ["T"])
+    assert database.read("T").distinct().count() == 6 > database.max_connections
+
+
 def test_a_database_table_is_read_in_parallel(spark, database):
     database.overwrite("T", spark.range(100).selectExpr("1 AS delivery", "id"))
     assert database.read("T").selectExpr("spark_partition_id()").distinct().count() == 4
@@ -108,22 +118,19 @@ def test_a_batch_is_applied_once_and_lost_progress_is_noticed(spark, target):
         target.append("T", spark.range(1), 0)
 
 
-def test_a_revision_supersedes_only_the_affected_files(spark, target):
-    target.overwrite("T", spark.range(8, numPartitions=4))
+def test_a_merge_stores_only_its_delivery_until_the_parts_are_folded(spark, target):
+    table = MergedTable("T", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.merge(target, spark.range(1000).selectExpr("id", "1L AS n"))
     before = set(target.read("T").inputFiles())
+    table.merge(target, spark.range(30).selectExpr("id % 3 * 500 AS id", "1L AS n"))
+    after = set(target.read("T").inputFiles())
+    assert before < after and spark.read.parquet(target.paths("T")[-1]).count() == 3
     assert target.superseded_files("T") == []
-    target.revise("T", spark.range(3, 4), SAME_ID, replacement=lambda matched: matched.limit(0))
-    target.revise("T", spark.range(9, 10), SAME_ID, replacement=lambda matched: matched.union(spark.range(9, 10)))
-    assert rows_of(target.read("T")) == [(n,) for n in (0, 1, 2, 4, 5, 6, 7, 9)]
-    [gone] = before - set(target.read("T").inputFiles())
-    assert [path.rsplit("/")[-1] for path in target.superseded_files("T")] == [gone.rsplit("/")[-1]]
-
-
-def test_a_later_revision_does_not_revive_a_superseded_file(spark, target):
-    target.overwrite("T", spark.range(8, numPartitions=4))
-    for number in (1, 5, 4):
-        target.revise("T", spark.range(number, number + 1), SAME_ID, lambda matched: matched.selectExpr("-id AS id"))
-    assert rows_of(target.read("T")) == [(n,) for n in (-5, -4, -1, 0, 2, 3, 6, 7)]
+
+    merged = rows_of(table.read(target))
+    assert [row for row in merged if row[1] > 1] == [(0, 11), (500, 11), (1000, 10)]
+    table.compact(target)
+    assert rows_of(target.read("T")) == merged and len(target.superseded_files("T")) == len(after)
 
 
 @pytest.mark.parametrize("sort_by", [[], ["id"]])
