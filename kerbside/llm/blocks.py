@@ -1,8 +1,11 @@
 """Documents dealt into blocks of a few megabytes, and corpus-wide counts of the keys that they hold.
 
 A corpus has about as many n-grams as it has words, and most occur once. Shuffling a row for each would cost several
-times the corpus. Here a block counts its own keys, sends them to their buckets in packed form, and gets back the
+times the corpus. Here a block counts its own keys, sends them to their buckets in packed rows, and gets back the
 totals of those that occur more than once. A key that is in every document still makes only one entry per block.
+
+There are as many buckets as blocks. With very many, a row would again hold only one key, so the tallies then pass
+through relays, each of which merges a range of buckets for a range of blocks. The counts are the same either way.
 """
 
 from __future__ import annotations
@@ -22,16 +25,23 @@ from kerbside.llm.tasks import prepare_workers
 CountOf = Callable[[np.ndarray], np.ndarray]
 
 BLOCK_BYTES = 4 << 20
+MAX_BLOCKS_WITHOUT_RELAYS = 1 << 14
 
 _MIN_BLOCK_BYTES = 64 << 10
 _BLOCKS_PER_CORE = 4
 _ROW_BYTES = 64
-_TALLIES = "block int, bucket int, keys binary, counts binary"
+_SLOTS_PER_BUCKET = 1 << 32
+
+# What a ``block``, or a relay, has counted in one ``part`` of the slots.
+_TALLIES = "block int, part int, slots binary, counts binary"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` holds ``block``, ``doc_id`` and ``data``, the text in UTF-8. There are ``count`` blocks."""
+    """``rows`` holds ``block``, ``doc_id`` and ``data``, the text in UTF-8. There are ``count`` blocks.
+
+    Tasks see a block sorted by id, so that one which runs again after a loss gives exactly the same rows.
+    """
 
     rows: DataFrame
     count: int
@@ -52,7 +62,7 @@ class Blocks:
         return _block_of(doc_id, self.count)
 
     def map_with(self, notes: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``task`` on each block's documents, sorted by id, and the rows of ``notes`` with its ``block``."""
+        """Call ``task`` on each block's documents and the rows of ``notes`` with its ``block``."""
         together = self.rows.groupBy("block").cogroup(notes.groupBy("block"))
         return together.applyInArrow(lambda block, noted: task(block.sort_by("doc_id"), noted), schema)
 
@@ -61,64 +71,100 @@ class Blocks:
     ) -> DataFrame:
         """Call ``task`` on each block, with a function that tells how often its keys occur in the whole corpus.
 
-        ``keys_of`` gives a block's keys as unsigned 64-bit hashes. Keys are told apart by their bucket and 32 more
-        bits, so at any corpus size about one in 10,000 is counted with another. A count is never too low, and all
+        ``keys_of`` gives a block's keys as unsigned 64-bit hashes. They are counted in slots, whose number grows with
+        the corpus, so at any size about one key in 10,000 is counted with another. A count is never too low, and all
         blocks learn the same count for a key.
         """
-        buckets = self.count
-        tallies = self.rows.groupBy("block").applyInArrow(
-            lambda block: _tally(block["block"][0], keys_of(block), buckets), _TALLIES
-        )
-        repeated = tallies.groupBy("bucket").applyInArrow(_repeated_keys, _TALLIES)
-        return self.map_with(repeated, lambda block, totals: task(block, _lookup(totals, buckets)), schema)
+        all_slots = self.count * _SLOTS_PER_BUCKET
+        fan = math.isqrt(self.count) + 1 if self.count > MAX_BLOCKS_WITHOUT_RELAYS else 1
+        packing = _Packing(fan * _SLOTS_PER_BUCKET)
+
+        def tally(block: pa.Table) -> pa.Table:
+            return packing.pack(block["block"][0].as_py(), *counted(keys_of(block.sort_by("doc_id")) % all_slots))
+
+        def finish(block: pa.Table, totals: pa.Table) -> pa.Table:
+            total_of = packing.lookup(totals)
+            return task(block, lambda keys: total_of(keys % all_slots))
+
+        tallies = self.rows.groupBy("block").applyInArrow(tally, _TALLIES)
+        return self.map_with(_totals(tallies) if fan == 1 else _relayed_totals(tallies, fan), finish, schema)
 
 
 def _block_of(doc_id: str, count: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(count)).cast("int").alias("block")
 
 
-def _tally(block: pa.Scalar, keys: np.ndarray, buckets: int) -> pa.Table:
-    slots, counts = counted(keys % (buckets << 32))
-    tallies = _packed("bucket", slots >> 32, slots, counts)
-    return tallies.add_column(0, "block", pa.repeat(block, len(tallies)))
+def _totals(tallies: DataFrame) -> DataFrame:
+    """Answer each tally of a bucket with the totals of its repeated slots."""
+    packing = _Packing(_SLOTS_PER_BUCKET)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        senders, slots, counts = packing.unpack(rows)
+        _, entries = np.unique(slots, return_inverse=True)
+        return packing.pack_repeated(senders, slots, np.bincount(entries, counts)[entries])
 
+    return tallies.groupBy("part").applyInArrow(answer, _TALLIES)
 
-def _repeated_keys(tallies: pa.Table) -> pa.Table:
-    blocks, keys, counts = _unpacked(tallies, "block")
-    _, entries = np.unique(keys, return_inverse=True)
-    totals = np.bincount(entries, counts)[entries]
-    repeated = totals > 1
-    answers = _packed("block", blocks[repeated], keys[repeated], totals[repeated])
-    return answers.add_column(1, "bucket", pa.repeat(tallies["bucket"][0], len(answers)))
 
+def _relayed_totals(tallies: DataFrame, fan: int) -> DataFrame:
+    """The same for tallies of ``fan`` buckets each, of which a relay merges those of ``fan`` blocks."""
+    wide, narrow = _Packing(fan * _SLOTS_PER_BUCKET), _Packing(_SLOTS_PER_BUCKET)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        _, slots, counts = wide.unpack(rows)
+        distinct, entries = np.unique(slots, return_inverse=True)
+        return narrow.pack(rows["relay"][0].as_py(), distinct, np.bincount(entries, counts))
+
+    def answer(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        senders, slots, _ = wide.unpack(rows)
+        return wide.pack_repeated(senders, slots, narrow.lookup(totals)(slots))
+
+    relays = tallies.withColumn("relay", F.expr(f"block - block % {fan} + part")).groupBy("relay")
+    totals = _totals(relays.applyInArrow(merge, _TALLIES))
+    return relays.cogroup(totals.groupBy("block")).applyInArrow(answer, _TALLIES)
+
+
+@dataclass(frozen=True)
+class _Packing:
+    """Tallies whose parts have ``width`` slots. Counts are floats, which take four bytes and cannot overflow."""
+
+    width: int
 
-def _lookup(totals: pa.Table, buckets: int) -> CountOf:
-    bucket, keys, counts = _unpacked(totals.sort_by("bucket"), "bucket")
-    beyond = np.uint64(buckets << 32)
-    known = np.append(bucket.astype(np.uint64) << 32 | keys, beyond)
-    counts = np.append(counts, 1)
+    @property
+    def _slot_type(self) -> np.dtype:
+        return np.dtype("<u4" if self.width <= _SLOTS_PER_BUCKET else "<u8")
 
-    def count_of(wanted: np.ndarray) -> np.ndarray:
-        slots = wanted % beyond
-        at = np.searchsorted(known, slots)
-        return np.where(known[at] == slots, counts[at], 1).astype(np.int64)
+    def pack(self, senders: np.ndarray | int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One row for each run of entries with the same sender and part."""
+        senders, parts = np.broadcast_to(senders, len(slots)).astype(np.int64), (slots // self.width).astype(np.int32)
+        starts = run_starts(senders << 32 | parts)
 
-    return count_of
+        def column(values: np.ndarray) -> pa.Array:
+            offsets = (values.itemsize * np.append(starts, len(slots))).astype(np.int32)
+            return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
+        packed = {"slots": column((slots % self.width).astype(self._slot_type)), "counts": column(counts.astype("<f4"))}
+        return pa.table({"block": senders[starts].astype(np.int32), "part": parts[starts], **packed})
 
-def _packed(name: str, owners: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row per run of equal owners. Counts are floats, which take four bytes and cannot overflow."""
-    starts = run_starts(owners)
-    offsets = pa.py_buffer((4 * np.append(starts, len(owners))).astype(np.int32))
+    def pack_repeated(self, senders: np.ndarray, slots: np.ndarray, totals: np.ndarray) -> pa.Table:
+        repeated = totals > 1
+        return self.pack(senders[repeated], slots[repeated], totals[repeated])
 
-    def column(values: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values)])
+    def unpack(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sender, slot and count of every entry."""
+        within_part, offsets = joined_bytes(rows["slots"])
+        entries = np.diff(offsets) // self._slot_type.itemsize
+        firsts = rows["part"].to_numpy().astype(np.uint64) * self.width
+        slots = np.repeat(firsts, entries) + within_part.view(self._slot_type)
+        return np.repeat(rows["block"].to_numpy(), entries), slots, joined_bytes(rows["counts"])[0].view("<f4")
 
-    keys, counts = column(keys.astype("<u4")), column(counts.astype("<f4"))
-    return pa.table({name: owners[starts].astype(np.int32), "keys": keys, "counts": counts})
+    def lookup(self, totals: pa.Table) -> CountOf:
+        """The total of any slot, given the answers to one sender. A slot without an answer occurs once."""
+        _, known, counts = self.unpack(totals.sort_by("part"))
+        known, counts = np.append(known, ~np.uint64(0)), np.append(counts, 1).astype(np.int64)
 
+        def total_of(slots: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(known, slots)
+            return np.where(known[at] == slots, counts[at], 1)
 
-def _unpacked(rows: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, offsets = joined_bytes(rows["keys"])
-    counts, _ = joined_bytes(rows["counts"])
-    return np.repeat(rows[name].to_numpy(), np.diff(offsets) // 4), keys.view("<u4"), counts.view("<f4")
+        return total_of

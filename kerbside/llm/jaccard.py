@@ -171,10 +171,10 @@ def _new_pairs(candidates: DataFrame, judged: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, blocks: Blocks, threshold: Fraction) -> DataFrame:
     """Add ``similar``. A set ``b`` is sent once to each block that holds partners of it, and not once per pair."""
-    contents = sets.select("doc_id", "size", "tokens")
+    pairs, contents = materialize(pairs, "candidates"), sets.select("doc_id", "size", "tokens")
     hosts = contents.join(pairs.selectExpr("a AS doc_id"), "doc_id", "left_semi").select("*", blocks.block_of("doc_id"))
     visits = pairs.groupBy(blocks.block_of("a"), F.col("b").alias("doc_id")).agg(F.collect_list("a").alias("partners"))
-    meetings = hosts.unionByName(visits.join(contents, "doc_id"), allowMissingColumns=True)
+    meetings = hosts.unionByName(salted_join(visits, contents, ["doc_id"]), allowMissingColumns=True)
 
     def verify(batches: Batches) -> Batches:
         block, resident = None, {}

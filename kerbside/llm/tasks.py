@@ -69,14 +69,17 @@ def sliced_by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batches:
-    """Regroup batches that are sorted by ``key`` into batches of about ``rows`` rows that split no key."""
-    held = None
+    """Regroup batches that are sorted by ``key`` into batches of about ``rows`` rows that split no key.
+
+    The cuts depend on the keys alone, so a task that runs again after a loss makes the same ones.
+    """
+    held, passed = None, 0
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         groups = run_starts(held[key].to_numpy())
-        cuts = groups[run_starts(groups // rows)].tolist() or [0]
+        cuts = groups[run_starts((passed + groups) // rows)].tolist() or [0]
         for start, end in zip(cuts, cuts[1:]):
             yield held.slice(start, end - start)
-        held = held.slice(cuts[-1])
+        held, passed = held.slice(cuts[-1]), passed + cuts[-1]
     if held is not None and held.num_rows:
         yield held

@@ -112,7 +112,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``refers_to``, ``url``, ``date`` and the ``payload`` behind any HTTP header. ``payload_bytes`` and
     ``payload_digest`` describe the full payload: they are measured, except that a revisit can only state them.
 
-    A task streams one file at a time, and holds one record of it. Empty files and folders give no rows.
+    A task streams one file at a time, and holds one record or member of it. Empty files and folders give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
