@@ -7,7 +7,7 @@ import os
 import traceback
 import uuid
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,7 @@ from kerbside.reports import dashboard, loaded
 from kerbside.session import build_session
 from kerbside.sources.arrivals import read_arrivals
 from kerbside.sources.extracts import Extract
-from kerbside.sources.layouts import FEEDS, INDICATORS, RAW_TABLES
+from kerbside.sources.layouts import FEEDS, INDICATORS, RAW_TABLES, STAGED_FEEDS
 from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import indicators, matching, observations, shifts, uploads
 from kerbside.targets import DatabaseTarget, FolderTarget, Target
@@ -207,7 +207,7 @@ def _parser() -> ArgumentParser:
 
     command("profile", _profile, _file_options, _csv_options)
 
-    stage = command("stage", _stage, _data_option, _feed_options, _csv_options)
+    stage = command("stage", _stage, _data_option, partial(_feed_options, feeds=STAGED_FEEDS), _csv_options)
     stage.add_argument("--as-uploads", action="store_true", help="keep the files unread, for the checks of uploads")
 
     run = command("run", _run, _data_option, _folder_option, _type_options)
@@ -237,8 +237,8 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _feed_options(parser: ArgumentParser) -> None:
-    for feed in FEEDS:
+def _feed_options(parser: ArgumentParser, feeds: Iterable[str] = FEEDS) -> None:
+    for feed in feeds:
         parser.add_argument(f"--{feed.replace('_', '-')}", metavar="PATH", help="CSV file, folder or glob")
 
 
@@ -287,7 +287,7 @@ def _extract(path: str, args: Namespace) -> Extract:
 
 
 def _extracts(args: Namespace) -> dict[str, Extract]:
-    extracts = {feed: _extract(getattr(args, feed), args) for feed in FEEDS if getattr(args, feed)}
+    extracts = {feed: _extract(getattr(args, feed), args) for feed in STAGED_FEEDS if getattr(args, feed, None)}
     if not extracts:
         raise ValueError("name at least one extract, such as --patients PATH")
     return extracts

@@ -52,7 +52,7 @@ def as_timestamp(seconds: Column | str) -> Column:
 
 def as_seconds(name: str) -> Column:
     """A column of times without zone as seconds, the reverse of :func:`as_timestamp`."""
-    return F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {quoted(name)})")
+    return F.expr(f"bigint({quoted(name)} - timestamp_ntz'1970-01-01 00:00:00')")
 
 
 def as_date(seconds: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.files import FileSystem
 from kerbside.operators.columns import union_all
 from kerbside.sources.extracts import Extract
-from kerbside.sources.layouts import FEEDS, Layout
+from kerbside.sources.layouts import STAGED_FEEDS, Layout
 from kerbside.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -18,15 +18,15 @@ log = logging.getLogger(__name__)
 
 def read_delivery(spark: SparkSession, feed: str, extract: Extract) -> DataFrame:
     """The records of an extract as rows of a raw table. Unless they say so, they arrived when their file did."""
-    records = union_all(map(_with_arrival, extract.read_scans(spark, FEEDS[feed])))
+    records = union_all(map(_with_arrival, extract.read_scans(spark, STAGED_FEEDS[feed])))
     unnamed = [f"_c{position}" for position in range(len(records.columns))]
-    return _conformed(records.drop(*unnamed), FEEDS[feed])
+    return _conformed(records.drop(*unnamed), STAGED_FEEDS[feed])
 
 
 def stage_extract(spark: SparkSession, feed: str, extract: Extract, data_dir: str) -> None:
     """Add the records of an extract to its feed's raw table."""
     records = read_delivery(spark, feed, extract)
-    undeclared = [name for name in records.columns if name not in FEEDS[feed]]
+    undeclared = [name for name in records.columns if name not in STAGED_FEEDS[feed]]
     if undeclared:
         log.warning("to see the undeclared columns %s in reports, set spark.sql.parquet.mergeSchema", undeclared)
     records.write.mode("append").parquet(table_path(data_dir, feed))

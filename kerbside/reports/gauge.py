@@ -1,7 +1,8 @@
 """A gauge of how valuable an observed conversation was.
 
-The service wants more conversations without each being worth less, but nobody rates conversations. The gauge is
-therefore a stated rule of thumb, not a fitted model: a weighted mean of five parts from 0 to 1, scaled to 100.
+The service wants more conversations without each being worth less, but most conversations are never rated. The gauge
+is a weighted mean of five parts from 0 to 1, scaled to 100. Its weights are a rule of thumb; where there are ratings,
+:mod:`kerbside.models.gauge_weights` fits others.
 
 depth        its length; three minutes give one half
 breadth      its number of topics; two give one half
@@ -114,9 +115,14 @@ def conversation_value_gauge(
         "tone",
         "(shift_rating - 1) / 4 AS setting",
     )
+    return parts.withColumn("value_score", value_score(weights))
+
+
+def value_score(weights: Mapping[str, float]) -> Column:
+    """The weighted mean of the parts that are known, from 0 to 100."""
     weighted = " + ".join(f"coalesce({part}, 0) * {weight}D" for part, weight in weights.items())
     known = " + ".join(f"if({part} IS NULL, 0, {weight}D)" for part, weight in weights.items())
-    return parts.withColumn("value_score", F.expr(f"100 * try_divide({weighted}, {known})"))
+    return F.expr(f"100 * try_divide({weighted}, {known})")
 
 
 def _mentions(words: Sequence[str]) -> Column:

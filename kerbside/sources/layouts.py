@@ -89,6 +89,14 @@ OBSERVATIONS: Layout = {
     "received_at": "timestamp_ntz",
 }
 
+# What a ``rater``, staff or patient, thought of a conversation, from 1 to 5. Observer and times are as on its records.
+RATINGS: Layout = {
+    "rating_id": "bigint",
+    **dict.fromkeys(("observer", "start_time", "end_time", "rater"), "string"),
+    "rating": "int",
+    "received_at": "timestamp_ntz",
+}
+
 # Unread CSV files, each with its whole text and the feed whose layout it should have.
 UPLOADS: Layout = {
     "file_id": "bigint",
@@ -147,4 +155,7 @@ FEEDS: Mapping[str, Layout] = {
     "observations": OBSERVATIONS,
 }
 
-RAW_TABLES: Mapping[str, Layout] = {**FEEDS, "extract_files": UPLOADS}
+# Ratings are staged for analysis like the feeds, but not loaded.
+STAGED_FEEDS: Mapping[str, Layout] = {**FEEDS, "conversation_ratings": RATINGS}
+
+RAW_TABLES: Mapping[str, Layout] = {**STAGED_FEEDS, "extract_files": UPLOADS}

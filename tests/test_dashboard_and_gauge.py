@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+import pytest
+
+from kerbside.models.gauge_weights import gauge_weights_from_ratings
 from kerbside.reports import dashboard, gauge
 from kerbside.sources.layouts import RAW_TABLES
 from tests.records import LATER, SHIFT, talk
@@ -83,3 +86,19 @@ def test_the_gauge_combines_the_parts_that_are_known(spark, tmp_path):
 def test_the_gauge_stays_in_range_on_awkward_rows(spark, awkward_dir):
     scores = [row.value_score for row in gauge.conversation_value_gauge(spark, awkward_dir).collect()]
     assert scores and all(0 <= score <= 100 for score in scores)
+
+
+def test_ratings_that_follow_the_length_give_all_weight_to_depth(spark, tmp_path):
+    # These lengths have the depths 1/4, 1/2 and 3/4. Each rating first came wrong, and has a placeholder beside it.
+    lengths = {60: 1, 180: 2, 540: 3}
+    talks = [talk(at, 600 * at, [*lengths][at % 3], "Rare" if at % 7 == 0 else "Usual") for at in range(60)]
+    ratings = []
+    for at, record in enumerate(talks):
+        right = {"rating_id": at, "rating": [*lengths.values()][at % 3], "received_at": LATER}
+        versions = [{"rating_id": at, "rating": 5 - at % 4}, right, {"rating_id": 99 + at, "rating": 999 * (at % 2)}]
+        ratings += [record | version for version in versions]
+    data_dir = write_tables(tmp_path, observations=talks, conversation_ratings=ratings, shift_reports=[])
+    rows = gauge_weights_from_ratings(spark, data_dir).collect()
+    expected = {**dict.fromkeys(gauge.WEIGHTS, 0), "depth": 1}
+    assert {row.part: row.fitted_weight for row in rows} == pytest.approx(expected, abs=1e-9)
+    assert rows[0].held_out_count > 5 and rows[0].fitted_correlation == pytest.approx(1)

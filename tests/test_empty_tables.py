@@ -9,6 +9,7 @@ from tests.support import write_tables
 ROW_COUNTS = {
     "approx_patient_profile": 47,
     "frequent_diagnosis_sets": 0,
+    "gauge_weights_from_ratings": 5,
     "load_drifting_patient_files": 0,
     "load_report": 104,
     "patient_correlation_matrix": 190,

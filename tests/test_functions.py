@@ -149,3 +149,10 @@ def test_cell_types(spark):
         "": None,
     }
     assert_gives(spark, csv_text.cell_type_rank(F.col("text")), cases)
+
+
+def test_stored_times_turn_back_into_seconds_even_in_a_daylight_saving_gap(spark):
+    in_the_gap = int((datetime(2024, 3, 10, 2, 30) - datetime(1970, 1, 1)).total_seconds())
+    seconds = [-62_135_596_800, -1, in_the_gap, 253_402_300_799]
+    stored = small_table(spark, zip(seconds), "at bigint").select(times.as_timestamp("at").alias("time"))
+    assert [at for (at,) in stored.select(times.as_seconds("time")).collect()] == seconds

@@ -29,6 +29,7 @@ def test_only_estimates_models_and_scores_lack_sql():
     assert without == {
         "models.chronic_disease",
         "models.encoding",
+        "models.gauge_weights",
         "models.turned_away",
         "reports.dashboard",
         "reports.estimates",
