@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.csv_text import typed_cell
+from kerbside.functions.names import quoted
 from kerbside.operators import uploads
 from kerbside.operators.columns import union_all
 from kerbside.operators.families import FAMILY_TABLES, select_family
-from kerbside.operators.profiling import fill_report
 from kerbside.plans.loads import mark_as_changing
 from kerbside.sources.layouts import OBSERVATIONS, PATIENT_KEYS, Layout
 from kerbside.sources.tables import read_table, small_table
@@ -89,7 +89,17 @@ def load_drifting_patient_files(spark: SparkSession, data_dir: str, target: Targ
     written = load_patient_uploads(read_table(spark, data_dir, "extract_files").where("feed = 'patients'"), target)
     if not written:
         return small_table(spark, [], "table_name string, column_name string, row_count bigint, non_null bigint")
-    return union_all(
-        fill_report(target.read(table)).selectExpr(f"'{table}' AS table_name", "column_name", "row_count", "non_null")
-        for table in written
-    )
+    return _filled_cells(spark, {table: target.read(table) for table in written})
+
+
+def _filled_cells(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Count cells by position. With an aggregate for each column, planning would grow with the square of the width."""
+    cells, names = [], []
+    for table, rows in tables.items():
+        filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in rows.columns)
+        cells.append(rows.selectExpr(f"'{table}' AS table_name", f"posexplode(array({filled})) AS (at, filled)"))
+        names += [(table, at, name) for at, name in enumerate(rows.columns)]
+    place = ["table_name", "at"]
+    counts = union_all(cells).groupBy(place).agg(F.expr("count(*) row_count"), F.expr("count_if(filled) non_null"))
+    listing = small_table(spark, names, "table_name string, at int, column_name string")
+    return listing.join(counts, place, "left").drop("at").fillna(0)
