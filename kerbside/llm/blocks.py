@@ -38,13 +38,14 @@ _TALLIES = "block int, part int, slots binary, counts binary"
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` holds ``block``, ``doc_id`` and ``data``, the text in UTF-8. There are ``count`` blocks.
+    """``rows`` holds ``block``, ``doc_id`` and ``data``, the text in UTF-8. ``count`` blocks hold ``size`` bytes.
 
     Tasks see a block sorted by id, so that one which runs again after a loss gives exactly the same rows.
     """
 
     rows: DataFrame
     count: int
+    size: int
 
     @classmethod
     def of(cls, texts: DataFrame) -> Blocks:
@@ -55,7 +56,7 @@ class Blocks:
         for_all_cores = min(_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism, size // _MIN_BLOCK_BYTES)
         count = max(math.ceil(size / BLOCK_BYTES), for_all_cores, 1)
         data = F.col("text").cast("binary").alias("data")
-        return cls(texts.select(_block_of("doc_id", count), "doc_id", data), count)
+        return cls(texts.select(_block_of("doc_id", count), "doc_id", data), count, size)
 
     def block_of(self, doc_id: str) -> Column:
         """The ``block`` of the document whose id is in this column."""

@@ -7,7 +7,7 @@ anchor (:mod:`kerbside.llm.anchors`), so the corpus's suffix array falls apart i
 2. The other segments are shuffled by anchor. Each task sorts their suffixes, and a window is a repeat if its longest
    previous factor is as long as the window.
 3. The segments of a frequent anchor are split over several groups. The windows that are first in their group meet in a
-   second pass, shuffled by their own bytes.
+   second pass, shuffled by their own bytes. In a very large corpus they are split once more, and meet in a third.
 4. The repeats go back to their documents, which cut them out.
 
 Hashes only route the suffixes. Every match is established on the bytes, so the result is exact.
@@ -29,11 +29,12 @@ from kerbside.llm.documents import texts_of
 from kerbside.llm.suffixes import longest_previous_factors, suffix_array
 from kerbside.llm.tasks import Batches, map_batches, whole_groups
 
-# A run of consecutive windows. With ``data`` it is still to be judged, in the group of its ``key``, which is only part
-# of its anchor's if it is ``split``. Without, it is known to be a repeat.
-_RUNS = "key long, split boolean, doc_id long, start long, windows long, data binary"
+# A run of consecutive windows. With ``data`` it is still to be judged, in the group of its ``key``, one of the
+# ``groups`` in which its windows can have copies. Without, it is known to be a repeat.
+_RUNS = "key long, groups long, doc_id long, start long, windows long, data binary"
 _CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
+_USUAL_WINDOWS_PER_SEGMENT = 32
 _SEGMENTS_PER_SORT = 1024
 _SEGMENTS_PER_BATCH = 1 << 16
 
@@ -57,8 +58,12 @@ def remove_repeats(docs: DataFrame, window: int = 100, group_size: int = 2048) -
         partial(_shared_segments, window=window, group_size=group_size),
         _RUNS,
     )
-    for _ in range(2):
-        runs = map_batches(runs.repartition("key").sortWithinPartitions("key"), partial(_judge, window=window), _RUNS)
+    windows_per_group = group_size * _USUAL_WINDOWS_PER_SEGMENT
+    # Even if all segments had one anchor, this few groups could meet at once.
+    two_passes_suffice = blocks.size / windows_per_group <= windows_per_group
+    for fan_in in [None, None] if two_passes_suffice else [windows_per_group, None, None]:
+        grouped = runs.repartition("key").sortWithinPartitions("key")
+        runs = map_batches(grouped, partial(_judge, window=window, fan_in=fan_in), _RUNS)
     repeats = runs.select(blocks.block_of("doc_id"), "doc_id", "start", "windows")
     return blocks.map_with(repeats, partial(_cut_out, window=window), _CLEANED)
 
@@ -75,14 +80,16 @@ def _shared_segments(block: pa.Table, count_of: CountOf, window: int, group_size
         groups = -(-counts[counts > 1] // group_size)
         owners = np.searchsorted(offsets, places, "right") - 1
         doc_ids, starts = block["doc_id"].to_numpy()[owners], places - offsets[owners]
-        keys = anchors + _scattered(doc_ids, starts) % groups.astype(np.uint64)
         texts = _substrings(data, places, windows + window - 1)
-        batches += _combined(keys, groups > 1, doc_ids, starts, windows, texts)
+        batches += _combined(anchors, groups, doc_ids, starts, windows, texts)
     return pa.Table.from_batches(batches)
 
 
-def _judge(batches: Batches, window: int) -> Batches:
-    """Sort the suffixes of whole groups, and turn their segments into repeats and, if split, undecided windows."""
+def _judge(batches: Batches, window: int, fan_in: int | None) -> Batches:
+    """Sort the suffixes of whole groups, and turn their segments into repeats and, if split, undecided windows.
+
+    In the next pass, the undecided windows of ``fan_in`` groups meet, or without it those of all.
+    """
     for runs in whole_groups(batches, "key", _SEGMENTS_PER_SORT):
         yield runs.filter(runs["data"].is_null())
         segments = runs.drop_null().sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -97,23 +104,25 @@ def _judge(batches: Batches, window: int) -> Batches:
         starts = spans(segments["start"].to_numpy(), windows)
         single = np.ones_like(starts)
         yield _repeats(doc_ids[repeated], starts[repeated], single[repeated])
-        undecided = ~repeated & np.repeat(segments["split"].to_numpy(zero_copy_only=False), windows)
+        groups = np.repeat(segments["groups"].to_numpy(), windows)
+        undecided = ~repeated & (groups > 1)
         if undecided.any():
             texts = _substrings(text, positions[undecided], window)
-            keys = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64)
-            split = np.zeros(len(keys), bool)
-            yield from _combined(keys, split, doc_ids[undecided], starts[undecided], single[undecided], texts)
+            hashes = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64)
+            fewer = -(-groups[undecided] // fan_in) if fan_in else single[undecided]
+            yield from _combined(hashes, fewer, doc_ids[undecided], starts[undecided], single[undecided], texts)
 
 
 def _combined(
-    keys: np.ndarray, split: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, texts: list
+    hashes: np.ndarray, groups: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, texts: list
 ) -> list[pa.RecordBatch]:
     """Runs in corpus order, ready for the shuffle. Of identical ones only the first needs to carry its bytes."""
     coded = pa.array(texts, pa.binary()).dictionary_encode()
     first = run_starts(np.maximum.accumulate(coded.indices.to_numpy()))
     later = np.delete(np.arange(len(texts)), first)
+    keys = hashes + _scattered(doc_ids, starts) % groups.astype(np.uint64)
     return [
-        _runs(keys[first], split[first], doc_ids[first], starts[first], windows[first], coded.dictionary),
+        _runs(keys[first], groups[first], doc_ids[first], starts[first], windows[first], coded.dictionary),
         _repeats(doc_ids[later], starts[later], windows[later]),
     ]
 
@@ -123,12 +132,12 @@ def _repeats(doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa
     begins = np.ones(len(starts), bool)
     begins[1:] = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] != (starts + windows)[:-1])
     doc_ids, starts, windows = doc_ids[begins], starts[begins], np.add.reduceat(windows, np.flatnonzero(begins))
-    split, data = np.zeros(len(starts), bool), pa.nulls(len(starts), pa.binary())
-    return _runs(_scattered(doc_ids, starts), split, doc_ids, starts, windows, data)
+    no_data = pa.nulls(len(starts), pa.binary())
+    return _runs(_scattered(doc_ids, starts), np.ones_like(starts), doc_ids, starts, windows, no_data)
 
 
 def _runs(keys: np.ndarray, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([keys.view(np.int64), *columns], ["key", "split", "doc_id", "start", "windows", "data"])
+    return pa.record_batch([keys.view(np.int64), *columns], ["key", "groups", "doc_id", "start", "windows", "data"])
 
 
 def _scattered(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
