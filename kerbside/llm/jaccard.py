@@ -5,9 +5,9 @@ prefixes, so prefixes are joined on their shingles. The length and positional fi
 suffix filter and the exact count follow, once per pair.
 
 A family of near copies would make the join quadratic, although one link per member is enough to group it. So identical
-sets are joined through one representative, and while lists are crowded, each is first joined only with one pivot. Then
-the full join runs between documents that are still in different groups. A pair is only ever skipped if it is already
-connected, so the groups are those of all links.
+sets are joined through one representative, and each list is first joined only with one pivot, repeatedly while lists
+stay crowded. Then the full join runs between documents that are still in different groups. A pair is only ever skipped
+if it is already connected, so the groups are those of all links.
 """
 
 from __future__ import annotations
@@ -30,10 +30,13 @@ from kerbside.operators.components import contract_to_stars
 from kerbside.operators.joins import salted_join
 from kerbside.workspace import materialize
 
-# Pivots are tried while the full join would make more pairs than this per posting, and as long as they pay off.
+# Further pivots are tried while the full join would make more pairs than this per posting, as long as they pay off.
 _PAIRS_PER_POSTING = 8
 _WORTHWHILE_GAIN = 0.25
 
+# Pivots are hubs by design. The links of one that has more than this are never sorted in one task.
+_HUB_LINKS = 128
+
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words_per_shingle: int = 5) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -82,23 +85,28 @@ def _linked_groups(sets: DataFrame, blocks: Blocks, threshold: Fraction) -> Data
     postings = postings.selectExpr("col AS token", "doc_id", "size", "shared - pos AS rest", "doc_id AS group")
     groups = postings.select("doc_id", "group").limit(0)
     judged = postings.selectExpr("doc_id AS a", "doc_id AS b").limit(0)
-    pairs_before = math.inf
+    pairs_before, affordable = math.inf, 0
     for attempt in count():
         lists = materialize(_open_lists(postings, threshold, attempt), "prefix-lists")
         pairs, listed = lists.selectExpr("sum(weight)", "sum(length)").first()
         if not pairs:
             return groups
-        postings = materialize(salted_join(postings, lists.select("token", "main", "pivot"), ["token"]), "postings")
-        is_last = pairs <= _PAIRS_PER_POSTING * listed or pairs > (1 - _WORTHWHILE_GAIN) * pairs_before
+        postings = salted_join(postings, lists.select("token", "main", "pivot"), ["token"])
+        postings = materialize(postings, "postings")
+        is_last = pairs <= affordable or pairs > (1 - _WORTHWHILE_GAIN) * pairs_before
         candidates = _all_candidates(postings, lists, threshold) if is_last else _pivot_candidates(postings, threshold)
         verdicts = materialize(_verified(_new_pairs(candidates, judged), sets, blocks, threshold), "verdicts")
         links = verdicts.where("similar").selectExpr("greatest(a, b)", "least(a, b)")
-        groups = contract_to_stars(groups.union(links).toDF("high", "low"))[0].toDF("doc_id", "group")
+        groups = contract_to_stars(groups.union(links).toDF("high", "low"), _HUB_LINKS)[0].toDF("doc_id", "group")
         if is_last:
             return groups
-        judged, pairs_before = judged.union(verdicts.select("a", "b")), pairs
-        postings = postings.drop("group", "main", "pivot").join(groups, "doc_id", "left")
-        postings = postings.withColumn("group", F.coalesce("group", "doc_id"))
+        judged, postings = judged.union(verdicts.select("a", "b")), _regrouped(postings, groups)
+        pairs_before, affordable = pairs, max(affordable, _PAIRS_PER_POSTING * listed)
+
+
+def _regrouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = postings.drop("group", "main", "pivot").join(groups, "doc_id", "left")
+    return materialize(joined.withColumn("group", F.coalesce("group", "doc_id")), "postings")
 
 
 def _open_lists(postings: DataFrame, threshold: Fraction, attempt: int) -> DataFrame:
