@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +19,16 @@ from tokenizers import Tokenizer
 from kerbside.llm.arrays import joined_bytes
 
 # How much text is encoded at once. Its words take about twenty times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 64
+# At about 150 bytes each, these are the largest part of a worker's memory.
+_REMEMBERED_WORDS = 1_000_000
+_USUAL_WORD_BYTES = 64
 _WORDS_PER_CALL = 200
-_PROBE = "Don't  stop;\n\n  at 1234 or\t x.\nNew York   été, \n 漢字 ΟΔΟΣ é \r\nof the    end. \n"
+_CUT_BEFORE = b" \n,."
+# A word that vocabularies hold as one token, and that is seldom the start of another.
+_MARKER = b" Utah"
+_PROBE = "Don't  stop,go;\n\n  at 1234 or\t x.\nNew York\xa0 a été, \n 漢字 ΟΔΟΣ é \r\nof    example.com. \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,48 +55,80 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between which those of each lie."""
-        ids, offsets = self._encode(texts, self.by_words)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        words, first_words = _split(texts, self.by_words)
+        coded = words.dictionary_encode()
+        ids, bounds = joined_bytes(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices))
+        offsets = bounds[first_words] // 4
+        return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _keeps_words_apart(self) -> bool:
+        """Whether the tokenizer itself splits a text at every kind of place where it is cut here."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added):
+        if splitter is None or any(token.lstrip or token.rstrip or _could_be_cut(token.content) for token in added):
             return False
-        whole, by_words = (self._encode(pa.array([_PROBE]), by_words)[0] for by_words in (False, True))
-        return self._tokenizer.pre_tokenizer is not None and np.array_equal(whole, by_words)
-
-    def _encode(self, texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = joined_bytes(texts)
-        is_cut = _word_cuts(data) if by_words else np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = words.dictionary_encode()
-        ids, bounds = joined_bytes(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices))
-        return ids.view(np.uint32), bounds[np.searchsorted(cuts, offsets)] // 4
+
+        def pieces(text: str) -> list[str]:
+            normalised = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalised)]
+
+        words = _split(pa.array([_PROBE]), by_words=True)[0].to_pylist()
+        return pieces(_PROBE) == [piece for word in words for piece in pieces(word.decode())]
 
     def _ids_of(self, words: np.ndarray) -> pa.Array:
         found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[at].decode() for at in places]
-            for at, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[at] = array("I", encoding.ids).tobytes()
-                if len(words[at]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[at]] = found[at]
+        usual, unusual = [], []
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            is_usual = self.by_words and words[at][0] in _CUT_BEFORE and len(words[at]) <= _USUAL_WORD_BYTES
+            (usual if is_usual else unusual).append(at)
+        for missing, encode in ((usual, self._encoded_together), (unusual, self._encoded_apart)):
+            for start in range(0, len(missing), _WORDS_PER_CALL):
+                places = missing[start : start + _WORDS_PER_CALL]
+                for at, ids in zip(places, encode(words[places].tolist())):
+                    found[at] = ids
+        if len(self._known) + len(usual) > _REMEMBERED_WORDS:
+            # Frequent words turn up early, so the older half is worth more.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        self._known.update((words[at], found[at]) for at in usual)
         return pa.array(found, pa.large_binary())
 
+    def _encoded_together(self, words: list[bytes]) -> list[bytes]:
+        """One long text costs much less than many short ones, so the words are joined by a marker that none holds."""
+        marker, joined = self._encoded_apart([_MARKER, _MARKER.join(words)])
+        parts = joined.split(marker) if len(marker) == 4 else []
+        if len(parts) == len(words) and not any(len(part) % 4 for part in parts):
+            return parts
+        return self._encoded_apart(words)
+
+    def _encoded_apart(self, texts: list[bytes]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _could_be_cut(added_token: str) -> bool:
+    """Whether a cut could fall into this token, or part the white space before it."""
+    return added_token[0] not in string.punctuation or not set(added_token.encode()).isdisjoint(_CUT_BEFORE)
+
+
+def _split(texts: pa.Array, by_words: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, or else the texts themselves, and the offsets between which those of each text lie."""
+    data, offsets = joined_bytes(texts)
+    is_cut = _word_cuts(data) if by_words else np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, offsets)
+
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark the blanks and line feeds that follow visible ASCII, and the blanks before an ASCII letter."""
-    before, at, after = data[:-2], data[1:-1], data[2:] | 0x20
+    """Mark blanks and line feeds after visible ASCII, blanks before a letter, and commas and full stops after one."""
+    before, at, after, is_letter = data[:-2], data[1:-1], data[2:], (data | 0x20) - ord("a") < 26
     ends_word = ((at == 0x20) | (at == 0x0A)) & (before > 0x20) & (before < 0x7F)
-    opens_word = (at == 0x20) & (after >= ord("a")) & (after <= ord("z"))
+    # In UTF-8, white space outside ASCII begins with C2, E1, E2 or E3.
+    opens_word = (at == 0x20) & (is_letter[2:] | (after > 0xC2) & (after < 0xE1) | (after > 0xE3))
+    punctuates = ((at == ord(",")) | (at == ord("."))) & is_letter[:-2]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(at) + 1] = ends_word | opens_word
+    is_cut[1 : len(at) + 1] = ends_word | opens_word | punctuates
     return is_cut
 
 

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer, models
 from kerbside.llm import jobs, tokens
 from tests.llm.corpus import ODD_TEXTS, token_ids
 
-PARTS = [*"aZé1.'́Σ🙂\0\x1c\x7f\t\r\x0b  　\x85", *" \n" * 5, "'s", "'ll", "the", "<|endoftext|>"]
+SPACES = "\t\r\x0b\x1c\x85\xa0  　" + " \n" * 5
+PARTS = [*SPACES, *"aZé1.,'́Σ漢🙂\0\x7f", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def encoded(encoder, texts):
@@ -26,7 +27,7 @@ def test_any_mix_of_spaces_and_scripts_is_encoded_as_a_whole_would_be(name, monk
     assert encoder.by_words
     random = Random(3)
     batches = [["".join(random.choices(PARTS, k=random.randrange(14))) for _ in range(1000)] for _ in range(5)]
-    for texts in [*batches, [""], ["a"], [text or "" for text in ODD_TEXTS]]:
+    for texts in [*batches, [""], ["a"], ["in Utah, utah or Utahn hills"], [text or "" for text in ODD_TEXTS]]:
         assert encoded(encoder, texts) == list(token_ids(name, dict(enumerate(texts)), 7).values())
 
 
