@@ -1,4 +1,4 @@
-"""Every operator on documents, and every stage of the pipeline, on a table of odd rows and on an empty one."""
+"""Every operator on documents, and every stage of the pipeline, on made-up odd rows and on an empty table."""
 
 from random import Random
 

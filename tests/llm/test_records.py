@@ -1,4 +1,4 @@
-"""Token records: the round trip, the bytes on disk, and damage."""
+"""Token records: the round trip, the bytes on disk, and damage, which is made up for the tests."""
 
 import struct
 import zlib
