@@ -94,16 +94,22 @@ def _linked_groups(sets: DataFrame, blocks: Blocks, threshold: Fraction) -> Data
         postings = salted_join(postings, lists.select("token", "main", "pivot"), ["token"])
         postings = materialize(postings, "postings")
         is_last = pairs <= affordable or pairs > (1 - _WORTHWHILE_GAIN) * pairs_before
-        candidates = _all_candidates(postings, lists, threshold) if is_last else _pivot_candidates(postings, threshold)
-        verdicts = materialize(_verified(_new_pairs(candidates, judged), sets, blocks, threshold), "verdicts")
-        links = verdicts.where("similar").selectExpr("greatest(a, b)", "least(a, b)")
-        groups = contract_to_stars(groups.union(links).toDF("high", "low"), _HUB_LINKS)[0].toDF("doc_id", "group")
+        found = _all_candidates(postings, lists, threshold) if is_last else _candidates(postings, "pivot", threshold)
+        new_pairs = materialize(_new_pairs(found, judged), "candidates")
+        groups = _merged(groups, new_pairs.join(_verified(new_pairs, sets, blocks, threshold), ["a", "b"]))
         if is_last:
             return groups
-        judged, postings = judged.union(verdicts.select("a", "b")), _regrouped(postings, groups)
+        judged, postings = judged.union(new_pairs.select("a", "b")), _regrouped(postings, groups)
         pairs_before, affordable = pairs, max(affordable, _PAIRS_PER_POSTING * listed)
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after new links. Components are found among the linked groups, and not among all their members."""
+    merges, _ = contract_to_stars(links.select("high", "low").distinct(), _HUB_LINKS)
+    moved = salted_join(groups, merges.toDF("group", "merged"), ["group"], "left")
+    return materialize(moved.selectExpr("doc_id", "coalesce(merged, group) AS group").union(merges), "groups")
+
+
 def _regrouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
     joined = postings.drop("group", "main", "pivot").join(groups, "doc_id", "left")
     return materialize(joined.withColumn("group", F.coalesce("group", "doc_id")), "postings")
@@ -120,7 +126,7 @@ def _open_lists(postings: DataFrame, threshold: Fraction, attempt: int) -> DataF
     by_group = postings.groupBy("token", "group").agg(
         F.count("*").cast("double").alias("members"),
         F.count_if(_is_indexed(threshold)).alias("indexed"),
-        F.min(F.struct(lead.alias("lead"), "doc_id", "size", "rest")).alias("pivot"),
+        F.min(F.struct(lead.alias("lead"), "doc_id", "size", "rest", "group")).alias("pivot"),
     )
     lists = by_group.groupBy("token").agg(
         F.count("*").alias("groups"),
@@ -138,17 +144,20 @@ def _is_indexed(threshold: Fraction) -> Column:
     return F.col("rest") * (threshold.numerator + threshold.denominator) >= 2 * threshold.numerator * F.col("size")
 
 
-def _may_link(other: str, threshold: Fraction) -> Column:
-    """The length and positional filters, for a posting and the struct ``other`` under the same token."""
+def _candidates(meetings: DataFrame, other: str, threshold: Fraction) -> DataFrame:
+    """The pairs (``a``, ``b``) of a posting and the struct ``other`` that pass the length and positional filters.
+
+    Their groups differ, and are given as ``high`` and ``low``.
+    """
     p, q = threshold.as_integer_ratio()
     fits_length = F.least("size", f"{other}.size") * q >= F.greatest("size", f"{other}.size") * p
     fits_position = F.least("rest", f"{other}.rest") * (p + q) >= (F.col("size") + F.col(f"{other}.size")) * p
-    return fits_length & fits_position
-
-
-def _pivot_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    fitting = postings.where(_may_link("pivot", threshold)).where("doc_id != pivot.doc_id")
-    return fitting.selectExpr("doc_id AS a", "pivot.doc_id AS b")
+    return meetings.where(fits_length & fits_position & (F.col("group") != F.col(f"{other}.group"))).selectExpr(
+        "doc_id AS a",
+        f"{other}.doc_id AS b",
+        f"greatest(group, {other}.group) AS high",
+        f"least(group, {other}.group) AS low",
+    )
 
 
 def _all_candidates(postings: DataFrame, lists: DataFrame, threshold: Fraction) -> DataFrame:
@@ -161,25 +170,23 @@ def _all_candidates(postings: DataFrame, lists: DataFrame, threshold: Fraction)
     sides = F.when(in_main, F.array(F.lit(False))).otherwise(both_sides)
     probes = postings.withColumn("side", F.explode(sides)).drop("main", "pivot")
     work = lists.select("token", F.explode(both_sides).alias("side"), "weight")
-    return (
-        salted_join(probes, index, ["token", "side"], work=work)
-        .where("group != other.group AND (other.size < size OR other.size = size AND other.doc_id < doc_id)")
-        .where(_may_link("other", threshold))
-        .selectExpr("doc_id AS a", "other.doc_id AS b")
-    )
+    meetings = salted_join(probes, index, ["token", "side"], work=work)
+    other_is_smaller = "other.size < size OR other.size = size AND other.doc_id < doc_id"
+    return _candidates(meetings.where(other_is_smaller), "other", threshold)
 
 
 def _new_pairs(candidates: DataFrame, judged: DataFrame) -> DataFrame:
     """Each pair once, whichever way round it was found, unless it was verified before."""
-    sightings = candidates.withColumn("old", F.lit(False)).union(judged.withColumn("old", F.lit(True)))
-    pairs = sightings.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    new = pairs.agg(F.min("b").alias("b"), F.max("old").alias("old")).where("NOT old")
-    return new.selectExpr("if(b = low, high, low) AS a", "b")
+    sightings = candidates.unionByName(judged, allowMissingColumns=True)
+    pairs = sightings.groupBy(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).agg(
+        *(F.min(name).alias(name) for name in ("b", "high", "low")), F.every(F.isnotnull("high")).alias("is_new")
+    )
+    return pairs.where("is_new").selectExpr("if(b = one, other, one) AS a", "b", "high", "low")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, blocks: Blocks, threshold: Fraction) -> DataFrame:
-    """Add ``similar``. A set ``b`` is sent once to each block that holds partners of it, and not once per pair."""
-    pairs, contents = materialize(pairs, "candidates"), sets.select("doc_id", "size", "tokens")
+    """The similar pairs. A set ``b`` is sent once to each block that holds partners of it, and not once per pair."""
+    contents = sets.select("doc_id", "size", "tokens")
     hosts = contents.join(pairs.selectExpr("a AS doc_id"), "doc_id", "left_semi").select("*", blocks.block_of("doc_id"))
     visits = pairs.groupBy(blocks.block_of("a"), F.col("b").alias("doc_id")).agg(F.collect_list("a").alias("partners"))
     meetings = hosts.unionByName(salted_join(visits, contents, ["doc_id"]), allowMissingColumns=True)
@@ -187,7 +194,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, blocks: Blocks, threshold: Frac
     def verify(batches: Batches) -> Batches:
         block, resident = None, {}
         for batch in batches:
-            verdicts = []
+            links = []
             for row in batch.to_pylist():
                 if row["block"] != block:
                     block, resident = row["block"], {}
@@ -195,10 +202,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, blocks: Blocks, threshold: Frac
                 if row["partners"] is None:
                     resident[row["doc_id"]] = own
                 for partner in row["partners"] or ():
-                    similar = bool(resident[partner].is_similar(own, threshold))
-                    verdicts.append({"a": partner, "b": row["doc_id"], "similar": similar})
-            if verdicts:
-                yield pa.RecordBatch.from_pylist(verdicts)
+                    if resident[partner].is_similar(own, threshold):
+                        links.append({"a": partner, "b": row["doc_id"]})
+            if links:
+                yield pa.RecordBatch.from_pylist(links)
 
     hosts_first = meetings.repartition("block").sortWithinPartitions("block", F.isnotnull("partners"))
-    return map_batches(hosts_first, verify, "a long, b long, similar boolean")
+    return map_batches(hosts_first, verify, "a long, b long")

@@ -59,7 +59,7 @@ def test_a_large_family_costs_few_pairs_and_none_is_verified_twice(spark, many_t
     verified, verify = [], jaccard._verified
 
     def recording(pairs, *rest):
-        verified.extend(frozenset(pair) for pair in pairs.collect())
+        verified.extend(frozenset(pair) for pair in pairs.select("a", "b").collect())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", recording)
