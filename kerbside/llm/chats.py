@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.joins import lookup_join
 from kerbside.operators.ordered import running_totals
 from kerbside.workspace import materialize
 
@@ -48,14 +49,17 @@ def format_chats(log: DataFrame, template: Template = Template(), part_turns: in
 
     Of identical conversations the one with the smallest id stays. Returns ``conv_id``, ``part``, ``n_turns``, the
     rendered ``text`` and the ``loss_spans`` (``start``, ``end`` in code points) of the trained role's texts with their
-    closing marker. A conversation is one row for every ``part_turns`` turn numbers, so that no task ever gathers an
-    endless one; its parts, numbered from 0, add up to the whole. Texts of any length are kept whole.
+    closing marker. A conversation of more than ``part_turns`` turns comes in several parts of about that many, so that
+    no task ever gathers an endless one; in ascending order they add up to the whole. Texts of any length stay whole.
     """
     turns = _turns(log, part_turns)
-    kept = turns.join(_parts_of_maximal(turns), ["conv_id", "stretch"])
+    prefixes = materialize(_prefixes(turns), "turn-prefixes")
+    parts = prefixes.groupBy("conv_id", "stretch").agg(F.expr(f"(min(length) - 1) div {part_turns} AS part"))
+    placed = lookup_join(turns, parts.where("part > 0"), ["conv_id", "stretch"], "left").fillna({"part": 0})
+    kept = placed.join(parts.join(_maximal(prefixes), "conv_id", "left_semi"), ["conv_id", "part"], "left_semi")
     said = F.struct(*_ORDER, *(template.defused(F.col(name)).alias(name) for name in ("role", "text")))
-    parts = kept.groupBy("conv_id", "stretch", "part").agg(F.array_sort(F.collect_set(said)).alias("turns"))
-    return parts.select(
+    gathered = kept.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(said)).alias("turns"))
+    return gathered.select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
@@ -96,15 +100,12 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     )
 
 
-def _parts_of_maximal(turns: DataFrame) -> DataFrame:
-    """The stretches of the conversations that no longer one starts with, numbered as ``part``."""
-    prefixes = materialize(_prefixes(turns), "turn-prefixes")
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The conversations that no longer one starts with."""
     # Both sides are reduced to one row per hash first, since a greeting may open a third of all conversations.
     wholes = prefixes.where("is_whole").groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"))
     continued = prefixes.where("NOT is_whole").select(*_PREFIX).distinct()
-    maximal = wholes.join(continued, list(_PREFIX), "left_anti")
-    stretches = prefixes.select("conv_id", "stretch").distinct().join(maximal, "conv_id", "left_semi")
-    return stretches.withColumn("part", F.row_number().over(Window.partitionBy("conv_id").orderBy("stretch")) - 1)
+    return wholes.join(continued, list(_PREFIX), "left_anti").select("conv_id")
 
 
 def _rendered(turns: Column, template: Template) -> Column:

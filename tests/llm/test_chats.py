@@ -56,7 +56,7 @@ def test_nulls_ties_long_texts_and_clashing_columns(spark):
     rows = [(None, 0, "user", "lost"), (1, None, "user", long), (1, 7, None, None)]
     rows += [(2, 0, "user", "a"), (2, 0, "user", "b")]
     log = small_table(spark, rows, COLUMNS).selectExpr("*", "1 AS part", "2 AS stretch", "3 AS hash_a", "4 AS turns")
-    found = whole_texts(format_chats(log))
+    found = dict(format_chats(log).select("conv_id", "text").collect())
     assert found.keys() == {1, 2} and found[1] == rendered([("unknown", ""), ("user", long)])
     assert found[2] in (rendered([("user", "a"), ("user", "b")]), rendered([("user", "b"), ("user", "a")]))
 
