@@ -7,11 +7,11 @@ import string
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -21,8 +21,8 @@ from kerbside.llm.arrays import joined_bytes
 # How much text is encoded at once. Its words take about twenty times as much memory.
 SLICE_BYTES = 2 << 20
 
-# At about 150 bytes each, these are the largest part of a worker's memory.
-_REMEMBERED_WORDS = 1_000_000
+# What a worker keeps of words and their ids, at about 50 bytes each.
+_REMEMBERED_BYTES = 32 << 20
 _USUAL_WORD_BYTES = 64
 _WORDS_PER_CALL = 200
 _CUT_BEFORE = b" \n,."
@@ -49,7 +49,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.by_words = self._keeps_words_apart()
 
@@ -57,7 +57,7 @@ class Encoder:
         """The ids of all texts end to end, and the offsets between which those of each lie."""
         words, first_words = _split(texts, self.by_words)
         coded = words.dictionary_encode()
-        ids, bounds = joined_bytes(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices))
+        ids, bounds = joined_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         offsets = bounds[first_words] // 4
         return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
@@ -75,22 +75,34 @@ class Encoder:
         words = _split(pa.array([_PROBE]), by_words=True)[0].to_pylist()
         return pieces(_PROBE) == [piece for word in words for piece in pieces(word.decode())]
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        found = list(map(self._known.get, words))
-        usual, unusual = [], []
-        for at in [at for at, ids in enumerate(found) if ids is None]:
-            is_usual = self.by_words and words[at][0] in _CUT_BEFORE and len(words[at]) <= _USUAL_WORD_BYTES
-            (usual if is_usual else unusual).append(at)
-        for missing, encode in ((usual, self._encoded_together), (unusual, self._encoded_apart)):
-            for start in range(0, len(missing), _WORDS_PER_CALL):
-                places = missing[start : start + _WORDS_PER_CALL]
-                for at, ids in zip(places, encode(words[places].tolist())):
-                    found[at] = ids
-        if len(self._known) + len(usual) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is worth more.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        self._known.update((words[at], found[at]) for at in usual)
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, each as bytes."""
+        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the older ones are worth more.
+            older = 3 * len(self._known_words) // 4
+            self._known_words, self._known_ids = self._known_words[:older], self._known_ids[:older]
+        wanted = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        new_ids = self._encoded(new.to_numpy(zero_copy_only=False))
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        # Arrow would otherwise keep the memory of the earlier arrays for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return self._known_ids.take(places)
+
+    def _encoded(self, words: np.ndarray) -> pa.Array:
+        ids = np.empty_like(words)
+        usual = np.array([word[0] in _CUT_BEFORE and len(word) <= _USUAL_WORD_BYTES for word in words], bool)
+        usual &= self.by_words
+        for chosen, encode in ((usual, self._encoded_together), (~usual, self._encoded_apart)):
+            places = np.flatnonzero(chosen)
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                some = places[start : start + _WORDS_PER_CALL]
+                ids[some] = np.array(encode(words[some].tolist()), object)
+        return pa.array(ids, pa.large_binary())
 
     def _encoded_together(self, words: list[bytes]) -> list[bytes]:
         """One long text costs much less than many short ones, so the words are joined by a marker that none holds."""

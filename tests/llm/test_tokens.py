@@ -22,7 +22,7 @@ def encoded(encoder, texts):
 
 @pytest.mark.parametrize("name", [jobs.RECORD_TOKENIZER, jobs.PACKING_TOKENIZER])
 def test_any_mix_of_spaces_and_scripts_is_encoded_as_a_whole_would_be(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 2000)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 100_000)
     encoder = tokens.Encoder(Path(tokens.tokenizer_file(name)).read_text(encoding="utf-8"))
     assert encoder.by_words
     random = Random(3)
