@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, HOUR, period_start
-from kerbside.operators.intervals.periods import with_periods
 from kerbside.operators.joins import salted_join
 from kerbside.workspace import materialize
 
@@ -17,17 +16,15 @@ def label_runs(intervals: DataFrame, key: str) -> DataFrame:
     """Add ``run_start``, the earliest start among the intervals that overlap or touch a row's, directly or not.
 
     Runs are found within each day and then joined across midnight. The rows themselves are never sorted: each looks
-    up the run that holds its start, among those of that hour.
+    up the run that holds its start, among those of that hour. Only the runs are written, and their row counts show
+    which hours are hot. ``intervals`` is read twice.
     """
-    intervals = materialize(intervals, "intervals")
     daily_runs = materialize(_runs_within_days(intervals, key), "daily-runs")
-    start_ranges = _joined_across_days(daily_runs, key).selectExpr(
-        key, "run_start", "start_at", "last_start + 1 AS end_at"
-    )
-    lookup = with_periods(start_ranges, HOUR, "_hour").withColumnsRenamed({"start_at": "_from", "end_at": "_until"})
+    lookup = _joined_across_days(daily_runs, key).select(key, "_hour", "_first", "_last", "run_start")
+    by_hour = intervals.withColumn("_hour", period_start("start_at", HOUR))
     return (
-        salted_join(intervals.withColumn("_hour", period_start("start_at", HOUR)), lookup, [key, "_hour"])
-        .where("_from <= start_at AND start_at < _until")
+        salted_join(by_hour, lookup, [key, "_hour"], work=daily_runs)
+        .where("start_at BETWEEN _first AND _last")
         .select(*intervals.columns, "run_start")
     )
 
@@ -49,16 +46,25 @@ def merge_sessions(intervals: DataFrame, key: str, gap: int, counts: Sequence[st
 
 
 def _runs_within_days(intervals: DataFrame, key: str) -> DataFrame:
-    """The runs among the intervals that start on one ``_day``: ``start_at``, ``last_start`` and ``end_at``."""
+    """The runs among the intervals that start on one ``_day``, with a row for each ``_hour`` in which some start.
+
+    ``start_at`` is that of the run. ``_first`` and ``_last`` are the starts of that hour, ``end_at`` their latest end
+    and ``weight`` their number.
+    """
     starts = (
         intervals.groupBy(key, "start_at")
-        .agg(F.max("end_at").alias("end_at"))
+        .agg(F.max("end_at").alias("end_at"), F.count("*").alias("weight"))
         .withColumn("_day", period_start("start_at", DAY))
     )
     return (
         _with_run_start(starts, Window.partitionBy(key, "_day").orderBy("start_at"))
-        .groupBy(key, "_day", "run_start")
-        .agg(F.max("start_at").alias("last_start"), F.max("end_at").alias("end_at"))
+        .groupBy(key, "_day", "run_start", period_start("start_at", HOUR).alias("_hour"))
+        .agg(
+            F.min("start_at").alias("_first"),
+            F.max("start_at").alias("_last"),
+            F.max("end_at").alias("end_at"),
+            F.sum("weight").alias("weight"),
+        )
         .withColumnRenamed("run_start", "start_at")
     )
 
