@@ -5,29 +5,35 @@ released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Tak
 earliest deadline meets all deadlines, so at every slot each source is less than one block away from its share
 (Baruah et al., "Proportionate Progress", 1996).
 
-With weights that are fractions of a common period, the schedule repeats every period. One period is worked out, and
-every block finds its slot by arithmetic, so nothing walks through the corpus in sequence.
+With weights that are fractions of a common period, the schedule repeats every period. At most one period is worked
+out, in spans that do not wait for each other, and every block finds its slot from it by arithmetic. So nothing walks
+through the corpus in sequence.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.documents import one_per_id
 from kerbside.llm.tasks import shuffle_partitions
+from kerbside.operators.joins import lookup_join
 from kerbside.operators.ordered import running_totals
+from kerbside.workspace import materialize
 
 # The weight under this key is shared by all sources that are not named, and by documents without a source.
 OTHERS = None
 
 Weights = Mapping[str | None, float]
 
-# Weights are rounded to this many parts, which bounds the period.
-_RESOLUTION = 1000
+# Shares without a smaller common denominator are rounded to this many parts, which bounds the period.
+_RESOLUTION = 1_000_000
+_BROADCAST_PERIOD = 10_000
+_MIN_SPAN_SLOTS = 1000
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.01) -> dict[str | None, float]:
@@ -44,10 +50,11 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float =
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: int = 0) -> DataFrame:
     """Give each document its place in a mix of the sources, in which ``weights`` are shares of the documents.
 
-    Returns ``doc_id``, ``source``, its rounded ``weight``, the ``block`` of the source with its ``release`` and
+    Returns ``doc_id``, ``source``, its share as ``weight``, the ``block`` of the source with its ``release`` and
     ``deadline``, the block's ``slot``, the document's ``position`` and ``selected``. Each source is read in a random
     order that ``seed`` fixes, in blocks of ``block_size`` documents; its last block may be short. The mix ends where
     the first named source runs out. Later documents are not ``selected``, and their slots go on in the same pattern.
+    Shares with a common denominator of up to a million are met exactly, and others to the millionth.
 
     Equal deadlines go to the source that sorts first. Null and unnamed sources go by the weight of ``OTHERS``, whose
     slots stay empty when they run out. Documents without a positive weight get no slot and are not selected; weights
@@ -64,16 +71,19 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: in
     sizes = dict(laned.groupBy("lane").count().collect())
     quotas = _quotas([weights.get(source, 0) if lane in sizes else 0 for lane, source in enumerate(sources)])
     period = sum(quotas)
-    turns = _one_period(docs.sparkSession, quotas)
+    blocks = {lane: math.ceil(size / block_size) for lane, size in sizes.items() if quotas[lane]}
+    last_deadline = max(((count + 1) * period // quotas[lane] + 1 for lane, count in blocks.items()), default=0)
+    turns = materialize(_schedule(docs.sparkSession, quotas, min(period, last_deadline)), "mix-schedule")
 
-    blocks = {lane: math.ceil(size / block_size) for lane, size in sizes.items() if sources[lane] is not OTHERS}
-    end = _first_empty_slot(turns, blocks, quotas)
+    end = _first_empty_slot(turns, {lane: blocks[lane] for lane in blocks if sources[lane] is not OTHERS}, quotas)
     quota = F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
-    return (
+    in_blocks = (
         _numbered(laned, seed)
         .withColumns({"quota": quota, "block": F.expr(f"number div {block_size}")})
         .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
+    )
+    return (
+        lookup_join(in_blocks, turns, ["lane", "turn"], "left", small=period <= _BROADCAST_PERIOD)
         .withColumn("slot", F.expr(f"block div quota * {period} + phase"))
         .select(
             "doc_id",
@@ -90,12 +100,12 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: in
 
 
 def _quotas(weights: list[float]) -> list[int]:
-    """Each lane's slots in one period. Small whole weights are taken as they are."""
-    total = sum(weights)
-    if total > _RESOLUTION or any(weight != int(weight) for weight in weights):
-        weights = [max(1, round(_RESOLUTION * weight / total)) if weight else 0 for weight in weights]
-    divisor = math.gcd(*map(int, weights)) or 1
-    return [int(weight) // divisor for weight in weights]
+    """Each lane's slots in one period. A positive weight gets at least one."""
+    exact = [Fraction(weight) for weight in weights]
+    total, least = sum(exact), Fraction(1, _RESOLUTION)
+    shares = [weight and max((weight / total).limit_denominator(_RESOLUTION), least) for weight in exact]
+    period = min(math.lcm(*(share.denominator for share in shares)), _RESOLUTION)
+    return [round(period * share) for share in shares]
 
 
 def _release(block: str, quota: str, period: int) -> str:
@@ -106,25 +116,48 @@ def _deadline(block: str, quota: str, period: int) -> str:
     return f"((({block} + 1) * {period} + {quota} - 1) div {quota})"
 
 
-def _one_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: each ``phase`` with its ``lane``, and that lane's ``turn``."""
+def _schedule(spark: SparkSession, quotas: list[int], slots: int) -> DataFrame:
+    """Earliest deadline first over the first slots of a period: each ``phase`` with its ``lane`` and its ``turn``.
+
+    Which blocks wait at a slot depends only on as many slots before it as the longest block may wait: older blocks are
+    all due earlier, so only their number matters. Each span therefore starts that far back, with just the blocks that
+    were due by then ``taken``, and catches up with the schedule of a walk from slot 0.
+    """
     period = sum(quotas)
+    longest_wait = period // min(filter(None, quotas), default=1) + 2
+    steps = math.isqrt(min(max(longest_wait, _MIN_SPAN_SLOTS), slots)) + 2
+    due = f"transform(quotas, quota -> greatest(phase - {longest_wait}, 0) * quota div {period})"
+    caught_up = _advanced("taken", "aggregate(taken, 0L, (total, turn) -> total + turn)", "phase", period)
+    states = (
+        spark.range(0, slots, steps * steps)
+        .select(F.col("id").alias("phase"), F.lit(quotas).alias("quotas"))
+        .withColumn("taken", F.expr(due))
+        .withColumn("taken", F.expr(caught_up))
+    )
+    # A span is unfolded in two levels, so that no array is longer than its square root.
+    for stride in (steps, 1):
+        later = _advanced("states[step - 1]", f"phase + (step - 1) * {stride}", f"phase + step * {stride}", period)
+        unfolded = f"aggregate(sequence(1, {steps - 1}), array(taken), (states, step) -> states || array({later}))"
+        states = states.selectExpr("quotas", "phase", f"posexplode({unfolded})")
+        states = states.selectExpr("quotas", f"phase + pos * {stride} AS phase", "col AS taken")
+        states = states.where(F.col("phase") < slots)
+    return states.selectExpr("phase", f"inline(array({_most_urgent('taken', 'phase', period)}))").drop("deadline")
+
+
+def _most_urgent(taken: str, slot: str, period: int) -> str:
+    """The released block with the earliest deadline, when each lane has had ``taken`` turns."""
     quota = "nullif(quotas[lane], 0)"
-    released = f"""transform(state.taken, (turn, lane) -> if(
-        {_release("turn", quota, period)} <= size(state.picks),
+    return f"""array_min(transform({taken}, (turn, lane) -> if(
+        {_release("turn", quota, period)} <= {slot},
         named_struct('deadline', {_deadline("turn", quota, period)}, 'lane', lane, 'turn', turn),
-        NULL))"""
-    picks = f"""aggregate(
-        array_repeat(0, {period}),
-        named_struct(
-            'taken', array_repeat(0, size(quotas)),
-            'picks', CAST(array() AS array<struct<deadline: bigint, lane: int, turn: int>>)),
-        (state, unused) -> transform(array(array_min({released})), pick -> named_struct(
-            'taken', transform(state.taken, (turn, lane) -> turn + int(lane = pick.lane)),
-            'picks', concat(state.picks, array(pick))))[0],
-        state -> state.picks)"""
-    start = spark.range(1, numPartitions=1).select(F.lit(quotas).alias("quotas"))
-    return start.selectExpr(f"posexplode({picks}) AS (phase, pick)").select("phase", "pick.lane", "pick.turn")
+        NULL)))"""
+
+
+def _advanced(taken: str, first: str, end: str, period: int) -> str:
+    """The turns that each lane has had when the slots from ``first`` to just before ``end`` are filled too."""
+    return f"""aggregate(array_remove(sequence({first}, {end}), {end}), {taken}, (so_far, slot) -> transform(
+        array({_most_urgent("so_far", "slot", period)}),
+        pick -> transform(so_far, (turn, lane) -> turn + int(lane = pick.lane)))[0])"""
 
 
 def _first_empty_slot(turns: DataFrame, blocks: Mapping[int, int], quotas: list[int]) -> int | None:

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from kerbside.llm import jobs
+from kerbside.llm import jobs, mixing
 from kerbside.llm.mixing import OTHERS, mix_sources, tempered_weights
 from kerbside.sources.tables import small_table
 from tests.support import physical_plan, rows_of
@@ -52,6 +52,23 @@ def test_the_mix_is_the_earliest_deadline_first_schedule(spark, many_tasks):
     assert greatest_deviation(selected) < 1
 
 
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 612_347, "b": 301_009, "c": 80_021, "d": 5_897, "e": 726},
+        dict(zip("abcdefghijkl", [2003, 997, 499, 251, 127, 61, 59, 53, 47, 43, 41, 41])),
+        {"a": 3000, "b": 1000, "c": 1},
+    ],
+)
+def test_spans_that_start_anywhere_join_up_to_the_schedule_of_fine_weights(spark, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "_MIN_SPAN_SLOTS", 1)
+    shares = {source: weight / sum(weights.values()) for source, weight in weights.items()}
+    blocks = {source: math.ceil(9000 * share) for source, share in shares.items()}
+    selected = mix_sources(sourced(spark, blocks), shares, block_size=1).where("selected").collect()
+    assert sorted((row.slot, row.source, row.block) for row in selected) == earliest_deadline_first(weights, blocks)
+    assert {row.source: row.weight for row in selected} == shares and greatest_deviation(selected) < 1
+
+
 def test_unnamed_sources_share_a_weight_and_unweighted_ones_get_no_slot(spark):
     docs = sourced(spark, {"web": 3, "spam": 1, "blog": 1, None: 1})
     mixed = mix_sources(docs, {"web": 0.25, "spam": 0, "absent": 0.5, OTHERS: 0.25}, block_size=1).collect()
