@@ -105,14 +105,14 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records and the damage in a WARC file, or in a folder or glob of them, plain or gzipped by record.
+    """The records and the damage in a WARC file, or a folder or glob of them: plain, gzipped by record or whole.
 
     Every byte of a file lies in a row, given by ``path``, ``offset`` and ``size``. A row with a ``problem`` is a
     quarantined gap, which is also logged. The others are sound records, with ``record_type``, ``record_id``,
     ``refers_to``, ``url``, ``date`` and the ``payload`` behind any HTTP header. ``payload_bytes`` and
     ``payload_digest`` describe the full payload: they are measured, except that a revisit can only state them.
 
-    A task streams one file at a time, and holds one record or member of it. Empty files and folders give no rows.
+    A task streams one file at a time, and holds one record of it. Empty files and folders give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
@@ -121,7 +121,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for address in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             for row in _entries(unquote(address)):
                 rows.append(row)
-                if (held := held + row["size"] + len(row.get("payload", b""))) >= _BATCH_BYTES:
+                held += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
+                if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)

@@ -6,7 +6,9 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 13
 _BUFFER_BYTES = 1 << 20
+_SECTION_BYTES = 8 << 20
 
 
 class Record(NamedTuple):
@@ -48,7 +51,7 @@ class _Damaged(Exception):
 class _Bytes:
     """A file read at any offset, through one buffer."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: pa.NativeFile | _Member):
         self._file, self._start, self._buffer = file, 0, b""
         self.size = file.size()
 
@@ -62,6 +65,48 @@ class _Bytes:
         return self._buffer[start - self._start : end - self._start]
 
 
+class _Member:
+    """The content of a gzip member that has passed its checksum, read like a file.
+
+    A whole archive may be one member, so only one section of it is held. The others are inflated again from the state
+    that was saved at their start, which takes some 40 kB.
+    """
+
+    def __init__(self, source: _Bytes, start: int):
+        self._source, self._offsets, self._saved = source, [0], []
+        inflater, self.end = zlib.decompressobj(_GZIP), start
+        while not inflater.eof:
+            self._saved.append((inflater.copy(), self.end))
+            self._section, self.end = self._inflate(inflater, self.end)
+            self._offsets.append(self._offsets[-1] + len(self._section))
+        self._held = len(self._saved) - 1
+
+    def size(self) -> int:
+        return self._offsets[-1]
+
+    def read_at(self, length: int, start: int) -> bytes:
+        parts = []
+        for number in range(bisect_right(self._offsets, start) - 1, bisect_left(self._offsets, start + length)):
+            if number != self._held:
+                inflater, at = self._saved[number]
+                self._held, self._section = number, self._inflate(inflater.copy(), at)[0]
+            within = start - self._offsets[number]
+            parts.append(self._section[max(within, 0) : within + length])
+        return b"".join(parts)
+
+    def _inflate(self, inflater, at: int) -> tuple[bytes, int]:
+        parts, size = [], 0
+        while size < _SECTION_BYTES and not inflater.eof:
+            if not (packed := self._source.read(at, _READ_BYTES)):
+                raise _Damaged("gzip member is cut off")
+            try:
+                parts.append(inflater.decompress(packed))
+            except zlib.error:
+                raise _Damaged("gzip member is corrupt") from None
+            at, size = at + len(packed) - len(inflater.unused_data), size + len(parts[-1])
+        return b"".join(parts), at
+
+
 def encode_record(fields: Mapping[str, str], block: bytes, compress: bool) -> bytes:
     """A record with its length and block digest; if compressed, as a gzip member of its own."""
     checks = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
@@ -75,20 +120,28 @@ def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. The search
     starts right behind the start of the damaged record, because its stated length cannot be trusted.
+
+    A member that fails its own checksum is a gap as a whole. A sound one is searched like a plain file, and all its
+    records and gaps have the start and end of the member.
     """
-    source, at, gap = _Bytes(file), 0, None
+    return _scan(_Bytes(file), with_members=True)
+
+
+def _scan(source: _Bytes, with_members: bool) -> Iterator[Record | Gap]:
+    at, gap = 0, None
     while at < source.size:
         try:
-            is_member = source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            records = _member_records(source, at) if is_member else [_record(source, at)]
+            is_member = with_members and source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            entries = _member_entries(source, at) if is_member else [_record(source, at)]
         except _Damaged as problem:
             gap = gap or Gap(at, source.size, str(problem))
             at = _next_start(source, at + 1)
             continue
         if gap:
             yield gap._replace(end=at)
-        yield from records
-        at, gap = records[-1].end, None
+        for entry in entries:
+            yield entry
+        at, gap = entry.end, None
     if gap:
         yield gap
 
@@ -100,21 +153,20 @@ def _next_start(source: _Bytes, start: int) -> int:
     return source.size
 
 
-def _member_records(source: _Bytes, start: int) -> list[Record]:
-    inflater, parts, end = zlib.decompressobj(_GZIP), [], start
-    while not inflater.eof:
-        if not (packed := source.read(end, _READ_BYTES)):
-            raise _Damaged("gzip member is cut off")
-        try:
-            parts.append(inflater.decompress(packed))
-        except zlib.error:
-            raise _Damaged("gzip member is corrupt") from None
-        end += len(packed) - len(inflater.unused_data)
-    content = _Bytes(pa.BufferReader(b"".join(parts)))
-    records = [_record(content, 0)]
-    while records[-1].end < content.size:
-        records.append(_record(content, records[-1].end))
-    return [record._replace(start=start, end=end) for record in records]
+def _member_entries(source: _Bytes, start: int) -> Iterator[Record | Gap]:
+    member = _Member(source, start)
+    entries = _scan(_Bytes(member), with_members=False)
+    # No gap follows another, so a member with a sound record has one among its first two entries.
+    opening = list(islice(entries, 2))
+    if not any(isinstance(entry, Record) for entry in opening):
+        raise _Damaged(opening[0].problem if opening else "gzip member is empty")
+
+    def placed(entry: Record | Gap) -> Record | Gap:
+        if isinstance(entry, Gap):
+            return Gap(start, member.end, f"{entry.problem} (inflated bytes {entry.start} to {entry.end})")
+        return entry._replace(start=start, end=member.end)
+
+    return map(placed, chain(opening, entries))
 
 
 def _record(source: _Bytes, start: int) -> Record:

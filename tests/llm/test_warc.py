@@ -3,13 +3,14 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from kerbside.llm import jobs
+from kerbside.llm import jobs, warc_format
 from kerbside.llm.warc import read_archives, write_archives
 from kerbside.llm.warc_format import Gap, Record, encode_record, salvage
 from kerbside.sources.tables import small_table
@@ -81,6 +82,29 @@ def test_older_records_with_folded_fields_and_base_32_digests_in_one_member():
     assert salvaged(old.replace(b"\nabc", b"\nabd") + old) == ("4", [(0, len(old))])
 
 
+def test_damage_inside_a_sound_member_costs_only_the_damaged_record():
+    first, second, third = (record(number, False) for number in (1, 2, 3))
+    member = gzip.compress(b"?" + first + second[:-9] + third)
+    found = list(salvage(pa.BufferReader(member)))
+    assert [type(part) for part in found] == [Gap, Record, Gap, Record]
+    assert {part[:2] for part in found} == {(0, len(member))}
+    assert found[2].problem.endswith(f"(inflated bytes {1 + len(first)} to {len(first + second) - 8})")
+    useless = gzip.compress(b"") + gzip.compress(second[:-9])
+    assert salvaged(useless + third) == ("3", [(0, len(useless))])
+
+
+def test_an_archive_that_is_gzipped_as_a_whole_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(warc_format, "_SECTION_BYTES", 1 << 20)
+    blocks = [Random(number).randbytes(1 + number * 400) for number in range(400)]
+    archive = gzip.compress(b"".join(record(number, False, block) for number, block in enumerate(blocks)), 1)
+    tracemalloc.start()
+    try:
+        assert all(part.block == block for part, block in zip(salvage(pa.BufferReader(archive)), blocks, strict=True))
+        assert tracemalloc.get_traced_memory()[1] < len(archive) / 3
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_make_the_round_trip(spark, tmp_path, compress):
     folder = str(tmp_path / "web 100%")
