@@ -6,14 +6,13 @@ which is the usual case here, and never applies to windows. Hot keys are therefo
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.tables import small_table
-
 SALT = "_salt"
 BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -44,7 +43,8 @@ def spread_hot_keys(
         rows = rows.repartition(partitions)
 
     # There are fewer than two hot slots per shuffle partition.
-    slices = F.broadcast(small_table(spark, hot.items(), "_slot bigint, _slices int"))
+    listed = spark.tvf.explode(F.from_json(F.lit(json.dumps(hot)), "map<string, int>"))
+    slices = F.broadcast(listed.selectExpr("bigint(key) AS _slot", "value AS _slices"))
 
     def sliced(side: DataFrame) -> DataFrame:
         return side.select("*", slot).join(slices, "_slot", "left").fillna({"_slices": 1})
