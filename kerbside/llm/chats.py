@@ -12,18 +12,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import lookup_join
-from kerbside.operators.ordered import running_totals
+from kerbside.operators.joins import fits_broadcast, lookup_join
 from kerbside.workspace import materialize
 
 UNKNOWN_ROLE = "unknown"
 
 _LAST = (1 << 63) - 1
-_ORDER = ("turn", "hash_a", "hash_b")
-_PREFIX = ("length", "sum_a", "sum_b")
+_HALVES = ("a", "b")
+_STRETCH = ("conv_id", "first_turn", "slice")
+_PREFIX = ("length", *_HALVES)
 
 
 @dataclass(frozen=True)
@@ -52,52 +52,104 @@ def format_chats(log: DataFrame, template: Template = Template(), part_turns: in
     closing marker. A conversation of more than ``part_turns`` turns comes in several parts of about that many, so that
     no task ever gathers an endless one; in ascending order they add up to the whole. Texts of any length stay whole.
     """
-    turns = _turns(log, part_turns)
-    prefixes = materialize(_prefixes(turns), "turn-prefixes")
-    parts = prefixes.groupBy("conv_id", "stretch").agg(F.expr(f"(min(length) - 1) div {part_turns} AS part"))
-    placed = lookup_join(turns, parts.where("part > 0"), ["conv_id", "stretch"], "left").fillna({"part": 0})
-    kept = placed.join(parts.join(_maximal(prefixes), "conv_id", "left_semi"), ["conv_id", "part"], "left_semi")
-    said = F.struct(*_ORDER, *(template.defused(F.col(name)).alias(name) for name in ("role", "text")))
-    gathered = kept.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(said)).alias("turns"))
-    return gathered.select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        _rendered(F.col("turns"), template).alias("text"),
-        _loss_spans(F.col("turns"), template).alias("loss_spans"),
+    if part_turns < 1:
+        raise ValueError("a part needs a turn")
+    turns = _in_stretches(_turns(log), part_turns)
+    hashes = F.sort_array(F.collect_set(F.struct("turn", *_hashes(F.col("role"), F.col("text")))))
+    stretches = materialize(turns.groupBy(*_STRETCH).agg(*(hashes[half].alias(half) for half in _HALVES)), "turns")
+    openings = materialize(_openings(stretches), "openings")
+    small = fits_broadcast(openings)
+    maximal = _maximal(_prefixes(lookup_join(stretches, openings, _STRETCH, "left", small)))
+
+    parts = openings.select(*_STRETCH, F.expr(f"before div {part_turns} AS part"))
+    kept = maximal.join(parts, "conv_id", "left").select("conv_id", "part").fillna({"part": 0})
+    # The texts are shuffled here and nowhere else, after each task has combined its repeated rows.
+    return (
+        lookup_join(turns, parts, _STRETCH, "left", small)
+        .fillna({"part": 0})
+        .groupBy("conv_id", "part")
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+        .join(kept, ["conv_id", "part"], "left_semi")
+        .withColumn("turns", _in_order(F.col("turns"), template))
+        .select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            _rendered(F.col("turns"), template).alias("text"),
+            _loss_spans(F.col("turns"), template).alias("loss_spans"),
+        )
     )
 
 
-def _turns(log: DataFrame, part_turns: int) -> DataFrame:
-    """The rows without nulls, each with its ``stretch`` of turn numbers and a 128-bit hash of what was said."""
-    turns = log.where(F.col("conv_id").isNotNull()).select(
+def _turns(log: DataFrame) -> DataFrame:
+    return log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    hashes = {f"hash_{half}": F.xxhash64(F.lit(half), "role", "text") for half in "ab"}
-    return turns.withColumns({"stretch": F.expr(f"turn div {part_turns}"), **hashes})
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """For every turn, the ``length`` and rolling hash of its conversation so far, and whether that ``is_whole``.
+def _hashes(role: Column, text: Column) -> list[Column]:
+    """The halves of a 128-bit hash of what was said. They also order the rows that have the same number."""
+    return [F.xxhash64(F.lit(half), role, text).alias(half) for half in _HALVES]
+
+
+def _in_stretches(turns: DataFrame, size: int) -> DataFrame:
+    """Cut conversations into stretches of at most about ``size`` turns, which ascend by ``first_turn`` and ``slice``.
 
-    The hash adds up one term per turn, made from its place and content. Unlike a chained hash, it can be summed
-    within stretches, with only their totals passed on.
+    A stretch is a range of turn numbers. One that holds more rows than numbers, because they are missing or tie, is
+    cut into single numbers, and those into ranges of hashes.
     """
-    distinct = turns.select("conv_id", "stretch", *_ORDER).distinct().withColumn("one", F.lit(1))
-    numbered = running_totals(distinct, ["conv_id"], _ORDER, ["one"], block="stretch")
-    terms = numbered.withColumns({half: F.xxhash64("one_so_far", f"hash_{half}").cast("decimal(20)") for half in "ab"})
-    summed = running_totals(materialize(terms, "turns"), ["conv_id"], _ORDER, ["a", "b"], block="stretch")
-    return summed.selectExpr(
-        "conv_id",
-        "stretch",
-        "one_so_far AS length",
-        "a_so_far AS sum_a",
-        "b_so_far AS sum_b",
-        "one_so_far = one_overall AS is_whole",
+    ranged = turns.withColumn("first_turn", F.expr(f"coalesce(try_subtract(turn, pmod(turn, {size})), {-_LAST - 1}L)"))
+    crowded = ranged.groupBy("conv_id", "first_turn").count().where(F.col("count") > size)
+    shifts = crowded.selectExpr("conv_id", "first_turn", f"63 - int(ceil(log2(count / {size}))) AS shift")
+    marked = lookup_join(ranged, materialize(shifts, "crowded-turns"), ["conv_id", "first_turn"], "left")
+    leading_bits = F.call_function("shiftright", _hashes(F.col("role"), F.col("text"))[0], F.col("shift"))
+    return marked.withColumns(
+        {"first_turn": F.expr("if(shift IS NULL, first_turn, turn)"), "slice": F.coalesce(leading_bits, F.lit(0))}
+    ).drop("shift")
+
+
+def _openings(stretches: DataFrame) -> DataFrame:
+    """For conversations of several stretches: the turns ``before`` each, their hash, and whether it ``goes_on``.
+
+    Only one summary row per stretch passes through the window of its conversation.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy("first_turn", "slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    places = stretches.select(
+        *_STRETCH,
+        F.coalesce(F.sum(F.size("a")).over(earlier), F.lit(0)).alias("before"),
+        F.lead("slice").over(in_order).isNotNull().alias("goes_on"),
     )
+    placed = lookup_join(stretches, materialize(places.where("before > 0 OR goes_on"), "places"), _STRETCH, "inner")
+    totals = {half: F.element_at(_rolling(half, F.lit(0).cast("long")), -1) for half in _HALVES}
+    carried = [F.bit_xor(half).over(earlier).alias(f"{half}_before") for half in _HALVES]
+    return placed.withColumns(totals).select(*places.columns, *carried)
+
+
+def _rolling(half: str, opening: Column) -> Column:
+    """One half of the rolling hash after each turn of a stretch.
+
+    Every turn adds, by exclusive or, a term made from its place and content. Unlike a chained hash, this one can be
+    rolled in all stretches at once, with only their totals passed on.
+    """
+
+    def roll(so_far: Column, said: Column) -> Column:
+        term = F.xxhash64(F.col("before") + F.size(so_far), said)
+        return F.array_append(so_far, F.element_at(so_far, -1).bitwiseXOR(term))
+
+    return F.aggregate(half, F.array(opening), roll, lambda rolled: F.slice(rolled, 2, F.size(rolled)))
+
+
+def _prefixes(stretches: DataFrame) -> DataFrame:
+    """For every turn, the ``length`` and rolling hash of its conversation so far, and whether that ``is_whole``."""
+    opened = stretches.fillna({"before": 0, "goes_on": False, "a_before": 0, "b_before": 0})
+    rolled = F.arrays_zip(*(_rolling(half, F.col(f"{half}_before")).alias(half) for half in _HALVES))
+    spread = opened.select("conv_id", "before", "goes_on", F.size("a").alias("size"), F.posexplode_outer(rolled))
+    is_whole = "pos + 1 = size AND NOT goes_on AS is_whole"
+    return spread.selectExpr("conv_id", "before + pos + 1 AS length", "col.*", is_whole)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -108,6 +160,16 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return wholes.join(continued, list(_PREFIX), "left_anti").select("conv_id")
 
 
+def _in_order(turns: Column, template: Template) -> Column:
+    """The turns sorted as they were hashed, and with the template's markers defused."""
+
+    def keyed(turn: Column) -> Column:
+        defused = (template.defused(turn[name]).alias(name) for name in ("role", "text"))
+        return F.struct(turn["turn"].alias("turn"), *_hashes(turn["role"], turn["text"]), *defused)
+
+    return F.sort_array(F.transform(turns, keyed))
+
+
 def _rendered(turns: Column, template: Template) -> Column:
     def render(turn: Column) -> Column:
         ending = template.closing + template.after_turn

@@ -3,8 +3,11 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from kerbside.llm import jobs
 from kerbside.llm.chats import format_chats
+from kerbside.operators import joins
 from kerbside.sources.tables import read_table, small_table
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
@@ -61,6 +64,20 @@ def test_nulls_ties_long_texts_and_clashing_columns(spark):
     assert found[2] in (rendered([("user", "a"), ("user", "b")]), rendered([("user", "b"), ("user", "a")]))
 
 
+@pytest.mark.parametrize("number, broadcast_bytes", [(None, joins.BROADCAST_BYTES), (3, 0)])
+def test_turns_that_share_or_lack_a_number_are_split_too(spark, monkeypatch, number, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    turns = [(-(1 << 63), "system", "first"), (2, "user", "second"), *((number, "user", f"t{at}") for at in range(600))]
+    # The repeated rows of the copy have it cut into other stretches than the original. The snapshot is not cut.
+    logged = {1: turns, 2: turns * 5, 3: turns[:2]}
+    log = small_table(spark, [(conv_id, *turn) for conv_id, own in logged.items() for turn in own], COLUMNS)
+    parts = sorted(format_chats(log, part_turns=32).collect())
+    assert {row.conv_id for row in parts} == {1} and max(row.n_turns for row in parts) < 64
+    text = "".join(row.text for row in parts)
+    assert text.startswith(rendered([("system", "first"), ("user", "second")]))
+    assert sorted(text.split("<|im_start|>")) == sorted(rendered([turn[1:] for turn in turns]).split("<|im_start|>"))
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_chats(small_table(spark, [], COLUMNS)).collect() == []
 
