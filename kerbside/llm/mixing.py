@@ -5,9 +5,8 @@ released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Tak
 earliest deadline meets all deadlines, so at every slot each source is less than one block away from its share
 (Baruah et al., "Proportionate Progress", 1996).
 
-With weights that are fractions of a common period, the schedule repeats every period. At most one period is worked
-out, in spans that do not wait for each other, and every block finds its slot from it by arithmetic. So nothing walks
-through the corpus in sequence.
+Weights, sizes and blocks are all tables, so there may be any number of sources. Only blocks that exist are scheduled,
+and one more for each source, which shows where it runs out.
 """
 
 from __future__ import annotations
@@ -19,79 +18,88 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.deadlines import earliest_deadline_first
 from kerbside.llm.documents import one_per_id
 from kerbside.llm.tasks import shuffle_partitions
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import fits_broadcast, lookup_join
 from kerbside.operators.ordered import running_totals
+from kerbside.sources.tables import small_table
 from kerbside.workspace import materialize
 
 # The weight under this key is shared by all sources that are not named, and by documents without a source.
 OTHERS = None
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
-# Shares without a smaller common denominator are rounded to this many parts, which bounds the period.
+# Shares that cannot be met exactly are rounded to this many parts, or to more if the least would get too few.
 _RESOLUTION = 1_000_000
-_BROADCAST_PERIOD = 10_000
+_MIN_QUOTA = 10_000
+_FINEST_RESOLUTION = 10**12
 _MIN_SPAN_SLOTS = 1000
 
+# A named source's lane is its name behind a prefix, so that no lane is null and that of OTHERS sorts last.
+_NAMED_LANE, _OTHERS_LANE = "named:", "others"
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.01) -> dict[str | None, float]:
-    """Weights in proportion to each source's number of rows raised to ``exponent``, which holds back large sources.
 
-    Sources with less than ``min_share`` of the rows are weighed together as ``OTHERS``, so at most ``1 / min_share``
-    are named.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with its number of rows raised to ``exponent`` as ``weight``, which holds back large sources.
+
+    Every source has its own weight, however small it is. Rows without a source are weighed as ``OTHERS``.
     """
-    sizes = docs.groupBy(F.col("source").cast("string")).count()
-    lane = F.when(F.col("count") >= min_share * docs.count(), F.col("source"))
-    return {source: size**exponent for source, size in sizes.groupBy(lane).sum("count").collect()}
+    return docs.groupBy(F.col("source").cast("string")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: int = 0) -> DataFrame:
     """Give each document its place in a mix of the sources, in which ``weights`` are shares of the documents.
 
+    ``weights`` is a mapping, or a table with one ``weight`` per ``source``. Whole numbers are met exactly, as are the
+    shares of a mapping with a common denominator of up to a million. Others are met to the millionth, and more finely
+    if there are small shares.
+
     Returns ``doc_id``, ``source``, its share as ``weight``, the ``block`` of the source with its ``release`` and
     ``deadline``, the block's ``slot``, the document's ``position`` and ``selected``. Each source is read in a random
     order that ``seed`` fixes, in blocks of ``block_size`` documents; its last block may be short. The mix ends where
-    the first named source runs out. Later documents are not ``selected``, and their slots go on in the same pattern.
-    Shares with a common denominator of up to a million are met exactly, and others to the millionth.
+    the first named source runs out. Later documents are not ``selected``; their slots still meet their deadlines.
 
     Equal deadlines go to the source that sorts first. Null and unnamed sources go by the weight of ``OTHERS``, whose
-    slots stay empty when they run out. Documents without a positive weight get no slot and are not selected; weights
+    share stays empty when they run out. Documents without a positive weight get no slot and are not selected; weights
     without documents are ignored. Texts are not read. Rows without an id are left out and a repeated id counts once;
     other columns are ignored; no rows give no rows.
     """
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
+    given = _weight_table(docs.sparkSession, weights)
+    if block_size < 1 or not given.where("weight IS NULL OR weight < 0 OR weight >= double('inf')").isEmpty():
         raise ValueError("the block size must be positive, and weights finite and not negative")
-    sources = [*sorted(source for source in weights if source is not OTHERS), OTHERS]
-    named = F.array_position(F.lit(sources[:-1]).cast("array<string>"), F.col("source"))
-    laned = one_per_id(docs.select("doc_id", F.col("source").cast("string")), content="source").withColumn(
-        "lane", F.when(named > 0, named - 1).otherwise(len(sources) - 1).cast("int")
-    )
-    sizes = dict(laned.groupBy("lane").count().collect())
-    quotas = _quotas([weights.get(source, 0) if lane in sizes else 0 for lane, source in enumerate(sources)])
-    period = sum(quotas)
-    blocks = {lane: math.ceil(size / block_size) for lane, size in sizes.items() if quotas[lane]}
-    last_deadline = max(((count + 1) * period // quotas[lane] + 1 for lane, count in blocks.items()), default=0)
-    turns = materialize(_schedule(docs.sparkSession, quotas, min(period, last_deadline)), "mix-schedule")
-
-    end = _first_empty_slot(turns, {lane: blocks[lane] for lane in blocks if sources[lane] is not OTHERS}, quotas)
-    quota = F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
-    in_blocks = (
-        _numbered(laned, seed)
-        .withColumns({"quota": quota, "block": F.expr(f"number div {block_size}")})
-        .withColumn("turn", F.col("block") % F.col("quota"))
-    )
+    if not given.groupBy("lane").count().where("count > 1").isEmpty():
+        raise ValueError("a source may have only one weight")
+    small = fits_broadcast(given)
+    unique = one_per_id(docs.select("doc_id", F.col("source").cast("string")), content="source")
+    laned = lookup_join(unique, given.drop("weight"), ["source"], "left", small).fillna({"lane": _OTHERS_LANE})
+    numbered = materialize(_numbered(laned, seed).withColumn("block", F.expr(f"number div {block_size}")), "mix-order")
+    sizes = numbered.groupBy("lane").agg((F.max("block") + 1).alias("blocks"))
+    lanes = _with_quotas(materialize(sizes.join(given.where("weight > 0"), "lane"), "mix-lanes"))
+    period = lanes.agg(F.sum("quota")).first()[0] or 1
+    times = {
+        "release": F.expr(f"cast(block AS decimal(19)) * {period} div quota"),
+        "deadline": F.expr(f"(cast(block + 1 AS decimal(19)) * {period} + quota - 1) div quota"),
+    }
+
+    keys = ["lane", "block"]
+    in_blocks = lookup_join(numbered, lanes.select("lane", "quota"), ["lane"], "left", small)
+    present = in_blocks.where(f"quota IS NOT NULL AND number % {block_size} = 0").select(*keys, "quota")
+    missing = lanes.where("source IS NOT NULL").selectExpr("lane", "blocks AS block", "quota")
+    blocks = present.unionByName(missing).withColumns(times)
+    slots = materialize(earliest_deadline_first(blocks, keys, _MIN_SPAN_SLOTS), "mix-schedule")
+    end = slots.join(missing, keys).agg(F.min("slot")).first()[0]
     return (
-        lookup_join(in_blocks, turns, ["lane", "turn"], "left", small=period <= _BROADCAST_PERIOD)
-        .withColumn("slot", F.expr(f"block div quota * {period} + phase"))
+        in_blocks.withColumns(times)
+        .join(slots, keys, "left")
         .select(
             "doc_id",
             "source",
-            F.coalesce(F.try_divide("quota", F.lit(period)), F.lit(0.0)).alias("weight"),
+            F.coalesce(F.col("quota") / period, F.lit(0.0)).alias("weight"),
             "block",
-            F.expr(_release("block", "quota", period)).alias("release"),
-            F.expr(_deadline("block", "quota", period)).alias("deadline"),
+            "release",
+            "deadline",
             "slot",
             (F.col("slot") * block_size + F.col("number") % block_size).alias("position"),
             F.coalesce(F.col("slot") < F.lit(end), F.col("slot").isNotNull()).alias("selected"),
@@ -99,72 +107,39 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, seed: in
     )
 
 
-def _quotas(weights: list[float]) -> list[int]:
-    """Each lane's slots in one period. A positive weight gets at least one."""
-    exact = [Fraction(weight) for weight in weights]
-    total, least = sum(exact), Fraction(1, _RESOLUTION)
-    shares = [weight and max((weight / total).limit_denominator(_RESOLUTION), least) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), _RESOLUTION)
-    return [round(period * share) for share in shares]
-
-
-def _release(block: str, quota: str, period: int) -> str:
-    return f"({block} * {period} div {quota})"
-
-
-def _deadline(block: str, quota: str, period: int) -> str:
-    return f"((({block} + 1) * {period} + {quota} - 1) div {quota})"
-
-
-def _schedule(spark: SparkSession, quotas: list[int], slots: int) -> DataFrame:
-    """Earliest deadline first over the first slots of a period: each ``phase`` with its ``lane`` and its ``turn``.
-
-    Which blocks wait at a slot depends only on as many slots before it as the longest block may wait: older blocks are
-    all due earlier, so only their number matters. Each span therefore starts that far back, with just the blocks that
-    were due by then ``taken``, and catches up with the schedule of a walk from slot 0.
-    """
-    period = sum(quotas)
-    longest_wait = period // min(filter(None, quotas), default=1) + 2
-    steps = math.isqrt(min(max(longest_wait, _MIN_SPAN_SLOTS), slots)) + 2
-    due = f"transform(quotas, quota -> greatest(phase - {longest_wait}, 0) * quota div {period})"
-    caught_up = _advanced("taken", "aggregate(taken, 0L, (total, turn) -> total + turn)", "phase", period)
-    states = (
-        spark.range(0, slots, steps * steps)
-        .select(F.col("id").alias("phase"), F.lit(quotas).alias("quotas"))
-        .withColumn("taken", F.expr(due))
-        .withColumn("taken", F.expr(caught_up))
-    )
-    # A span is unfolded in two levels, so that no array is longer than its square root.
-    for stride in (steps, 1):
-        later = _advanced("states[step - 1]", f"phase + (step - 1) * {stride}", f"phase + step * {stride}", period)
-        unfolded = f"aggregate(sequence(1, {steps - 1}), array(taken), (states, step) -> states || array({later}))"
-        states = states.selectExpr("quotas", "phase", f"posexplode({unfolded})")
-        states = states.selectExpr("quotas", f"phase + pos * {stride} AS phase", "col AS taken")
-        states = states.where(F.col("phase") < slots)
-    return states.selectExpr("phase", f"inline(array({_most_urgent('taken', 'phase', period)}))").drop("deadline")
-
-
-def _most_urgent(taken: str, slot: str, period: int) -> str:
-    """The released block with the earliest deadline, when each lane has had ``taken`` turns."""
-    quota = "nullif(quotas[lane], 0)"
-    return f"""array_min(transform({taken}, (turn, lane) -> if(
-        {_release("turn", quota, period)} <= {slot},
-        named_struct('deadline', {_deadline("turn", quota, period)}, 'lane', lane, 'turn', turn),
-        NULL)))"""
-
-
-def _advanced(taken: str, first: str, end: str, period: int) -> str:
-    """The turns that each lane has had when the slots from ``first`` to just before ``end`` are filled too."""
-    return f"""aggregate(array_remove(sequence({first}, {end}), {end}), {taken}, (so_far, slot) -> transform(
-        array({_most_urgent("so_far", "slot", period)}),
-        pick -> transform(so_far, (turn, lane) -> turn + int(lane = pick.lane)))[0])"""
-
-
-def _first_empty_slot(turns: DataFrame, blocks: Mapping[int, int], quotas: list[int]) -> int | None:
-    """The first slot that belongs to one of these lanes when it has no block left."""
-    block = F.lit([blocks.get(lane) for lane in range(len(quotas))]).cast("array<long>")[F.col("lane")]
-    missing = turns.withColumns({"block": block, "quota": F.lit(quotas)[F.col("lane")]}).where("turn = block % quota")
-    return missing.selectExpr(f"min(block div quota * {sum(quotas)} + phase)").first()[0]
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``source`` that has a ``weight``, with its ``lane``."""
+    if isinstance(weights, Mapping):
+        rows = zip(weights, _whole_if_possible([float(weight) for weight in weights.values()]))
+        weights = small_table(spark, rows, "source string, weight double")
+    lane = F.coalesce(F.concat(F.lit(_NAMED_LANE), "source"), F.lit(_OTHERS_LANE))
+    typed = weights.select(F.col("source").cast("string"), F.col("weight").cast("double"))
+    return materialize(typed.withColumn("lane", lane), "mix-weights")
+
+
+def _whole_if_possible(weights: list[float]) -> list[float]:
+    """The numerators of the shares if they have a small common denominator, and otherwise the weights as they are."""
+    total = sum(weights)
+    if not 0 < total < math.inf:
+        return weights
+    shares = [Fraction(weight / total).limit_denominator(_RESOLUTION) for weight in weights]
+    period = 1
+    for share, weight in zip(shares, weights):
+        period = math.lcm(period, share.denominator)
+        if period > _RESOLUTION or not math.isclose(share, weight / total):
+            return weights
+    return [float(period * share) for share in shares]
+
+
+def _with_quotas(lanes: DataFrame) -> DataFrame:
+    """Add each lane's ``quota``, a positive whole number in proportion to its weight."""
+    total, least, whole = lanes.selectExpr("sum(weight)", "min(weight)", "every(weight = rint(weight))").first()
+    if total is None or (whole and total <= _FINEST_RESOLUTION):
+        return lanes.withColumn("quota", F.col("weight").cast("long"))
+    parts = _RESOLUTION
+    while least / total * parts < _MIN_QUOTA and parts < _FINEST_RESOLUTION:
+        parts *= 10
+    return lanes.withColumn("quota", F.greatest(F.rint(F.col("weight") / total * parts).cast("long"), F.lit(1)))
 
 
 def _numbered(laned: DataFrame, seed: int) -> DataFrame:

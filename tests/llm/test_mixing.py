@@ -84,9 +84,32 @@ def test_only_the_seed_changes_the_order_within_a_source(spark):
     assert first == again != other
 
 
-def test_small_sources_are_weighed_together(spark):
+def test_small_sources_have_their_own_weights(spark):
     docs = sourced(spark, {"web": 100, "books": 25, "a": 1, "b": 1, None: 2})
-    assert tempered_weights(docs, min_share=0.05) == {"web": 10, "books": 5, OTHERS: 2}
+    assert dict(tempered_weights(docs).collect()) == {"web": 10, "books": 5, "a": 1, "b": 1, OTHERS: math.sqrt(2)}
+
+
+def test_a_hot_source_is_held_back_beside_hundreds_of_small_ones(spark, many_tasks):
+    sizes = {"hot": 3000, **{f"small{at}": 17 + at % 4 for at in range(300)}}
+    docs = sourced(spark, sizes)
+    rows = mix_sources(docs, tempered_weights(docs)).collect()
+    total = sum(map(math.sqrt, sizes.values()))
+    shares = {source: math.sqrt(size) / total for source, size in sizes.items()}
+    assert {row.source: row.weight for row in rows} == pytest.approx(shares, rel=1e-4)
+    assert len({row.position for row in rows}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    selected = [row for row in rows if row.selected]
+    assert greatest_deviation(selected) < 1
+    assert sum(row.source == "hot" for row in selected) < 0.05 * len(selected)
+
+
+def test_a_table_of_weights_too_large_to_broadcast_gives_the_same_schedule(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(mixing, "fits_broadcast", lambda table: False)
+    weights = {"hot": 700, **{f"small{at}": 1 + at % 5 for at in range(200)}}
+    blocks = {source: weight + 1 for source, weight in weights.items()}
+    table = small_table(spark, weights.items(), "source string, weight bigint")
+    selected = mix_sources(sourced(spark, blocks), table, block_size=1).where("selected").collect()
+    assert sorted((row.slot, row.source, row.block) for row in selected) == earliest_deadline_first(weights, blocks)
 
 
 def test_a_negative_weight_is_refused(spark):
