@@ -26,14 +26,18 @@ from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.65
+# A text must be nearer to the texts of its language than to chance.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that are not clearly in one of the labelled languages.
 
     Documents without a label are judged like the others. If none has one, no language is known and all go.
+    Other scripts and random letters go because they fit no language. A text of a few words can still pass, and so can
+    one in an unlabelled language that is spelled much like a labelled one.
     """
-    verdicts = identify_languages(docs, fit_languages(docs))
+    verdicts = identify_languages(docs, fit_languages(docs), MIN_LANGUAGE_FIT)
     return _without(docs, verdicts.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)))
 
 

@@ -6,6 +6,8 @@ probabilities, which is broadcast. A batch of texts becomes a sparse matrix of c
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +27,8 @@ UNDETERMINED = "und"
 _MAX_CELLS = 1 << 23
 _SLICE_CHARS = 1 << 15
 _MULTIPLIER = 0x9E3779B1
+# A few words, such as a name, say little. A text's fit is taken as if this many typical characters came with it.
+_TYPICAL_CHARS = 50
 
 
 @dataclass(frozen=True)
@@ -55,27 +59,52 @@ class Features:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row per hash slot and a column per language."""
+    """``log_likelihoods`` has a row per hash slot and a column per language.
+
+    ``typical`` is each language's mean log-likelihood per n-gram on the texts that it was learned from.
+    """
 
     languages: list[str]
     features: Features
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    typical: np.ndarray
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str], min_fit: float | None = None) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text, and its posterior probability."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        evidence = self._evidence(texts)
+        # Every character is seen once for each length of n-gram, which would overstate the evidence.
+        scores = self.log_priors + evidence / self.features.order
+        posterior = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+        winners = scores.argmax(1)
+        determined = [
+            any(map(str.isalpha, text))
+            and (min_fit is None or self._fits(text, row, best, min_fit) or self._words_fit(text, best, min_fit))
+            for text, row, best in zip(texts, evidence, winners)
+        ]
+        names = [self.languages[best] if known else UNDETERMINED for best, known in zip(winners, determined)]
+        return names, posterior * determined
+
+    def _evidence(self, texts: list[str]) -> np.ndarray:
+        """The log-likelihood of all n-grams of each text, in each language."""
         evidence = np.zeros((len(texts), len(self.languages)))
         for rows, slots, counts in self.features.counts(texts):
             starts = run_starts(rows)
             evidence[rows[starts]] += np.add.reduceat(self.log_likelihoods.take(slots, 0) * counts[:, None], starts)
-        # Every character is seen once for each length of n-gram, which would overstate the evidence.
-        scores = self.log_priors + evidence / self.features.order
-        posterior = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
-        lettered = [any(map(str.isalpha, text)) for text in texts]
-        names = [self.languages[best] if known else UNDETERMINED for best, known in zip(scores.argmax(1), lettered)]
-        return names, posterior * lettered
+        return evidence
+
+    def _fits(self, text: str, evidence: np.ndarray, language: int, min_fit: float) -> bool:
+        """Whether the mean log-likelihood per n-gram is at least ``min_fit`` of the way from chance to typical."""
+        chance, typical = -self.features.bits * math.log(2), self.typical[language]
+        mean = (evidence[language] / self.features.order + _TYPICAL_CHARS * typical) / (len(text) + 1 + _TYPICAL_CHARS)
+        return bool(mean >= chance + min_fit * (typical - chance))
+
+    def _words_fit(self, text: str, language: int, min_fit: float) -> bool:
+        """Whether the text fits without its numbers, codes and signs, which belong to no language."""
+        words = " ".join(word for word in re.findall(r"\w+", text) if word.isalpha() or not word.isascii())
+        return bool(words) and self._fits(words, self._evidence([words])[0], language, min_fit)
 
 
 def fit_languages(docs: DataFrame, order: int = 3, bits: int = 18, smoothing: float = 0.1) -> LanguageModel:
@@ -103,21 +132,27 @@ def fit_languages(docs: DataFrame, order: int = 3, bits: int = 18, smoothing: fl
     counts.flat[seen[0].to_numpy()] += seen[1].to_numpy()
     documents = np.array([sizes[language] for language in languages], float)
     log_likelihoods = np.log(counts / counts.sum(0)).astype(np.float32)
-    return LanguageModel(languages, features, np.log(documents / documents.sum()), log_likelihoods)
+    counts -= smoothing
+    typical = np.einsum("sl,sl->l", counts, log_likelihoods) / counts.sum(0)
+    return LanguageModel(languages, features, np.log(documents / documents.sum()), log_likelihoods, typical)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1, from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. A
     tie goes to the language that sorts first. Long texts are scored in slices. Rows without an id are left out and a
     repeated id counts once; other columns are ignored; no rows give no rows.
+
+    The score only compares the known languages, so it can be high for a text in none of them. With ``min_fit``, a text
+    that fits its likeliest language less well is ``und`` too. The fit is the mean log-likelihood per n-gram, scaled so
+    that chance is 0 and the language's own texts are 1. Texts of a few words get the benefit of the doubt.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
         for batch in sliced_by_size(batches, "text", 8 * _SLICE_CHARS):
-            names, scores = shared.value.predict(batch["text"].to_pylist())
+            names, scores = shared.value.predict(batch["text"].to_pylist(), min_fit)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
     return map_batches(texts_of(docs), score, "doc_id long, lang_pred string, score double")

@@ -1,10 +1,11 @@
 """The corpus pipeline: the decisions of every stage reach the packed sequences."""
 
+import string
 from collections import Counter
 from random import Random
 
 import corpus_pipeline
-from kerbside.sources.tables import small_table
+from kerbside.sources.tables import read_table, small_table
 from tests.llm.corpus import prose
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -29,6 +30,19 @@ def test_junk_and_copies_are_gone_and_the_large_source_is_held_back(spark, tmp_p
     assert 48 <= len(placed) - 16 <= 60
 
 
+def test_texts_in_none_of_the_labelled_languages_are_dropped(spark, medium_dir):
+    random = Random(3)
+    known = read_table(spark, medium_dir, "documents").where("n_chars > 500").orderBy("doc_id").limit(200).collect()
+    # Made up for the test: random words in Cyrillic, Chinese and Latin letters, and a text with a long list of numbers.
+    foreign = [prose(random, 200, letters) for letters in ("абвгдежзик", "漢字文本語言", string.ascii_lowercase)]
+    unlabelled = [known[0].text, f"{known[0].text} {random.sample(range(10**12), len(known[0].text))}"]
+    rows = [*((row.text, row.lang) for row in known[1:]), *((text, None) for text in [*unlabelled, *foreign])]
+    docs = small_table(spark, [(at, text, lang, "web", len(text)) for at, (text, lang) in enumerate(rows)], COLUMNS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()
+    assert sorted(row.text for row in kept if row.lang is None) == unlabelled
+    assert len(kept) == len(rows) - len(foreign)
+
+
 def test_the_mixing_stage_returns_its_documents_interleaved(spark):
     docs = small_table(spark, [(at, "text", "en", "ab"[at // 12], 4) for at in range(24)], COLUMNS)
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "unused")
