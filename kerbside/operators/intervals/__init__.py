@@ -1,8 +1,8 @@
 """Time intervals: merging them, and measuring how they overlap without pairing them up.
 
-An interval is a row with a non-null key and whole seconds ``start_at`` and ``end_at``. Every operator first reduces
-its intervals to the seconds at which something changes, and then works day by day. The size of a sorted group is
-thus bounded by the seconds of a day, however many rows a shared login or a main site has.
+An interval is a row with a non-null key and whole seconds ``start_at`` and ``end_at``. The operators work day by day,
+and pass only a summary of each day along a key. A shared login or a main site is thus spread over as many groups as
+it has days.
 """
 
 from kerbside.operators.intervals.occupancy import concurrency, coverage

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, period_start
-from kerbside.operators.intervals.periods import with_periods
+from kerbside.operators.intervals.periods import daily_ends, deal_by_day, with_periods
 from kerbside.operators.ordered import running_totals
 
 # Windows that share a key and a second are dealt over this many salts before they are joined on that second.
@@ -25,9 +25,11 @@ _UNSALTED = -1
 
 def concurrency(intervals: DataFrame, key: str) -> DataFrame:
     """Per key: ``interval_count``, ``busy_sec``, ``parallel_sec`` with two or more running, and ``peak_parallel``."""
+    # Within a struct, a null key joins like any other.
+    keyed = intervals.select(F.struct(key).alias("_key"), "start_at", "end_at")
     return (
-        _sweep(_edges(intervals, key), key, ["at"])
-        .groupBy(key)
+        _levels(keyed, "_key")
+        .groupBy(F.col("_key")[key].alias(key))
         .agg(
             F.sum("opened").alias("interval_count"),
             F.sum(_signed_time(level=1)).alias("busy_sec"),
@@ -58,6 +60,31 @@ def coverage(windows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _levels(intervals: DataFrame, key: str) -> DataFrame:
+    """One row per moment ``at``, with the intervals ``opened`` and ``closed`` then, and the ``level``.
+
+    Intervals are shuffled once, before they are split into moments. Only one row per day passes through the key's own
+    window, and only the days that begin with something running are joined back.
+    """
+    ends = deal_by_day(daily_ends(intervals, [key]), key)
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ends.groupBy(key, "_day")
+        .agg(F.expr("count(_opens) - count(_closes) AS change"))
+        .select(key, "_day", F.sum("change").over(earlier_days).alias("_carried"))
+        .where("_carried > 0")
+    )
+    so_far = Window.partitionBy(key, "_day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ends.selectExpr(key, "_day", "stack(2, _day + _opens, 1, 0, _day + _closes, 0, 1) AS (at, opened, closed)")
+        .where("at IS NOT NULL")
+        .groupBy(key, "_day", "at")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .join(carried.hint("shuffle_hash"), [key, "_day"], "left")
+        .withColumn("level", F.zeroifnull("_carried") + F.sum(F.expr("opened - closed")).over(so_far))
+    )
+
+
 def _meter(intervals: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The state of the sweep at the ``wanted`` seconds.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, MINUTE, period_start
-from kerbside.operators.intervals.periods import with_periods
+from kerbside.operators.intervals.periods import daily_ends, deal_by_day, with_periods
 from kerbside.operators.joins import salted_join
 from kerbside.workspace import materialize
 
@@ -20,19 +20,24 @@ def range_aggregates(windows: DataFrame, points: DataFrame, key: str) -> DataFra
     """Add ``point_count``, ``value_sum`` and ``value_max`` of the points (key, ``at``, ``value``) in each window.
 
     Windows must be distinct and exclude their end; those without a point are left out. A window takes ready totals
-    for the cells of time that it covers wholly, and totals per second for at most two others.
+    for the cells of time that it covers wholly, and totals per second for at most two others. It meets the cells by
+    day, so it is shuffled once for each of its days and not for each of its cells.
     """
-    totals = (
-        points.withColumn("_cell", period_start("at", _CELL))
-        .groupingSets([[key, "_cell", "at"], [key, "_cell"]], key, "_cell", "at")
+    seconds = (
+        deal_by_day(points.withColumn("_day", period_start("at", DAY)), key)
+        .groupBy(key, "_day", "at")
         .agg(F.count("*").alias("_count"), F.sum("value").alias("_sum"), F.max("value").alias("_max"))
-        .withColumn("_whole", F.isnull("at"))
     )
-    covers_cell = F.expr(f"start_at <= _cell AND _cell + {_CELL} <= end_at")
-    cells = with_periods(windows, _CELL, "_cell").withColumn("_whole", covers_cell)
+    cells = seconds.groupBy(key, "_day", period_start("at", _CELL).alias("_cell")).agg(
+        F.expr("struct(min(at) AS at, sum(_count) AS _count, sum(_sum) AS _sum, max(_max) AS _max) AS _whole"),
+        F.expr("collect_list(struct(at, _count, _sum, _max)) AS _seconds"),
+    )
+    totals = F.expr(f"if(start_at <= _cell AND _cell + {_CELL} <= end_at, array(_whole), _seconds)")
     return (
-        salted_join(cells, totals, [key, "_cell", "_whole"])
-        .where("_whole OR (start_at <= at AND at < end_at)")
+        salted_join(with_periods(windows, DAY, "_day"), cells, [key, "_day"])
+        .where(f"_cell < end_at AND start_at < _cell + {_CELL}")
+        .select(*windows.columns, F.inline(totals))
+        .where("start_at <= at AND at < end_at")
         .groupBy(*windows.columns)
         .agg(F.sum("_count").alias("point_count"), F.sum("_sum").alias("value_sum"), F.max("_max").alias("value_max"))
     )
@@ -80,38 +85,45 @@ def _already_running(step: str) -> str:
 def _steps(intervals: DataFrame, key: str, side: str, label: str) -> DataFrame:
     """Stretches in which the same intervals of a label are ``running``, ``opened`` of them newly.
 
-    They are cut only at the start of each ``_day`` on which some interval of the key starts or ends.
+    They are cut only at the start of each ``_day`` on which some interval of the key starts or ends. Intervals are
+    shuffled once, before they are split into their rise and their fall.
     """
     track = [key, side, label]
-    moment = [*track, "_day", "start_at"]
-    sums = [F.sum("change").alias("change"), F.sum("opened").alias("opened")]
-    edges = intervals.selectExpr(*track, "stack(2, start_at, 1, 1, end_at, -1, 0) AS (start_at, change, opened)")
-    moments = edges.withColumn("_day", period_start("start_at", DAY)).groupBy(*moment).agg(*sums)
-    in_order = Window.partitionBy(*track, "_day").orderBy("start_at")
+    ends = daily_ends(intervals, track)
+    dealt = deal_by_day(ends.unionByName(_handovers(ends, key, track), allowMissingColumns=True), key)
+    rise = "_day + _opens, coalesce(_carried, 1), int(_carried IS NULL)"
+    fall = "_day + _closes, -coalesce(_carried, 1), 0"
+    in_order = Window.partitionBy(key, "_day", side, label).orderBy("start_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        moments.unionByName(_handovers(moments, key, track))
-        .repartition(key, "_day")
-        .groupBy(*moment)
-        .agg(*sums)
+        dealt.selectExpr(*track, "_day", f"stack(2, {rise}, {fall}) AS (start_at, change, opened)")
+        .where("start_at IS NOT NULL")
+        .groupBy(*track, "_day", "start_at")
+        .agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
         .withColumns({"end_at": F.lead("start_at").over(in_order), "running": F.sum("change").over(so_far)})
         .where("running > 0")
         .drop("change")
     )
 
 
-def _handovers(moments: DataFrame, key: str, track: list[str]) -> DataFrame:
-    """For whatever still runs when one of the key's days begins: a fall in the one before, and a rise in it."""
-    daily = moments.groupBy(*track, "_day").agg(F.sum("change").alias("change"))
-    by_day = Window.partitionBy(*track).orderBy("_day")
-    numbered = daily.withColumn("_number", F.dense_rank().over(Window.partitionBy(key).orderBy("_day")))
+def _handovers(ends: DataFrame, key: str, track: list[str]) -> DataFrame:
+    """For the ``_carried`` intervals that run when one of the key's days begins: a fall in the one before, and a rise.
+
+    Only the intervals that cross a midnight take part, and one row for each day of the key.
+    """
+    of_key = Window.partitionBy(key).orderBy("_day")
+    numbering = {"_number": F.row_number().over(of_key), "_before": F.lag("_day").over(of_key)}
+    days = ends.select(key, "_day").distinct().withColumns(numbering)
+    of_track = Window.partitionBy(*track).orderBy("_day")
     carried = (
-        numbered.withColumns({"_left": F.sum("change").over(by_day), "_next": F.lead("_number").over(by_day)})
-        .where("_left > 0")
-        .selectExpr(*track, "_left", "explode(sequence(_number + 1, _next)) AS _number")
+        ends.where("_opens IS NULL OR _closes IS NULL")
+        .groupBy(*track, "_day")
+        .agg(F.expr("count(_opens) - count(_closes) AS change"))
+        .join(days, [key, "_day"])
+        .withColumns({"_carried": F.sum("change").over(of_track), "_next": F.lead("_number").over(of_track)})
+        .where("_carried > 0")
+        .selectExpr(*track, "_carried", "explode(sequence(_number + 1, _next)) AS _number")
     )
-    day_before = F.lag("_day").over(Window.partitionBy(key).orderBy("_day"))
-    days = numbered.select(key, "_number", "_day").distinct().select("*", day_before.alias("_before"))
-    return carried.join(days.withColumnRenamed("_day", "start_at"), [key, "_number"]).selectExpr(
-        *track, "start_at", "stack(2, _before, -_left, start_at, _left) AS (_day, change)", "0L AS opened"
+    return carried.join(days.withColumnRenamed("_day", "_begun"), [key, "_number"]).selectExpr(
+        *track, "_carried", "stack(2, _before, null, _begun - _before, _begun, 0L, null) AS (_day, _opens, _closes)"
     )

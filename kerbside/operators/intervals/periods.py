@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbside.functions.times import DAY, period_start
 
 
 def with_periods(intervals: DataFrame, length: int | str, period: str) -> DataFrame:
@@ -12,3 +17,26 @@ def with_periods(intervals: DataFrame, length: int | str, period: str) -> DataFr
     """
     first = f"start_at - pmod(start_at, {length})"
     return intervals.selectExpr("*", f"explode(sequence({first}, end_at - 1, bigint({length}))) AS {period}")
+
+
+def daily_ends(intervals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each interval's ``columns`` and ``_day``, with the seconds of that day when it ``_opens`` and ``_closes``.
+
+    An interval that ends on a later day has a row for either end, in which the other is null, and none in between.
+    """
+    days = F.array_distinct(F.array(period_start("start_at", DAY), period_start("end_at", DAY)))
+    return intervals.withColumn("_day", F.explode(days)).selectExpr(
+        *columns,
+        "_day",
+        "if(start_at >= _day, start_at - _day, null) AS _opens",
+        f"if(end_at < _day + {DAY}, end_at - _day, null) AS _closes",
+    )
+
+
+def deal_by_day(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by key and ``_day``, after which grouping, sorting and joining within a key's day move no more rows.
+
+    The number of partitions is stated, because these rows compress so well that Spark would merge more of them into
+    one task than it can sort in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "_day")

@@ -7,25 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import DAY, HOUR, period_start
-from kerbside.operators.joins import salted_join
-from kerbside.workspace import materialize
+from kerbside.functions.times import DAY, period_start
+from kerbside.operators.intervals.periods import deal_by_day
 
 
 def label_runs(intervals: DataFrame, key: str) -> DataFrame:
     """Add ``run_start``, the earliest start among the intervals that overlap or touch a row's, directly or not.
 
-    Runs are found within each day and then joined across midnight. The rows themselves are never sorted: each looks
-    up the run that holds its start, among those of that hour. Only the runs are written, and their row counts show
-    which hours are hot. ``intervals`` is read twice.
+    Rows are sorted and labelled within the day on which they start, and stay there while runs are joined across
+    midnight. A run of any length is thus spread over its days. ``intervals`` is read twice.
     """
-    daily_runs = materialize(_runs_within_days(intervals, key), "daily-runs")
-    lookup = _joined_across_days(daily_runs, key).select(key, "_hour", "_first", "_last", "run_start")
-    by_hour = intervals.withColumn("_hour", period_start("start_at", HOUR))
-    return (
-        salted_join(by_hour, lookup, [key, "_hour"], work=daily_runs)
-        .where("start_at BETWEEN _first AND _last")
-        .select(*intervals.columns, "run_start")
+    dated = intervals.withColumn("_day", period_start("start_at", DAY)).dropna(subset=[key, "_day"])
+    in_order = Window.partitionBy(key, "_day").orderBy("start_at")
+    daily = _with_run_start(deal_by_day(dated, key), in_order).drop("_reach")
+    return daily.join(_overnight_runs(daily, key).hint("shuffle_hash"), [key, "_day"], "left").select(
+        *intervals.columns, F.expr("if(run_start <= _reach, _overnight_start, run_start) AS run_start")
     )
 
 
@@ -45,45 +41,19 @@ def merge_sessions(intervals: DataFrame, key: str, gap: int, counts: Sequence[st
     return runs.groupBy(key, "run_start").agg(*merged).drop("run_start")
 
 
-def _runs_within_days(intervals: DataFrame, key: str) -> DataFrame:
-    """The runs among the intervals that start on one ``_day``, with a row for each ``_hour`` in which some start.
-
-    ``start_at`` is that of the run. ``_first`` and ``_last`` are the starts of that hour, ``end_at`` their latest end
-    and ``weight`` their number.
-    """
-    starts = (
-        intervals.groupBy(key, "start_at")
-        .agg(F.max("end_at").alias("end_at"), F.count("*").alias("weight"))
-        .withColumn("_day", period_start("start_at", DAY))
-    )
-    return (
-        _with_run_start(starts, Window.partitionBy(key, "_day").orderBy("start_at"))
-        .groupBy(key, "_day", "run_start", period_start("start_at", HOUR).alias("_hour"))
-        .agg(
-            F.min("start_at").alias("_first"),
-            F.max("start_at").alias("_last"),
-            F.max("end_at").alias("end_at"),
-            F.sum("weight").alias("weight"),
-        )
-        .withColumnRenamed("run_start", "start_at")
-    )
-
-
-def _joined_across_days(daily_runs: DataFrame, key: str) -> DataFrame:
-    """Add ``run_start``, the start of the whole run to which a day's run belongs.
+def _overnight_runs(daily: DataFrame, key: str) -> DataFrame:
+    """For each ``_day`` into which an earlier run reaches: that run's ``_overnight_start``, and its ``_reach`` so far.
 
     Only the last run of a day can reach into later days, where it absorbs the runs that start before its end. The
     window over a key therefore needs one row per day.
     """
-    last_runs = daily_runs.groupBy(key, "_day").agg(
-        F.max("start_at").alias("start_at"), F.max("end_at").alias("end_at")
-    )
+    last_runs = daily.groupBy(key, "_day").agg(F.max("run_start").alias("start_at"), F.max("end_at").alias("end_at"))
     by_day = Window.partitionBy(key).orderBy("_day")
-    overnight = _with_run_start(last_runs, by_day).select(
-        key, "_day", "_reach", F.lag("run_start").over(by_day).alias("_overnight_start")
+    return (
+        _with_run_start(last_runs, by_day)
+        .select(key, "_day", "_reach", F.lag("run_start").over(by_day).alias("_overnight_start"))
+        .where("_reach >= _day")
     )
-    run_start = F.expr("if(start_at <= _reach, _overnight_start, start_at)")
-    return daily_runs.join(overnight, [key, "_day"]).withColumn("run_start", run_start)
 
 
 def _with_run_start(intervals: DataFrame, in_order: WindowSpec, gap: int = 0) -> DataFrame:

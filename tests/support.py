@@ -66,6 +66,22 @@ def rows_scanned(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run a query, and count the rows that all of its shuffles wrote. One that is read twice counts once."""
+    frame.collect()
+    written, nodes = {}, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+    return sum(written.values())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     return _in_order((frame.select(*columns) if columns else frame).collect())

@@ -9,10 +9,11 @@ from kerbside.functions.times import DAY
 from kerbside.operators import intervals
 from kerbside.operators.intervals import overlaps
 from kerbside.sources.tables import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_shuffled
 
 Span = namedtuple("Span", "id key start_at end_at")
 SPAN_COLUMNS = "id int, key string, start_at bigint, end_at bigint"
+CROWD = 20_000
 
 
 def random_spans(seed: int, count: int = 60) -> list[Span]:
@@ -113,3 +114,35 @@ def test_an_overlap_of_millennia_takes_a_handful_of_steps(spark, monkeypatch):
     found = intervals.overlap_totals(rows, "key", "side", "id")
     assert_same_rows(found.collect(), [(0, 1, 1, far - 70), (0, 3, 1, 30)])
     assert sum(written) < 10
+
+
+@pytest.fixture
+def crowd(spark):
+    """Overlapping intervals of two keys over twelve days, no two of which start or end in the same second."""
+    times = ["id * 50 AS start_at", "id * 50 + 175 AS end_at"]
+    return spark.range(CROWD).selectExpr("id % 2 AS key", *times, "id % 3 = 0 AS side", "id % 50 AS label")
+
+
+def test_concurrency_shuffles_each_interval_once(crowd):
+    assert CROWD <= rows_shuffled(intervals.concurrency(crowd, "key")) < 1.1 * CROWD
+
+
+def test_the_steps_of_overlaps_take_one_shuffle_of_each_interval(crowd, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(overlaps, "materialize", lambda rows, name: shuffled.append(rows_shuffled(rows)) or rows)
+    intervals.overlap_totals(crowd, "key", "side", "label")
+    assert CROWD <= sum(shuffled) < 1.1 * CROWD
+
+
+def test_windows_are_not_shuffled_once_per_cell_when_nothing_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    windows = session.range(1000).selectExpr("id AS key", "id AS start_at", "id + 8 * 3600 AS end_at")
+    points = session.range(1000).selectExpr("id AS key", "2 * id AS at", "id AS value")
+    assert 2000 <= rows_shuffled(intervals.range_aggregates(windows, points, "key")) <= 4000
+
+
+def test_concurrency_carries_a_null_key_over_midnight(spark):
+    spans = [Span(0, None, 10, 3 * DAY), Span(1, None, DAY + 5, DAY + 25), Span(2, None, 3 * DAY, 3 * DAY + 1)]
+    found = intervals.concurrency(small_table(spark, spans, SPAN_COLUMNS), "key")
+    assert_same_rows(found.collect(), [(None, 3, 3 * DAY - 9, 20, 2)])
